@@ -1,0 +1,104 @@
+"""Older trip files, which store the breakdown as a struct with one field per jurisdiction that the file mentions."""
+
+import json
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, MapType, NullType, StructType
+
+from haulbook.domain import RAW_PREFIX
+from haulbook.schemas import BREAKDOWN, EXTRACTED_TRIPS, TEXT, schema_of
+
+_BREAKDOWN_COLUMN = "jurisdiction_breakdown"
+
+
+def read_struct_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All Parquet files below ``folder`` as trips whose breakdown is a map without the null fields.
+
+    Spark alone would take one file's struct for all and lose the other files' jurisdictions, and it cannot merge a
+    field that is a whole number here and a double there. So the tasks read each file's footer, files that agree on
+    their types are scanned together, and the scans are united. Only the files' names come back from the tasks.
+
+    The result belongs to a case-sensitive copy of the session, since ``ON`` and ``on`` are different fields.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    scans = [
+        _as_trips(session.read.schema(layout).parquet(*(re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths)))
+        for layout, paths in _compatible_groups(_files_by_layout(spark, folder))
+    ]
+    return reduce(DataFrame.union, scans) if scans else session.createDataFrame([], EXTRACTED_TRIPS)
+
+
+def _files_by_layout(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    def footer_layout(path: str) -> str:
+        files, name = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+        return from_arrow_schema(pyarrow.parquet.read_schema(name, filesystem=files), prefer_timestamp_ntz=True).json()
+
+    def read_footers(batches):
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(footer_layout, batch["path"].to_pylist()), pa.string()))
+
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    layouts = defaultdict(list)
+    for file in listing.select("path").mapInArrow(read_footers, "path string, layout string").toLocalIterator(True):
+        layouts[file.layout].append(file.path)
+    return layouts
+
+
+def _compatible_groups(files_by_layout: dict[str, list[str]]) -> list[tuple[StructType, list[str]]]:
+    groups = []
+    for text, paths in sorted(files_by_layout.items()):
+        layout = _without_untyped(StructType.fromJson(json.loads(text)))
+        for index, (shared, members) in enumerate(groups):
+            if (merged := _merge(shared, layout)) is not None:
+                groups[index] = merged, members + paths
+                break
+        else:
+            groups.append((layout, paths))
+    return groups
+
+
+def _without_untyped(layout: DataType) -> DataType:
+    """Leave out the fields that held only nulls, and so were written without a type."""
+    if not isinstance(layout, StructType):
+        return layout
+    fields = {field.name: _without_untyped(field.dataType) for field in layout}
+    return schema_of(**{name: kind for name, kind in fields.items() if kind not in (NullType(), StructType())})
+
+
+def _merge(one: DataType, other: DataType) -> DataType | None:
+    """A type that reads both; None if they disagree on a field."""
+    if not (isinstance(one, StructType) and isinstance(other, StructType)):
+        return one if one == other else None
+    fields = {field.name: field.dataType for field in one}
+    for field in other:
+        fields[field.name] = _merge(fields.get(field.name, field.dataType), field.dataType)
+    return None if None in fields.values() else schema_of(**fields)
+
+
+def _as_trips(scan: DataFrame) -> DataFrame:
+    stored = {name: F.col("`" + name.replace("`", "``") + "`") for name in scan.columns}
+    columns = {name.lower(): column for name, column in stored.items()}
+    raw = {name: column for name, column in stored.items() if name.startswith(RAW_PREFIX)}
+    columns.setdefault("raw_columns", _map_of(raw, MapType(TEXT, TEXT)))
+    if _BREAKDOWN_COLUMN in stored and isinstance(struct := scan.schema[_BREAKDOWN_COLUMN].dataType, StructType):
+        entries = _map_of({name: stored[_BREAKDOWN_COLUMN][name] for name in struct.names}, BREAKDOWN)
+        present = F.map_filter(entries, lambda _, percent: percent.isNotNull())
+        columns[_BREAKDOWN_COLUMN] = F.when(stored[_BREAKDOWN_COLUMN].isNotNull(), present)
+    return scan.select(
+        *(columns.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in EXTRACTED_TRIPS)
+    )
+
+
+def _map_of(values: dict[str, Column], kind: MapType) -> Column:
+    entries = (part for name, value in values.items() for part in (F.lit(name), value.try_cast(kind.valueType)))
+    return F.create_map(*entries).cast(kind)
