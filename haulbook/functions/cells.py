@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import UNKNOWN
-from haulbook.functions.json_text import is_json, keep_last_of_repeated_keys, read_json
+from haulbook.functions.json_text import is_json, json_number, keep_last_of_repeated_keys, read_json
 from haulbook.functions.numbers import cell_number
 from haulbook.functions.text import empty_to_null, let
 
@@ -50,9 +50,7 @@ def _objects_among(text: Column) -> Column:
 
 def _as_row(parsed_object: Column) -> Column:
     def as_cell(_: Column, value: Column) -> Column:
-        number = value.try_cast("double")
-        is_number = number.isNotNull() & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-        return F.struct(value.try_cast("string").alias("text"), F.when(is_number, number).alias("number"))
+        return F.struct(value.try_cast("string").alias("text"), json_number(value).alias("number"))
 
     return keep_last_of_repeated_keys(F.transform_values(parsed_object, as_cell))
 

@@ -38,6 +38,12 @@ def list_under(text: Column, key: str, element_type: str) -> Column:
     return F.when(is_json(text), F.coalesce(at_once, one_by_one))
 
 
+def json_number(value: Column) -> Column:
+    """A parsed JSON value as a double if it is a number. Text and truth values, which would cast too, give null."""
+    number = value.try_cast("double")
+    return F.when(number.isNotNull() & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), number)
+
+
 def keep_last_of_repeated_keys(parsed_object: Column) -> Column:
     """Make a proper map of a JSON object that Spark has read with its repeated keys still in it."""
 
