@@ -4,6 +4,7 @@ import pytest
 
 from haulbook.queries import predictions
 from haulbook.queries.catalog import QUERIES
+from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows, has_exact_result
 
@@ -22,3 +23,8 @@ def test_odd_tables_give_every_query_something_to_find(odd_dir, name):
 
 def test_only_estimates_and_predictions_lack_an_exact_result():
     assert all(name.startswith("approx_") or hasattr(predictions, name) for name in set(QUERIES) - set(EXACT))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
