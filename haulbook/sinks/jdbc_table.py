@@ -1,6 +1,7 @@
 """A table in a relational database whose rows are replaced key by key."""
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -38,8 +39,8 @@ class JdbcTable:
         self.keys = list(keys)
         self.schema = schema
         self.options = dict(options or {})
-        texts = (field.name for field in schema if isinstance(field.dataType, StringType))
-        self._text_types = ", ".join(f"{name} VARCHAR({text_length})" for name in texts)
+        self._texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+        self._text_types = ", ".join(f"{name} VARCHAR({text_length})" for name in self._texts)
         self._write(spark.createDataFrame([], schema), table, "ignore")
 
     def read(self) -> DataFrame:
@@ -50,12 +51,19 @@ class JdbcTable:
         staging = f"{self.table}_staging"
         cleared = keys.select(*self.keys, F.lit(1).alias("is_cleared"))
         inserted = rows.select(*self.schema.names, F.lit(0).alias("is_cleared"))
-        self._write(inserted.unionByName(cleared, allowMissingColumns=True), staging, "overwrite")
+        # Spark binds null text as a large object, which some databases refuse for VARCHAR; a marker stands in for it.
+        null_marker = uuid.uuid4().hex
+        staged = inserted.unionByName(cleared, allowMissingColumns=True).fillna(null_marker)
+        self._write(staged, staging, "overwrite")
 
         with self._transaction() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
             quoted = {name: f"{mark}{name}{mark}" for name in inserted.columns}
             columns = ", ".join(quoted[name] for name in self.schema.names)
+            values = ", ".join(
+                f"NULLIF({quoted[name]}, '{null_marker}')" if name in self._texts else quoted[name]
+                for name in self.schema.names
+            )
             same_key = " AND ".join(f"staged.{quoted[key]} = {self.table}.{quoted[key]}" for key in self.keys)
             statement = connection.createStatement()
             statement.executeUpdate(
@@ -63,7 +71,7 @@ class JdbcTable:
             )
             statement.executeUpdate(
                 f"INSERT INTO {self.table} ({columns}) "
-                f"SELECT DISTINCT {columns} FROM {staging} WHERE {quoted['is_cleared']} = 0"
+                f"SELECT DISTINCT {values} FROM {staging} WHERE {quoted['is_cleared']} = 0"
             )
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
