@@ -8,7 +8,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.jobs import bookkeeping, consult_models, end_to_end, incremental, ingest, ingest_text, merge, migrate, validate
+from haulbook.jobs import (
+    bookkeeping,
+    consult_models,
+    end_to_end,
+    incremental,
+    ingest,
+    ingest_text,
+    merge,
+    migrate,
+    register,
+    validate,
+)
 from haulbook.jobs.ingest import IngestOptions
 from haulbook.operators.model_calls import Model
 from haulbook.plans.validation import VERDICT, Rules
@@ -18,8 +29,9 @@ from haulbook.session import STREAM_SETTINGS, build_session
 from haulbook.sinks.folders import publish
 from haulbook.sinks.jdbc_table import JdbcTable
 from haulbook.sinks.keyed_table import KeyedTable
-from haulbook.sources.landing import arriving_rows, landed_files, landing_files
+from haulbook.sources.landing import arriving_rows, landing_files
 from haulbook.sources.tables import Tables
+from haulbook.storage import temporary_scratch
 from haulbook.streaming.confirmation import start_confirmations
 from haulbook.streaming.ingest import start_ingest
 from haulbook.streaming.totals import start_quarter_totals, start_upload_counts
@@ -44,7 +56,6 @@ _RULES = {
     "--ignore-unread": {"action": "store_true", "help": "let missing odometer readings pass"},
     "--check-receipt-jurisdictions": {"action": "store_true", "help": "flag purchases outside the provinces too"},
 }
-_FILE_PATTERNS = {"log_workbooks": "*.xlsx", "invoice_documents": "*.docx"}
 
 # Each stream of table rows: how it is started, the tables it reads, and the table it keeps.
 _ROW_STREAMS = {
@@ -70,18 +81,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
             subparser.add_argument(flag, **settings)
     given = parser.parse_args(arguments)
     command, _ = _COMMANDS[given.command]
-    command(build_session(given.job_name, STREAM_SETTINGS), given)
+    spark = build_session(given.job_name, STREAM_SETTINGS)
+    with temporary_scratch(spark):
+        command(spark, given)
 
 
 def _command(*options: Arguments) -> Callable[[Command], Command]:
     """Offer a function as the subcommand of its name."""
 
-    def register(command: Command) -> Command:
+    def offer(command: Command) -> Command:
         merged = {flag: settings for group in options for flag, settings in group.items()}
         _COMMANDS[command.__name__.replace("_", "-")] = command, merged
         return command
 
-    return register
+    return offer
 
 
 def _chosen[Choices](kind: type[Choices], given: Namespace) -> Choices:
@@ -96,9 +109,9 @@ def _summarise(rows: DataFrame, *by: str) -> None:
 
 @_command({"landing": {"help": "folder of .xlsx and .docx files"}, "output": _FOLDERS["output"]})
 def register_files(spark: SparkSession, given: Namespace) -> None:
-    """Make the two upload tables from a folder of workbooks and invoice documents."""
-    for table, pattern in _FILE_PATTERNS.items():
-        _summarise(publish(landed_files(spark, given.landing, pattern), Tables(spark, given.output).path(table)))
+    """Set up the input tables from a folder of workbooks and invoice documents."""
+    for name, uploads in register.register_files(spark, given.landing, given.output).items():
+        print(f"{name}: {uploads.count()} files")
 
 
 @_command(
@@ -117,7 +130,8 @@ def ask_models(spark: SparkSession, given: Namespace) -> None:
 @_command(_FOLDERS, _INGEST)
 def ingest_logs(spark: SparkSession, given: Namespace) -> None:
     """Turn driver-log workbooks into trips."""
-    _summarise(ingest.ingest_driver_logs(spark, given.input, given.output, _chosen(IngestOptions, given)).report, "status")
+    ingested = ingest.ingest_driver_logs(spark, given.input, given.output, _chosen(IngestOptions, given))
+    _summarise(ingested.report, "status")
 
 
 @_command(_FOLDERS, _INGEST)
@@ -137,7 +151,8 @@ def ingest_report(spark: SparkSession, given: Namespace) -> None:
 @_command({"exports": {"help": "folder of CSV files"}}, _FOLDERS, _INGEST)
 def ingest_exports(spark: SparkSession, given: Namespace) -> None:
     """Turn driver logs exported as CSV into trips, setting unreadable rows aside."""
-    rows = ingest_text.ingest_log_exports(spark, given.exports, given.input, given.output, _chosen(IngestOptions, given))
+    options = _chosen(IngestOptions, given)
+    rows = ingest_text.ingest_log_exports(spark, given.exports, given.input, given.output, options)
     _summarise(rows.accepted.unionByName(rows.quarantined, allowMissingColumns=True), "bad_column")
 
 
@@ -164,7 +179,8 @@ def migrate_trips(spark: SparkSession, given: Namespace) -> None:
 def validate_fleet(spark: SparkSession, given: Namespace) -> None:
     """Validate trips against receipts and write anomalous and clean vehicles apart."""
     paths = map(Tables(spark, given.input).path, ("trip_records", "fuel_receipts"))
-    _summarise(validate.validate_fleet(spark, given.job_name, *paths, given.output, _chosen(Rules, given)).verdicts, VERDICT)
+    validated = validate.validate_fleet(spark, given.job_name, *paths, given.output, _chosen(Rules, given))
+    _summarise(validated.verdicts, VERDICT)
 
 
 @_command(_FOLDERS)
@@ -187,7 +203,9 @@ def validate_months(spark: SparkSession, given: Namespace) -> None:
 )
 def load_clean(spark: SparkSession, given: Namespace) -> None:
     """Bring the table of clean vehicles' rows up to date."""
-    target = JdbcTable(spark, given.jdbc_url, given.target, ["vehicle_id"], CLEAN_ROWS) if given.jdbc_url else given.target
+    target = given.target
+    if given.jdbc_url:
+        target = JdbcTable(spark, given.jdbc_url, given.target, ["vehicle_id"], CLEAN_ROWS)
     incremental.load_clean_vehicles(spark, given.input, target, given.processed_before, _chosen(Rules, given))
 
 
@@ -243,7 +261,7 @@ def stream_ingest(spark: SparkSession, given: Namespace) -> None:
     feed = (ingest.log_feed if given.uploads == "logs" else ingest.invoice_feed)(inputs, _chosen(IngestOptions, given))
     table = feed.uploads_table
     if given.landing:
-        uploads = landing_files(spark, given.landing, _FILE_PATTERNS[table], given.files_per_batch)
+        uploads = landing_files(spark, given.landing, register.FILE_PATTERNS[table], given.files_per_batch)
     else:
         uploads = arriving_rows(spark, inputs.path(table), TABLES[table], given.files_per_batch)
     _summarise(start_ingest(uploads, feed, given.output, given.interval).result())

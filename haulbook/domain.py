@@ -18,6 +18,20 @@ PROVINCES = sorted(PROVINCE_NAMES.values())
 # Codes recognised in the places of a driver log. Where a place holds several, the earliest in this list wins.
 LOG_PROVINCE_CODES = ["AB", "BC", "ON", "MB", "QC", "SK", "NS", "NB"]
 
+# Larger towns by province: the gazetteer that a fleet without one starts from. They are searched for in this order.
+STARTER_TOWNS = {
+    "AB": ["Edmonton", "Calgary", "Red Deer", "Lethbridge", "Medicine Hat", "Fort McMurray"],
+    "BC": ["Vancouver", "Kelowna", "Langley", "Burnaby", "Surrey", "Victoria", "Prince George"],
+    "MB": ["Winnipeg", "Brandon", "Thompson", "Portage la Prairie"],
+    "ON": ["Toronto", "Ottawa", "Barrie", "Kingston", "Sudbury", "Thunder Bay", "Willowdale", "Caledon"],
+    "SK": ["Regina", "Saskatoon", "Prince Albert", "Moose Jaw", "Swift Current"],
+    "QC": ["Montreal", "Quebec City", "Laval", "Gatineau"],
+    "NL": ["St. Johns", "Mount Pearl"],
+    "NB": ["Fredericton", "Saint John", "Moncton"],
+    "NS": ["Halifax", "Sydney", "Truro"],
+    "PE": ["Charlottetown", "Summerside"],
+}
+
 # Labels for what a paper does not tell.
 UNKNOWN = "Unknown"
 UNKNOWN_FUEL = "UNKNOWN"

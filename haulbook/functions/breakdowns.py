@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import UNKNOWN
-from haulbook.functions.json_text import is_json, json_number, keep_last_of_repeated_keys, read_json
+from haulbook.functions.json_text import is_json, keep_last_of_repeated_keys, read_json
 from haulbook.functions.numbers import sum_of
 from haulbook.functions.text import let
 from haulbook.schemas import BREAKDOWN
@@ -31,17 +31,15 @@ def breakdown_in_reply(reply: Column) -> Column:
     """
 
     def parse(text: Column) -> Column:
-        entries = keep_last_of_repeated_keys(read_json(text, "map<string, variant>"))
-        return F.when(is_json(text), F.coalesce(let(entries, _if_all_numbers), F.create_map().cast(BREAKDOWN)))
+        percents = keep_last_of_repeated_keys(read_json(text, BREAKDOWN))
+        # A value that is no number does no harm if its key is repeated with one that is.
+        last_values = F.to_json(keep_last_of_repeated_keys(read_json(text, "map<string, variant>")))
+        no_entries = F.create_map().cast(BREAKDOWN)
+        return F.when(is_json(text), F.coalesce(percents, read_json(last_values, BREAKDOWN), no_entries))
 
     return let(F.regexp_extract(reply, _OBJECT_ON_ONE_LINE, 1), parse)
 
 
-def _if_all_numbers(entries: Column) -> Column:
-    is_numeric = F.forall(F.map_values(entries), lambda value: F.is_variant_null(value) | json_number(value).isNotNull())
-    return F.when(is_numeric, entries.try_cast(BREAKDOWN))
-
-
 def entry_count(breakdown: Column) -> Column:
     """The number of entries; 0 for a null breakdown."""
     return F.when(breakdown.isNotNull(), F.size(breakdown)).otherwise(0)

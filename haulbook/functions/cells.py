@@ -25,17 +25,20 @@ _OUTERMOST_LIST = r"(?s)\A[^\[]*+(\[.*\])"
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def rows_in_reply(reply: Column) -> Column:
-    """The rows that a model's reply lists, chatter around the list ignored.
+def list_in_reply(reply: Column) -> Column:
+    """The text of the JSON list in a model's reply, chatter around it ignored; null without a valid one."""
+    return let(F.regexp_extract(reply, _OUTERMOST_LIST, 1), lambda text: F.when(is_json(text), text))
+
 
-    Null when the reply holds no valid JSON list. An element that is no object becomes a null row.
-    """
+def rows_in_list(valid_list: Column) -> Column:
+    """The rows of a JSON list. An element that is no object becomes a null row."""
+    objects = F.coalesce(read_json(valid_list, "array<map<string, variant>>"), _objects_among(valid_list))
+    return F.transform(objects, _as_row)
 
-    def parse(text: Column) -> Column:
-        objects = F.coalesce(read_json(text, "array<map<string, variant>>"), _objects_among(text))
-        return F.when(is_json(text), F.transform(objects, _as_row))
 
-    return let(F.regexp_extract(reply, _OUTERMOST_LIST, 1), parse)
+def rows_in_reply(reply: Column) -> Column:
+    """The rows that a model's reply lists; null when it holds no valid JSON list."""
+    return let(list_in_reply(reply), rows_in_list)
 
 
 def _objects_among(text: Column) -> Column:

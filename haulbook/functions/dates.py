@@ -4,10 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import UNDATED
-from haulbook.functions.text import strip
+from haulbook.functions.json_text import constant
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _TIME_OF_DAY = r"(?: \d\d?:\d\d(?::\d\d)?(?: [AP]M)?)?"
 _ABOVE_TWELVE = r"(1[3-9]|[2-9]\d)"
 
@@ -31,23 +32,24 @@ def written_date(text: Column) -> Column:
     Slash dates are read month first unless the first number cannot be a month. Every value is read on its own,
     so the result never depends on neighbouring rows.
     """
-    numeric = _year_month_day(strip(text), _NUMERIC_FORMS)
-    named = _with_month_number(_year_month_day(strip(text), _NAMED_FORMS))
+    numeric = _year_month_day(text, _NUMERIC_FORMS)
+    named = _with_month_number(_year_month_day(text, _NAMED_FORMS))
     day = F.coalesce(numeric, named).try_cast("date").cast("string")
     return F.regexp_substr(day, F.lit("^(?!0000).+"))
 
 
 def _year_month_day(text: Column, forms: dict[str, str]) -> Column:
-    patterns = {rf"(?i)\A{form}{_TIME_OF_DAY}\z": rewrite for form, rewrite in forms.items()}
-    return F.coalesce(
-        *(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewrite)) for pattern, rewrite in patterns.items())
-    )
+    readings = []
+    for form, rewrite in forms.items():
+        whole_text = rf"(?i)\A{_PADDING}{form}{_TIME_OF_DAY}{_PADDING}\z"
+        readings.append(F.when(text.rlike(whole_text), F.regexp_replace(text, whole_text, rewrite)))
+    return F.coalesce(*readings)
 
 
 def _with_month_number(year_name_day: Column) -> Column:
     numbers = {spelling: number for number, name in enumerate(_MONTH_NAMES, 1) for spelling in (name, name[:3])}
     year, name, day = (F.split_part(year_name_day, F.lit("-"), F.lit(part)) for part in (1, 2, 3))
-    month = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[F.lower(name)]
+    month = constant(numbers, "map<string, int>")[F.lower(name)]
     return F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), day)
 
 

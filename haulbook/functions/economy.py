@@ -27,15 +27,15 @@ def is_unreasonable(mpg: Column) -> Column:
     return F.coalesce(~mpg.between(MIN_MPG, MAX_MPG), F.lit(False))
 
 
-def reasonable_gallons(miles: Column) -> tuple[Column, Column]:
-    """The least and the most gallons that give ``miles`` a reasonable economy; both null if none do.
+def reasonable_miles(gallons: Column) -> tuple[Column, Column]:
+    """The least and the most miles that give ``gallons`` a reasonable economy; both null if none do.
 
-    The limits agree with :func:`is_unreasonable` to the last bit. Dividing by a limit rounds, so the doubles next
-    to each quotient are put to the same test.
+    The limits agree with :func:`is_unreasonable` to the last bit. Multiplying by a limit rounds, so the doubles next
+    to each product are put to the same test.
     """
-    edges = [miles / limit for limit in (MIN_MPG, MAX_MPG)]
+    edges = [gallons * limit for limit in (MIN_MPG, MAX_MPG)]
     candidates = [edge + edge * step for edge in edges for step in (-_ONE_STEP, 0.0, _ONE_STEP)]
-    passing = [F.when(F.try_divide(miles, gallons).between(MIN_MPG, MAX_MPG), gallons) for gallons in candidates]
+    passing = [F.when(F.try_divide(miles, gallons).between(MIN_MPG, MAX_MPG), miles) for miles in candidates]
     return F.least(*passing), F.greatest(*passing)
 
 

@@ -4,13 +4,14 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from haulbook.functions.text import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(text: Column, schema: str) -> Column:
+def read_json(text: Column, schema: str | MapType) -> Column:
     """``from_json`` without Spark's extensions to the JSON syntax."""
     return F.from_json(text, schema, _STRICT)
 
@@ -40,8 +41,7 @@ def list_under(text: Column, key: str, element_type: str) -> Column:
 
 def json_number(value: Column) -> Column:
     """A parsed JSON value as a double if it is a number. Text and truth values, which would cast too, give null."""
-    number = value.try_cast("double")
-    return F.when(number.isNotNull() & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), number)
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def keep_last_of_repeated_keys(parsed_object: Column) -> Column:

@@ -26,8 +26,10 @@ def replace_extension(object_key: Column, ending: str) -> Column:
 
 
 def record_id(upload_id: Column, position: Column) -> Column:
-    """The id of a record extracted from an upload: the same in every run, and above all load numbers.
+    """The id of a record extracted from an upload, the same in every run.
 
-    It packs the upload (up to 2**42) and the position in it (below 2**20, the most rows a sheet can have).
+    Uploads numbered below 2**42 give ids that are distinct and above all load numbers, since no sheet has more than
+    2**20 rows. The upload id is rotated rather than shifted, so that one which is a hash keeps all its bits.
     """
-    return F.shiftleft(upload_id, _POSITION_BITS).bitwiseOR(position).bitwiseOR(F.lit(_EXTRACTED_RECORD_FLAG))
+    rotated = F.shiftleft(upload_id, _POSITION_BITS).bitwiseOR(F.shiftrightunsigned(upload_id, 64 - _POSITION_BITS))
+    return rotated.bitwiseXOR(position).bitwiseXOR(F.lit(_EXTRACTED_RECORD_FLAG))

@@ -27,8 +27,9 @@ def answers_in(response: Column) -> Column:
 
 
 def _answer(blocks: Column, alias: str) -> Column:
-    """Later beats earlier throughout: the last asking of the question, its last id that exists, that id's last block."""
-    question = _last(F.filter(blocks, lambda block: (block["BlockType"] == "QUERY") & (block["Query"]["Alias"] == alias)))
+    """Later beats earlier throughout: the question's last asking, its last id that exists, that id's last block."""
+    askings = F.filter(blocks, lambda block: (block["BlockType"] == "QUERY") & (block["Query"]["Alias"] == alias))
+    question = _last(askings)
     links = F.filter(question["Relationships"], lambda link: (link["Type"] == "ANSWER") & link["Ids"].isNotNull())
     named = F.transform(F.flatten(links["Ids"]), lambda wanted: F.filter(blocks, lambda block: block["Id"] == wanted))
     return _last(F.flatten(named))

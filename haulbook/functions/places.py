@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import LOG_PROVINCE_CODES, PROVINCE_NAMES, PROVINCES, UNKNOWN
-from haulbook.functions.text import WHITE_SPACE, empty_to_null, let, strip, whole_word_pattern
+from haulbook.functions.text import empty_to_null, let, strip, words_of
 
 
 def is_province(jurisdiction: Column) -> Column:
@@ -12,21 +12,14 @@ def is_province(jurisdiction: Column) -> Column:
     return F.coalesce(jurisdiction.isin(PROVINCES), F.lit(False))
 
 
-def place(city: Column, jurisdiction: Column) -> Column:
-    return F.struct(city.alias("city"), jurisdiction.alias("jurisdiction"))
-
-
 def place_text(cell: Column) -> Column:
     """A log's origin or destination, trimmed; ``Unknown`` where the cell was left empty."""
     return strip(F.coalesce(empty_to_null(cell), F.lit(UNKNOWN)))
 
 
-def place_by_code(text: Column) -> Column:
-    """The place of text such as ``Barrie, ON`` that carries a province code as a word; null without one."""
-    words = F.regexp_extract_all(text, F.lit("(?iu)" + whole_word_pattern(LOG_PROVINCE_CODES)))
-    codes = F.array_intersect(F.lit(LOG_PROVINCE_CODES), F.transform(words, lambda word: F.upper(word)))
-    city = strip(F.substring_index(text, ",", 1))
-    return let(F.get(codes, 0), lambda code: F.when(code.isNotNull(), place(city, code)))
+def province_code_in(place: Column) -> Column:
+    """The province code that a log's place, such as ``Barrie, ON``, carries as a word in any case; null without one."""
+    return F.get(F.array_intersect(F.lit(LOG_PROVINCE_CODES), words_of(F.upper(place))), 0)
 
 
 def station_province(address: Column) -> Column:
@@ -34,18 +27,16 @@ def station_province(address: Column) -> Column:
 
     def search(capitals: Column) -> Column:
         by_name = (F.when(capitals.contains(name), code) for name, code in PROVINCE_NAMES.items())
-        return F.coalesce(*by_name, F.regexp_substr(capitals, F.lit(whole_word_pattern(PROVINCES))))
+        return F.coalesce(*by_name, F.get(F.array_intersect(words_of(capitals), F.lit(PROVINCES)), 0))
 
     return let(F.upper(address), search)
 
 
 def station_city(address: Column, province: Column) -> Column:
-    """The last word of an address, capitalised, or the word before it when the address ends in its province."""
-    words = F.regexp_extract_all(F.regexp_replace(F.upper(address), r"\p{Nd}", ""), F.lit(f"[^-,{WHITE_SPACE}]+"), 0)
-
-    def pick(parts: Column) -> Column:
-        last = F.try_element_at(parts, F.lit(-1))
-        ends_in_province = province.isNotNull() & last.isin(*PROVINCE_NAMES, *PROVINCES)
-        return F.coalesce(F.when(ends_in_province, F.try_element_at(parts, F.lit(-2))), last)
-
-    return F.initcap(let(words, pick))
+    """The last word of an address, capitalised, or the word before it when that last word is a province."""
+    without_digits = F.regexp_replace(F.upper(address), r"\p{Nd}+", "")
+    words = F.trim(F.regexp_replace(without_digits, r"(?U)[-,\s]+", " "))
+    one_word_names = [name for name in PROVINCE_NAMES if " " not in name]
+    trailing_province = rf" (?:{'|'.join(one_word_names + PROVINCES)})\z"
+    up_to_city = F.when(province.isNotNull(), F.regexp_replace(words, trailing_province, "")).otherwise(words)
+    return F.nullif(F.initcap(F.substring_index(up_to_city, " ", -1)), F.lit(""))

@@ -1,6 +1,6 @@
 """Small text helpers shared by the parsers."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +20,9 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def whole_word_pattern(words: Iterable[str]) -> str:
-    """A regular expression whose group 1 is one of ``words``, with no letter, digit or underscore next to it."""
-    word_character = r"[\p{L}\p{N}_]"
-    return f"(?<!{word_character})({'|'.join(words)})(?!{word_character})"
+def words_of(text: Column) -> Column:
+    """The runs of letters, digits and underscores of any script, from left to right."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.concurrency import side_by_side
 from haulbook.plans.fleet_statistics import monthly_vehicle_sketches
 from haulbook.plans.tax import return_lines, undated
 from haulbook.plans.trip_audits import deduplication_summary, mark_repeated_trips
@@ -14,17 +15,24 @@ def file_tax_return(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """Write ``return_lines`` by quarter, and ``undated_trips`` and ``undated_receipts`` for follow-up."""
     inputs, outputs = Tables(spark, input_dir), Tables(spark, output_dir)
     trips, receipts, rates = inputs["trip_records"], inputs["fuel_receipts"], inputs["fuel_tax_rates"]
-    publish(undated(trips, "raw_date"), outputs.path("undated_trips"))
-    publish(undated(receipts, "purchase_date"), outputs.path("undated_receipts"))
-    return publish(return_lines(trips, receipts, rates), outputs.path("return_lines"), ["quarter"])
+    lines, *_ = side_by_side(
+        spark,
+        lambda: publish(return_lines(trips, receipts, rates), outputs.path("return_lines"), ["quarter"]),
+        lambda: publish(undated(trips, "raw_date"), outputs.path("undated_trips")),
+        lambda: publish(undated(receipts, "purchase_date"), outputs.path("undated_receipts")),
+    )
+    return lines
 
 
 def deduplicate_trips(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``kept_trips``, and ``removed_trips`` with the trip each was ``replaced_by``. Returns a summary."""
     outputs = Tables(spark, output_dir)
     marked, is_kept = mark_repeated_trips(Tables(spark, input_dir)["trip_records"]), F.col("replaced_by").isNull()
-    kept = publish(marked.where(is_kept).drop("replaced_by"), outputs.path("kept_trips"))
-    removed = publish(marked.where(~is_kept), outputs.path("removed_trips"))
+    kept, removed = side_by_side(
+        spark,
+        lambda: publish(marked.where(is_kept).drop("replaced_by"), outputs.path("kept_trips")),
+        lambda: publish(marked.where(~is_kept), outputs.path("removed_trips")),
+    )
     return deduplication_summary(kept, removed)
 
 

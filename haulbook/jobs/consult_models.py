@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
+from haulbook.functions.cells import rows_in_list
 from haulbook.jobs.ingest import IngestOptions, judge_files, log_feed
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.model_calls import Model, ask_model
@@ -30,7 +31,7 @@ _REQUEST_KEYS = {"cleanup_replies": ["upload_id"], "ocr_responses": ["image_sha2
 
 
 def reply_cache(spark: SparkSession, replies_dir: str, name: str, seed_dir: str | None = None) -> KeyedTable:
-    """The reply table ``name`` in ``replies_dir``. A new one starts as a copy of that in ``seed_dir``, if it has one."""
+    """The reply table ``name`` in ``replies_dir``. A new one starts as a copy of any in ``seed_dir``."""
     cache = KeyedTable(spark, Tables(spark, replies_dir).path(name), _REQUEST_KEYS[name], TABLES[name])
     if cache.is_new() and seed_dir and name in (seeds := Tables(spark, seed_dir)):
         cache.overwrite(seeds[name])
@@ -82,10 +83,12 @@ def tidy_workbooks(uploads: DataFrame, cache: KeyedTable, model: Model, max_char
     ``source``: ``model``, or ``sheet`` where a request's reply did not come back whole.
     """
     answered_before = latest_cleanups(cache.read()).where(F.col("reply").isNotNull())
-    workbooks = decode_workbooks(uploads.select("upload_id", "file_bytes").join(answered_before, "upload_id", "left_anti"))
-    runs = tidied_runs(ask_model(tidy_requests(workbooks, max_chars), model, ["upload_id", "first_row_no", "rows_json"]))
+    unanswered = uploads.select("upload_id", "file_bytes").join(answered_before, "upload_id", "left_anti")
+    requests = tidy_requests(decode_workbooks(unanswered), max_chars)
+    runs = materialize(tidied_runs(ask_model(requests, model, requests.drop("prompt").columns)), "tidied-runs")
     _record(cache, whole_replies(runs))
-    rows = cleaned_rows(runs, "rows", "upload_id", "first_row_no", "source")
+    parsed = runs.withColumn("rows", rows_in_list(F.col("rows_json")))
+    rows = cleaned_rows(parsed, "rows", "upload_id", "first_row_no", "source")
     return rows.withColumn("row_no", F.col("first_row_no") + F.col("row_no") - 1).drop("first_row_no", "row")
 
 
@@ -122,7 +125,7 @@ def _outcome_of_call() -> Column:
 
 
 def _record(cache: KeyedTable, answered: DataFrame) -> None:
-    """Store the replies that came, under ids above all earlier ones. Every reply table has its id first, its text last."""
+    """Store the replies that came, under ids above all earlier ones. Reply tables have the id first, the text last."""
     id_column, *_, text_column = cache.schema.names
     last_id = cache.read().agg(F.max(id_column)).first()[0] or 0
     stamps = {

@@ -63,8 +63,8 @@ def revalidate_changed(spark: SparkSession, input_dir: str, path: str, since: st
     """
     table = verdict_table(spark, path)
     trips, receipts = _records(spark, input_dir)
-    new_trips, new_receipts = (rows.where(F.col("processed_at") >= since).select("vehicle_id") for rows in (trips, receipts))
-    touched = materialize(new_trips.union(new_receipts).distinct(), "touched-vehicles")
+    arrivals = trips.select("vehicle_id", "processed_at").union(receipts.select("vehicle_id", "processed_at"))
+    touched = materialize(arrivals.where(F.col("processed_at") >= since).select("vehicle_id").distinct(), "touched")
     their_trips = join_lookup(trips.select(*TRIP_COLUMNS, *rules.tie_break), touched, ["vehicle_id"], "left_semi")
     their_receipts = join_lookup(receipts, touched, ["vehicle_id"], "left_semi")
 
@@ -72,7 +72,8 @@ def revalidate_changed(spark: SparkSession, input_dir: str, path: str, since: st
     table.upsert(verdicts(tally(materialize(their_trips, "touched-trips"), their_receipts, rules), rules))
 
     was, now = F.col("was_anomalous"), F.col("is_anomalous")
-    outcome = F.when(was.eqNullSafe(now), "unchanged").when(was.isNull(), "new").when(now, "flagged").otherwise("cleared")
+    turned = F.when(now, "flagged").otherwise("cleared")
+    outcome = F.when(was.eqNullSafe(now), "unchanged").when(was.isNull(), "new").otherwise(turned)
     return (
         touched.join(before.select("vehicle_id", F.col(VERDICT).alias("was_anomalous")), "vehicle_id", "left")
         .join(table.read().select("vehicle_id", F.col(VERDICT).alias("is_anomalous")), "vehicle_id", "left")

@@ -2,26 +2,29 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.concurrency import side_by_side
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from haulbook.functions.keys import replace_extension, vehicle_of
 from haulbook.plans.extraction import SUCCESS, Extractor, ReceiptExtractor, TripExtractor, current_versions
+from haulbook.settings import MAX_BROADCAST_IDS
 from haulbook.sinks.folders import publish
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.events import announced_keys
 from haulbook.sources.tables import Tables
-from haulbook.storage import materialize
+from haulbook.storage import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
 class IngestOptions:
     """Choices common to the ingests.
 
-    ``trigger``: which files to take: those named by an event's ``first_record`` or by ``any_record``, or all ``stored``.
+    ``trigger``: take the files named by an event's ``first_record`` or by ``any_record``, or all that are ``stored``.
     ``replies_dir``: where the models' recorded replies are, if not with the other inputs.
     ``run_date``: the records' ``processed_at``; today in UTC if not given.
     ``unit_aware``: convert receipts' gallons to litres.
@@ -65,7 +68,7 @@ def log_feed(inputs: Tables, options: IngestOptions = IngestOptions()) -> Feed:
 
 def invoice_feed(inputs: Tables, options: IngestOptions = IngestOptions()) -> Feed:
     replies = Tables(inputs.spark, options.replies_dir or inputs.folder)
-    extractor = ReceiptExtractor.using(replies["ocr_responses"], options.unit_aware)
+    extractor = ReceiptExtractor.using(replies.spread("ocr_responses"), options.unit_aware)
     return Feed(options.invoice_bucket, "invoice_documents", "fuel_receipts", extractor)
 
 
@@ -90,31 +93,47 @@ def report_ingests(
 ) -> DataFrame:
     """Write ``ingest_report``: what the two ingests make of every announced file. No records are written."""
     inputs = Tables(spark, input_dir)
-    logs, invoices = (
-        file_report(feed, judge_files(feed, inputs, options))
-        for feed in (log_feed(inputs, options), invoice_feed(inputs, options))
-    )
+
+    def report_on(feed: Feed) -> DataFrame:
+        return file_report(feed, judge_files(feed, inputs, options))
+
+    feeds = log_feed(inputs, options), invoice_feed(inputs, options)
+    logs, invoices = side_by_side(spark, *(partial(report_on, feed) for feed in feeds))
     return publish(logs.unionByName(invoices), Tables(spark, output_dir).path("ingest_report"))
 
 
 def _ingest(feed: Feed, inputs: Tables, outputs: Tables, options: IngestOptions) -> Ingested:
     """Every file of the run loses its earlier records, even if it now fails: older versions never stand in."""
     files, store = materialize(judge_files(feed, inputs, options), "files"), feed.store(outputs)
-    store.replace(files.select(F.col("object_key").alias("source_key")), feed.extractor.records(files, options.run_date))
-    return Ingested(store.read(), publish_report(feed, files, outputs))
+    sources = files.select(F.col("object_key").alias("source_key"))
+    _, report = side_by_side(
+        inputs.spark,
+        lambda: store.replace(sources, feed.extractor.records(files, options.run_date)),
+        lambda: publish_report(feed, files, outputs),
+    )
+    return Ingested(store.read(), report)
 
 
 def judge_files(feed: Feed, inputs: Tables, options: IngestOptions) -> DataFrame:
-    """Open the current upload of each key that is due. An announced key without any upload is ``missing``."""
-    uploads = inputs[feed.uploads_table]
-    due = current_versions(uploads)
+    """Open the current upload of each key that is due. An announced key without any upload is ``missing``.
+
+    Picking the files never shuffles their bytes. Ids counted to be few are broadcast into the scan; if there are more,
+    every file is opened where it is read and the results are picked instead.
+    """
+    due = current_versions(inputs[feed.uploads_table])
     if options.trigger != "stored":
         announced = announced_keys(inputs["upload_events"], feed.bucket, every_record=options.trigger == "any_record")
         due = announced.join(due, "object_key", "left")
+    due, count = materialize_counted(due, "due-uploads")
+
+    uploads, due_ids = inputs.spread(feed.uploads_table), due.select("upload_id")
+    if count <= MAX_BROADCAST_IDS.of(inputs.spark):
+        judged = feed.extractor.judge(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
+    else:
+        judged = feed.extractor.judge(uploads).join(due_ids, "upload_id", "left_semi")
     missing = due.where(F.col("upload_id").isNull()).select(
         "object_key", F.lit("missing").alias("status"), F.lit(0).alias("records_processed")
     )
-    judged = feed.extractor.judge(uploads.join(due.select("upload_id"), "upload_id", "left_semi"))
     return judged.unionByName(missing, allowMissingColumns=True)
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.concurrency import side_by_side
 from haulbook.domain import ANSWER_COLUMNS
 from haulbook.functions.cells import EXPORTED_NUMBER_COLUMNS
 from haulbook.functions.numbers import cell_number
@@ -56,10 +57,12 @@ def ingest_log_exports(
     splits = model_splits(latest_replies(Tables(spark, options.replies_dir or input_dir)["route_replies"]))
     is_readable = F.col("bad_column").isNull()
     trips = with_breakdown(rows.where(is_readable), splits).withColumnRenamed("row_id", "trip_id")
-    return SortedRows(
-        publish(trips.select(*TRIP_RECORDS.names), outputs.path("trip_records")),
-        publish(rows.where(~is_readable), outputs.path("quarantined_rows")),
+    accepted, quarantined = side_by_side(
+        spark,
+        lambda: publish(trips.select(*TRIP_RECORDS.names), outputs.path("trip_records")),
+        lambda: publish(rows.where(~is_readable), outputs.path("quarantined_rows")),
     )
+    return SortedRows(accepted, quarantined)
 
 
 def ingest_receipt_texts(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.concurrency import side_by_side
 from haulbook.functions.economy import sum_or_zero
 from haulbook.jobs.ingest import Feed, IngestOptions, invoice_feed, judge_files, log_feed, publish_report
 from haulbook.plans.extraction import SUCCESS
@@ -30,19 +31,31 @@ def merge_receipts(
 
 
 def _merge(feed: Feed, inputs: Tables, outputs: Tables, amount: str, options: IngestOptions) -> DataFrame:
-    """A new store starts from the input's own records. A file that fails or is empty leaves its stored records alone."""
-    store = feed.store(outputs)
-    if store.is_new():
-        store.overwrite(inputs[feed.records_table].to(store.schema))
-    files = materialize(judge_files(feed, inputs, options), "files")
-    before = store.read()
-    store.upsert(feed.extractor.records(files, options.run_date))
-    merged = publish_report(feed, files, outputs).where(F.col("status") == SUCCESS)
+    """A new store starts from the input's own records. A failed or empty file leaves its stored records alone."""
+    spark, store = inputs.spark, feed.store(outputs)
 
+    def stored_records() -> DataFrame:
+        if store.is_new():
+            store.overwrite(inputs[feed.records_table].to(store.schema))
+        return store.read()
+
+    before, files = side_by_side(
+        spark, stored_records, lambda: materialize(judge_files(feed, inputs, options), "files")
+    )
+    _, report = side_by_side(
+        spark,
+        lambda: store.upsert(feed.extractor.records(files, options.run_date)),
+        lambda: publish_report(feed, files, outputs),
+    )
+    return _changes(before, store.read(), report.where(F.col("status") == SUCCESS), amount)
+
+
+def _changes(before: DataFrame, after: DataFrame, merged: DataFrame, amount: str) -> DataFrame:
+    """Per source file, its ``action`` and the count and ``amount`` of its records before and after the merge."""
     action = F.when(F.count("merged") == 0, "kept").when(F.count("before") == 0, "inserted").otherwise("replaced")
     return (
         before.select("source_key", F.col(amount).alias("before"))
-        .unionByName(store.read().select("source_key", F.col(amount).alias("after")), allowMissingColumns=True)
+        .unionByName(after.select("source_key", F.col(amount).alias("after")), allowMissingColumns=True)
         .unionByName(merged.select("object_key", "status").toDF("source_key", "merged"), allowMissingColumns=True)
         .groupBy("source_key")
         .agg(

@@ -32,11 +32,16 @@ def duty_clusters(trips: DataFrame, receipts: DataFrame, clusters: int = 4) -> D
     if not count:
         return vehicles.withColumn("cluster_id", F.lit(0))
     moments = vehicles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    scores = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)
+    ]
 
     # The seeded start depends on the order of the rows, so they are put in a fixed one.
-    in_fixed_order = vehicles.repartition(parallelism(trips.sparkSession), "vehicle_id").sortWithinPartitions("vehicle_id")
-    points = in_fixed_order.select(array_to_vector(F.array(*scores)).alias("features"))
+    points = (
+        vehicles.repartition(parallelism(trips.sparkSession), "vehicle_id")
+        .sortWithinPartitions("vehicle_id")
+        .select(array_to_vector(F.array(*scores)).alias("features"))
+    )
     centres = sorted(centre.tolist() for centre in KMeans(k=clusters, seed=0, tol=0.01).fit(points).clusterCenters())
 
     def distance_to(centre: list[float]) -> Column:

@@ -1,7 +1,5 @@
 """Learning a receipt's province from its other fields, with naive Bayes over counts that Spark aggregates."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,8 @@ def learn_provinces(receipts: DataFrame) -> DataFrame:
         rows = join_lookup(rows, training.groupBy(name).agg(F.struct(*log_lifts).alias(f"{name}_lift")), [name])
 
     def odds_of(province: str) -> Column:
-        return F.exp(sum((F.zeroifnull(f"{name}_lift.{province}") for name in clues), F.lit(math.log(priors[province]))))
+        evidence = sum(F.zeroifnull(f"{name}_lift.{province}") for name in clues)
+        return priors[province] * F.exp(evidence)
 
     best, total = F.array_max("odds"), sum(F.col("odds")[index] for index in range(len(PROVINCES)))
     return rows.withColumn("odds", F.array(*map(odds_of, PROVINCES))).select(

@@ -30,7 +30,8 @@ def risk_scores(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     score is the Euclidean length of these excesses: 0 for a vehicle that is nowhere worse than average.
     """
     vehicles = materialize(_signal_counts(trips, receipts), "risk-signals")
-    fleet_rates = vehicles.agg(*(F.zeroifnull(F.avg(F.try_divide(name, base))) for name, base in SIGNALS.items())).first()
+    mean_rates = (F.zeroifnull(F.avg(F.try_divide(name, base))) for name, base in SIGNALS.items())
+    fleet_rates = vehicles.agg(*mean_rates).first()
     rates = [
         (F.col(name) + _PRIOR_RECORDS * fleet_rate) / (F.col(base) + _PRIOR_RECORDS)
         for (name, base), fleet_rate in zip(SIGNALS.items(), fleet_rates)

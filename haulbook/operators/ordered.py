@@ -9,7 +9,7 @@ balances the work: results are exact wherever the cuts fall, and without a hot k
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from haulbook.settings import MIN_SLICE_ROWS, parallelism
 
 SLICE = "_slice"
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 24
 _MAX_CUTS = 50_000
 
@@ -28,7 +28,11 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a key's rows that can be computed slice by slice."""
+    """An aggregate of ``value`` over a ``frame`` of a key's rows that can be computed slice by slice.
+
+    ``in_summary`` reduces a slice to one value, given each row's value and position. ``in_window`` aggregates rows
+    inside a slice as well as those summaries, and ``combine`` puts the two results together.
+    """
 
     value: Column
     frame: tuple[int, int]
@@ -36,6 +40,9 @@ class Running:
     in_summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, value: Column) -> Column:
+        return self.in_window(value).over(window.rowsBetween(*self.frame))
+
 
 def previous(value: Column) -> Running:
     """``value`` on the nearest earlier row where it is not null."""
@@ -90,8 +97,7 @@ class Ordered:
     def with_running(self, **columns: Running) -> "Ordered":
         """Add running values. Calls can be chained at no further shuffle, later ones using the columns of earlier."""
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        inside = {name: run.in_window(run.value).over(in_slice.rowsBetween(*run.frame)) for name, run in columns.items()}
-        rows = self.sliced.withColumns(inside)
+        rows = self.sliced.withColumns({name: run.over(in_slice, run.value) for name, run in columns.items()})
         if self.is_hot is None:
             carried = {name: F.lit(None) for name in columns}
         else:
@@ -109,8 +115,7 @@ class Ordered:
             .agg(*(run.in_summary(run.value, position).alias(name) for name, run in columns.items()))
         )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        across = (run.in_window(F.col(name)).over(slices.rowsBetween(*run.frame)) for name, run in columns.items())
-        carried = F.struct(*(value.alias(name) for name, value in zip(columns, across)))
+        carried = F.struct(*(run.over(slices, F.col(name)).alias(name) for name, run in columns.items()))
         return summaries.select(*self.keys, SLICE, carried.alias("_carried"))
 
 
@@ -130,7 +135,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     return Ordered(rows.withColumn(SLICE, slice_no), keys, order, is_hot)
 
 
-def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list:
+def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Every so-manyth sampled row of each key. Keys smaller than a slice are sampled too rarely to yield one."""
     spark = positions.sparkSession
     total = positions.count()

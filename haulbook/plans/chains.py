@@ -60,7 +60,8 @@ def _link_trips(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _join_runs(runs: DataFrame) -> DataFrame:
-    points = runs.select(F.col("run_id").alias("node"), F.explode(F.array_compact(F.array("start", "end"))).alias("link"))
+    both_ends = F.array_compact(F.array("start", "end"))
+    points = runs.select(F.col("run_id").alias("node"), F.explode(both_ends).alias("link"))
     chains = (
         runs.where(F.col("trip_id") == F.col("run_id"))
         .join(linked_groups(points).withColumnRenamed("node", "run_id"), "run_id", "left")

@@ -1,5 +1,6 @@
 """Resolving the free-text ends of a trip to a city and a province."""
 
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from haulbook.domain import UNKNOWN
 from haulbook.functions.json_text import constant
-from haulbook.functions.places import place, place_by_code, place_text
+from haulbook.functions.places import place_text, province_code_in
+from haulbook.functions.text import strip
 from haulbook.operators.joins import join_lookup
 from haulbook.settings import MAX_INLINE_TOWNS
 
@@ -33,31 +35,37 @@ class Gazetteer:
     def locate_ends(self, rows: DataFrame, origin: str, destination: str) -> DataFrame:
         """Add ``origin_city``, ``origin_jurisdiction``, ``destination_city`` and ``destination_jurisdiction``."""
         texts = {"origin": place_text(F.col(origin)), "destination": place_text(F.col(destination))}
-        matches = None if self._inline is not None else self._match_by_join(rows, list(texts.values()))
-        for end, text in texts.items():
-            if matches is None:
-                town = _match_inline(self._inline, F.lower(text))
-            else:
-                rows, town = join_lookup(rows.withColumn("_text", F.lower(text)), matches, ["_text"]), F.col("_town")
-            rows = (
-                rows.withColumn("_place", F.coalesce(place_by_code(text), town, place(text, F.lit(UNKNOWN))))
-                .withColumns({f"{end}_{part}": F.col("_place")[part] for part in ("city", "jurisdiction")})
-                .drop("_text", "_town", "_place")
-            )
+        with_town = self._town_finder(rows, list(texts.values()))
+        text, code, town = F.col("_text"), F.col("_code"), F.col("_town")
+        beside_code = F.when(code.isNotNull(), strip(F.substring_index(text, ",", 1)))
+        city = F.coalesce(beside_code, town["city"], text)
+        jurisdiction = F.coalesce(code, town["jurisdiction"], F.lit(UNKNOWN))
+        for end, written in texts.items():
+            coded = rows.withColumn("_text", written).withColumn("_code", province_code_in(text))
+            located = with_town(coded).withColumns({f"{end}_city": city, f"{end}_jurisdiction": jurisdiction})
+            rows = located.drop("_text", "_code", "_town")
         return rows
 
+    def _town_finder(self, rows: DataFrame, texts: list[Column]) -> Callable[[DataFrame], DataFrame]:
+        """A step that adds the ``_town`` named in ``_text``, which is one of the ``texts`` of ``rows``."""
+        if self._inline is None:
+            matches = self._match_by_join(rows, texts)
+            return lambda coded: join_lookup(coded, matches, ["_text"])
+        town = F.when(F.col("_code").isNull(), _match_inline(self._inline, F.lower("_text")))
+        return lambda coded: coded.withColumn("_town", town)
+
     def _match_by_join(self, rows: DataFrame, texts: list[Column]) -> DataFrame:
         width = self._towns.agg(F.least(F.min(F.length("name")), F.lit(_LONGEST_JOIN_KEY))).first()[0]
-        text = F.col("_text")
+        text = F.lower("_text")
         openings = F.transform(F.sequence(F.lit(0), F.length(text)), lambda at: F.substring(text, at + 1, width))
         return (
-            rows.select(F.explode(F.array(*map(F.lower, texts))).alias("_text"))
+            rows.select(F.explode(F.array(*texts)).alias("_text"))
             .distinct()
             .withColumn("opening", F.explode(F.array_distinct(openings)))
             .join(self._towns.withColumn("opening", F.substring("name", 1, width)), "opening")
             .where(text.contains(F.col("name")))
             .groupBy("_text")
-            .agg(F.min_by(place(F.col("city"), F.col("jurisdiction")), "match_rank").alias("_town"))
+            .agg(F.min_by(F.struct("city", "jurisdiction"), "match_rank").alias("_town"))
         )
 
 

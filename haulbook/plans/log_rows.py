@@ -31,6 +31,7 @@ def tidied_workbooks(uploads: DataFrame, cleanups: DataFrame) -> DataFrame:
     Adds ``model_rows`` (null without a usable reply) and ``rows``: the model's if there are any, else the sheet's, as
     ``source`` says. An unreadable workbook has neither.
     """
+    # A workbook meets its reply while still zipped, which is the smaller form to shuffle.
     spread = uploads.repartition(parallelism(uploads.sparkSession), "upload_id")
     workbooks = decode_workbooks(spread.join(cleanups, "upload_id", "left"))
     return (
@@ -54,7 +55,8 @@ def trip_fields(row: Column) -> dict[str, Column]:
 
 def cleaned_rows(workbooks: DataFrame, rows: str, *keep: str) -> DataFrame:
     """One row per element of the list ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields."""
-    listed = workbooks.select(*keep, F.posexplode(rows).alias("row_no", "row"))
+    # For an inner explode Spark adds a filter on the list, which would parse each reply twice more.
+    listed = workbooks.select(*keep, F.posexplode_outer(rows).alias("row_no", "row")).dropna(subset="row_no")
     return listed.withColumns({"row_no": F.col("row_no") + 1, **trip_fields(F.col("row"))})
 
 

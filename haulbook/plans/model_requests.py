@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
-from haulbook.functions.cells import rows_in_reply
-from haulbook.functions.json_text import constant
+from haulbook.functions.cells import list_in_reply
+from haulbook.functions.json_text import constant, read_json
 from haulbook.operators.joins import join_lookup
 from haulbook.sources.documents import decode_documents, images_of
 
@@ -28,10 +28,12 @@ RECEIPT_QUESTIONS = {
 
 
 def split_requests(routes: DataFrame) -> DataFrame:
-    """The distinct requests of the trips that need a split, with their ``prompt`` and the ``sheet_rows`` behind each."""
+    """The distinct requests of the trips that need a split, each with its ``prompt`` and count of ``sheet_rows``."""
+    needs_split = crosses_border(F.col("origin_jurisdiction"), F.col("destination_jurisdiction"))
+    # Counted rather than filtered on, since Spark would geocode every row once more for the filter.
     return (
         routes.groupBy(*ROUTE_REQUEST)
-        .agg(F.count_if(crosses_border(F.col("origin_jurisdiction"), F.col("destination_jurisdiction"))).alias("sheet_rows"))
+        .agg(F.count_if(needs_split).alias("sheet_rows"))
         .where(F.col("sheet_rows") > 0)
         .withColumn("prompt", F.format_string(SPLIT_PROMPT, *ROUTE_REQUEST))
     )
@@ -62,7 +64,8 @@ def tidy_requests(workbooks: DataFrame, max_chars: int) -> DataFrame:
     """Cut decoded workbooks into runs of rows, because a model cuts off a reply that grows too long.
 
     A request holds the rows that start within one stretch of ``max_chars`` characters of the sheet's JSON, so it runs
-    over by less than a row and no row is ever cut. It has ``upload_id``, ``first_row_no``, ``rows_json`` and ``prompt``.
+    over by less than a row and no row is ever cut. It has ``upload_id``, ``first_row_no``, ``row_count``, ``rows_json``
+    and ``prompt``.
     """
     above = Window.partitionBy("upload_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.length("json") + 1).over(above))
@@ -72,32 +75,41 @@ def tidy_requests(workbooks: DataFrame, max_chars: int) -> DataFrame:
         .groupBy("upload_id", "stretch")
         .agg(
             (F.min("position") + 1).alias("first_row_no"),
+            F.count("*").alias("row_count"),
             json_list(F.sort_array(F.collect_list(F.struct("position", "json")))["json"]).alias("rows_json"),
         )
-        .select("upload_id", "first_row_no", "rows_json", F.format_string(TIDY_PROMPT, "rows_json").alias("prompt"))
+        .withColumn("prompt", F.format_string(TIDY_PROMPT, "rows_json"))
+        .drop("stretch")
     )
 
 
 def tidied_runs(answered: DataFrame) -> DataFrame:
-    """The ``rows`` of each answered tidy request: the model's if it returned an object for every row, else those sent."""
-    sent, returned = F.col("sent"), F.col("returned")
-    is_whole = (F.size(returned) == F.size(sent)) & F.forall(returned, lambda row: row.isNotNull())
-    parsed = answered.withColumns({"sent": rows_in_reply(F.col("rows_json")), "returned": rows_in_reply(F.col("reply"))})
-    return parsed.select(
-        "upload_id",
-        "first_row_no",
-        "error",
-        F.when(is_whole, "model").otherwise("sheet").alias("source"),
-        F.when(is_whole, returned).otherwise(sent).alias("rows"),
+    """Answered tidy requests with the ``rows_json`` to go on with and its ``source``.
+
+    That is the ``model`` if it returned one object for every row sent, else the ``sheet``.
+    """
+    objects = F.col("objects")
+    is_whole = (F.size(objects) == F.col("row_count")) & F.forall(objects, lambda row: row.isNotNull())
+    return (
+        answered.withColumn("returned", list_in_reply(F.col("reply")))
+        .withColumn("objects", read_json(F.col("returned"), "array<map<string, string>>"))
+        .select(
+            "upload_id",
+            "first_row_no",
+            "error",
+            F.when(is_whole, "model").otherwise("sheet").alias("source"),
+            F.when(is_whole, F.col("returned")).otherwise(F.col("rows_json")).alias("rows_json"),
+        )
     )
 
 
 def whole_replies(runs: DataFrame) -> DataFrame:
     """One ``reply`` per upload, listing all its tidied rows. An upload with a failed call gets none."""
-    run = F.struct("first_row_no", F.array_join(F.transform("rows", row_as_json), ",").alias("json"))
+    between_brackets = F.substring("rows_json", 2, F.length("rows_json") - 2)
+    in_order = F.sort_array(F.collect_list(F.struct("first_row_no", between_brackets.alias("json"))))
     return (
         runs.groupBy("upload_id")
-        .agg(json_list(F.sort_array(F.collect_list(run))["json"]).alias("reply"), F.count("error").alias("failures"))
+        .agg(json_list(in_order["json"]).alias("reply"), F.count("error").alias("failures"))
         .where(F.col("failures") == 0)
         .drop("failures")
     )

@@ -44,7 +44,8 @@ def without_nearby_trip(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     never paired.
     """
     keys, day = ["vehicle_id", "jurisdiction", "day"], F.col("day")
-    purchases = receipts.withColumn("day", iso_day(F.col("purchase_date"))).where(F.col("quantity") > 0).dropna(subset=keys)
+    bought = receipts.where(F.col("quantity") > 0)
+    purchases = bought.withColumn("day", iso_day(F.col("purchase_date"))).dropna(subset=keys)
     calendar = (
         visits(trips)
         .select(*keys, F.lit(True).alias("is_visit"))

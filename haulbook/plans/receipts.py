@@ -55,7 +55,8 @@ def answer_quality(responses: DataFrame) -> DataFrame:
     answered = F.col("block.Text") != ""
     confidence = F.when(answered, F.col("block.Confidence"))
     return (
-        responses.select(month_of(F.col("answered_at")).alias("answer_month"), answers_in(F.col("response")).alias("answers"))
+        responses.withColumn("answer_month", month_of(F.col("answered_at")))
+        .withColumn("answers", answers_in(F.col("response")))
         .select("answer_month", answers.isNotNull().alias("usable"), F.inline(F.array(*questions)))
         .groupBy("answer_month", "question")
         .agg(

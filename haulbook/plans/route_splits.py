@@ -34,7 +34,8 @@ def with_breakdown(trips: DataFrame, splits: DataFrame) -> DataFrame:
     """
     origin, destination = F.col("origin_jurisdiction"), F.col("destination_jurisdiction")
     stays, answer = ~crosses_border(origin, destination), F.col("model_breakdown")
-    breakdown = F.coalesce(F.when(stays, F.create_map(origin, F.lit(100.0))), answer, half_and_half(origin, destination))
+    all_in_one = F.when(stays, F.create_map(origin, F.lit(100.0)))
+    breakdown = F.coalesce(all_in_one, answer, half_and_half(origin, destination))
     source = F.when(stays, "same").when(answer.isNotNull(), "model").otherwise("fallback")
     joined = join_lookup(trips, splits, ROUTE_REQUEST)
     return joined.withColumns({"jurisdiction_breakdown": breakdown, "split_source": source}).drop("model_breakdown")

@@ -1,5 +1,7 @@
 """The quarterly fuel-tax return, and the reports that go with it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from haulbook.plans.validation import VERDICT
 
 LINE = ["vehicle_id", "quarter", "jurisdiction"]
 
+_FIGURES = ["total_km", "paid_liters", "taxable_liters", "net_liters", "rate_per_liter", "tax_due"]
+
 
 def quarter_totals(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """Entries, receipts, distance and fuel per vehicle, quarter and jurisdiction. Works on streams too."""
@@ -18,19 +22,22 @@ def quarter_totals(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     return facts.groupBy(*LINE).agg(*fact_totals())
 
 
-def return_lines(trips: DataFrame, receipts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Tax due, or refundable if negative, per vehicle, quarter and jurisdiction. Undated records are left out.
+def return_lines(
+    trips: DataFrame, receipts: DataFrame, rates: DataFrame, filer: Sequence[str] = ("vehicle_id",)
+) -> DataFrame:
+    """Tax due, or refundable if negative, per ``filer``, quarter and jurisdiction. Undated records are left out.
 
-    Tax is paid where fuel is bought but owed where it is burnt. A vehicle's fuel for the quarter is therefore shared
-    out by distance, and each jurisdiction settles the difference at its rate on the quarter's first day.
+    Tax is paid where fuel is bought but owed where it is burnt. A filer's fuel for the quarter is therefore shared
+    out by distance, and each jurisdiction settles the difference at its rate on the quarter's first day. Without any
+    ``filer`` columns the whole fleet files as one.
     """
     totals = (
         jurisdiction_facts(trips, receipts)
         .where(F.col("day").isNotNull())
-        .groupBy("vehicle_id", F.trunc("day", "quarter").alias("first_day"), "jurisdiction")
+        .groupBy(*filer, F.trunc("day", "quarter").alias("first_day"), "jurisdiction")
         .agg(sum_or_zero("km").alias("total_km"), sum_or_zero("liters").alias("paid_liters"))
     )
-    quarter = Window.partitionBy("vehicle_id", "first_day")
+    quarter = Window.partitionBy(*filer, "first_day")
     quarter_km, quarter_liters = F.sum("total_km").over(quarter), F.sum("paid_liters").over(quarter)
     taxable = F.when(quarter_km > 0, quarter_liters * F.try_divide("total_km", quarter_km)).otherwise(0.0)
 
@@ -45,7 +52,7 @@ def return_lines(trips: DataFrame, receipts: DataFrame, rates: DataFrame) -> Dat
         .withColumn("net_liters", F.round(F.col("taxable_liters") - F.col("paid_liters"), 6))
         .join(_rate_periods(rates), in_force, "left")
         .withColumn("tax_due", F.col("net_liters") * F.col("rate_per_liter"))
-        .select(*LINE, "total_km", "paid_liters", "taxable_liters", "net_liters", "rate_per_liter", "tax_due")
+        .select(*filer, "quarter", "jurisdiction", *_FIGURES)
     )
 
 
@@ -65,7 +72,8 @@ def amended_lines(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     day, late = F.col("day"), F.col("late")
     return (
         jurisdiction_facts(trips, receipts)
-        .withColumns({"quarter": quarter_of(day), "late": F.col("processed_at").try_cast("date") > filing_deadline(day)})
+        .withColumn("quarter", quarter_of(day))
+        .withColumn("late", F.col("processed_at").try_cast("date") > filing_deadline(day))
         .groupBy(*LINE)
         .agg(
             F.count_if(late).alias("late_records"),
@@ -98,7 +106,8 @@ def fleet_totals(trips: DataFrame, receipts: DataFrame, verdicts: DataFrame) ->
 def missing_months(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """Months between a vehicle's first and last dated record for which its log, its receipts or both are missing."""
     month = F.col("month")
-    active = dated_facts(trips, receipts).groupBy("vehicle_id", F.trunc("day", "month").alias("month")).agg(*fact_totals())
+    facts = dated_facts(trips, receipts).withColumn("month", F.trunc("day", "month"))
+    active = facts.groupBy("vehicle_id", month).agg(*fact_totals())
     next_active = F.lead(month).over(Window.partitionBy("vehicle_id").orderBy(month))
     # Every active month brings along the silent months that follow it.
     span = active.withColumn("through", F.coalesce(F.add_months(next_active, -1), month)).withColumn(

@@ -51,7 +51,8 @@ def cluster_unknown_places(trips: DataFrame) -> DataFrame:
     """Group unplaced spellings that single edits lead between, naming each cluster by its commonest spelling."""
     spellings = _unknown_spellings(trips, F.lower(F.trim(F.substring_index("city", ",", 1))))
     spelling = F.col("spelling")
-    groups = linked_groups(spellings.select(spelling.alias("node"), F.explode(one_edit_patterns(spelling)).alias("link")))
+    patterns = spellings.select(spelling.alias("node"), F.explode(one_edit_patterns(spelling)).alias("link"))
+    groups = linked_groups(patterns)
     clustered = spellings.join(groups.withColumnRenamed("node", "spelling"), "spelling", "left").select(
         "spelling", "mentions", F.coalesce("component", "spelling").alias("cluster")
     )

@@ -1,15 +1,16 @@
-"""Checks on stored trips: faulty breakdowns, strange jurisdictions, and trips or whole logs sent twice."""
+"""Checks on stored trips: faulty breakdowns and distances, strange jurisdictions, and trips or logs sent twice."""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.domain import UNKNOWN
+from haulbook.domain import ROUTE, UNKNOWN
 from haulbook.functions.breakdowns import entry_count, percent_sum
 from haulbook.functions.economy import sum_or_zero
 from haulbook.functions.places import is_province
 from haulbook.operators.joins import join_lookup
+from haulbook.operators.median import exact_medians
 from haulbook.operators.set_similarity import similar_sets
 from haulbook.plans.ledger import breakdown_entries, entry_km
 from haulbook.storage import materialize
@@ -38,6 +39,36 @@ def breakdown_problems(trips: DataFrame) -> DataFrame:
     )
 
 
+def implausible_distances(trips: DataFrame, factor: float = 3.0, min_trips: int = 5) -> DataFrame:
+    """Trips whose distance is missing, negative, or more than ``factor`` times off the median of their route.
+
+    Only routes between two different known places with at least ``min_trips`` positive distances have a
+    ``typical_km``. ``suggested_km`` is the trip's own odometer distance where that is plausible (``basis`` is then
+    ``odometer``), else the typical one (``route``).
+    """
+    origin, destination = F.array(*ROUTE[:2]), F.array(*ROUTE[2:])
+    is_known = (F.col("origin_jurisdiction") != UNKNOWN) & (F.col("destination_jurisdiction") != UNKNOWN)
+    between_towns = trips.where(is_known & (origin != destination))
+    medians = exact_medians(between_towns.where(F.col("distance_km") > 0), ROUTE, "distance_km")
+    routes = medians.where(F.col("samples") >= min_trips).select(*ROUTE, F.col("median").alias("typical_km"))
+
+    typical, measured = F.col("typical_km"), F.col("end_odometer") - F.col("start_odometer")
+    plausible = typical / factor, typical * factor
+    trust_odometer = (F.col("start_odometer") > 0) & measured.between(*plausible)
+    return (
+        join_lookup(between_towns, routes, ROUTE, "inner")
+        .where(~F.col("distance_km").between(*plausible))
+        .select(
+            "trip_id",
+            "vehicle_id",
+            "distance_km",
+            typical,
+            F.when(trust_odometer, measured).otherwise(typical).alias("suggested_km"),
+            F.when(trust_odometer, "odometer").otherwise("route").alias("basis"),
+        )
+    )
+
+
 def unknown_jurisdictions(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """What lies under each label that is no province code, in breakdowns and on receipts. Null is a label too."""
     driven = breakdown_entries(trips).select("jurisdiction", "vehicle_id", F.zeroifnull(entry_km()).alias("km"))

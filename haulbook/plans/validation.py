@@ -20,7 +20,7 @@ from haulbook.functions.breakdowns import entry_count
 from haulbook.functions.economy import (
     is_unreasonable,
     readings_differ,
-    reasonable_gallons,
+    reasonable_miles,
     sum_or_zero,
     to_gallons,
     to_miles,
@@ -109,56 +109,60 @@ def daily_fuel_totals(receipts: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def stack_days(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Both kinds of day in one table (``is_log``), each knowing how many ``log_days`` and ``fuel_days`` it lies with.
+    """Both kinds of day in one table (``is_log``), each with counts of the days of its vehicle and jurisdiction.
+
+    These are the ``log_days``, the ``fuel_days``, those of them with ``nonzero_fuel`` and with ``positive_fuel``, and
+    for a log day those with ``reasonable_fuel`` for its distance. Each purchase day suits a range of miles, so one
+    sweep over the miles that opens and closes these ranges knows at every log day how many suit it.
 
     A vehicle has only as many days as its papers have dates, however many trips are filed under it, so from here on
     its rows can share a partition.
     """
-    is_log, group = F.col("is_log"), Window.partitionBy(*rules.by, "jurisdiction")
-    return (
-        log_days.withColumn("is_log", F.lit(True))
-        .unionByName(fuel_days.withColumn("is_log", F.lit(False)), allowMissingColumns=True)
-        .repartition(*rules.by)
-        .withColumns({"log_days": F.count_if(is_log).over(group), "fuel_days": F.count_if(~is_log).over(group)})
-    )
+    is_log, step, gallons = F.col("is_log"), F.col("_step"), to_gallons(F.col("total_liters"))
+
+    def mark(miles: Column, change: Column) -> Column:
+        return F.struct(miles.alias("_miles"), change.alias("_step"))
+
+    least, most = reasonable_miles(gallons)
+    opens = (gallons != 0).cast("int")
+    range_ends = F.slice(F.array(mark(least, opens), mark(most, -opens)), 1, 1 + opens)
+    logs = log_days.withColumns({"is_log": F.lit(True), "_miles": to_miles(F.col("total_km")), "_step": F.lit(0)})
+    fuel = fuel_days.select("*", F.lit(False).alias("is_log"), F.inline(range_ends))
+
+    sweep = Window.partitionBy(*rules.by, "jurisdiction").orderBy("_miles", step.desc())
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {
+        "log_days": F.count_if(is_log).over(overall),
+        "fuel_days": F.count_if(~is_log & (step >= 0)).over(overall),
+        "nonzero_fuel": F.count_if(step > 0).over(overall),
+        "positive_fuel": F.count_if((step > 0) & (gallons > 0)).over(overall),
+        "reasonable_fuel": F.sum(step).over(so_far),
+    }
+    marks = logs.unionByName(fuel, allowMissingColumns=True).repartition(*rules.by)
+    return marks.withColumns(counts).where(step >= 0).drop("_miles", "_step")
 
 
 def day_tallies(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The stacked days, each with the validated rows it stands for: ``row_count``, ``flagged_rows``, and per flag.
 
-    A log day stands for all its pairs, a purchase day only for itself when nothing pairs with it. A pair's economy is
-    reasonable when the purchase lies between two limits that the log day sets, so sorting the limits in among the
-    purchases counts the reasonable pairs.
+    A log day stands for all its pairs, a purchase day only for itself when nothing pairs with it.
     """
     is_log, miles, gallons = F.col("is_log"), to_miles(F.col("total_km")), to_gallons(F.col("total_liters"))
-    group = Window.partitionBy(*rules.by, "jurisdiction")
-
-    def purchases_before(limit: Column, ties: Column) -> Column:
-        so_far = group.orderBy(F.coalesce(limit, gallons), ties).rowsBetween(Window.unboundedPreceding, 0)
-        return F.count_if(gallons != 0).over(so_far)
-
-    least, most = reasonable_gallons(miles)
-    days = stack_days(log_days, fuel_days, rules).withColumns(
-        {
-            "_nonzero": F.count_if(gallons != 0).over(group),
-            "_positive": F.count_if(gallons > 0).over(group),
-            "_reasonable": purchases_before(most, is_log.asc()) - purchases_before(least, is_log.desc()),
-        }
-    )
-
     rows = F.when(is_log, F.greatest("fuel_days", F.lit(1))).otherwise((F.col("log_days") == 0).cast("long"))
     counts = {
-        "mpg_rows": F.when(miles.isNotNull(), F.col("_nonzero") - F.col("_reasonable")),
+        "mpg_rows": F.when(miles.isNotNull(), F.col("nonzero_fuel") - F.col("reasonable_fuel")),
         "missing_fuel_rows": F.when((miles > 0) & (F.col("fuel_days") == 0), rows),
-        "mismatch_rows": F.when(gallons > 0, rows).when(is_log & (F.zeroifnull(miles) == 0), F.col("_positive")),
+        "mismatch_rows": F.when(gallons > 0, rows).when(is_log & (F.zeroifnull(miles) == 0), F.col("positive_fuel")),
         "unknown_rows": F.when(rules.unknown_jurisdiction(), rows),
         "gap_rows": F.when(F.col("has_odo_gap") == 1, rows),
     }
     # Of the rows that two flags cover for one day, one set always contains the other, so the largest is their union.
     return (
-        days.withColumns({"row_count": rows, **{name: count.otherwise(0) for name, count in counts.items()}})
+        stack_days(log_days, fuel_days, rules)
+        .withColumns({"row_count": rows, **{name: count.otherwise(0) for name, count in counts.items()}})
         .withColumn("flagged_rows", F.greatest(*counts))
-        .drop("_nonzero", "_positive", "_reasonable")
+        .drop("nonzero_fuel", "positive_fuel", "reasonable_fuel")
     )
 
 
@@ -212,9 +216,15 @@ def validated_rows(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return pair_days(days, rules).select(
         *rules.by,
         "jurisdiction",
-        *("log_date", "total_km", "has_unknown_jur", "has_odo_gap"),
-        *("fuel_date", "total_liters"),
-        *("miles", "gallons", "mpg"),
+        "log_date",
+        "total_km",
+        "has_unknown_jur",
+        "has_odo_gap",
+        "fuel_date",
+        "total_liters",
+        "miles",
+        "gallons",
+        "mpg",
         *(flag.alias(name) for name, flag in flags.items()),
         VERDICT,
     )

@@ -1,5 +1,5 @@
 """Ready-made queries: functions of a session and the folder of input tables that return one result.
 
 Those that run a job write its outputs to scratch space and return what was written; call the job itself to choose
-where. ``sql/`` states many of the results a second time, in DuckDB's SQL, and the tests hold the two against each other.
+where. ``sql/`` states many of the results a second time, in DuckDB's SQL, and the tests compare the two.
 """

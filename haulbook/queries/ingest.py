@@ -21,7 +21,13 @@ def ingest_driver_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = ingest.ingest_driver_logs(spark, data_dir, scratch_folder(spark, "ingested")).records
     return breakdown_entries(trips, keep_empty=True).select(
         F.col("source_key").alias("object_key"),
-        *("row_no", "vehicle_id", "raw_date", *ROUTE, *NUMBER_COLUMNS, "jurisdiction", "split_percentage"),
+        "row_no",
+        "vehicle_id",
+        "raw_date",
+        *ROUTE,
+        *NUMBER_COLUMNS,
+        "jurisdiction",
+        "split_percentage",
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.domain import ROUTE
+from haulbook.functions.cells import NUMBER_COLUMNS
 from haulbook.plans import log_rows
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.ledger import breakdown_entries
@@ -22,10 +23,9 @@ def _sheet_routes(tables: Tables) -> DataFrame:
 
 def model_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's rows from the model's tidy-up reply, or else from the sheet, with defaults applied."""
-    return log_rows.cleaned_rows(_tidied_workbooks(Tables(spark, data_dir)), "rows", "upload_id", "source").select(
-        *("upload_id", "row_no", "source", "raw_date", "origin", "destination"),
-        *("distance_km", "start_odometer", "end_odometer", "rejected"),
-    )
+    rows = log_rows.cleaned_rows(_tidied_workbooks(Tables(spark, data_dir)), "rows", "upload_id", "source")
+    fields = ["raw_date", "origin", "destination", *NUMBER_COLUMNS, "rejected"]
+    return rows.select("upload_id", "row_no", "source", *fields)
 
 
 def model_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def model_edit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported log rows with ISO dates and numeric distances, by rule instead of by model."""
-    return log_rows.clean_by_rule(Tables(spark, data_dir)["log_sheet_rows"])
+    return log_rows.clean_by_rule(Tables(spark, data_dir).spread("log_sheet_rows"))
 
 
 def geocode_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +53,4 @@ def route_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_reply_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, how often the model's split is unusable and how much its answers disagree."""
-    return reply_consistency(Tables(spark, data_dir)["route_replies"])
+    return reply_consistency(Tables(spark, data_dir).spread("route_replies"))

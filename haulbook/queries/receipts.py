@@ -10,7 +10,7 @@ from haulbook.sources.tables import Tables
 
 
 def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return clean_receipts(Tables(spark, data_dir)["receipt_texts"]).select("text_id", *columns)
+    return clean_receipts(Tables(spark, data_dir).spread("receipt_texts")).select("text_id", *columns)
 
 
 def ocr_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,12 @@ def quarterly_fuel_tax_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.file_tax_return(spark, data_dir, scratch_folder(spark, "tax-return"))
 
 
+def fleet_fuel_tax_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel tax per quarter and jurisdiction if the fleet files one return, at its average consumption."""
+    tables = Tables(spark, data_dir)
+    return tax.return_lines(*tables.records(), tables["fuel_tax_rates"], filer=())
+
+
 def amended_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return lines changed by records that arrived after the filing deadline."""
     return tax.amended_lines(*Tables(spark, data_dir).records())

@@ -3,7 +3,8 @@ SELECT span.vehicle_id, strftime(first_day, '%Y-%m') AS activity_month,
        count(*) FILTER (is_trip) AS trips, count(*) FILTER (NOT is_trip) AS receipts,
        CASE WHEN trips = 0 AND receipts = 0 THEN 'both' WHEN trips = 0 THEN 'log' ELSE 'receipts' END AS missing
 FROM (
-    SELECT vehicle_id, unnest(generate_series(date_trunc('month', min(on_day)), max(on_day), INTERVAL 1 MONTH)) AS first_day
+    SELECT vehicle_id,
+           unnest(generate_series(date_trunc('month', min(on_day)), max(on_day), INTERVAL 1 MONTH)) AS first_day
     FROM dated_records
     GROUP BY vehicle_id
 ) span

@@ -9,7 +9,9 @@ WITH ranges AS (
 )
 SELECT trip_id, vehicle_id, count(*) AS overlapping_trips, sum(greatest(high - greatest(low, covered), 0)) AS shared_km
 FROM (
-    SELECT *, max(high) OVER (PARTITION BY trip_id ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+    SELECT *, max(high) OVER (
+        PARTITION BY trip_id ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS covered
     FROM shared
 )
 GROUP BY ALL

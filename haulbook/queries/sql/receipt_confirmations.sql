@@ -5,5 +5,6 @@ SELECT receipt_id, r.vehicle_id,
        min(e.trip_id) AS trip_id
 FROM receipts_with_day r
 LEFT JOIN (FROM trip_entries WHERE split_percentage > 0) e
-    ON e.vehicle_id = r.vehicle_id AND e.jurisdiction = r.jurisdiction AND e.on_day BETWEEN r.on_day - 1 AND r.on_day + 1
+    ON e.vehicle_id = r.vehicle_id AND e.jurisdiction = r.jurisdiction
+    AND e.on_day BETWEEN r.on_day - 1 AND r.on_day + 1
 GROUP BY receipt_id, r.vehicle_id, r.on_day, r.jurisdiction

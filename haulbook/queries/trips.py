@@ -57,6 +57,11 @@ def split_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.breakdown_problems(_trips(spark, data_dir))
 
 
+def implausible_trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose distance is missing, negative or far off that of their route, each with a better figure."""
+    return trip_audits.implausible_distances(_trips(spark, data_dir))
+
+
 def unknown_jurisdiction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and fuel under each unrecognised jurisdiction label."""
     return trip_audits.unknown_jurisdictions(*Tables(spark, data_dir).records())

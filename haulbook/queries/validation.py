@@ -44,7 +44,8 @@ def validate_vehicle_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job and return the rows of anomalous and clean vehicles together."""
     trips, receipts = map(Tables(spark, data_dir).path, ("trip_records", "fuel_receipts"))
-    return validate.validate_fleet(spark, "validate fleet", trips, receipts, scratch_folder(spark, "validated")).all_rows()
+    validated = validate.validate_fleet(spark, "validate fleet", trips, receipts, scratch_folder(spark, "validated"))
+    return validated.all_rows()
 
 
 def validate_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:

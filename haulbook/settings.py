@@ -31,6 +31,9 @@ MAX_INLINE_TOWNS = Limit("spark.haulbook.maxInlineTowns", 5_000)
 # The largest road network that is broadcast for shortest paths; a larger one is relaxed by joins.
 MAX_BROADCAST_ROADS = Limit("spark.haulbook.maxBroadcastRoads", 500_000)
 
+# The most upload ids that are broadcast to pick the files to open; beyond that, files are picked after opening.
+MAX_BROADCAST_IDS = Limit("spark.haulbook.maxBroadcastIds", 5_000_000)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a wide stage should have on this cluster."""

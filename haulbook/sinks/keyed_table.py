@@ -1,21 +1,23 @@
-"""A Parquet table whose rows are replaced key by key."""
+"""A Parquet table whose rows are replaced key by key, for clusters without a table format that can merge."""
 
 import json
 import re
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from haulbook.operators.joins import join_lookup
-from haulbook.schemas import INT, schema_of
+from haulbook.schemas import FLAG, INT, schema_of
 from haulbook.storage import Folder
 
 DEFINITION_FILE = "_table.json"
 
-_VERSION_FOLDER = re.compile(r"(\d{9})\.(snapshot|changes)")
-_COMPACT_AFTER = 16
+# A folder holds either the whole table, or the changes made after the version that it names.
+_VERSION_FOLDER = re.compile(r"(?P<version>\d{9})\.(?:snapshot|after-(?P<base>\d{9}))")
+_MAX_LIVE_FOLDERS = 16
 
 
 class KeyedTable:
@@ -42,38 +44,33 @@ class KeyedTable:
             raise ValueError(f"the table at {path} has other keys or columns than {self.keys} and {self.schema.names}")
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         """Open an existing table under the keys and schema it was created with."""
         definition = json.loads(Folder(spark, path).read_text(DEFINITION_FILE))
         return cls(spark, path, definition["keys"], StructType.fromJson(definition["schema"]))
 
     def is_new(self) -> bool:
         """Whether no write has completed yet."""
-        return not self._live_versions()
+        return not self._live_folders()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
-        paths = [f"{self.folder.path}/{name}" for name in self._live_versions()]
-        if len(paths) <= 1:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        with_marks = StructType([*self.schema, *schema_of(_version=INT, _deleted=BooleanType())])
-        reader = self.spark.read.schema(with_marks)
-        last_change = reader.parquet(*paths[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_last_change"))
-        is_current = F.col("_version").eqNullSafe(F.col("_last_change")) & ~F.col("_deleted").eqNullSafe(True)
-        return join_lookup(reader.parquet(*paths), last_change, self.keys).where(is_current).select(*self.schema.names)
+        live = self._live_folders()
+        if len(live) <= 1:
+            return self.spark.read.schema(self.schema).parquet(*map(self._path, live))
+        return self._overlay(live).where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Give every key in ``rows`` exactly its rows there. A row that is ``deleted`` clears its key and is not kept."""
+        """Give every key in ``rows`` exactly its rows there. A ``deleted`` row clears its key and is not kept."""
         deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        live = len(self._live_versions())
+        live = self._live_folders()
         if not live:
             self.overwrite(rows.where(~deleted))
             return
-        version = self._next_version()
-        marks = F.lit(version).alias("_version"), deleted.alias("_deleted")
-        self._write(rows.select(*self._columns(), *marks), f"{version:09d}.changes")
-        if live >= _COMPACT_AFTER:
-            self.compact()
+        marks = F.lit(self._next_version()).alias("_version"), deleted.alias("_deleted")
+        self._write(rows.select(*self._columns(), *marks), after=live[-1])
+        if len(live) >= _MAX_LIVE_FOLDERS:
+            self._fold_newest()
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """In one step, delete all rows of the ``keys`` and upsert ``rows``."""
@@ -82,36 +79,65 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(*self._columns()), f"{self._next_version():09d}.snapshot")
+        self._write(rows.select(*self._columns()))
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which any Parquet reader can read on its own."""
         self.overwrite(self.read())
 
     def superseded(self) -> list[str]:
-        """Folders older than the last snapshot. No new read needs them."""
-        oldest_live = min(self._live_versions(), default="")
-        return [f"{self.folder.path}/{name}" for name in self._versions() if name < oldest_live]
+        """Folders that no new read needs. One that may still be being written is not among them."""
+        live = self._live_folders()
+        return [self._path(name) for name in self._folders() if live and name < live[-1] and name not in live]
+
+    def _overlay(self, folders: list[str]) -> DataFrame:
+        """Each key's rows, deleted ones included, from the last of the ``folders`` that has the key."""
+        reader = self.spark.read.schema(StructType([*self.schema, *schema_of(_version=INT, _deleted=FLAG)]))
+        paths, last = list(map(self._path, folders)), F.col("_last_change")
+        changes = reader.parquet(*paths[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_last_change"))
+        marked = join_lookup(reader.parquet(*paths), changes, self.keys)
+        return marked.where(last.isNull() | (F.col("_version") == last)).drop("_last_change")
+
+    def _fold_newest(self) -> None:
+        """Merge the newer folders. An older one is rewritten only once the changes after it have grown as large."""
+        live = self._live_folders()
+        sizes = [Folder(self.spark, self._path(name)).size() for name in live]
+        kept = len(live) // 2
+        while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        if kept:
+            self._write(self._overlay(live[kept:]), after=live[kept - 1])
+        else:
+            self.compact()
+
+    def _live_folders(self) -> list[str]:
+        """The last complete folder and those it builds on, from the snapshot onwards."""
+        folders = {_version_of(name): name for name in self._folders()}
+        complete = (name for name in reversed(folders.values()) if self.folder.holds(f"{name}/_SUCCESS"))
+        if (newest := next(complete, None)) is None:
+            return []
+        live = [newest]
+        while base := _VERSION_FOLDER.fullmatch(live[0])["base"]:
+            live.insert(0, folders[int(base)])
+        return live
+
+    def _write(self, rows: DataFrame, after: str | None = None) -> None:
+        kind = f"after-{_version_of(after):09d}" if after else "snapshot"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._path(f"{self._next_version():09d}.{kind}"))
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _versions(self) -> list[str]:
+    def _folders(self) -> list[str]:
         return [name for name in self.folder.names() if _VERSION_FOLDER.fullmatch(name)]
 
     def _next_version(self) -> int:
-        return max((int(name.partition(".")[0]) for name in self._versions()), default=0) + 1
-
-    def _live_versions(self) -> list[str]:
-        """The last complete snapshot, then the complete changes since."""
-        live = []
-        for name in reversed(self._versions()):
-            if self.folder.holds(f"{name}/_SUCCESS"):
-                live.insert(0, name)
-                if name.endswith(".snapshot"):
-                    break
-        return live
+        return max(map(_version_of, self._folders()), default=0) + 1
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{name}")
+    def _path(self, name: str) -> str:
+        return f"{self.folder.path}/{name}"
+
+
+def _version_of(folder: str) -> int:
+    return int(_VERSION_FOLDER.fullmatch(folder)["version"])

@@ -9,6 +9,7 @@ from haulbook.sources.tables import require_columns
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -20,8 +21,8 @@ _ROWS_PER_FILE = 500_000
 
 def write_exports(sheet_rows: DataFrame, path: str) -> None:
     """Write log rows to a new folder of CSV files that :func:`read_exports` reads back."""
-    writer = sheet_rows.write.options(**_DIALECT, timestampNTZFormat=_WALL_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path)
+    options = {**_DIALECT, "timestampNTZFormat": _WALL_TIME_FORMAT, "maxRecordsPerFile": _ROWS_PER_FILE}
+    sheet_rows.write.options(**options).csv(path)
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:

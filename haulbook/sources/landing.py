@@ -9,7 +9,9 @@ from haulbook.storage import Folder
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the rows in the Parquet files that arrive in ``folder``."""
     return spark.readStream.schema(schema).options(**_pace(files_per_batch)).parquet(folder)
 

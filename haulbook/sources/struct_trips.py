@@ -32,12 +32,16 @@ def read_struct_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
     scans = [
-        _as_trips(session.read.schema(layout).parquet(*(re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths)))
+        _as_trips(session.read.schema(_without_untyped(layout)).parquet(*map(_escape_wildcards, paths)))
         for layout, paths in _compatible_groups(_files_by_layout(spark, folder))
     ]
     return reduce(DataFrame.union, scans) if scans else session.createDataFrame([], EXTRACTED_TRIPS)
 
 
+def _escape_wildcards(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _files_by_layout(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     def footer_layout(path: str) -> str:
         files, name = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
@@ -57,7 +61,7 @@ def _files_by_layout(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 def _compatible_groups(files_by_layout: dict[str, list[str]]) -> list[tuple[StructType, list[str]]]:
     groups = []
     for text, paths in sorted(files_by_layout.items()):
-        layout = _without_untyped(StructType.fromJson(json.loads(text)))
+        layout = StructType.fromJson(json.loads(text))
         for index, (shared, members) in enumerate(groups):
             if (merged := _merge(shared, layout)) is not None:
                 groups[index] = merged, members + paths

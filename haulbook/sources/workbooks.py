@@ -1,13 +1,5 @@
 """Driver-log workbooks (.xlsx). Spark has no reader for them, so each file's XML is read in a task."""
 
-import io
-import posixpath
-import re
-import zipfile
-from datetime import datetime, timedelta
-from functools import partial
-from xml.etree import ElementTree
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
@@ -15,15 +7,10 @@ from pyspark.sql.types import ArrayType, MapType
 from haulbook.domain import RAW_PREFIX
 from haulbook.schemas import NUMBER, TEXT, schema_of
 from haulbook.sources.archives import decode_files
+from haulbook.sources.xlsx import EMPTY_CELL, first_sheet
 
-_SHEET = schema_of(headers=ArrayType(TEXT), sheet_rows=ArrayType(MapType(TEXT, schema_of(text=TEXT, number=NUMBER))))
-
-# Ids of the number formats that ECMA-376 predefines for dates and times.
-_BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
-
-_EMPTY = (None, None)
+_ROW = MapType(TEXT, schema_of(text=TEXT, number=NUMBER))
+_SHEET = schema_of(headers=ArrayType(TEXT), sheet_rows=ArrayType(_ROW))
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
@@ -49,94 +36,12 @@ def sheet_cells(workbooks: DataFrame) -> DataFrame:
 
 
 def _decode(content: bytes) -> dict:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        grid = _first_sheet(archive)
+    grid = first_sheet(content)
     columns = {}
     for column, (header, _) in sorted(grid.get(1, {}).items()):
         columns.setdefault(header, column)
     rows = (grid.get(number, {}) for number in range(2, max(grid, default=1) + 1))
     return {
         "headers": list(columns),
-        "sheet_rows": [[(RAW_PREFIX + name, row.get(at, _EMPTY)) for name, at in columns.items()] for row in rows],
+        "sheet_rows": [[(RAW_PREFIX + name, row.get(at, EMPTY_CELL)) for name, at in columns.items()] for row in rows],
     }
-
-
-def _first_sheet(archive: zipfile.ZipFile) -> dict[int, dict[int, tuple]]:
-    """The cells that hold a value, by row number and column number."""
-
-    def part(target: str) -> ElementTree.Element:
-        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
-
-    def optional_part(kind: str) -> ElementTree.Element:
-        usual = f"{kind}.xml" if f"xl/{kind}.xml" in archive.namelist() else None
-        target = next((link.get("Target") for link in links if link.get("Type", "").endswith(f"/{kind}")), usual)
-        return part(target) if target else ElementTree.Element(kind)
-
-    book, links = part("workbook.xml"), part("_rels/workbook.xml.rels")
-    sheet_id = next(value for name, value in book.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
-    sheet = part({link.get("Id"): link.get("Target") for link in links}[sheet_id])
-    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
-    strings = [_rich_text(entry) for entry in optional_part("sharedStrings").iterfind("{*}si")]
-    read_cell = partial(_cell, strings, _date_styles(optional_part("styles")), from_1904)
-
-    grid, row_no = {}, 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no, column = int(row.get("r", row_no + 1)), 0
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            if (value := read_cell(cell))[0]:
-                grid.setdefault(row_no, {})[column] = value
-    return grid
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _rich_text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
-
-
-def _date_styles(styles: ElementTree.Element) -> set[str]:
-    custom = {entry.get("numFmtId"): entry.get("formatCode", "") for entry in styles.iterfind("{*}numFmts/{*}numFmt")}
-
-    def is_date(format_id: str) -> bool:
-        if format_id in custom:
-            return bool(_DATE_PLACEHOLDER.search(_FORMAT_LITERALS.sub("", custom[format_id])))
-        return int(format_id) in _BUILT_IN_DATE_FORMATS
-
-    formats = (style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/{*}xf"))
-    return {str(index) for index, format_id in enumerate(formats) if is_date(format_id)}
-
-
-def _cell(strings: list[str], date_styles: set[str], from_1904: bool, cell: ElementTree.Element) -> tuple:
-    """A cell as (text, number). A formula counts by the value stored with it."""
-    kind, stored = cell.get("t", "n"), cell.findtext(cell.tag.removesuffix("c") + "v")
-    if kind == "inlineStr":
-        return "".join(_rich_text(entry) for entry in cell.iterfind("{*}is")), None
-    if not stored:
-        return _EMPTY
-    if kind == "s":
-        return strings[int(stored)], None
-    if kind == "b":
-        return ("TRUE" if stored == "1" else "FALSE"), None
-    if kind == "d":
-        return stored.partition("T")[0], None
-    if kind != "n":
-        return stored, None
-    number = float(stored)
-    if cell.get("s", "0") in date_styles and (day := _serial_day(number, from_1904)):
-        return day, None
-    return repr(number).removesuffix(".0"), number
-
-
-def _serial_day(serial: float, from_1904: bool) -> str | None:
-    """The day of a date serial, if the calendar has it. The 1900 system counts a 29 February 1900 as day 60."""
-    epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 0 < serial < 60 else 30)
-    try:
-        return (epoch + timedelta(milliseconds=round(serial * 86_400_000))).date().isoformat()
-    except (OverflowError, ValueError):
-        return None

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 class Folder:
@@ -68,19 +71,33 @@ class Folder:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in this application's part of the cluster's shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_roots:
-        _scratch_roots[application] = f"{_checkpoint_folder(spark)}/haulbook-{uuid.uuid4().hex}"
-    return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    root = _temporary_root.get() or f"{_checkpoint_folder(spark)}/haulbook-{spark.sparkContext.applicationId}"
+    return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a folder made for it, and remove that folder when the block ends.
+
+    No DataFrame that reads one of those tables may be used afterwards.
+    """
+    own = Folder(spark, scratch_folder(spark, "temporary"))
+    token = _temporary_root.set(own.path)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+        own._files.delete(own._location, True)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared:
+    context = spark.sparkContext
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return shared.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="haulbook-")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulbook-"))
+    return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,19 +1,14 @@
-"""Running a stream batch by batch, and remembering what earlier batches brought."""
+"""Running a stream batch by batch into a keyed table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from haulbook.schemas import LONG, schema_of
-from haulbook.sinks.folders import publish
 from haulbook.sinks.keyed_table import KeyedTable
-from haulbook.storage import Folder
-
-_MONTH = "month_folder"
+from haulbook.storage import temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -33,9 +28,14 @@ def maintain(
     table: KeyedTable, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> Maintained:
     """Start a stream that runs every ``interval`` (like ``5 minutes``), or without one until it has caught up."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(table.spark):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", state_path(table, "checkpoint"))
-    return Maintained(writer.trigger(**trigger).foreachBatch(on_batch).start(), table)
+    return Maintained(writer.trigger(**trigger).foreachBatch(run_batch).start(), table)
 
 
 def state_path(table: KeyedTable, name: str) -> str:
@@ -45,32 +45,5 @@ def state_path(table: KeyedTable, name: str) -> str:
 
 def stack_streams(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """Trips and receipts as one stream, told apart by ``is_trip``, so that one checkpoint covers both."""
-    marked_trips, marked_receipts = trips.withColumn("is_trip", F.lit(True)), receipts.withColumn("is_trip", F.lit(False))
-    return marked_trips.unionByName(marked_receipts, allowMissingColumns=True)
-
-
-@dataclass(frozen=True)
-class Remembered:
-    """A batch's own rows, and the rows of all batches so far with the batch's own marked ``is_new``."""
-
-    new: DataFrame
-    so_far: DataFrame
-
-
-def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = None) -> Remembered:
-    """Add a batch's rows to the history at ``path``, in place of those from an earlier attempt at the same batch.
-
-    With a ``month`` (text starting ``yyyy-MM``; anything else shares one folder) the history is filed by it, and
-    ``so_far`` reads only the months that this batch touches.
-    """
-    spark = rows.sparkSession
-    batch_path, is_relevant = f"{path}/batch_id={batch_id}", F.col("batch_id") <= batch_id
-    if month is None:
-        new = publish(rows, batch_path)
-    else:
-        folder = F.coalesce(F.regexp_substr(month, F.lit(r"\A\d{4}-(?:0[1-9]|1[0-2])")), F.lit("other"))
-        new = publish(rows.withColumn(_MONTH, folder), batch_path, [_MONTH])
-        is_relevant &= F.col(_MONTH).isin(Folder(spark, batch_path).partitions(_MONTH))
-    history = spark.read.schema(StructType([*new.schema, *schema_of(batch_id=LONG)])).parquet(path)
-    so_far = history.where(is_relevant).select(*rows.columns, (F.col("batch_id") == batch_id).alias("is_new"))
-    return Remembered(new.select(*rows.columns), so_far)
+    marked_receipts = receipts.withColumn("is_trip", F.lit(False))
+    return trips.withColumn("is_trip", F.lit(True)).unionByName(marked_receipts, allowMissingColumns=True)

@@ -9,14 +9,15 @@ from haulbook.plans.ledger import visits
 from haulbook.plans.receipt_audits import NEARBY_DAYS
 from haulbook.schemas import LONG, TEXT, schema_of
 from haulbook.sinks.keyed_table import KeyedTable
-from haulbook.streaming.batches import Maintained, maintain, remember, stack_streams, state_path
+from haulbook.streaming.batches import Maintained, maintain, stack_streams, state_path
+from haulbook.streaming.history import remember
 
 _CONFIRMATIONS = schema_of(receipt_id=LONG, vehicle_id=TEXT, status=TEXT, trip_id=LONG)
 _WHEREABOUTS = ["vehicle_id", "jurisdiction", "day"]
 
 
 def start_confirmations(trips: DataFrame, receipts: DataFrame, path: str, interval: str | None = None) -> Maintained:
-    """Keep every receipt's ``status``: ``uncheckable``, ``pending``, or ``confirmed`` by the lowest fitting ``trip_id``.
+    """Keep every receipt's ``status``: ``uncheckable``, ``pending``, or ``confirmed`` by its lowest fitting trip.
 
     A trip fits if it shows the vehicle in the receipt's jurisdiction within a day. A stream-stream join would have to
     drop late records and would pair every receipt with every such trip; here trips are reduced to the lowest id for
@@ -39,7 +40,8 @@ def start_confirmations(trips: DataFrame, receipts: DataFrame, path: str, interv
 
         touched = history.new.where(is_checkable).select(*_WHEREABOUTS).distinct()
         related = join_lookup(history.so_far, touched, _WHEREABOUTS, "left_semi")
-        witnesses = related.where(is_trip).groupBy(*_WHEREABOUTS).agg(F.min(F.struct("trip_id", "is_new")).alias("witness"))
+        lowest_trip = F.min(F.struct("trip_id", "is_new")).alias("witness")
+        witnesses = related.where(is_trip).groupBy(*_WHEREABOUTS).agg(lowest_trip)
         changed = (
             join_lookup(related.where(~is_trip), witnesses, _WHEREABOUTS)
             .where(F.col("is_new") | F.col("witness.is_new"))
@@ -48,5 +50,5 @@ def start_confirmations(trips: DataFrame, receipts: DataFrame, path: str, interv
         )
         table.upsert(changed.withColumn("status", status))
 
-    purchases = receipts.select("receipt_id", "vehicle_id", "jurisdiction", iso_day(F.col("purchase_date")).alias("day"))
+    purchases = receipts.withColumn("day", iso_day(F.col("purchase_date"))).select("receipt_id", *_WHEREABOUTS)
     return maintain(table, stack_streams(visits(trips), purchases), confirm_batch, interval)

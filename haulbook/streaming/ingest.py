@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.jobs.ingest import Feed
+from haulbook.operators.joins import join_lookup
 from haulbook.plans.extraction import SUCCESS, current_versions
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.tables import Tables
 from haulbook.storage import materialize
-from haulbook.streaming.batches import Maintained, maintain, remember, state_path
+from haulbook.streaming.batches import Maintained, maintain, state_path
+from haulbook.streaming.history import remember
 
 _UPLOAD_LOG = "uploads"
 
@@ -24,7 +26,8 @@ def start_ingest(uploads: DataFrame, feed: Feed, output_dir: str, interval: str
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = materialize(extractor.judge(batch), "files")
         log = remember(state_path(table, _UPLOAD_LOG), batch_id, files.drop("content"))
-        versions = log.so_far.where(F.col("status") == SUCCESS).join(log.new, "object_key", "left_semi")
+        touched = log.new.select("object_key").distinct()
+        versions = join_lookup(log.so_far.where(F.col("status") == SUCCESS), touched, ["object_key"], "left_semi")
         table.upsert(extractor.records(files.join(current_versions(versions), "upload_id", "left_semi")))
 
     return maintain(table, uploads, ingest_batch, interval)

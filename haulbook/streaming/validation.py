@@ -13,12 +13,13 @@ from haulbook.jobs.incremental import verdict_table
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.ordered import in_order, previous
 from haulbook.plans.ledger import breakdown_entries, entry_km
-from haulbook.plans.odometer import describe_gaps, with_previous_trip
+from haulbook.plans.odometer import describe_gaps, gap_kind, with_previous_trip
 from haulbook.plans.validation import RECEIPT_COLUMNS, TRIP_COLUMNS, Rules, daily_fuel_totals, day_tallies, verdicts
 from haulbook.schemas import LONG, NUMBER, TEXT, schema_of
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.storage import materialize
-from haulbook.streaming.batches import Maintained, maintain, remember, stack_streams, state_path
+from haulbook.streaming.batches import Maintained, maintain, stack_streams, state_path
+from haulbook.streaming.history import remember
 
 _ALERTS = schema_of(trip_id=LONG, vehicle_id=TEXT, previous_trip_id=LONG, gap_km=NUMBER, kind=TEXT)
 
@@ -29,7 +30,8 @@ def start_gap_alerts(trips: DataFrame, path: str, interval: str | None = None) -
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         linked = with_previous_trip(_among_neighbours(table, batch_id, batch, Rules()), "is_new")
-        affected = linked.where(F.col("is_new") | F.col("previous.is_new"))
+        # A new trip has no alert to withdraw; an older one matters only if a new trip now precedes it.
+        affected = linked.where(F.when(F.col("is_new"), gap_kind().isNotNull()).otherwise(F.col("previous.is_new")))
         table.upsert(describe_gaps(affected), deleted=F.col("kind").isNull())
 
     readings = trips.select("trip_id", "vehicle_id", "raw_date", "start_odometer", "end_odometer")
@@ -50,7 +52,8 @@ def start_verdicts(
         new_trips = batch.where("is_trip").select(*TRIP_COLUMNS, *rules.tie_break)
         log_changes = _log_day_changes(_among_neighbours(table, batch_id, new_trips, rules), rules)
         fuel_changes = daily_fuel_totals(batch.where(~F.col("is_trip")), rules)
-        days = remember(state_path(table, "days"), batch_id, log_changes.unionByName(fuel_changes, True))
+        changes = log_changes.unionByName(fuel_changes, allowMissingColumns=True)
+        days = remember(state_path(table, "days"), batch_id, changes)
         touched = join_lookup(days.so_far, days.new.select("vehicle_id").distinct(), ["vehicle_id"], "left_semi")
         table.upsert(verdicts(day_tallies(*_sum_changes(touched), rules), rules))
 

@@ -116,9 +116,11 @@ def workbook_from_xml(sheet_data, shared_strings="", properties=""):
     """The first tab is stored second. Styles: 1 a built-in date, 2 a custom date, 3 a number with a quoted unit."""
     links = {"worksheet": "worksheets/sheet2.xml", "styles": "/xl/styles.xml", "sharedStrings": "sharedStrings.xml"}
     relationships = "".join(
-        f'<Relationship Id="{kind}" Type="{_RELATIONSHIPS}/{kind}" Target="{target}"/>' for kind, target in links.items()
+        f'<Relationship Id="{kind}" Type="{_RELATIONSHIPS}/{kind}" Target="{target}"/>'
+        for kind, target in links.items()
     )
-    formats = '<numFmt numFmtId="164" formatCode="yyyy\\-mm"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;km&quot;"/>'
+    formats = '<numFmt numFmtId="164" formatCode="yyyy\\-mm"/>'
+    formats += '<numFmt numFmtId="165" formatCode="[Red]0 &quot;km&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
     tabs = '<sheet name="Trips" sheetId="2" r:id="worksheet"/><sheet name="Office" sheetId="1" r:id="other"/>'
 

@@ -12,45 +12,193 @@ from tests.support import builders as build
 from tests.support.builders import HEADERS, NOON
 
 TOWNS = [
-    *[("Birch", "ON"), ("Alder Falls", "QC"), ("Alder", "ON"), ("Birchwood", "MB"), ("Birch", "AB"), ("Alder", "ON")],
-    *[("St. Elm (East)", "NL"), ("L'Île-Érable", "QC"), ("Yew", "PE"), ("Fir", "BC"), ("Oz", "SK")],
+    ("Birch", "ON"),
+    ("Alder Falls", "QC"),
+    ("Alder", "ON"),
+    ("Birchwood", "MB"),
+    ("Birch", "AB"),
+    ("Alder", "ON"),
+    ("St. Elm (East)", "NL"),
+    ("L'Île-Érable", "QC"),
+    ("Yew", "PE"),
+    ("Fir", "BC"),
+    ("Oz", "SK"),
+]
+STRANGE_CITIES = [
+    "",
+    "Unknown",
+    "Aldr",
+    "aldre",
+    "Alde, x",
+    " Birc",
+    "Brch",
+    "Brich",
+    "a",
+    "ab",
+    "🚚x",
+    "🚛x",
+    "Lile-Erable",
 ]
-STRANGE_CITIES = ["", "Unknown", "Aldr", "aldre", "Alde, x", " Birc", "Brch", "Brich", "a", "ab", "🚚x", "🚛x", "Lile-Erable"]
 PLACES = [
-    *(None, "", " ", "\xa0Alder\t", "Alder, ON", "Birch, qc", "near BIRCHWOOD", "alder falls", "trip on hwy 1, BC"),
-    *("Yew, PE", "St. Elm (East)", "StX Elm (East)", "L'ÎLE-ÉRABLE", "éON", "ON_2", "NB/ab", ", SK", "Nowhere", "Fir"),
+    None,
+    "",
+    " ",
+    "\xa0Alder\t",
+    "Alder, ON",
+    "Birch, qc",
+    "near BIRCHWOOD",
+    "alder falls",
+    "trip on hwy 1, BC",
+    "Yew, PE",
+    "St. Elm (East)",
+    "StX Elm (East)",
+    "L'ÎLE-ÉRABLE",
+    "éON",
+    "ON_2",
+    "NB/ab",
+    ", SK",
+    "Nowhere",
+    "Fir",
+]
+ISO_DAYS = [
+    "2024-09-30",
+    "2024-10-01",
+    "2024-10-02",
+    "2024-10-04",
+    "2024-10-30",
+    "2024-10-31",
+    "2025-01-01",
+    "2025-03-09",
 ]
-ISO_DAYS = ["2024-09-30", "2024-10-01", "2024-10-02", "2024-10-04", "2024-10-30", "2024-10-31", "2025-01-01", "2025-03-09"]
 DAYS = [*ISO_DAYS, *ISO_DAYS, None, "", "2025-02-30", "2024-1-9", "10/01/2024", "2024-10-01\n", "été", "𝟐024"]
 DATE_TEXTS = [
-    *(None, "", "2024-10-03", " 2024/1/3\t", "2024-10/03", "13/01/2025", "01/13/25", "13/13/2024", "02/29/2025"),
-    *("Oct 3, 2024 7:02 pm", "SEPTEMBER 30, 2024", "Sept 3, 2024", "9-may-2024 08:37:33", "2 oct. 2024", "10/4/202"),
-    *("2024-10-03 1:2", "2024-10-03T10:00", "２０２４-10-03", "0000-01-01", "31/12/99 23:59", "1-Jan-24"),
+    None,
+    "",
+    "2024-10-03",
+    " 2024/1/3\t",
+    "2024-10/03",
+    "13/01/2025",
+    "01/13/25",
+    "13/13/2024",
+    "02/29/2025",
+    "Oct 3, 2024 7:02 pm",
+    "SEPTEMBER 30, 2024",
+    "Sept 3, 2024",
+    "9-may-2024 08:37:33",
+    "2 oct. 2024",
+    "10/4/202",
+    "2024-10-03 1:2",
+    "2024-10-03T10:00",
+    "２０２４-10-03",
+    "0000-01-01",
+    "31/12/99 23:59",
+    "1-Jan-24",
 ]
 NUMBER_TEXTS = [
-    *(None, "", " ", "120", "120", "120.0", "\xa0120 ", "-0", "+.5", "5.", "1e3", "NaN", "tbd", "1,204 km", "~88,5"),
-    *("1,2345", "1,234,567.5", "a-7", "1.2.3", "１２"),
+    None,
+    "",
+    " ",
+    "120",
+    "120",
+    "120.0",
+    "\xa0120 ",
+    "-0",
+    "+.5",
+    "5.",
+    "1e3",
+    "NaN",
+    "tbd",
+    "1,204 km",
+    "~88,5",
+    "1,2345",
+    "1,234,567.5",
+    "a-7",
+    "1.2.3",
+    "１２",
 ]
 VOLUMES = [
-    *(None, "", "45.20 L", "$1,234.56", ".5", "-5", "N/A", "12.5.7 l", "20 gal", "Pump 4 1,080.5 L", "80,25  Litres"),
-    *("８０.５ L", "٤٢", "7. L", "3 4\tgal", "10GAL 5 L"),
+    None,
+    "",
+    "45.20 L",
+    "$1,234.56",
+    ".5",
+    "-5",
+    "N/A",
+    "12.5.7 l",
+    "20 gal",
+    "Pump 4 1,080.5 L",
+    "80,25  Litres",
+    "８０.５ L",
+    "٤٢",
+    "7. L",
+    "3 4\tgal",
+    "10GAL 5 L",
 ]
 ADDRESSES = [
-    *(None, "", "12", "ON", "Alder, ON", "Velin, ON Z5V 2T6", "1 Ontario St, Birch, Alberta", "Fir, British Columbia"),
-    *("Érable\xa0QUÉBEC", "4 ELM AVE\nST.ELM - NL", "bc ab", "l'île-d'or qc", "ON2", "Al１der, pe"),
+    None,
+    "",
+    "12",
+    "ON",
+    "Alder, ON",
+    "Velin, ON Z5V 2T6",
+    "1 Ontario St, Birch, Alberta",
+    "Fir, British Columbia",
+    "Érable\xa0QUÉBEC",
+    "4 ELM AVE\nST.ELM - NL",
+    "bc ab",
+    "l'île-d'or qc",
+    "ON2",
+    "Al１der, pe",
 ]
 BREAKDOWNS = [
-    *(None, {}, {"ON": 100.0}, {"ON": 100.0}, {"ON": 100.0}, {"QC": 100.0}, {"QC": 40.0, "ON": 60.0}, {"Unknown": 50.0}),
-    *({"ON": 50.0, "QC": 50.0}, {"AB": None}, {"ON": 0.0, "AB": 100.0}, {"on": 120.0, "ON": -20.0}, {"": 25.0, "BC": None}),
+    None,
+    {},
+    {"ON": 100.0},
+    {"ON": 100.0},
+    {"ON": 100.0},
+    {"QC": 100.0},
+    {"QC": 40.0, "ON": 60.0},
+    {"Unknown": 50.0},
+    {"ON": 50.0, "QC": 50.0},
+    {"AB": None},
+    {"ON": 0.0, "AB": 100.0},
+    {"on": 120.0, "ON": -20.0},
+    {"": 25.0, "BC": None},
 ]
 SPLIT_REPLIES = [
-    *(None, "no idea", "{}", '{"ON": 80, "QC": 20.5}', 'Sure: {"ON": 1, "QC": 2, "ON": 3} ok', '{\n"ON": 100\n}'),
-    *('{"ON": "80"}', '{"ON": null}', '{"ON": true}', '{"a": {"ON": 1}}', "{'ON': 1}", '{"ON": NaN}', '{"ON": 01}'),
-    *('{"ON": 1} or {"QC": 2}', '} {\n{"QC": 1e2}\n{"ON": 5}', '{"ON":\r7}', '{"ON": 1}, {"QC": 2}', '{"ON": 1}] {}'),
+    None,
+    "no idea",
+    "{}",
+    '{"ON": 80, "QC": 20.5}',
+    'Sure: {"ON": 1, "QC": 2, "ON": 3} ok',
+    '{\n"ON": 100\n}',
+    '{"ON": "80"}',
+    '{"ON": null}',
+    '{"ON": true}',
+    '{"a": {"ON": 1}}',
+    "{'ON': 1}",
+    '{"ON": NaN}',
+    '{"ON": 01}',
+    '{"ON": 1} or {"QC": 2}',
+    '} {\n{"QC": 1e2}\n{"ON": 5}',
+    '{"ON":\r7}',
+    '{"ON": 1}, {"QC": 2}',
+    '{"ON": 1}] {}',
     '{"ON": "x", "ON": 5}',
+    '{"ON": 80, "QC": "20"}',
+    '{"ON": "NaN"}',
+    '{"ON": "", "QC": 1}',
+    '{"ON": [1], "QC": 2}',
 ]
 TIDY_REPLIES = [
-    *(None, "cannot", "[]", "[1, null]", '[{"raw_Date": "x"}', "a [1] b ]", "[{'raw_Date': 1}]", '[{"raw_Distance_km": NaN}]'),
+    None,
+    "cannot",
+    "[]",
+    "[1, null]",
+    '[{"raw_Date": "x"}',
+    "a [1] b ]",
+    "[{'raw_Date': 1}]",
+    '[{"raw_Distance_km": NaN}]',
     'Here:\n[{"raw_Date": "2024-10-01", "raw_Origin": "", "origin": null, "raw_Distance_km": 1.2e2},\n {}] done',
     '[{"raw_Origin": "Alder", "destination": "Birch, QC", "raw_Distance_km": " 120 ", "raw_Odometer_End": ""}]',
     '[{"raw_Distance_km": "1e3"}, {"raw_Odometer_Start": true}, {"raw_Odometer_End": [1]}, {"raw_distance_km": 4}]',
@@ -74,7 +222,9 @@ def write_odd_tables(folder, seed=0):
         ocr_responses=_responses(draw),
         cleanup_replies=_cleanups(draw),
         route_replies=_route_replies(draw),
-        gazetteer=[{"match_rank": rank, "city": city, "jurisdiction": code} for rank, (city, code) in enumerate(TOWNS)][::-1],
+        gazetteer=[
+            {"match_rank": rank, "city": city, "jurisdiction": code} for rank, (city, code) in enumerate(TOWNS)
+        ][::-1],
         fuel_tax_rates=_rates(draw),
     )
 
@@ -128,6 +278,8 @@ def _trips(draw):
             unread = {"start_odometer": 0.0, "end_odometer": 0.0} if row % 4 else {}
             filed = {"vehicle_id": "abcd" if copy % 2 else "T1", "source_key": f"copy {copy}", "row_no": row}
             trips.append(trips[row] | filed | unread | {"trip_id": 400 + len(trips)})
+    for at, distance in enumerate([300.0, 290.0, 310.0, 305.0, 3000.0, 0.0, -300.0]):
+        trips.append(build.trip(800 + at, vehicle_id="shuttle", distance_km=distance, start_odometer=1000.0 * (at % 2)))
     return [*trips, build.trip(900, vehicle_id="clean"), build.trip(901, vehicle_id="cured")]
 
 
@@ -152,7 +304,12 @@ def _receipts(draw):
 
 def _text_rows(draw, count, load_number, position, **choices):
     return [
-        {load_number: number, "object_key": _key(draw, ".csv"), "uploaded_at": _moment(draw), position: draw.randint(1, 6)}
+        {
+            load_number: number,
+            "object_key": _key(draw, ".csv"),
+            "uploaded_at": _moment(draw),
+            position: draw.randint(1, 6),
+        }
         | {name: draw.choice(values) for name, values in choices.items()}
         for number in range(count)
     ]
@@ -176,7 +333,9 @@ def _damaged(draw, content):
 
 def _workbooks(draw):
     def row():
-        numbers = (draw.choice([None, 120, 120, 100.5, 300, 0, "120", *["tbd"] * (draw.random() < 0.2)]) for _ in range(3))
+        numbers = (
+            draw.choice([None, 120, 120, 100.5, 300, 0, "120", *["tbd"] * (draw.random() < 0.2)]) for _ in range(3)
+        )
         day = draw.choice([date(2024, 10, 2), "2024-10-01", "Tue", None])
         return draw.choice([[], *[[day, draw.choice(PLACES), draw.choice(PLACES), *numbers, "note", 7]] * 5])
 
@@ -198,7 +357,9 @@ def _photo(number):
 
 
 def _documents(draw):
-    files = [build.document(*(_photo(draw.randrange(45)) for _ in range(draw.choice([0, 1, 2, 3, 11])))) for _ in range(70)]
+    files = [
+        build.document(*(_photo(draw.randrange(45)) for _ in range(draw.choice([0, 1, 2, 3, 11])))) for _ in range(70)
+    ]
     return [build.upload(at, _key(draw, ".docx"), _damaged(draw, file), _moment(draw)) for at, file in enumerate(files)]
 
 
@@ -208,7 +369,9 @@ def _responses(draw):
         return build.reading(**{alias: draw.choice(values) for alias, values in texts.items()})
 
     def block():
-        links = [{"Type": draw.choice(["ANSWER", "ANSWER", "CHILD"]), "Ids": draw.sample("abcdez", 2)} for _ in range(2)]
+        links = [
+            {"Type": draw.choice(["ANSWER", "ANSWER", "CHILD"]), "Ids": draw.sample("abcdez", 2)} for _ in range(2)
+        ]
         fields = {
             "BlockType": draw.choice(["QUERY", "QUERY", "QUERY_RESULT"]),
             "Id": draw.choice("abcde"),
@@ -241,7 +404,9 @@ def _events(draw, workbooks, documents):
     events = [build.event(at, *draw.sample(files, draw.choice([1, 1, 1, 3])), at=_moment(draw)) for at in range(220)]
     escapes = {"s3": {"bucket": {"name": LOG_BUCKET}, "object": {"key": "a%2520b+50%.%E9%c3%a9%2"}}}
     payloads = [None, "", "[]", '{"Event": "Test"}', events[0]["payload"][:-1], events[0]["payload"] + "}"]
-    payloads += [json.dumps({"Records": [skipped, escapes]}) for skipped in (None, 5, {"s3": {"bucket": {"name": "x"}}})]
+    payloads += [
+        json.dumps({"Records": [skipped, escapes]}) for skipped in (None, 5, {"s3": {"bucket": {"name": "x"}}})
+    ]
     events += [{"event_id": 500 + at, "sent_at": NOON, "payload": payload} for at, payload in enumerate(payloads)]
     return events + events[::7]
 
@@ -249,6 +414,11 @@ def _events(draw, workbooks, documents):
 def _rates(draw):
     starts = [date(2024, 7, 2), date(2024, 10, 1), date(2024, 10, 1), date(2024, 12, 31), date(2025, 1, 2)]
     return [
-        {"rate_id": at, "jurisdiction": draw.choice(["ON", "QC"]), "valid_from": draw.choice(starts), "rate_per_liter": at / 50}
+        {
+            "rate_id": at,
+            "jurisdiction": draw.choice(["ON", "QC"]),
+            "valid_from": draw.choice(starts),
+            "rate_per_liter": at / 50,
+        }
         for at in range(10)
     ]

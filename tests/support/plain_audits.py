@@ -55,18 +55,27 @@ def odometer_chains(data):
                 touching[trip["vehicle_id"], trip[city].lower(), trip[reading]].append(trip["trip_id"])
     links = (pair for ids in touching.values() for pair in combinations(ids, 2))
     chains = components((trip["trip_id"] for trip in trips), links)
-    return (dict(trip, chain_id=min(chains[trip["trip_id"]]), chain_trips=len(chains[trip["trip_id"]])) for trip in trips)
+    return (
+        dict(trip, chain_id=min(chains[trip["trip_id"]]), chain_trips=len(chains[trip["trip_id"]])) for trip in trips
+    )
 
 
 def receipt_sharing_groups(data):
     receipts = table(data, "fuel_receipts")
-    claims = (row for row in receipts if row["purchase_date"] is not None and min(row["quantity"], row["total_amount"]) > 0)
+    claims = (
+        row for row in receipts if row["purchase_date"] is not None and min(row["quantity"], row["total_amount"]) > 0
+    )
     purchases = grouped(claims, "purchase_date", "jurisdiction", "station_city", "quantity", "total_amount").values()
     shared = [vehicles for rows in purchases if len(vehicles := {row["vehicle_id"] for row in rows}) > 1]
     counts = Counter(vehicle for vehicles in shared for vehicle in vehicles)
     groups = components(counts, (pair for vehicles in shared for pair in combinations(vehicles, 2)))
     for vehicle, group in groups.items():
-        yield {"vehicle_id": vehicle, "group_id": min(group), "group_size": len(group), "shared_purchases": counts[vehicle]}
+        yield {
+            "vehicle_id": vehicle,
+            "group_id": min(group),
+            "group_size": len(group),
+            "shared_purchases": counts[vehicle],
+        }
 
 
 @cache

@@ -23,14 +23,21 @@ def upload_event_objects(data):
             match record:
                 case {"s3": {"bucket": {"name": str(bucket)}, "object": {"key": str(encoded)}}}:
                     key = unquote_plus(encoded)
-                    yield dict(event, record_no=number, bucket_name=bucket, object_key=key, vehicle_id=text.vehicle(key))
+                    yield dict(
+                        event, record_no=number, bucket_name=bucket, object_key=key, vehicle_id=text.vehicle(key)
+                    )
 
 
 def upload_counts(data):
     records = [dict(row, sent_hour=f"{row['sent_at']:%Y-%m-%d %H}") for row in upload_event_objects(data)]
     for rows in grouped(records, "bucket_name", "sent_hour").values():
         placeholders = sum(row["vehicle_id"] == "abcd" for row in rows)
-        yield dict(rows[0], event_count=len(grouped(rows, "event_id")), record_count=len(rows), placeholder_records=placeholders)
+        yield dict(
+            rows[0],
+            event_count=len(grouped(rows, "event_id")),
+            record_count=len(rows),
+            placeholder_records=placeholders,
+        )
 
 
 def upload_reconciliation(data):
@@ -122,7 +129,9 @@ def rule_cleaned_rows(data):
 
 @cache
 def _towns(data):
-    return [(row["city"], row["jurisdiction"]) for row in sorted(table(data, "gazetteer"), key=itemgetter("match_rank"))]
+    return [
+        (row["city"], row["jurisdiction"]) for row in sorted(table(data, "gazetteer"), key=itemgetter("match_rank"))
+    ]
 
 
 def _route(data, origin, destination):
@@ -169,7 +178,12 @@ def route_reply_consistency(data):
         percents = [split.get(rows[0]["origin_jurisdiction"]) or 0.0 for split in splits if split]
         spread = {"min_origin_percent": min, "mean_origin_percent": fmean, "max_origin_percent": max}
         counts = {"fallback_calls": splits.count(None), "empty_calls": splits.count({}), "usable_calls": len(percents)}
-        yield dict(rows[0], calls=len(rows), **counts, **{name: of(percents) if percents else None for name, of in spread.items()})
+        yield dict(
+            rows[0],
+            calls=len(rows),
+            **counts,
+            **{name: of(percents) if percents else None for name, of in spread.items()},
+        )
 
 
 @cache
@@ -224,7 +238,9 @@ def unit_aware_volumes(data):
 
 def document_images(data):
     for upload in table(data, "invoice_documents"):
-        media = [entry for entry in (text.members(upload["file_bytes"]) or {}).items() if entry[0][:11] == "word/media/"]
+        media = [
+            entry for entry in (text.members(upload["file_bytes"]) or {}).items() if entry[0][:11] == "word/media/"
+        ]
         for index, (name, photo) in enumerate(sorted(media), 1):
             digest = hashlib.sha256(photo).hexdigest()
             yield dict(upload, receipt_index=index, member_name=name, size_bytes=len(photo), image_sha256=digest)
@@ -236,7 +252,9 @@ def _current(uploads):
 
 def reused_receipt_photos(data):
     current = {upload["upload_id"] for upload in _current(table(data, "invoice_documents")).values()}
-    for digest, uses in grouped((row for row in document_images(data) if row["upload_id"] in current), "image_sha256").items():
+    for digest, uses in grouped(
+        (row for row in document_images(data) if row["upload_id"] in current), "image_sha256"
+    ).items():
         keys = {use["object_key"] for use in uses}
         if len(uses) > 1:
             yield {
@@ -270,7 +288,8 @@ def _judged_documents(data):
         answer = answers.get(image["image_sha256"], {})
         return _cleaned_receipt(image | answer) if answer.get("usable") else None
 
-    answers, images = newest(ocr_answers(data), ["image_sha256"], ["response_id"]), grouped(document_images(data), "upload_id")
+    answers = newest(ocr_answers(data), ["image_sha256"], ["response_id"])
+    images = grouped(document_images(data), "upload_id")
     for upload in table(data, "invoice_documents"):
         is_readable = text.members(upload["file_bytes"]) is not None
         yield _outcome(upload, is_readable, [receipt(image) for image in images[upload["upload_id"]]])
@@ -281,7 +300,9 @@ _JUDGES = {LOG_BUCKET: _judged_workbooks, INVOICE_BUCKET: _judged_documents}
 
 def _announced_files(data, bucket):
     current = _current(_JUDGES[bucket](data))
-    keys = {row["object_key"] for row in upload_event_objects(data) if (row["record_no"], row["bucket_name"]) == (1, bucket)}
+    keys = {
+        row["object_key"] for row in upload_event_objects(data) if (row["record_no"], row["bucket_name"]) == (1, bucket)
+    }
     absent = {"upload_id": None, "status": "missing", "records": []}
     return [current.get(key, dict(absent, object_key=key, vehicle_id=text.vehicle(key))) for key in keys]
 

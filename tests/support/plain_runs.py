@@ -19,7 +19,10 @@ def stated_on(name, trips, receipts=()):
 
 
 def _records(data, is_wanted):
-    return [[row for row in table(data, name) if is_wanted(row["processed_at"])] for name in ("trip_records", "fuel_receipts")]
+    return [
+        [row for row in table(data, name) if is_wanted(row["processed_at"])]
+        for name in ("trip_records", "fuel_receipts")
+    ]
 
 
 def validate_monthly_runs(data):

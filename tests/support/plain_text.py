@@ -152,7 +152,9 @@ def sheet(content):
         return str(date(1899, 12, 30) + timedelta(int(number))) if cell.getAttribute("s") in ("1", "2") else number
 
     strings, first_tab = elements("sharedStrings.xml", "si"), elements("workbook.xml", "sheet")[0].getAttribute("r:id")
-    (link,) = (one for one in elements("_rels/workbook.xml.rels", "Relationship") if one.getAttribute("Id") == first_tab)
+    (link,) = (
+        one for one in elements("_rels/workbook.xml.rels", "Relationship") if one.getAttribute("Id") == first_tab
+    )
     cells = {cell.getAttribute("r"): value_of(cell) for cell in elements(link.getAttribute("Target"), "c")}
     cells = {(int(address[1:]), address[0]): value for address, value in cells.items() if value != ""}
     headed = [(letter, header) for (line, letter), header in sorted(cells.items()) if line == 1]

@@ -5,7 +5,10 @@ from datetime import date, timedelta
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from tests.support import builders as build
 
-TOWNS = [{"match_rank": 1, "city": "Alder", "jurisdiction": "ON"}, {"match_rank": 2, "city": "Birch", "jurisdiction": "QC"}]
+TOWNS = [
+    {"match_rank": 1, "city": "Alder", "jurisdiction": "ON"},
+    {"match_rank": 2, "city": "Birch", "jurisdiction": "QC"},
+]
 PHOTO = b"photo of a receipt"
 PHOTO_READING = build.reading(DATE="Oct 1, 2024", VOLUME="100 L", TOTAL_PRICE="$180", LOCATION="Alder, ON")
 
@@ -21,7 +24,9 @@ def log(*distances, destination="Alder"):
 
 def versions(files):
     """Uploads of (key, content) pairs, each later than the one before."""
-    return [build.upload(at, key, content, build.NOON + timedelta(hours=at)) for at, (key, content) in enumerate(files, 1)]
+    return [
+        build.upload(at, key, content, build.NOON + timedelta(hours=at)) for at, (key, content) in enumerate(files, 1)
+    ]
 
 
 def write_uploads(folder, logs=(), invoices=(), **tables):

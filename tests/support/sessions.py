@@ -8,6 +8,7 @@ TINY_LIMITS = {
     settings.MAX_TILE_PAIRS.key: 10,
     settings.MAX_INLINE_TOWNS.key: 2,
     settings.MAX_BROADCAST_ROADS.key: 2,
+    settings.MAX_BROADCAST_IDS.key: 2,
 }
 
 

@@ -9,9 +9,13 @@ from tests.support.plain_tables import grouped, table
 
 
 def test_mpg_quantiles_are_within_a_hundredth_in_rank(spark, data_dir):
-    measured = grouped((row for row in expected_rows("validate_fleet", data_dir) if row["mpg"] is not None), "jurisdiction")
+    measured = grouped(
+        (row for row in expected_rows("validate_fleet", data_dir) if row["mpg"] is not None), "jurisdiction"
+    )
     estimates = reports.approx_mpg_quantiles(spark, data_dir).collect()
-    assert {row.jurisdiction: row.row_count for row in estimates} == {name: len(rows) for name, rows in measured.items()}
+    assert {row.jurisdiction: row.row_count for row in estimates} == {
+        name: len(rows) for name, rows in measured.items()
+    }
     for jurisdiction, size, *quantiles in estimates:
         values = sorted(row["mpg"] for row in measured[jurisdiction])
         assert quantiles == sorted(quantiles)
@@ -28,7 +32,8 @@ def test_active_vehicles_count_once_in_longer_periods(spark, data_dir):
         if entry["on_day"] and (entry["split_percentage"] or 0) > 0
         for period in (entry["raw_date"][:7], entry["quarter"], "all")
     ]
-    exact, estimates = grouped(visits, "jurisdiction", "period"), reports.approx_active_vehicles(spark, data_dir).collect()
+    exact = grouped(visits, "jurisdiction", "period")
+    estimates = reports.approx_active_vehicles(spark, data_dir).collect()
     assert {row[:2]: row.visits for row in estimates} == {key: len(rows) for key, rows in exact.items()}
     for row in estimates:
         vehicles = len(grouped(exact[row[:2]], "vehicle_id"))
@@ -45,4 +50,6 @@ def test_busy_routes_include_all_frequent_and_no_rare_ones(spark, data_root):
     counts, total = {route: len(trips) for route, trips in grouped(crossings, *ROUTE).items()}, len(crossings)
     reported = {row[:4]: row[4:] for row in reports.approx_busy_routes(spark, data_dir).collect()}
     assert reported.keys() >= {route for route, trips in counts.items() if trips >= 0.002 * total} != set()
-    assert all(figures == (counts[route], total) and counts[route] >= 0.001 * total for route, figures in reported.items())
+    assert all(
+        figures == (counts[route], total) and counts[route] >= 0.001 * total for route, figures in reported.items()
+    )

@@ -35,7 +35,16 @@ def station(address):
 
 
 def test_first_number_ignores_signs_commas_and_units(spark):
-    examples = {"45.20 L": 45.2, "$1,234.56": 1.0, ".5": 5.0, "-5": 5.0, "12.5.7": 12.5, "８０.５": 80.5, "N/A": 0, None: 0}
+    examples = {
+        "45.20 L": 45.2,
+        "$1,234.56": 1.0,
+        ".5": 5.0,
+        "-5": 5.0,
+        "12.5.7": 12.5,
+        "８０.５": 80.5,
+        "N/A": 0,
+        None: 0,
+    }
     assert_examples(spark, numbers.first_number, examples)
 
 
@@ -75,13 +84,18 @@ def test_written_date_accepts_the_known_forms_only(spark):
         "13/02/25 09:53:29": "2025-02-13",
         "october 4, 2024": "2024-10-04",
         "29-FEB-2024": "2024-02-29",
-        **dict.fromkeys(["2025-02-30", "2024-10/03", "2 oct. 2024", "Sept 3, 2024", "10/4/202", "0000-01-01", "", None]),
+        **dict.fromkeys(
+            ["2025-02-30", "2024-10/03", "2 oct. 2024", "Sept 3, 2024", "10/4/202", "0000-01-01", "", None]
+        ),
     }
     assert_examples(spark, dates.written_date, examples)
 
 
 def test_iso_day_takes_nothing_but_a_real_iso_day(spark):
-    examples = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(["2025-02-29", "2024-2-9", "2024-02-09\n", "2024", None])}
+    examples = {
+        "2024-02-29": date(2024, 2, 29),
+        **dict.fromkeys(["2025-02-29", "2024-2-9", "2024-02-09\n", "2024", None]),
+    }
     assert_examples(spark, dates.iso_day, examples)
 
 
@@ -104,6 +118,12 @@ def test_vehicle_comes_from_the_file_name_not_its_folder(spark):
     assert_examples(spark, keys.vehicle_of, examples)
 
 
+def test_record_ids_tell_apart_uploads_that_differ_in_any_bit(spark):
+    uploads = [0, -(2**63), *(1 << bit for bit in range(63))]
+    ids = evaluate(spark, lambda upload_id: keys.record_id(upload_id, F.lit(1)), uploads, "long")
+    assert len(set(ids)) == len(uploads)
+
+
 def test_station_addresses(spark):
     examples = {
         "Barrie, ON": ("Barrie", "ON"),
@@ -153,7 +173,10 @@ def test_two_unknown_ends_account_for_half_the_distance(spark):
 def test_rows_in_a_reply_keep_numbers_apart_from_text(spark):
     # The replies are made up for the test.
     examples = {
-        'Here:\n[{"a": 1.5, "b": "1.5",\n"c": null}, 7] bye': [{"a": ("1.5", 1.5), "b": ("1.5", None), "c": (None, None)}, None],
+        'Here:\n[{"a": 1.5, "b": "1.5",\n"c": null}, 7] bye': [
+            {"a": ("1.5", 1.5), "b": ("1.5", None), "c": (None, None)},
+            None,
+        ],
         "[]": [],
         **dict.fromkeys(['[{"a": 1}', "x [1] y ]", None]),
     }
@@ -162,7 +185,11 @@ def test_rows_in_a_reply_keep_numbers_apart_from_text(spark):
 
 def test_long_hostile_text_is_read_in_linear_time(spark):
     size = 300_000
-    for function, text in [(cells.rows_in_reply, "["), (breakdowns.breakdown_in_reply, "{"), (numbers.plain_decimal, "1")]:
+    for function, text in [
+        (cells.rows_in_reply, "["),
+        (breakdowns.breakdown_in_reply, "{"),
+        (numbers.plain_decimal, "1"),
+    ]:
         assert evaluate(spark, function, [text * size + "x"]) == [None]
 
 
@@ -173,12 +200,15 @@ def test_answers_need_a_whole_response(spark):
 
 
 def test_economy_on_a_limit_is_reasonable(spark):
-    assert_examples(spark, economy.is_unreasonable, {4.99: True, 5.0: False, 10.0: False, 10.01: True, None: False}, "double")
+    assert_examples(
+        spark, economy.is_unreasonable, {4.99: True, 5.0: False, 10.0: False, 10.01: True, None: False}, "double"
+    )
 
 
 @pytest.mark.parametrize("sign", [1, -1])
-def test_gallon_limits_agree_with_the_flag_to_the_last_bit(spark, sign):
-    distances = [sign * miles for step in range(1, 2000) for miles in (step * 0.621371, step * 5.0, 1.01**step)]
-    for miles, (least, most) in zip(distances, evaluate(spark, lambda m: F.array(*economy.reasonable_gallons(m)), distances, "double")):
-        gallons = [math.nextafter(least, -math.inf), least, most, math.nextafter(most, math.inf)]
-        assert [5 <= miles / amount <= 10 for amount in gallons] == [False, True, True, False]
+def test_mile_limits_agree_with_the_flag_to_the_last_bit(spark, sign):
+    amounts = [sign * gallons for step in range(1, 2000) for gallons in (step * 0.264172, step * 5.0, 1.01**step)]
+    limits = evaluate(spark, lambda gallons: F.array(*economy.reasonable_miles(gallons)), amounts, "double")
+    for gallons, (least, most) in zip(amounts, limits):
+        distances = [math.nextafter(least, -math.inf), least, most, math.nextafter(most, math.inf)]
+        assert [5 <= miles / gallons <= 10 for miles in distances] == [False, True, True, False]

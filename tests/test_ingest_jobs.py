@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from haulbook.jobs import end_to_end, ingest, ingest_text, merge, validate
+from haulbook.domain import ROUTE
+from haulbook.jobs import end_to_end, ingest, ingest_text, merge, register, validate
 from haulbook.jobs.ingest import IngestOptions
 from haulbook.sources.exports import write_exports
 from haulbook.sources.tables import Tables
@@ -29,8 +30,13 @@ def test_a_rerun_replaces_each_files_trips_and_reports_the_failures(spark, tmp_p
     ingest.ingest_driver_logs(spark, write_uploads(tmp_path / "first", logs=first), output, options)
 
     changed = [("shorter", log(250)), ("broken", b"PK"), ("emptied", log()), ("mistyped", log(300, "tbd"))]
-    second = ingest.ingest_driver_logs(spark, write_uploads(tmp_path / "second", logs=first[:4] + changed), output, options)
-    assert sorted(second.records.select("source_key", "distance_km").collect()) == [("shorter", 250), *[("untouched", 300)] * 2]
+    second = ingest.ingest_driver_logs(
+        spark, write_uploads(tmp_path / "second", logs=first[:4] + changed), output, options
+    )
+    assert sorted(second.records.select("source_key", "distance_km").collect()) == [
+        ("shorter", 250),
+        *[("untouched", 300)] * 2,
+    ]
     assert sorted(second.report.select("object_key", "status", "reason").collect()) == [
         ("broken", "unreadable", "BadZipFile: File is not a zip file"),
         ("emptied", "empty", None),
@@ -43,7 +49,9 @@ def test_one_unread_photo_fails_its_document_and_gallons_can_be_converted(spark,
     documents = [("T1_a.docx", build.document(PHOTO, PHOTO)), ("T2_b.docx", build.document(PHOTO, b"never read"))]
     responses = [build.response(1, PHOTO, build.reading(VOLUME="26.4172 gal"))]
     inputs = write_uploads(tmp_path / "in", invoices=documents, ocr_responses=responses, upload_events=[])
-    result = ingest.ingest_fuel_invoices(spark, inputs, str(tmp_path / "out"), IngestOptions(trigger="stored", unit_aware=True))
+    result = ingest.ingest_fuel_invoices(
+        spark, inputs, str(tmp_path / "out"), IngestOptions(trigger="stored", unit_aware=True)
+    )
     assert [(row.vehicle_id, round(row.quantity, 6)) for row in result.records.collect()] == [("T1", 100.0)] * 2
     assert result.records.select("receipt_id").distinct().count() == 2
     assert result.report.where("status = 'failed'").first().reason == "photo 2 has no usable reading"
@@ -51,7 +59,9 @@ def test_one_unread_photo_fails_its_document_and_gallons_can_be_converted(spark,
 
 def test_merging_replaces_corrected_files_keeps_failed_ones_and_can_be_repeated(spark, tmp_path):
     stored = [build.trip(at, source_key=key) for at, key in enumerate(["corrected", "corrected", "broken"])]
-    inputs = write_uploads(tmp_path / "in", logs=[("corrected", log(10)), ("broken", b""), ("new", log(20))], trip_records=stored)
+    inputs = write_uploads(
+        tmp_path / "in", logs=[("corrected", log(10)), ("broken", b""), ("new", log(20))], trip_records=stored
+    )
     store, options = Tables(spark, str(tmp_path / "store")), IngestOptions(run_date=date(2025, 1, 2))
     assert sorted(merge.merge_trips(spark, inputs, store.folder, options).collect()) == [
         ("broken", "kept", 1, 1, 300.0),
@@ -68,7 +78,9 @@ def test_exports_become_trips_and_quarantined_rows_however_often_they_are_ingest
     for _ in range(2):
         written = ingest_text.ingest_log_exports(spark, str(tmp_path / "csv"), data_dir, str(tmp_path / "out"))
     expected = list(plain_ingest.ingest_log_exports(data_dir))
-    assert_same_rows(written.accepted.drop("trip_id", "processed_at"), [row for row in expected if not row["bad_column"]])
+    assert_same_rows(
+        written.accepted.drop("trip_id", "processed_at"), [row for row in expected if not row["bad_column"]]
+    )
     set_aside = written.quarantined.select("row_id", "bad_column", "origin_city", "distance_km", "raw_notes")
     assert_same_rows(set_aside, [row for row in expected if row["bad_column"]])
 
@@ -76,7 +88,9 @@ def test_exports_become_trips_and_quarantined_rows_however_often_they_are_ingest
 def test_validation_reads_the_receipts_made_from_texts(spark, sample_dir, tmp_path):
     inputs, outputs = Tables(spark, sample_dir), Tables(spark, str(tmp_path))
     receipts = ingest_text.ingest_receipt_texts(spark, sample_dir, outputs.folder)
-    validated = validate.validate_fleet(spark, "test", inputs.path("trip_records"), outputs.path("fuel_receipts"), outputs.folder)
+    validated = validate.validate_fleet(
+        spark, "test", inputs.path("trip_records"), outputs.path("fuel_receipts"), outputs.folder
+    )
     assert receipts.join(validated.verdicts, "vehicle_id", "left_anti").isEmpty()
 
 
@@ -98,3 +112,25 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, tmp_path,
     ]
     with pytest.raises(InterruptedError):
         end_to_end.uploads_to_verdicts(*arguments[:3], "second run")
+
+
+def test_a_folder_of_workbooks_can_be_ingested_without_any_other_table(spark, tmp_path):
+    places = {
+        "Barrie, ON": ("Barrie", "ON"),
+        "near brandon": ("Brandon", "MB"),
+        "Victoria, British Columbia": ("Victoria", "BC"),
+        "Charlottetown, PE": ("Charlottetown", "PE"),
+        "from Regina to CALGARY": ("Calgary", "AB"),
+        "trip on hwy 401": ("trip on hwy 401", "ON"),
+        "Kelonwa": ("Kelonwa", "Unknown"),
+        None: ("Unknown", "Unknown"),
+    }
+    (tmp_path / "landing").mkdir()
+    rows = ([place, "Truro"] for place in places)
+    (tmp_path / "landing" / "T1_log.xlsx").write_bytes(build.workbook(["Origin", "Destination"], *rows))
+    register.register_files(spark, str(tmp_path / "landing"), str(tmp_path / "in"))
+
+    options = IngestOptions(trigger="stored")
+    trips = ingest.ingest_driver_logs(spark, str(tmp_path / "in"), str(tmp_path / "out"), options).records
+    assert trips.orderBy("row_no").select(*ROUTE).collect() == [(*place, "Truro", "NS") for place in places.values()]
+    assert trips.select("trip_id").distinct().count() == len(places)

@@ -11,7 +11,9 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 VALID_OUTPUT = {
     predictions.learn_route_split: "predicted_percent BETWEEN 0 AND 100",
     predictions.learn_trip_distance: "predicted_km > 0",
-    predictions.learn_receipt_jurisdiction: f"predicted_jurisdiction IN {tuple(PROVINCES)} AND confidence BETWEEN 0 AND 1",
+    predictions.learn_receipt_jurisdiction: (
+        f"predicted_jurisdiction IN {tuple(PROVINCES)} AND confidence BETWEEN 0 AND 1"
+    ),
     predictions.learn_expected_fuel: "expected_liters > 0",
     predictions.vehicle_duty_clusters: "cluster_id BETWEEN 0 AND 3",
     predictions.vehicle_risk_scores: "risk_score >= 0",
@@ -95,7 +97,10 @@ def test_only_sound_breakdowns_are_labels(spark):
         *((breakdown, None) for breakdown in ({"ON": 50.0, "QC": 50.0}, {"ON": 70.0}, {"ON": 120.0, "QC": -20.0})),
         *((breakdown, None) for breakdown in ({"QC": 100.0}, {}, None)),
     ]
-    trips = [trip(at, destination_jurisdiction="QC", jurisdiction_breakdown=entries) for at, (entries, _) in enumerate(labels)]
+    trips = [
+        trip(at, destination_jurisdiction="QC", jurisdiction_breakdown=entries)
+        for at, (entries, _) in enumerate(labels)
+    ]
     result = routes.learn_origin_shares(frame(spark, "trip_records", [*trips, trip(99)])).orderBy("trip_id")
     assert [row.label_percent for row in result.collect()] == [label for _, label in labels]
 

@@ -43,11 +43,17 @@ def test_each_unanswered_route_is_asked_once_and_only_failures_are_asked_again(s
 
     recorded = [("known", "{}"), ("lapsed", "{}"), ("lapsed", None)]
     replies = [route(city) | {"reply_id": at, "reply": reply} for at, (city, reply) in enumerate(recorded)]
-    cache = jobs.reply_cache(spark, str(tmp_path), "route_replies", build.write_tables(tmp_path / "in", route_replies=replies))
+    cache = jobs.reply_cache(
+        spark, str(tmp_path), "route_replies", build.write_tables(tmp_path / "in", route_replies=replies)
+    )
     routes = build.frame(spark, "trip_records", list(map(route, ["home", "known", "lapsed", "new", "new", "hard"])))
-    model = calls.model(lambda request: {"new": '{"ON": 70}', "lapsed": "no idea"}[request["destination_city"]], "destination_city")
+    model = calls.model(
+        lambda request: {"new": '{"ON": 70}', "lapsed": "no idea"}[request["destination_city"]], "destination_city"
+    )
 
-    assert sorted(jobs.fill_route_cache(routes, cache, model).select("destination_city", "sheet_rows", "source").collect()) == [
+    assert sorted(
+        jobs.fill_route_cache(routes, cache, model).select("destination_city", "sheet_rows", "source").collect()
+    ) == [
         ("hard", 1, "failed"),
         ("known", 1, "cached"),
         ("lapsed", 1, "called"),
@@ -66,9 +72,12 @@ def test_a_photo_is_read_once_however_often_it_occurs(spark, tmp_path, calls):
         return text
 
     files = [("a", build.document(b"logo", b"blurred")), ("b", build.document(b"logo", b"logo")), ("c", b"no zip")]
-    uploads, cache = build.frame(spark, "invoice_documents", versions(files)), jobs.reply_cache(spark, str(tmp_path), "ocr_responses")
+    uploads = build.frame(spark, "invoice_documents", versions(files))
+    cache = jobs.reply_cache(spark, str(tmp_path), "ocr_responses")
     for source in ("called", "cached"):
-        images = jobs.read_photos(uploads, cache, calls.model(read, "image_bytes")).orderBy("upload_id", "receipt_index")
+        images = jobs.read_photos(uploads, cache, calls.model(read, "image_bytes")).orderBy(
+            "upload_id", "receipt_index"
+        )
         logo = (source, "100 L")
         assert images.select("source", "raw_volume").collect() == [logo, ("failed", None), logo, logo]
     assert calls.made() == ["b'blurred'", "b'blurred'", "b'logo'"]
@@ -77,7 +86,9 @@ def test_a_photo_is_read_once_however_often_it_occurs(spark, tmp_path, calls):
 def test_a_long_log_is_tidied_in_small_requests_and_a_spoilt_reply_costs_only_its_own_rows(spark, tmp_path, calls):
     def double_distances(request):
         rows = json.loads(request["rows_json"])
-        return json.dumps([row | {"raw_Distance_km": 2 * row["raw_Distance_km"]} for row in rows if row["raw_Distance_km"] != 13])
+        return json.dumps(
+            [row | {"raw_Distance_km": 2 * row["raw_Distance_km"]} for row in rows if row["raw_Distance_km"] != 13]
+        )
 
     uploads = build.frame(spark, "log_workbooks", versions([("long", log(*range(1, 31))), ("empty", log())]))
     cache = jobs.reply_cache(spark, str(tmp_path), "cleanup_replies")

@@ -31,7 +31,7 @@ def either_path(request):
 
 def test_running_values_match_a_walk_through_each_key(spark, either_path):
     draw = random.Random(1)
-    keys, days = ["hot"] * 6 + [None] * 3 + ["a", "b"], [None, "", "é", "z", "𝟐", "￿"]
+    keys, days = ["hot"] * 6 + [None] * 3 + ["a", "b"], [None, "", "é", "z", "𝟐", "\uffff"]
     rows = [(draw.choice(keys), draw.choice(days), at, draw.choice([None] * 12 + [1, -4])) for at in range(600)]
     expected = {}
     for key in set(keys):
@@ -48,7 +48,9 @@ def test_running_values_match_a_walk_through_each_key(spark, either_path):
 
 
 def test_a_hot_key_is_cut_into_even_slices_and_others_are_left_whole(spark):
-    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"), "id")
+    rows = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key"), "id"
+    )
     with configured(spark, {settings.MIN_SLICE_ROWS.key: 10_000}):
         slices = in_order(rows, ["key"], ["id"]).sliced.groupBy("key", SLICE).count().collect()
     assert max(row["count"] for row in slices) < 20_000
@@ -57,11 +59,15 @@ def test_a_hot_key_is_cut_into_even_slices_and_others_are_left_whole(spark):
 
 def test_medians_are_exact_with_ties_and_even_counts(spark, either_path):
     draw = random.Random(2)
-    groups = {size: [float(draw.choice([7, draw.randrange(-50, 50)])) for _ in range(size)] for size in (1, 2, 3, 4, 400, 401)}
+    groups = {
+        size: [float(draw.choice([7, draw.randrange(-50, 50)])) for _ in range(size)] for size in (1, 2, 3, 4, 400, 401)
+    }
     groups[0] = [float(value) for value in range(300)]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     result = exact_medians(spark.createDataFrame(rows, "key int, value double"), ["key"], "value").collect()
-    assert {row.key: row[1:] for row in result} == {key: (median(values), len(values)) for key, values in groups.items()}
+    assert {row.key: row[1:] for row in result} == {
+        key: (median(values), len(values)) for key, values in groups.items()
+    }
 
 
 def test_lookup_matches_null_keys(spark):
@@ -71,7 +77,9 @@ def test_lookup_matches_null_keys(spark):
 
 
 def test_lookup_of_an_aggregate_lets_spark_split_the_hot_key(spark):
-    facts = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    facts = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
     counts = facts.groupBy("key").count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -92,12 +100,16 @@ def test_components_of_a_long_shuffled_chain_a_star_and_loops(spark, either_path
 
 
 def test_nodes_that_share_no_link_have_no_group(spark):
-    memberships = spark.createDataFrame([(5, "p"), (3, "p"), (3, "q"), (9, "q"), (1, "r"), (1, "r")], "node long, link string")
+    memberships = spark.createDataFrame(
+        [(5, "p"), (3, "p"), (3, "q"), (9, "q"), (1, "r"), (1, "r")], "node long, link string"
+    )
     assert sorted(linked_groups(memberships).collect()) == [(3, 3), (5, 3), (9, 3)]
 
 
 def test_shortest_paths_take_detours_and_skip_unconnected_nodes(spark, either_path):
-    roads = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.5), (1, 3, 9.0), (3, 4, 1.0), (7, 8, 4.0)], "a long, b long, length double")
+    roads = spark.createDataFrame(
+        [(1, 2, 1.0), (2, 3, 1.5), (1, 3, 9.0), (3, 4, 1.0), (7, 8, 4.0)], "a long, b long, length double"
+    )
     expected = [(1, 2, 1.0), (1, 3, 2.5), (1, 4, 3.5), (2, 3, 1.5), (2, 4, 2.5), (3, 4, 1.0), (7, 8, 4.0)]
     assert sorted(shortest_paths(roads).collect()) == expected
 
@@ -112,7 +124,9 @@ def test_edit_join_finds_every_close_pair(spark, edits):
 def test_words_share_a_pattern_exactly_when_one_edit_apart(spark):
     words = spark.createDataFrame([(word,) for word in WORDS], "word string")
     patterns = {word: set(found) for word, found in words.select("word", one_edit_patterns(F.col("word"))).collect()}
-    assert all(bool(patterns[one] & patterns[other]) == within_edits(one, other, 1) for one, other in combinations(WORDS, 2))
+    assert all(
+        bool(patterns[one] & patterns[other]) == within_edits(one, other, 1) for one, other in combinations(WORDS, 2)
+    )
 
 
 def test_similar_sets_finds_every_pair_among_small_and_large_sets(spark, either_path):
@@ -122,7 +136,9 @@ def test_similar_sets_finds_every_pair_among_small_and_large_sets(spark, either_
             kept = draw.sample(range(size), size if member < 2 else draw.randint(size // 2, size))
             sets[f"{family}-{member}"] = {-1, *(family // 2 * 1000 + item for item in kept)}
     sets |= {"part": set(range(9000, 9060)), "whole": set(range(9000, 9100))}
-    members = spark.createDataFrame([(name, item) for name, items in sets.items() for item in items] * 2, "set_id string, item long")
+    members = spark.createDataFrame(
+        [(name, item) for name, items in sets.items() for item in items] * 2, "set_id string, item long"
+    )
 
     pairs = combinations(sorted(name for name, items in sets.items() if len(items) >= 5), 2)
     measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]

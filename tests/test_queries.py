@@ -1,5 +1,7 @@
 """Every query with an exact result, against its SQL statement or its plain Python version."""
 
+import re
+
 import pytest
 
 from haulbook.queries import predictions
@@ -12,8 +14,11 @@ EXACT = [name for name in QUERIES if has_exact_result(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_returns_the_stated_rows(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
+def test_query_returns_the_stated_rows_without_cross_joins_or_python_per_row(spark, data_dir, name, capsys):
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, expected_rows(name, data_dir))
+    result.explain()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", EXACT)

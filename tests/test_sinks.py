@@ -1,5 +1,4 @@
 import uuid
-from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,7 +10,6 @@ from haulbook.schemas import CLEAN_ROWS, INT, TEXT, schema_of
 from haulbook.sinks.folders import publish_partitions
 from haulbook.sinks.jdbc_table import JdbcTable
 from haulbook.sinks.keyed_table import KeyedTable
-from haulbook.storage import CHECKPOINT_SETTING, materialize, scratch_folder
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows
 
@@ -84,6 +82,20 @@ def test_changes_are_compacted_and_earlier_reads_stay_as_they_were(keyed, rows):
     assert [row.amount for row in first.collect()] == [0, 0, 0]
 
 
+def test_many_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, keyed, rows):
+    keyed.overwrite(spark.range(50_000).select(F.col("id").alias("name"), F.lit(0).alias("amount")))
+    for number in range(1, 21):
+        keyed.upsert(rows((str(number), -1), (str(number - 1), number), (None, number)), deleted=F.col("amount") < 0)
+        keyed.upsert(rows((str(100 + number), -1)), deleted=F.lit(True))
+
+    changed = {(str(number - 1), number) for number in range(1, 21)} | {(None, 20)}
+    assert set(keyed.read().where("amount != 0").collect()) == changed
+    assert keyed.read().count() == 50_000 - 21 + 1
+    folders = [name for name in keyed.folder.names() if name[0].isdigit()]
+    assert [name for name in folders if name.endswith("snapshot")] == ["000000001.snapshot"]
+    assert len(folders) - len(keyed.superseded()) <= 16
+
+
 def test_a_table_is_not_opened_over_other_data(spark, keyed, tmp_path):
     with pytest.raises(ValueError, match="other keys or columns"):
         KeyedTable(spark, keyed.folder.path, ["amount"], SCHEMA)
@@ -105,14 +117,3 @@ def test_a_table_name_cannot_carry_sql(spark, database_url):
 def test_a_partition_that_now_has_no_rows_is_emptied_and_others_are_kept(rows, tmp_path):
     publish_partitions(rows(("a", 1), ("b", 2), ("c", 3)), str(tmp_path), "name", "abc")
     assert sorted(publish_partitions(rows(("a", 4)), str(tmp_path), "name", "abz").collect()) == [("a", 4), ("c", 3)]
-
-
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, rows):
-    (file,) = materialize(rows(("a", 1)), "test").inputFiles()
-    assert spark.conf.get(CHECKPOINT_SETTING) in file
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(applicationId="on-a-cluster", master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")

@@ -26,7 +26,9 @@ def decoded(spark, decode, *files):
 
 
 def test_workbook_round_trip_keeps_blank_rows_between_and_the_leftmost_of_equal_headers(spark):
-    file = build.workbook(["Date", None, "km", "km"], [date(2024, 10, 2), "x", 12.5, 99], [], [" 7 <&>", None, 300], [], [""])
+    file = build.workbook(
+        ["Date", None, "km", "km"], [date(2024, 10, 2), "x", 12.5, 99], [], [" 7 <&>", None, 300], [], [""]
+    )
     (book,) = decoded(spark, decode_workbooks, file).collect()
     assert book.headers == ["Date", "km"]
     assert book.sheet_rows == [
@@ -55,38 +57,50 @@ def test_workbook_cell_kinds(spark):
 
 
 def test_workbook_in_the_1904_date_system_with_far_columns(spark):
-    rows = '<row r="1"><c r="AB1" t="str"><v>Date</v></c></row><row r="2"><c r="B2"><v>5</v></c><c r="AB2" s="1"><v>1</v></c></row>'
-    (book,) = decoded(spark, decode_workbooks, build.workbook_from_xml(rows, properties='<workbookPr date1904="1"/>')).collect()
+    rows = '<row r="1"><c r="AB1" t="str"><v>Date</v></c></row>'
+    rows += '<row r="2"><c r="B2"><v>5</v></c><c r="AB2" s="1"><v>1</v></c></row>'
+    (book,) = decoded(
+        spark, decode_workbooks, build.workbook_from_xml(rows, properties='<workbookPr date1904="1"/>')
+    ).collect()
     assert book.sheet_rows == [{"raw_Date": ("1904-01-02", None)}]
 
 
 def test_damaged_workbooks_are_reported_and_stop_no_other(spark):
     good = build.workbook(["A"], [1])
     files = [b"", b"Date,Origin", good[:-30], build.document(), build.workbook_from_xml("<row>"), good]
-    assert [book.read_error is None for book in decoded(spark, decode_workbooks, *files).collect()] == [False] * 5 + [True]
+    assert [
+        book.read_error is None for book in decoded(spark, decode_workbooks, *files).collect()
+    ] == [False] * 5 + [True]
 
 
 def test_images_are_numbered_in_code_point_order_and_keep_their_bytes(spark):
     photos = [b"photo %d" % number for number in range(1, 11)]
-    documents = decoded(spark, lambda uploads: decode_documents(uploads, with_content=True), b"junk", build.document(*photos))
+    documents = decoded(
+        spark, lambda uploads: decode_documents(uploads, with_content=True), b"junk", build.document(*photos)
+    )
     images = images_of(documents).orderBy("receipt_index").collect()
     assert [image.image_bytes for image in images] == [photos[0], photos[9], *photos[1:9]]
 
 
 def test_only_first_records_trigger_an_ingest_unless_asked_otherwise(spark):
-    events = build.frame(spark, "upload_events", [build.event(1, ("logs", "a+b é"), ("logs", "second"), ("other", "x"))] * 2)
+    events = build.frame(
+        spark, "upload_events", [build.event(1, ("logs", "a+b é"), ("logs", "second"), ("other", "x"))] * 2
+    )
     assert announced_keys(events, "logs").collect() == [("a+b é",)]
     assert sorted(announced_keys(events, "logs", every_record=True).collect()) == [("a+b é",), ("second",)]
 
 
 def test_a_missing_column_is_named_instead_of_read_as_nulls(spark, tmp_path):
-    build.frame(spark, "trip_records", [build.trip(1)]).drop("raw_date", "distance_km").write.parquet(str(tmp_path / "t"))
+    build.frame(spark, "trip_records", [build.trip(1)]).drop("raw_date", "distance_km").write.parquet(
+        str(tmp_path / "t")
+    )
     with pytest.raises(MissingColumnsError, match="raw_date, distance_km"):
         read_table(spark, str(tmp_path / "t"), TRIP_RECORDS)
 
 
 def test_exports_survive_a_round_trip_of_awkward_notes(spark, tmp_path):
-    draw, pieces = random.Random(5), ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "é", "🚚", "﻿", "\x00", "a"]
+    draw = random.Random(5)
+    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "é", "🚚", "\ufeff", "\x00", "a"]
     rows = [
         {"row_id": at, "object_key": "k", "uploaded_at": datetime(2025, 3, 9, 2, 30, 0, at), "row_no": 1}
         | {name: "".join(draw.choices(pieces, k=draw.randint(1, 5))) for name in ("raw_date", "raw_notes")}
@@ -99,7 +113,9 @@ def test_exports_survive_a_round_trip_of_awkward_notes(spark, tmp_path):
 
 
 def test_exports_without_a_header_fail_naming_it(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("row_id,object_key,uploaded_at,row_no,raw_date,raw_origin,raw_destination,raw_notes\n")
+    (tmp_path / "a.csv").write_text(
+        "row_id,object_key,uploaded_at,row_no,raw_date,raw_origin,raw_destination,raw_notes\n"
+    )
     with pytest.raises(MissingColumnsError, match="raw_distance_km, raw_odometer_start, raw_odometer_end"):
         read_exports(spark, str(tmp_path))
 

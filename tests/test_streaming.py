@@ -6,6 +6,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from haulbook.jobs.ingest import invoice_feed, log_feed
@@ -13,6 +14,7 @@ from haulbook.schemas import TABLES
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.landing import arriving_rows
 from haulbook.sources.tables import Tables
+from haulbook.streaming import history
 from haulbook.streaming.confirmation import start_confirmations
 from haulbook.streaming.ingest import start_ingest, upload_log
 from haulbook.streaming.totals import start_quarter_totals, start_upload_counts
@@ -89,24 +91,36 @@ def test_a_stream_ends_at_the_batch_result(run_with_a_crash, tiny_limits, odd_di
 
 
 def test_streamed_workbooks_end_at_each_files_newest_success(spark, run_with_a_crash, odd_dir, output):
-    trips = run_with_a_crash(lambda uploads: start_ingest(uploads, log_feed(Tables(spark, odd_dir)), output), ["log_workbooks"])
-    compared = trips.withColumnRenamed("jurisdiction_breakdown", "breakdown").drop("trip_id", "raw_notes", "raw_columns", "processed_at")
+    trips = run_with_a_crash(
+        lambda uploads: start_ingest(uploads, log_feed(Tables(spark, odd_dir)), output), ["log_workbooks"]
+    )
+    compared = trips.withColumnRenamed("jurisdiction_breakdown", "breakdown").drop(
+        "trip_id", "raw_notes", "raw_columns", "processed_at"
+    )
     assert_same_rows(compared, plain_ingest.streamed_records(odd_dir, LOG_BUCKET))
 
 
 def test_streamed_documents_end_at_each_files_newest_success(spark, run_with_a_crash, odd_dir, output):
     feed = invoice_feed(Tables(spark, odd_dir))
     receipts = run_with_a_crash(lambda uploads: start_ingest(uploads, feed, output), ["invoice_documents"])
-    assert_same_rows(receipts.drop("receipt_id", "processed_at"), plain_ingest.streamed_records(odd_dir, INVOICE_BUCKET))
+    assert_same_rows(
+        receipts.drop("receipt_id", "processed_at"), plain_ingest.streamed_records(odd_dir, INVOICE_BUCKET)
+    )
 
 
 def test_neither_a_failed_new_version_nor_a_late_old_one_replaces_trips(spark, inbox, tmp_path, output):
     old, current, broken = versions([("T1_log", log(1, 1)), ("T1_log", log(2)), ("T1_log", b"")])
     for upload in (current, broken, old):
         inbox.deliver("log_workbooks", [upload])
-    stream = start_ingest(*inbox.streams(["log_workbooks"]), log_feed(Tables(spark, write_uploads(tmp_path / "in"))), output)
+    stream = start_ingest(
+        *inbox.streams(["log_workbooks"]), log_feed(Tables(spark, write_uploads(tmp_path / "in"))), output
+    )
     assert [row.distance_km for row in stream.result().collect()] == [2.0]
-    assert sorted(upload_log(stream.table).select("upload_id", "status").collect()) == [(1, "success"), (2, "success"), (3, "unreadable")]
+    assert sorted(upload_log(stream.table).select("upload_id", "status").collect()) == [
+        (1, "success"),
+        (2, "success"),
+        (3, "unreadable"),
+    ]
 
 
 def test_a_late_trip_from_another_month_withdraws_the_alert_and_clears_the_vehicle(inbox, output):
@@ -134,3 +148,18 @@ def test_a_receipt_that_comes_first_waits_for_its_trip(inbox, output):
     assert status() == [("confirmed", 9)]
     inbox.deliver("trip_records", [trip(4, raw_date="2024-10-02")])
     assert status() == [("confirmed", 4)]
+
+
+def test_history_holds_every_batch_once_in_few_folders_and_reads_only_the_months_touched(spark, output, monkeypatch):
+    monkeypatch.setattr(history, "BLOCK_GROWTH", 2)
+    days = ["2024-10-01", "2024-11-01", None, "2024-10-09", "Tue", "2024-10-31", "2024-11-02", "2024-10-05", "2024-10"]
+
+    def remember(batch_id):
+        rows = spark.range(1).select(F.lit(batch_id).alias("number"), F.lit(days[batch_id]).cast("string").alias("day"))
+        return history.remember(output, batch_id, rows.coalesce(1), month=F.col("day")).so_far
+
+    seen = {batch_id: remember(batch_id).drop("day") for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8)}
+    assert sorted(seen[4].collect()) == [(2, False), (4, True)]
+    assert sorted(seen[7].collect()) == [(0, False), (3, False), (5, False), (7, True)]
+    assert sorted(seen[8].collect()) == [(0, False), (3, False), (5, False), (7, False), (8, True)]
+    assert {file.split("/")[-3] for file in seen[8].inputFiles()} == {"batches=0-to-7", "batches=8-to-8"}

@@ -56,13 +56,18 @@ def test_the_optional_rules(spark):
     ]
     receipts = [receipt(1, vehicle_id="nowhere", jurisdiction=None, quantity=0.0)]
     assert raised_flags(spark, trips, receipts) == {"crossing": {"gap_rows"}, "unread": {"gap_rows"}, "nowhere": set()}
-    assert raised_flags(spark, trips, receipts, STRICTER) == {"crossing": set(), "unread": set(), "nowhere": {"unknown_rows"}}
+    assert raised_flags(spark, trips, receipts, STRICTER) == {
+        "crossing": set(),
+        "unread": set(),
+        "nowhere": {"unknown_rows"},
+    }
 
 
 @pytest.mark.parametrize("rules", [Rules(), STRICTER])
 def test_tallies_count_exactly_the_rows_that_pairing_builds(spark, odd_dir, rules):
     days = materialize(with_verdict(tally(*Tables(spark, odd_dir).records(), rules), rules), "days")
-    keys, counts = ["vehicle_id", "jurisdiction", "log_date"], {**FLAG_COUNTS, "flagged": "flagged_rows", "any": "row_count"}
+    keys = ["vehicle_id", "jurisdiction", "log_date"]
+    counts = {**FLAG_COUNTS, "flagged": "flagged_rows", "any": "row_count"}
     rows = validated_rows(days, rules).withColumns({"flagged": any_flag(), "any": F.lit(True)})
     counted = rows.groupBy(*keys).agg(*(F.count_if(flag).alias(name) for flag, name in counts.items()))
     tallied = days.where("row_count > 0").groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.values()))
@@ -71,7 +76,9 @@ def test_tallies_count_exactly_the_rows_that_pairing_builds(spark, odd_dir, rule
 
 def test_a_rerun_moves_a_vehicle_wholly_to_the_other_output(spark, tmp_path):
     validate_folder(spark, write_tables(tmp_path / "dry", trip_records=[trip(1)]), tmp_path / "out")
-    validate_folder(spark, write_tables(tmp_path / "full", trip_records=[trip(1)], fuel_receipts=[receipt(1)]), tmp_path / "out")
+    validate_folder(
+        spark, write_tables(tmp_path / "full", trip_records=[trip(1)], fuel_receipts=[receipt(1)]), tmp_path / "out"
+    )
     anomalous, clean = (spark.read.parquet(f"{tmp_path}/out/{side}_rows.parquet") for side in ("anomalous", "clean"))
     assert (anomalous.count(), clean.count()) == (0, 1)
     assert anomalous.columns == [*clean.columns, VERDICT]
@@ -93,7 +100,9 @@ def test_rerunning_one_month_replaces_only_that_month(spark, tmp_path):
     november = set(output.glob("*/run_month=2024-11/*"))
 
     receipts = [receipt(1, processed_at="2024-11-09"), receipt(2, processed_at="2024-12-09")]
-    validate.lay_out_by_month(spark, write_tables(tmp_path / "full", trip_records=trips, fuel_receipts=receipts), monthly)
+    validate.lay_out_by_month(
+        spark, write_tables(tmp_path / "full", trip_records=trips, fuel_receipts=receipts), monthly
+    )
     december = validate.validate_months(spark, monthly, str(output), "2024-12", "2024-12")
     assert december.all_rows().select("run_month", VERDICT).collect() == [("2024-12", False)]
     assert november and set(output.glob("*/run_month=2024-11/*")) == november
@@ -107,8 +116,14 @@ def test_a_month_must_be_written_in_full(spark, tmp_path):
 def test_a_load_drops_vehicles_that_turned_anomalous_and_adds_those_that_were_cured(spark, tmp_path):
     trips = [trip(1, vehicle_id="spoilt", raw_date=None), trip(2, vehicle_id="cured")]
     late = {"processed_at": "2025-03-01"}
-    receipts = [receipt(1, vehicle_id="spoilt"), receipt(2, vehicle_id="spoilt", **late), receipt(3, vehicle_id="cured", **late)]
-    arguments = spark, write_tables(tmp_path / "in", trip_records=trips, fuel_receipts=receipts), str(tmp_path / "clean")
+    receipts = [
+        receipt(1, vehicle_id="spoilt"),
+        receipt(2, vehicle_id="spoilt", **late),
+        receipt(3, vehicle_id="cured", **late),
+    ]
+    arguments = spark, write_tables(tmp_path / "in", trip_records=trips, fuel_receipts=receipts), str(
+        tmp_path / "clean"
+    )
     loads = [incremental.load_clean_vehicles(*arguments, before) for before in ("2025-02-01", "2025-02-01", None)]
     assert [[row.vehicle_id for row in table.collect()] for table in loads] == [["spoilt"], ["spoilt"], ["cured"]]
 
@@ -117,13 +132,17 @@ def test_revalidating_twice_leaves_the_verdicts_of_a_full_run(spark, sample_dir,
     incremental.store_verdicts(spark, sample_dir, str(tmp_path), processed_before="2025-04-01")
     for _ in range(2):
         incremental.revalidate_changed(spark, sample_dir, str(tmp_path), since="2025-04-01")
-        assert_same_rows(incremental.verdict_table(spark, str(tmp_path)).read(), expected_rows("vehicle_verdicts", sample_dir))
+        assert_same_rows(
+            incremental.verdict_table(spark, str(tmp_path)).read(), expected_rows("vehicle_verdicts", sample_dir)
+        )
 
 
 def test_the_return_settles_fuel_where_it_was_burnt_and_sets_undated_records_aside(spark, tmp_path):
     rates = [
         {"rate_id": at, "jurisdiction": "ON", "valid_from": start, "rate_per_liter": rate}
-        for at, (start, rate) in enumerate([(date(2024, 10, 1), 0.1), (date(2024, 10, 1), 0.25), (date(2024, 10, 2), 0.9)])
+        for at, (start, rate) in enumerate(
+            [(date(2024, 10, 1), 0.1), (date(2024, 10, 1), 0.25), (date(2024, 10, 2), 0.9)]
+        )
     ]
     trips = [trip(1, raw_date="2024-12-01", jurisdiction_breakdown={"ON": 60.0, "QC": 40.0}), trip(2, raw_date="Tue")]
     receipts = [receipt(1), receipt(2, purchase_date=None)]
@@ -142,5 +161,7 @@ def test_deduplication_loses_no_trip_and_finds_nothing_the_second_time(spark, od
     kept, removed = (spark.read.parquet(f"{tmp_path}/{side}_trips.parquet") for side in ("kept", "removed"))
     assert_same_rows(kept.union(removed.drop("replaced_by")), rows_of(Tables(spark, odd_dir)["trip_records"]))
     assert removed.join(kept, removed.replaced_by == kept.trip_id, "left_anti").isEmpty()
-    again = bookkeeping.deduplicate_trips(spark, write_tables(tmp_path / "kept", trip_records=rows_of(kept)), f"{tmp_path}/again")
+    again = bookkeeping.deduplicate_trips(
+        spark, write_tables(tmp_path / "kept", trip_records=rows_of(kept)), f"{tmp_path}/again"
+    )
     assert again.where("copies > 1").isEmpty()
