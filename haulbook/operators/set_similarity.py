@@ -41,18 +41,11 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
 def _similar_contents(items: DataFrame, threshold: Fraction) -> DataFrame:
     rarity = items.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
     shared = materialize(join_lookup(items, rarity, ["item"], "inner"), "shared-items")
-    signatures = _signatures(shared, threshold)
     size_a, size_b = F.col("content_a.size"), F.col("content_b.size")
-    candidates = (
-        signatures.toDF("content_a", "signature")
-        .join(signatures.toDF("content_b", "signature"), "signature")
-        .where((F.col("content_a") < F.col("content_b")) & _reaches(size_a, size_b, threshold))
-        .select("content_a", "content_b")
-        .distinct()
-    )
     holdings = shared.select("content", "item")
     overlaps = (
-        candidates.join(holdings.toDF("content_a", "item"), "content_a")
+        _candidates(_signatures(shared, threshold), threshold)
+        .join(holdings.toDF("content_a", "item"), "content_a")
         .join(holdings.toDF("content_b", "item"), ["content_b", "item"], "left_semi")
         .groupBy("content_a", "content_b")
         .agg(F.count("*").alias("in_both"))
@@ -65,22 +58,43 @@ def _similar_contents(items: DataFrame, threshold: Fraction) -> DataFrame:
 def _signatures(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Keys of which any two similar sets are sure to share one (prefix filtering; Chaudhuri et al., 2006).
 
-    Similar sets share at least ``threshold * size`` items, so their rarest common item has nearly that many commoner
-    items behind it in both. Items further back, where anything that most sets hold ends up, need not be joined on.
-    Small sets use their two rarest common items together, which unrelated sets all but never share by chance.
+    Two sets meet on their rarest common item, and then have at most that item and the commoner ones in common: its
+    ``reach``. Items of too little reach, among them anything that most sets hold, need not be joined on. Small sets
+    meet on their two rarest common items together, which unrelated sets all but never share by chance.
     """
     ranked = in_order(shared, ["content"], ["rarity", "item"]).with_running(commoner=sum_before(F.lit(1))).rows
     size, commoner = F.col("content.size"), F.col("commoner")
     singles = ranked.where((size > _PAIRED_UP_TO) & _reaches(commoner + 1, size, threshold))
-    rarest = (
+    doubles = (
         ranked.where((size <= int(_PAIRED_UP_TO / threshold)) & _reaches(commoner + 2, size, threshold))
         .groupBy("content")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct(commoner, "item")), asc=False).alias("rarest"))
+        .select("content", F.col("rarest.item").alias("items"), F.posexplode("rarest").alias("position", "second"))
+        .select("content", "second.*", F.explode(F.slice("items", 1, F.col("position"))).alias("first"))
     )
-    doubles = rarest.select("*", F.posexplode("items").alias("position", "item")).select(
-        "content", "item", F.explode(F.slice("items", 1, F.col("position"))).alias("partner")
+    return (
+        singles.select("content", commoner + 1, F.xxhash64("item"))
+        .union(doubles.select("content", commoner + 2, F.xxhash64("first", "item")))
+        .toDF("content", "reach", "signature")
+    )
+
+
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a set and a larger one that meet with reach enough for their sizes (Xiao et al., 2008).
+
+    The smaller set must lie largely inside the other, so sets that only share a template do not meet at all.
+    """
+    needed = threshold / (1 + threshold)
+    size_a, size_b = F.col("content_a.size"), F.col("content_b.size")
+    return (
+        signatures.toDF("content_a", "reach_a", "signature")
+        .where(_reaches(F.col("reach_a"), 2 * size_a, needed))
+        .join(signatures.toDF("content_b", "reach_b", "signature"), "signature")
+        .where(F.col("content_a") < F.col("content_b"))
+        .where(_reaches(F.least("reach_a", "reach_b"), size_a + size_b, needed))
+        .select("content_a", "content_b")
+        .distinct()
     )
-    return singles.select("content", F.xxhash64("item")).union(doubles.select("content", F.xxhash64("item", "partner")))
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

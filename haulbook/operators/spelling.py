@@ -1,6 +1,6 @@
 """Finding words within a few edits of each other by equi-joins, never by comparing every pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,16 +37,30 @@ def match_within_edits(left: DataFrame, word: str, right: DataFrame, target: str
     )
 
 
-def one_edit_patterns(word: Column) -> Column:
-    """Digests of the word with one character, or one gap between characters, left open.
+def one_edit_patterns(words: DataFrame, word_id: str, word: str) -> DataFrame:
+    """Each word's id with every ``pattern`` of it: the word with one character, or one gap between them, left open.
 
-    Two different words share a digest exactly when a single edit turns one into the other.
+    Two different words share a pattern exactly when a single edit turns one into the other. A pattern is a 128-bit
+    digest: the XOR of the hashes of the characters with their positions, counted from the start before the opening
+    and from the end after it. Running XORs give all of a word's patterns in one pass, however long it is.
     """
-    length = F.length(word)
+    at, length = F.col("at"), F.col("length")
+    characters_and_end = F.regexp_extract_all(word, F.lit(r"(?s).|\z"), 0)
+    spelt = (
+        words.repartition(word_id)
+        .select(word_id, F.length(word).alias("length"), characters_and_end.alias("characters"))
+        .select(word_id, length, F.posexplode("characters").alias("at", "character"))
+    )
+    in_word = Window.partitionBy(word_id).orderBy(at)
+    earlier = in_word.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def open_at(position: Column, width: int) -> Column:
-        before, after = F.substring(word, 1, position), F.substring(word, position + 1 + width, length)
-        return F.unhex(F.md5(F.concat(position.cast("string"), F.lit(":"), before, after)))
+    def half_digests(seed: int) -> tuple[Column, Column]:
+        from_start, from_end = (F.xxhash64(F.lit(seed), position, "character") for position in (at, at - length - 1))
+        passed = F.zeroifnull(F.bit_xor(from_start.bitwiseXOR(from_end)).over(earlier))
+        open_gap = F.bit_xor(from_end).over(whole).bitwiseXOR(passed)
+        return open_gap.alias(f"half_{seed}"), open_gap.bitwiseXOR(from_end).alias(f"half_{seed}")
 
-    patterns = F.transform(F.sequence(F.lit(0), length), lambda at: F.array(open_at(at, 0), open_at(at, 1)))
-    return F.array_distinct(F.flatten(patterns))
+    open_gap, open_character = (F.struct(*halves) for halves in zip(half_digests(0), half_digests(1)))
+    patterns = F.when(at < length, F.array(open_gap, open_character)).otherwise(F.array(open_gap))
+    return spelt.withColumn("patterns", patterns).select(word_id, F.explode("patterns").alias("pattern"))

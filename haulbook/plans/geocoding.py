@@ -57,7 +57,7 @@ class Gazetteer:
     def _match_by_join(self, rows: DataFrame, texts: list[Column]) -> DataFrame:
         width = self._towns.agg(F.least(F.min(F.length("name")), F.lit(_LONGEST_JOIN_KEY))).first()[0]
         text = F.lower("_text")
-        openings = F.transform(F.sequence(F.lit(0), F.length(text)), lambda at: F.substring(text, at + 1, width))
+        openings = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"))
         return (
             rows.select(F.explode(F.array(*texts)).alias("_text"))
             .distinct()

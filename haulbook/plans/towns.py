@@ -50,12 +50,11 @@ def suggest_towns(trips: DataFrame, towns: DataFrame, edits: int = 2) -> DataFra
 def cluster_unknown_places(trips: DataFrame) -> DataFrame:
     """Group unplaced spellings that single edits lead between, naming each cluster by its commonest spelling."""
     spellings = _unknown_spellings(trips, F.lower(F.trim(F.substring_index("city", ",", 1))))
-    spelling = F.col("spelling")
-    patterns = spellings.select(spelling.alias("node"), F.explode(one_edit_patterns(spelling)).alias("link"))
-    groups = linked_groups(patterns)
-    clustered = spellings.join(groups.withColumnRenamed("node", "spelling"), "spelling", "left").select(
-        "spelling", "mentions", F.coalesce("component", "spelling").alias("cluster")
-    )
+    # Spellings are linked under digests, so that a long one is not repeated beside each of its patterns.
+    spelling, nodes = F.col("spelling"), spellings.withColumn("node", F.md5("spelling"))
+    groups = linked_groups(one_edit_patterns(nodes, "node", "spelling").withColumnRenamed("pattern", "link"))
+    cluster = F.coalesce("component", "node").alias("cluster")
+    clustered = nodes.join(groups, "node", "left").select(spelling, "mentions", cluster)
     clusters = clustered.groupBy("cluster").agg(
         F.min_by(spelling, F.struct(-F.col("mentions"), spelling)).alias("cluster_name"),
         F.count("*").alias("cluster_spellings"),

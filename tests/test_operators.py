@@ -123,12 +123,27 @@ def test_edit_join_finds_every_close_pair(spark, edits):
 
 def test_words_share_a_pattern_exactly_when_one_edit_apart(spark):
     words = spark.createDataFrame([(word,) for word in WORDS], "word string")
-    patterns = {word: set(found) for word, found in words.select("word", one_edit_patterns(F.col("word"))).collect()}
+    found = one_edit_patterns(words.withColumn("id", F.col("word")), "id", "word").groupBy("id")
+    patterns = {word: set(own) for word, own in found.agg(F.collect_list("pattern")).collect()}
     assert all(
         bool(patterns[one] & patterns[other]) == within_edits(one, other, 1) for one, other in combinations(WORDS, 2)
     )
 
 
+def test_very_long_words_are_linked_by_an_edit_anywhere_in_them(spark):
+    word = "é-" * 25_000
+    variants = [word, word[:-1], word[:30_000] + "x" + word[30_000:], "xx" + word]
+    words = spark.createDataFrame(list(enumerate(variants)), "node int, word string")
+    groups = linked_groups(one_edit_patterns(words, "node", "word").toDF("node", "link"))
+    assert sorted(groups.collect()) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_sets_that_share_a_template_but_are_not_similar_are_never_paired(spark):
+    members = spark.range(30_000).select(F.col("id").alias("set_id"), F.explode(F.expr("sequence(1, 12)")).alias("at"))
+    item = F.when(F.col("at") <= 8, -F.col("at")).otherwise(F.col("set_id") * 20 + F.col("at"))
+    assert similar_sets(members.withColumn("item", item), Fraction(3, 5), 5).collect() == []
+
+
 def test_similar_sets_finds_every_pair_among_small_and_large_sets(spark, either_path):
     draw, sets = random.Random(4), {}
     for family, size in enumerate([4, 5, 6, 9, 20, 58, 64, 100, 130]):
