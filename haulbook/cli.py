@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -50,10 +51,12 @@ _INGEST = {
     "--replies-dir": {"help": "folder of recorded model replies, if not the input folder"},
     "--run-date": {"type": date.fromisoformat, "help": "day to stamp on the records (default: today in UTC)"},
     "--unit-aware": {"action": "store_true", "help": "convert gallons to litres"},
+    "--skip-stored": {"action": "store_true", "help": "leave alone files whose current version is in the output"},
 }
 _RULES = {
     "--whole-trips": {"action": "store_true", "help": "look for gaps between trips, not breakdown entries"},
     "--ignore-unread": {"action": "store_true", "help": "let missing odometer readings pass"},
+    "--read-dates": {"action": "store_true", "help": "order trips by the day meant, not by the date as typed"},
     "--check-receipt-jurisdictions": {"action": "store_true", "help": "flag purchases outside the provinces too"},
 }
 
@@ -81,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             subparser.add_argument(flag, **settings)
     given = parser.parse_args(arguments)
     command, _ = _COMMANDS[given.command]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("haulbook").setLevel(logging.INFO)
     spark = build_session(given.job_name, STREAM_SETTINGS)
     with temporary_scratch(spark):
         command(spark, given)
@@ -226,7 +231,8 @@ def update_verdicts(spark: SparkSession, given: Namespace) -> None:
 @_command(_FOLDERS, _INGEST, _RULES, {"--run-id": {"required": True, "help": "repeat a run's id to resume it"}})
 def run_all(spark: SparkSession, given: Namespace) -> None:
     """Run both ingests and the validation."""
-    options, rules = _chosen(IngestOptions, given), replace(_chosen(Rules, given), tie_break=end_to_end.FILE_ORDER)
+    options = _chosen(IngestOptions, given)
+    rules = replace(_chosen(Rules, given), tie_break=end_to_end.FILE_ORDER)
     _summarise(end_to_end.uploads_to_verdicts(spark, given.input, given.output, given.run_id, options, rules), VERDICT)
 
 

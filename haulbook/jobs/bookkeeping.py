@@ -27,7 +27,8 @@ def file_tax_return(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 def deduplicate_trips(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write ``kept_trips``, and ``removed_trips`` with the trip each was ``replaced_by``. Returns a summary."""
     outputs = Tables(spark, output_dir)
-    marked, is_kept = mark_repeated_trips(Tables(spark, input_dir)["trip_records"]), F.col("replaced_by").isNull()
+    marked = mark_repeated_trips(Tables(spark, input_dir)["trip_records"])
+    is_kept = F.col("replaced_by").isNull()
     kept, removed = side_by_side(
         spark,
         lambda: publish(marked.where(is_kept).drop("replaced_by"), outputs.path("kept_trips")),

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.concurrency import side_by_side
 from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import rows_in_list
@@ -17,7 +18,14 @@ from haulbook.operators.joins import join_lookup
 from haulbook.operators.model_calls import Model, ask_model
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.log_rows import cleaned_rows, latest_cleanups
-from haulbook.plans.model_requests import photo_requests, split_requests, tidied_runs, tidy_requests, whole_replies
+from haulbook.plans.model_requests import (
+    photo_requests,
+    photo_whereabouts,
+    split_requests,
+    tidied_runs,
+    tidy_requests,
+    whole_replies,
+)
 from haulbook.plans.receipts import latest_answers, with_answers
 from haulbook.plans.route_splits import latest_replies, model_splits, sheet_routes, with_breakdown
 from haulbook.schemas import TABLES
@@ -67,13 +75,19 @@ def read_photos(uploads: DataFrame, cache: KeyedTable, model: Model) -> DataFram
     upload with its five answers, whether they are ``usable``, and their ``source``: ``cached``, ``called`` or
     ``failed``.
     """
-    known = materialize(latest_answers(cache.read()).where("usable"), "answers")
-    answered = ask_model(photo_requests(uploads, known), model, ["image_sha256"])
+    hashed = images_of(decode_documents(uploads.select("upload_id", "file_bytes")))
+    images, known = side_by_side(
+        uploads.sparkSession,
+        lambda: materialize(hashed.select("upload_id", "receipt_index", "image_sha256"), "images"),
+        lambda: materialize(latest_answers(cache.read()).where("usable"), "answers"),
+    )
+    # Stored, so that Spark sees its size and leaves the documents unshuffled when few photos are new.
+    unread = materialize(photo_whereabouts(join_lookup(images, known, ["image_sha256"], "left_anti")), "unread-photos")
+    answered = ask_model(photo_requests(uploads, unread), model, ["image_sha256"])
     _record(cache, answered)
     called = answered.select("image_sha256", _outcome_of_call().alias("source"), F.col("reply").alias("response"))
     answers = with_answers(called).unionByName(known.withColumn("source", F.lit("cached")))
-    images = images_of(decode_documents(uploads.select("upload_id", "file_bytes")))
-    return join_lookup(images.select("upload_id", "receipt_index", "image_sha256"), answers, ["image_sha256"])
+    return join_lookup(images, answers, ["image_sha256"])
 
 
 def tidy_workbooks(uploads: DataFrame, cache: KeyedTable, model: Model, max_chars: int = 6000) -> DataFrame:

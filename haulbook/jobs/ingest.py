@@ -1,5 +1,6 @@
 """Ingesting uploaded workbooks and invoice documents into the trip and receipt tables."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,6 +20,8 @@ from haulbook.sources.events import announced_keys
 from haulbook.sources.tables import Tables
 from haulbook.storage import materialize, materialize_counted
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -28,6 +31,7 @@ class IngestOptions:
     ``replies_dir``: where the models' recorded replies are, if not with the other inputs.
     ``run_date``: the records' ``processed_at``; today in UTC if not given.
     ``unit_aware``: convert receipts' gallons to litres.
+    ``skip_stored``: leave alone the files whose current version already has records in the output.
     """
 
     log_bucket: str = LOG_BUCKET
@@ -36,6 +40,7 @@ class IngestOptions:
     replies_dir: str | None = None
     run_date: date | None = None
     unit_aware: bool = False
+    skip_stored: bool = False
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,8 @@ def report_ingests(
 
 def _ingest(feed: Feed, inputs: Tables, outputs: Tables, options: IngestOptions) -> Ingested:
     """Every file of the run loses its earlier records, even if it now fails: older versions never stand in."""
-    files, store = materialize(judge_files(feed, inputs, options), "files"), feed.store(outputs)
+    store = feed.store(outputs)
+    files = materialize(judge_files(feed, inputs, options, store), "files")
     sources = files.select(F.col("object_key").alias("source_key"))
     _, report = side_by_side(
         inputs.spark,
@@ -114,7 +120,7 @@ def _ingest(feed: Feed, inputs: Tables, outputs: Tables, options: IngestOptions)
     return Ingested(store.read(), report)
 
 
-def judge_files(feed: Feed, inputs: Tables, options: IngestOptions) -> DataFrame:
+def judge_files(feed: Feed, inputs: Tables, options: IngestOptions, store: KeyedTable | None = None) -> DataFrame:
     """Open the current upload of each key that is due. An announced key without any upload is ``missing``.
 
     Picking the files never shuffles their bytes. Ids counted to be few are broadcast into the scan; if there are more,
@@ -124,9 +130,17 @@ def judge_files(feed: Feed, inputs: Tables, options: IngestOptions) -> DataFrame
     if options.trigger != "stored":
         announced = announced_keys(inputs["upload_events"], feed.bucket, every_record=options.trigger == "any_record")
         due = announced.join(due, "object_key", "left")
+    is_incremental = options.skip_stored and store is not None
+    if is_incremental:
+        due = due.join(store.read().select("upload_id").distinct(), "upload_id", "left_anti")
     due, count = materialize_counted(due, "due-uploads")
+    _log.info("%d files of %s are due", count, feed.uploads_table)
 
-    uploads, due_ids = inputs.spread(feed.uploads_table), due.select("upload_id")
+    uploads = inputs.spread(feed.uploads_table)
+    due_ids = due.select("upload_id")
+    if is_incremental:
+        # Where uploads are numbered as they come, this lets the scan skip the older ones.
+        uploads = uploads.where(F.col("upload_id") >= due_ids.agg(F.min("upload_id")).first()[0])
     if count <= MAX_BROADCAST_IDS.of(inputs.spark):
         judged = feed.extractor.judge(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
     else:

@@ -32,7 +32,8 @@ def merge_receipts(
 
 def _merge(feed: Feed, inputs: Tables, outputs: Tables, amount: str, options: IngestOptions) -> DataFrame:
     """A new store starts from the input's own records. A failed or empty file leaves its stored records alone."""
-    spark, store = inputs.spark, feed.store(outputs)
+    spark = inputs.spark
+    store = feed.store(outputs)
 
     def stored_records() -> DataFrame:
         if store.is_new():
@@ -40,7 +41,7 @@ def _merge(feed: Feed, inputs: Tables, outputs: Tables, amount: str, options: In
         return store.read()
 
     before, files = side_by_side(
-        spark, stored_records, lambda: materialize(judge_files(feed, inputs, options), "files")
+        spark, stored_records, lambda: materialize(judge_files(feed, inputs, options, store), "files")
     )
     _, report = side_by_side(
         spark,

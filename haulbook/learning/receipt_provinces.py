@@ -25,7 +25,8 @@ def _clues() -> dict[str, Column]:
 
 def learn_provinces(receipts: DataFrame) -> DataFrame:
     """Every receipt's ``predicted_jurisdiction`` and its posterior probability, beside the known one as ``label``."""
-    clues, label = _clues(), F.col("label")
+    clues = _clues()
+    label = F.col("label")
     rows = receipts.select(
         "receipt_id",
         is_held_out(F.col("receipt_id")).alias("held_out"),
@@ -47,7 +48,8 @@ def learn_provinces(receipts: DataFrame) -> DataFrame:
         evidence = sum(F.zeroifnull(f"{name}_lift.{province}") for name in clues)
         return priors[province] * F.exp(evidence)
 
-    best, total = F.array_max("odds"), sum(F.col("odds")[index] for index in range(len(PROVINCES)))
+    best = F.array_max("odds")
+    total = sum(F.col("odds")[index] for index in range(len(PROVINCES)))
     return rows.withColumn("odds", F.array(*map(odds_of, PROVINCES))).select(
         "receipt_id",
         "held_out",

@@ -1,6 +1,7 @@
 """Connected components, for chains and groups of any length and size."""
 
 import itertools
+import logging
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ from haulbook.schemas import schema_of
 from haulbook.settings import MAX_TASK_ROWS
 from haulbook.storage import materialize, materialize_counted
 
+_log = logging.getLogger(__name__)
+
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
     """Group the nodes of (``node``, ``link``) rows that share a link, directly or through others.
@@ -41,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_counted(edges, "edges")
         if remaining <= limit:
             break
+        _log.info("contracting %d edges", remaining)
         merges.append(materialize(_lowest_hashed_neighbours(edges, seed), "merges"))
         edges = _contract(edges, merges[-1])
 

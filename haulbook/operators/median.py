@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.operators.ordered import in_order, sum_before, sum_of_key
+from haulbook.storage import materialize
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``median`` of the non-null values (for an even count, the mean of the middle two) and ``samples``.
 
-    Spark's own ``median`` gathers all values of a group in one task's memory. This ranks the distinct values in
-    sorted slices instead and keeps the one or two that cover the middle.
+    Spark's own ``median`` gathers all values of a group in one task's memory. This counts the distinct values, which
+    reads ``rows`` once, ranks them in sorted slices, and keeps the one or two that cover the middle.
     """
-    ties, below, samples = F.col("_ties"), F.col("_below"), F.col("samples")
-    ranked = (
-        in_order(rows.select(*keys, value).where(F.col(value).isNotNull()), keys, [value])
-        .count_ties("_ties")
-        .with_running(_below=sum_before(ties), samples=sum_of_key(ties))
-        .rows
-    )
+    ties, below, samples = F.col("count"), F.col("below"), F.col("samples")
+    values = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count(), "value-counts")
+    ranked = in_order(values, keys, [value]).with_running(below=sum_before(ties), samples=sum_of_key(ties)).rows
     middle = ranked.where((2 * below <= samples) & (2 * (below + ties) >= samples))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"), F.max(samples).alias("samples"))

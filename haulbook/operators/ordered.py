@@ -6,6 +6,7 @@ the slices; what a slice needs from the ones before it comes from a summary with
 balances the work: results are exact wherever the cuts fall, and without a hot key the plan is a plain window.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import ArrayType
 from haulbook.operators.joins import join_lookup
 from haulbook.settings import MIN_SLICE_ROWS, parallelism
 
+_log = logging.getLogger(__name__)
+
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 8
@@ -90,10 +93,6 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
-    def count_ties(self, name: str) -> "Ordered":
-        """Collapse rows equal in key and order into one that counts them, since no cut can part them."""
-        return replace(self, sliced=self.sliced.groupBy(*self.keys, SLICE, *self.order).agg(F.count("*").alias(name)))
-
     def with_running(self, **columns: Running) -> "Ordered":
         """Add running values. Calls can be chained at no further shuffle, later ones using the columns of earlier."""
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
@@ -122,7 +121,8 @@ class Ordered:
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
     """Prepare ``rows`` for running values per ``keys``, ascending in ``order`` with nulls first.
 
-    The key and order columns are counted and sampled right away, so ``rows`` should be cheap to read again.
+    The order should be unique within a key, since no cut can part equal rows. The key and order columns are counted
+    and sampled right away, so ``rows`` should be cheap to read again.
     """
     position = F.struct(*keys, *order)
     cuts = _sample_cuts(rows.select(*keys, *order), keys, order)
@@ -130,7 +130,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
         return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order, is_hot=None)
     cut_type = ArrayType(rows.select(*keys, *order).schema)
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.position for cut in cuts)}]"), cut_type))
-    is_hot = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
+    hot_keys = sorted({cut.key_hash for cut in cuts})
+    _log.info("cutting %d hot keys of %s into %d slices", len(hot_keys), list(keys), len(cuts) + len(hot_keys))
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
     slice_no = F.when(is_hot, _count_at_or_below(sorted_cuts, len(cuts), position)).otherwise(0)
     return Ordered(rows.withColumn(SLICE, slice_no), keys, order, is_hot)
 

@@ -50,7 +50,8 @@ def _similar_contents(items: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("content_a", "content_b")
         .agg(F.count("*").alias("in_both"))
     )
-    in_both, in_either = F.col("in_both"), size_a + size_b - F.col("in_both")
+    in_both = F.col("in_both")
+    in_either = size_a + size_b - F.col("in_both")
     similar = overlaps.where(_reaches(in_both, in_either, threshold))
     return similar.select("content_a", "content_b", (in_both / in_either).alias("similarity"))
 

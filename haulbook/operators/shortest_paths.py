@@ -42,7 +42,8 @@ def _search_in_tasks(arcs: DataFrame) -> DataFrame:
 def _relax(best: np.ndarray, tails: np.ndarray, heads: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     improved = np.isfinite(best)
     while improved.any():
-        active, before = improved[tails], best.copy()
+        active = improved[tails]
+        before = best.copy()
         np.minimum.at(best, heads[active], before[tails[active]] + lengths[active])
         improved = best < before
     return best
@@ -50,7 +51,8 @@ def _relax(best: np.ndarray, tails: np.ndarray, heads: np.ndarray, lengths: np.n
 
 def _relax_by_joins(arcs: DataFrame) -> DataFrame:
     onward = arcs.toDF("b", "next", "step")
-    paths, improvements = arcs.withColumn("improved", F.lit(True)), 1
+    paths = arcs.withColumn("improved", F.lit(True))
+    improvements = 1
     while improvements:
         longer = (
             paths.where("improved")

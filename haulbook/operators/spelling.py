@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulbook.settings import parallelism
+
 
 def match_within_edits(left: DataFrame, word: str, right: DataFrame, target: str, edits: int) -> DataFrame:
     """Join rows whose ``word`` is at most ``edits`` insertions, deletions and substitutions from ``target``.
@@ -47,7 +49,7 @@ def one_edit_patterns(words: DataFrame, word_id: str, word: str) -> DataFrame:
     at, length = F.col("at"), F.col("length")
     characters_and_end = F.regexp_extract_all(word, F.lit(r"(?s).|\z"), 0)
     spelt = (
-        words.repartition(word_id)
+        words.repartition(parallelism(words.sparkSession), word_id)
         .select(word_id, F.length(word).alias("length"), characters_and_end.alias("characters"))
         .select(word_id, length, F.posexplode("characters").alias("at", "character"))
     )

@@ -53,7 +53,8 @@ def _link_trips(bucket: pd.DataFrame) -> pd.DataFrame:
     trips = bucket.drop(columns="bucket").sort_values("trip_id", ignore_index=True)
     count = len(trips)
     points, distinct = pd.factorize(pd.concat([trips["start"], trips["end"]]))
-    owners, touches = np.tile(np.arange(count), 2), points >= 0
+    owners = np.tile(np.arange(count), 2)
+    touches = points >= 0
     first = lowest_connected(count + len(distinct), owners[touches], count + points[touches])[:count]
     trips.loc[~trips["is_split"], ["start", "end"]] = None
     return trips.assign(run_id=trips["trip_id"].to_numpy()[first], run_trips=np.bincount(first)[first])

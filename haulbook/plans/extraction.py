@@ -144,7 +144,8 @@ def current_rows(rows: DataFrame, position: str, load_number: str) -> DataFrame:
 
 
 def _judged(files: DataFrame, first_bad: Column, complaint: str) -> DataFrame:
-    bad, count = F.col("_first_bad"), F.size("content")
+    bad = F.col("_first_bad")
+    count = F.size("content")
     status = (
         F.when(F.col("read_error").isNotNull(), "unreadable")
         .when(bad > 0, "failed")

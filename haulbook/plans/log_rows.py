@@ -84,7 +84,8 @@ def header_problems(workbooks: DataFrame) -> DataFrame:
     def letters_of(header: Column) -> Column:
         return F.regexp_replace(F.lower(header), "[^a-z0-9]", "")
 
-    required, unreadable = F.col("required_header"), F.col("read_error").isNotNull()
+    required = F.col("required_header")
+    unreadable = F.col("read_error").isNotNull()
     lookalike = F.get(F.filter("headers", lambda header: letters_of(header) == letters_of(required)), 0)
     problem = F.when(unreadable, "unreadable").when(lookalike.isNull(), "missing").otherwise("misspelt")
     return (

@@ -7,7 +7,7 @@ from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import list_in_reply
 from haulbook.functions.json_text import constant, read_json
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import latest_per
 from haulbook.sources.documents import decode_documents, images_of
 
 SPLIT_PROMPT = (
@@ -39,12 +39,20 @@ def split_requests(routes: DataFrame) -> DataFrame:
     )
 
 
-def photo_requests(uploads: DataFrame, already_read: DataFrame) -> DataFrame:
-    """Each distinct photo whose ``image_sha256`` is not in ``already_read``, with ``image_bytes`` and ``questions``."""
-    photos = images_of(decode_documents(uploads.select("file_bytes"), with_content=True))
-    unread = join_lookup(photos, already_read, ["image_sha256"], "left_anti").dropDuplicates(["image_sha256"])
+def photo_whereabouts(images: DataFrame) -> DataFrame:
+    """One place to get each distinct photo among ``images`` from: per ``upload_id``, the ``wanted`` positions in it."""
+    one_of_each = latest_per(images, ["image_sha256"], ["upload_id", "receipt_index"])
+    return one_of_each.groupBy("upload_id").agg(F.collect_list("receipt_index").alias("wanted"))
+
+
+def photo_requests(uploads: DataFrame, whereabouts: DataFrame) -> DataFrame:
+    """The photos in :func:`photo_whereabouts`, each with ``image_sha256``, ``image_bytes`` and the ``questions``."""
+    documents = decode_documents(
+        uploads.join(whereabouts, "upload_id").select("wanted", "file_bytes"), with_content=True
+    )
+    photos = images_of(documents).where(F.array_contains("wanted", F.col("receipt_index")))
     questions = constant(RECEIPT_QUESTIONS, "map<string, string>")
-    return unread.select("image_sha256", "image_bytes", questions.alias("questions"))
+    return photos.select("image_sha256", "image_bytes", questions.alias("questions"))
 
 
 def row_as_json(row: Column) -> Column:

@@ -63,7 +63,9 @@ def unlogged_km(trips: DataFrame) -> DataFrame:
 
 def false_gap_findings(trips: DataFrame) -> DataFrame:
     """Per vehicle, the gaps between whole trips beside those that validation finds between breakdown entries."""
-    rules, entries, once = Rules(), entry_count(F.col("jurisdiction_breakdown")), is_first_entry()
+    rules = Rules()
+    entries = entry_count(F.col("jurisdiction_breakdown"))
+    once = is_first_entry()
     ordered = in_log_order(trips).with_running(
         trip_end=previous(F.col("end_odometer")), entry_end=previous(rules.compared_end())
     )

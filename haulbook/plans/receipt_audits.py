@@ -43,7 +43,8 @@ def without_nearby_trip(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     The nearest day is found on a calendar with one row per vehicle, jurisdiction and day, so receipts and trips are
     never paired.
     """
-    keys, day = ["vehicle_id", "jurisdiction", "day"], F.col("day")
+    keys = ["vehicle_id", "jurisdiction", "day"]
+    day = F.col("day")
     bought = receipts.where(F.col("quantity") > 0)
     purchases = bought.withColumn("day", iso_day(F.col("purchase_date"))).dropna(subset=keys)
     calendar = (
@@ -53,7 +54,8 @@ def without_nearby_trip(trips: DataFrame, receipts: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.bool_or("is_visit").alias("visited"), F.bool_or(~F.col("is_visit")).alias("bought"))
     )
-    visited_on, place = F.when(F.col("visited"), day), Window.partitionBy("vehicle_id", "jurisdiction")
+    visited_on = F.when(F.col("visited"), day)
+    place = Window.partitionBy("vehicle_id", "jurisdiction")
     before, after = F.col("before"), F.col("after")
     nearest = F.when(F.datediff(after, day) < F.datediff(day, before), after).otherwise(F.coalesce(before, after))
     lonely_days = (

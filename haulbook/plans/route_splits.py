@@ -33,7 +33,8 @@ def with_breakdown(trips: DataFrame, splits: DataFrame) -> DataFrame:
     ``fallback``: half to each end.
     """
     origin, destination = F.col("origin_jurisdiction"), F.col("destination_jurisdiction")
-    stays, answer = ~crosses_border(origin, destination), F.col("model_breakdown")
+    stays = ~crosses_border(origin, destination)
+    answer = F.col("model_breakdown")
     all_in_one = F.when(stays, F.create_map(origin, F.lit(100.0)))
     breakdown = F.coalesce(all_in_one, answer, half_and_half(origin, destination))
     source = F.when(stays, "same").when(answer.isNotNull(), "model").otherwise("fallback")

@@ -38,7 +38,8 @@ def return_lines(
         .agg(sum_or_zero("km").alias("total_km"), sum_or_zero("liters").alias("paid_liters"))
     )
     quarter = Window.partitionBy(*filer, "first_day")
-    quarter_km, quarter_liters = F.sum("total_km").over(quarter), F.sum("paid_liters").over(quarter)
+    quarter_km = F.sum("total_km").over(quarter)
+    quarter_liters = F.sum("paid_liters").over(quarter)
     taxable = F.when(quarter_km > 0, quarter_liters * F.try_divide("total_km", quarter_km)).otherwise(0.0)
 
     first_day = F.col("first_day")

@@ -51,7 +51,8 @@ def cluster_unknown_places(trips: DataFrame) -> DataFrame:
     """Group unplaced spellings that single edits lead between, naming each cluster by its commonest spelling."""
     spellings = _unknown_spellings(trips, F.lower(F.trim(F.substring_index("city", ",", 1))))
     # Spellings are linked under digests, so that a long one is not repeated beside each of its patterns.
-    spelling, nodes = F.col("spelling"), spellings.withColumn("node", F.md5("spelling"))
+    spelling = F.col("spelling")
+    nodes = spellings.withColumn("node", F.md5("spelling"))
     groups = linked_groups(one_edit_patterns(nodes, "node", "spelling").withColumnRenamed("pattern", "link"))
     cluster = F.coalesce("component", "node").alias("cluster")
     clustered = nodes.join(groups, "node", "left").select(spelling, "mentions", cluster)

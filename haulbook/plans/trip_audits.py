@@ -52,7 +52,8 @@ def implausible_distances(trips: DataFrame, factor: float = 3.0, min_trips: int
     medians = exact_medians(between_towns.where(F.col("distance_km") > 0), ROUTE, "distance_km")
     routes = medians.where(F.col("samples") >= min_trips).select(*ROUTE, F.col("median").alias("typical_km"))
 
-    typical, measured = F.col("typical_km"), F.col("end_odometer") - F.col("start_odometer")
+    typical = F.col("typical_km")
+    measured = F.col("end_odometer") - F.col("start_odometer")
     plausible = typical / factor, typical * factor
     trust_odometer = (F.col("start_odometer") > 0) & measured.between(*plausible)
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from haulbook.domain import FLAG_COUNTS
 from haulbook.functions.breakdowns import entry_count
+from haulbook.functions.dates import written_date
 from haulbook.functions.economy import (
     is_unreasonable,
     readings_differ,
@@ -45,6 +46,7 @@ class Rules:
     ``whole_trips``: look for odometer gaps between trips. By default each breakdown entry is compared with the entry
     before it, even within one trip, so that every border crossing counts as a gap.
     ``ignore_unread``: a missing (zero) odometer reading raises no gap.
+    ``read_dates``: take a date in any accepted form for its ISO day. By default dates are ordered as they were typed.
     ``check_receipt_jurisdictions``: flag unpaired purchases outside the provinces too, not only log days.
     """
 
@@ -52,12 +54,18 @@ class Rules:
     tie_break: tuple[str, ...] = ("trip_id",)
     whole_trips: bool = False
     ignore_unread: bool = False
+    read_dates: bool = False
     check_receipt_jurisdictions: bool = False
 
     @property
     def trip_order(self) -> list[str]:
         return ["raw_date", "start_odometer", *self.tie_break]
 
+    def dated(self, trips: DataFrame) -> DataFrame:
+        """Trips with the ``raw_date`` that they are ordered and totalled by."""
+        typed = F.col("raw_date")
+        return trips.withColumn("raw_date", F.coalesce(written_date(typed), typed)) if self.read_dates else trips
+
     def compared_end(self) -> Column:
         """A trip's end reading, if the next trip is to be compared with it."""
         has_entries = entry_count(F.col("jurisdiction_breakdown")) > 0
@@ -65,7 +73,8 @@ class Rules:
 
     def entry_has_gap(self, previous_end: Column) -> Column:
         """Whether a breakdown entry has a gap, given the end reading of the trip before its own."""
-        start, compared = F.col("start_odometer"), previous_end
+        start = F.col("start_odometer")
+        compared = previous_end
         if not self.whole_trips:
             compared = F.when(is_first_entry(), previous_end).otherwise(F.col("end_odometer"))
         has_gap = readings_differ(start, compared)
@@ -85,9 +94,9 @@ def is_first_entry() -> Column:
 
 def daily_log_totals(trips: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Distance per vehicle, ``log_date`` as written and jurisdiction, with its two marks as 0 or 1."""
-    ordered = in_order(trips, rules.by, rules.trip_order).with_running(previous_end=previous(rules.compared_end()))
+    ordered = in_order(rules.dated(trips), rules.by, rules.trip_order)
     return (
-        breakdown_entries(ordered.rows)
+        breakdown_entries(ordered.with_running(previous_end=previous(rules.compared_end())).rows)
         .groupBy(*rules.by, F.col("raw_date").alias("log_date"), "jurisdiction")
         .agg(
             F.sum(entry_km()).alias("total_km"),
@@ -118,7 +127,9 @@ def stack_days(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules()
     A vehicle has only as many days as its papers have dates, however many trips are filed under it, so from here on
     its rows can share a partition.
     """
-    is_log, step, gallons = F.col("is_log"), F.col("_step"), to_gallons(F.col("total_liters"))
+    is_log = F.col("is_log")
+    step = F.col("_step")
+    gallons = to_gallons(F.col("total_liters"))
 
     def mark(miles: Column, change: Column) -> Column:
         return F.struct(miles.alias("_miles"), change.alias("_step"))
@@ -148,7 +159,9 @@ def day_tallies(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules(
 
     A log day stands for all its pairs, a purchase day only for itself when nothing pairs with it.
     """
-    is_log, miles, gallons = F.col("is_log"), to_miles(F.col("total_km")), to_gallons(F.col("total_liters"))
+    is_log = F.col("is_log")
+    miles = to_miles(F.col("total_km"))
+    gallons = to_gallons(F.col("total_liters"))
     rows = F.when(is_log, F.greatest("fuel_days", F.lit(1))).otherwise((F.col("log_days") == 0).cast("long"))
     counts = {
         "mpg_rows": F.when(miles.isNotNull(), F.col("nonzero_fuel") - F.col("reasonable_fuel")),
@@ -189,7 +202,8 @@ def pair_days(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
     its purchase days repeated under each.
     """
     spark = days.sparkSession
-    keys, fuel_columns = [*rules.by, "jurisdiction", "_tile"], ["fuel_date", "total_liters"]
+    keys = [*rules.by, "jurisdiction", "_tile"]
+    fuel_columns = ["fuel_date", "total_liters"]
     tiles = F.greatest(F.ceil(F.col("log_days") * F.col("fuel_days") / MAX_TILE_PAIRS.of(spark)), F.lit(1))
     logs = days.where("is_log").drop(*fuel_columns).withColumn("_tile", F.pmod(F.xxhash64("log_date"), tiles))
     fuel = days.where(~F.col("is_log")).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
@@ -205,7 +219,8 @@ def pair_days(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def validated_rows(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The paired rows of days that carry their verdict, with the five flags. ``days`` is read three times."""
-    miles, liters = F.zeroifnull(F.col("miles")), F.col("total_liters")
+    miles = F.zeroifnull(F.col("miles"))
+    liters = F.col("total_liters")
     flags = {
         "anomaly_unreasonable_mpg": is_unreasonable(F.col("mpg")),
         "anomaly_missing_fuel": (miles > 0) & liters.isNull(),

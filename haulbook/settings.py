@@ -36,5 +36,5 @@ MAX_BROADCAST_IDS = Limit("spark.haulbook.maxBroadcastIds", 5_000_000)
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a wide stage should have on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks that a wide stage should have: one per core, or more if shuffle partitions were set so."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 """Plain Parquet outputs that a run replaces whole, or partition by partition."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from haulbook.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the Parquet folder ``path`` with ``rows`` and return what was written."""
+    _log.info("writing %s", path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 
@@ -20,11 +24,12 @@ def publish_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     ``rows`` must hold no other values. Spark's dynamic overwrite would skip a partition that now has no rows and so
     keep its old ones; such partitions are emptied here. Returns the whole table.
     """
-    spark, written = rows.sparkSession, Observation()
+    _log.info("writing partitions of %s", path)
+    written = Observation()
     observed = rows.observe(written, F.collect_set(column).alias("values"))
     observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     for value in set(values) - set(written.get.get("values", [])):
-        if Folder(spark, path).holds(f"{column}={value}"):
+        if Folder(rows.sparkSession, path).holds(f"{column}={value}"):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
     return _read_back(rows, path)
 

@@ -1,6 +1,7 @@
 """A Parquet table whose rows are replaced key by key, for clusters without a table format that can merge."""
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from typing import Self
@@ -13,6 +14,8 @@ from haulbook.operators.joins import join_lookup
 from haulbook.schemas import FLAG, INT, schema_of
 from haulbook.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 DEFINITION_FILE = "_table.json"
 
 # A folder holds either the whole table, or the changes made after the version that it names.
@@ -93,7 +96,8 @@ class KeyedTable:
     def _overlay(self, folders: list[str]) -> DataFrame:
         """Each key's rows, deleted ones included, from the last of the ``folders`` that has the key."""
         reader = self.spark.read.schema(StructType([*self.schema, *schema_of(_version=INT, _deleted=FLAG)]))
-        paths, last = list(map(self._path, folders)), F.col("_last_change")
+        paths = list(map(self._path, folders))
+        last = F.col("_last_change")
         changes = reader.parquet(*paths[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_last_change"))
         marked = join_lookup(reader.parquet(*paths), changes, self.keys)
         return marked.where(last.isNull() | (F.col("_version") == last)).drop("_last_change")
@@ -123,8 +127,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, after: str | None = None) -> None:
         kind = f"after-{_version_of(after):09d}" if after else "snapshot"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(f"{self._next_version():09d}.{kind}"))
+        path = self._path(f"{self._next_version():09d}.{kind}")
+        _log.info("writing %s", path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
     def _columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]

@@ -35,7 +35,8 @@ def _pace(files_per_batch: int | None) -> dict[str, int]:
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     """A file's key is its path below the folder, and its upload id a hash of key and modification time."""
     root = Folder(files.sparkSession, folder).uri()
-    key, landed_at = F.substr("path", F.lit(len(root) + 2)), F.col("modificationTime")
+    key = F.substr("path", F.lit(len(root) + 2))
+    landed_at = F.col("modificationTime")
     utc_wall_time = F.timestamp_add("microsecond", F.unix_micros(landed_at), F.lit("1970-01-01").cast("timestamp_ntz"))
     return files.select(
         F.xxhash64(key, landed_at).alias("upload_id"),

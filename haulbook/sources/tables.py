@@ -58,7 +58,9 @@ class Tables:
         return self["trip_records"], self["fuel_receipts"]
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to work on, dealt out to all cores if it is too small to be read by as many."""
+        """A table whose rows are costly to work on, dealt out to all cores if its files are too few and too small."""
+        rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.path(name)).size() < cores * _ROW_GROUP_BYTES
-        return self[name].repartition(cores) if is_small else self[name]
+        stored = Folder(self.spark, self.path(name))
+        is_narrow = len(stored.names()) < cores and stored.size() < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores) if is_narrow else rows

@@ -28,7 +28,9 @@ def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
         sheet = _part(archive, {link.get("Id"): link.get("Target") for link in links}[first_tab])
         strings, styles = (_optional_part(archive, links, kind) for kind in ("sharedStrings", "styles"))
 
-    reader, grid, row_no = _CellReader(book, strings, styles), {}, 0
+    reader = _CellReader(book, strings, styles)
+    grid = {}
+    row_no = 0
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         row_no, column = int(row.get("r", row_no + 1)), 0
         if row_no > _LAST_ROW:
@@ -53,7 +55,8 @@ class _CellReader:
 
     def read(self, cell: Element) -> Cell:
         """A formula counts by the value stored with it, and a date reads ``yyyy-MM-dd``."""
-        kind, stored = cell.get("t", "n"), cell.findtext(self._value)
+        kind = cell.get("t", "n")
+        stored = cell.findtext(self._value)
         if kind == "inlineStr":
             return "".join(map(self._rich_text, cell.findall(self._inline))), None
         if not stored:

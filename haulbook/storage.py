@@ -65,14 +65,23 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not write {self.path}/{name}")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a folder with a random name inside this one, and remove it again when the block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in this application's part of the cluster's shared checkpoint folder."""
-    root = _temporary_root.get() or f"{_checkpoint_folder(spark)}/haulbook-{spark.sparkContext.applicationId}"
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -81,13 +90,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
     No DataFrame that reads one of those tables may be used afterwards.
     """
-    own = Folder(spark, scratch_folder(spark, "temporary"))
-    token = _temporary_root.set(own.path)
-    try:
-        yield
-    finally:
-        _temporary_root.reset(token)
-        own._files.delete(own._location, True)
+    with Folder(spark, _scratch_root(spark)).temporary_child() as own:
+        token = _temporary_root.set(own)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return _temporary_root.get() or f"{_checkpoint_folder(spark)}/haulbook-{spark.sparkContext.applicationId}"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -32,7 +32,9 @@ def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = N
     ``so_far`` reads only the months that this batch touches. Older batches are read in blocks, so a stream that has
     run a million batches opens fewer than a hundred folders.
     """
-    spark, own, columns = rows.sparkSession, range(batch_id, batch_id + 1), rows.columns
+    spark = rows.sparkSession
+    own = range(batch_id, batch_id + 1)
+    columns = rows.columns
     if month is not None:
         well_formed = F.regexp_substr(month, F.lit(r"\A\d{4}-(?:0[1-9]|1[0-2])"))
         rows = rows.withColumn(_MONTH, F.coalesce(well_formed, F.lit("other")))
@@ -46,7 +48,8 @@ def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = N
         return spark.read.schema(schema).option("basePath", path).parquet(*map(folder, blocks))
 
     new = publish(rows, folder(own), filed_by)
-    blocks, completed = [*_blocks_before(own.start), own], _blocks_before(own.stop)[-1]
+    blocks = [*_blocks_before(own.start), own]
+    completed = _blocks_before(own.stop)[-1]
     if completed != own:
         publish(read([block for block in blocks if block.start in completed]).drop(_BLOCK), folder(completed), filed_by)
 
@@ -58,7 +61,9 @@ def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = N
 
 def _blocks_before(batch_id: int) -> list[range]:
     """The fewest blocks that cover all earlier batches, oldest first."""
-    blocks, end, size = [], batch_id, 1
+    blocks = []
+    end = batch_id
+    size = 1
     while end:
         while end % (size * BLOCK_GROWTH) == 0:
             size *= BLOCK_GROWTH

@@ -21,7 +21,8 @@ def start_ingest(uploads: DataFrame, feed: Feed, output_dir: str, interval: str
     A new version that fails or is empty leaves the older records, and an old version arriving late replaces nothing.
     The fate of every upload is logged; see :func:`upload_log`. Recorded replies are read once, at the start.
     """
-    table, extractor = feed.store(Tables(uploads.sparkSession, output_dir)), feed.extractor.prepared()
+    table = feed.store(Tables(uploads.sparkSession, output_dir))
+    extractor = feed.extractor.prepared()
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = materialize(extractor.judge(batch), "files")

@@ -1,5 +1,9 @@
 """Running totals. Spark's state store holds them, and each batch writes out the ones it changed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,8 @@ def start_upload_counts(events: DataFrame, path: str, interval: str | None = Non
     """
     keys = ["bucket_name", "sent_hour"]
     records = (
-        events.dropDuplicates(["event_id"])
+        events.mapInArrow(_thin_redeliveries, events.schema)
+        .dropDuplicates(["event_id"])
         .select(hour_of(F.col("sent_at")).alias("sent_hour"), announcements_in(F.col("payload")).alias("records"))
         .select("sent_hour", F.col("records.bucket_name").alias("buckets"), F.posexplode("records"))
         .select("sent_hour", "buckets", "pos", "col.*")
@@ -38,6 +43,13 @@ def start_upload_counts(events: DataFrame, path: str, interval: str | None = Non
     return _keep_totals(counts, keys, path, interval)
 
 
+def _thin_redeliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream Spark drops no duplicates before its shuffle, so a flood of one event would reach a single task."""
+    for batch in batches:
+        _, first_deliveries = np.unique(batch["event_id"], return_index=True)
+        yield batch.take(first_deliveries)
+
+
 def _keep_totals(totals: DataFrame, keys: list[str], path: str, interval: str | None) -> Maintained:
     table = KeyedTable(totals.sparkSession, path, keys, totals.schema)
     return maintain(table, totals, lambda changed, _: table.upsert(changed), interval)

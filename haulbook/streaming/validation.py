@@ -49,7 +49,7 @@ def start_verdicts(
     table = verdict_table(trips.sparkSession, path)
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        new_trips = batch.where("is_trip").select(*TRIP_COLUMNS, *rules.tie_break)
+        new_trips = rules.dated(batch.where("is_trip")).select(*TRIP_COLUMNS, *rules.tie_break)
         log_changes = _log_day_changes(_among_neighbours(table, batch_id, new_trips, rules), rules)
         fuel_changes = daily_fuel_totals(batch.where(~F.col("is_trip")), rules)
         changes = log_changes.unionByName(fuel_changes, allowMissingColumns=True)
@@ -88,7 +88,8 @@ def _log_day_changes(neighbours: DataFrame, rules: Rules) -> DataFrame:
     ordered = in_order(neighbours, ["vehicle_id"], rules.trip_order).with_running(
         end_now=previous(rules.compared_end()), end_then=previous(F.when(~is_new, rules.compared_end()))
     )
-    gap_now, gap_then = rules.entry_has_gap(F.col("end_now")), ~is_new & rules.entry_has_gap(F.col("end_then"))
+    gap_now = rules.entry_has_gap(F.col("end_now"))
+    gap_then = ~is_new & rules.entry_has_gap(F.col("end_then"))
     return (
         breakdown_entries(ordered.rows)
         .where(is_new | (gap_now != gap_then))

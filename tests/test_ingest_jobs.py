@@ -45,6 +45,21 @@ def test_a_rerun_replaces_each_files_trips_and_reports_the_failures(spark, tmp_p
     ]
 
 
+def test_an_incremental_run_opens_only_new_versions_and_earlier_failures(spark, tmp_path):
+    def run(day, logs):
+        options = IngestOptions(run_date=date(2025, 1, day), skip_stored=True)
+        inputs = write_uploads(tmp_path / f"day {day}", logs=logs)
+        ingested = ingest.ingest_driver_logs(spark, inputs, str(tmp_path / "out"), options)
+        stamps = dict(ingested.records.select("source_key", "processed_at").collect())
+        return {row.object_key for row in ingested.report.collect()}, stamps
+
+    logs = [("settled", log(1)), ("corrected", log(2)), ("broken", b"")]
+    run(1, logs)
+    stamps = {"settled": "2025-01-01", "corrected": "2025-01-02"}
+    assert run(2, [*logs, ("corrected", log(3))]) == ({"corrected", "broken"}, stamps)
+    assert run(3, logs[:1]) == (set(), stamps)
+
+
 def test_one_unread_photo_fails_its_document_and_gallons_can_be_converted(spark, tmp_path):
     documents = [("T1_a.docx", build.document(PHOTO, PHOTO)), ("T2_b.docx", build.document(PHOTO, b"never read"))]
     responses = [build.response(1, PHOTO, build.reading(VOLUME="26.4172 gal"))]

@@ -56,6 +56,11 @@ def test_verdicts_read_only_the_columns_they_need_and_pair_nothing(spark, sample
     assert "Join" not in plan
 
 
+def test_asking_for_one_vehicles_verdict_filters_both_scans(spark, sample_dir, capsys):
+    QUERIES["vehicle_verdicts"](spark, sample_dir).where("vehicle_id = 'T1'").explain("formatted")
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(vehicle_id,T1\)", capsys.readouterr().out)) == 2
+
+
 def test_reconciliation_reads_no_file_contents(spark, sample_dir):
     plan = final_plan(QUERIES["upload_reconciliation"](spark, sample_dir))
     assert columns_read(plan) == {"event_id", "payload", "object_key"}

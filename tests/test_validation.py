@@ -63,6 +63,12 @@ def test_the_optional_rules(spark):
     }
 
 
+def test_dates_typed_in_mixed_forms_raise_a_gap_unless_they_are_read(spark):
+    trips = [trip(1), trip(2, raw_date="10/2/2024", start_odometer=1300.0, end_odometer=1600.0)]
+    assert raised_flags(spark, trips, [receipt(1)]) == {"T1": {"gap_rows"}}
+    assert raised_flags(spark, trips, [receipt(1)], Rules(read_dates=True)) == {"T1": set()}
+
+
 @pytest.mark.parametrize("rules", [Rules(), STRICTER])
 def test_tallies_count_exactly_the_rows_that_pairing_builds(spark, odd_dir, rules):
     days = materialize(with_verdict(tally(*Tables(spark, odd_dir).records(), rules), rules), "days")
