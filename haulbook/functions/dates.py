@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from haulbook.domain import UNDATED
 from haulbook.functions.json_text import constant
+from haulbook.functions.text import let
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _TIME_OF_DAY = r"(?: \d\d?:\d\d(?::\d\d)?(?: [AP]M)?)?"
+_YEAR = r"((?!0000)\d{4})"
 _ABOVE_TWELVE = r"(1[3-9]|[2-9]\d)"
 
 # Accepted forms of a date, each with the rewrite that puts it in year-month-day order. The first match decides.
 _NUMERIC_FORMS = {
-    r"(\d{4})([-/])(\d\d?)\2(\d\d?)": "$1-$3-$4",
-    _ABOVE_TWELVE + r"/(\d\d?)/(\d{4})": "$3-$2-$1",
-    _ABOVE_TWELVE + r"/(\d\d?)/(\d\d)": "20$3-$2-$1",
-    r"(\d\d?)/(\d\d?)/(\d{4})": "$3-$1-$2",
+    rf"{_YEAR}([-/])(\d\d?)\2(\d\d?)": "$1-$3-$4",
+    rf"{_ABOVE_TWELVE}/(\d\d?)/{_YEAR}": "$3-$2-$1",
+    rf"{_ABOVE_TWELVE}/(\d\d?)/(\d\d)": "20$3-$2-$1",
+    rf"(\d\d?)/(\d\d?)/{_YEAR}": "$3-$1-$2",
     r"(\d\d?)/(\d\d?)/(\d\d)": "20$3-$1-$2",
 }
 _NAMED_FORMS = {
-    r"([a-z]+) (\d\d?), (\d{4})": "$3-$1-$2",
-    r"(\d\d?)-([a-z]+)-(\d{4})": "$3-$2-$1",
+    rf"([a-z]+) (\d\d?), {_YEAR}": "$3-$1-$2",
+    rf"(\d\d?)-([a-z]+)-{_YEAR}": "$3-$2-$1",
 }
 
 
@@ -33,9 +35,8 @@ def written_date(text: Column) -> Column:
     so the result never depends on neighbouring rows.
     """
     numeric = _year_month_day(text, _NUMERIC_FORMS)
-    named = _with_month_number(_year_month_day(text, _NAMED_FORMS))
-    day = F.coalesce(numeric, named).try_cast("date").cast("string")
-    return F.regexp_substr(day, F.lit("^(?!0000).+"))
+    named = let(_year_month_day(text, _NAMED_FORMS), _with_month_number)
+    return F.coalesce(numeric, named).try_cast("date").cast("string")
 
 
 def _year_month_day(text: Column, forms: dict[str, str]) -> Column:

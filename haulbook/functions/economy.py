@@ -27,16 +27,19 @@ def is_unreasonable(mpg: Column) -> Column:
     return F.coalesce(~mpg.between(MIN_MPG, MAX_MPG), F.lit(False))
 
 
-def reasonable_miles(gallons: Column) -> tuple[Column, Column]:
-    """The least and the most miles that give ``gallons`` a reasonable economy; both null if none do.
+def reasonable_miles(gallons: Column) -> Column:
+    """An array of the least and the most miles that give ``gallons`` a reasonable economy; null for no gallons.
 
-    The limits agree with :func:`is_unreasonable` to the last bit. Multiplying by a limit rounds, so the doubles next
-    to each product are put to the same test.
+    The limits agree with :func:`is_unreasonable` to the last bit. Multiplying by a limit rounds, so of each product
+    and its two neighbouring doubles the outermost that passes is taken.
     """
-    edges = [gallons * limit for limit in (MIN_MPG, MAX_MPG)]
-    candidates = [edge + edge * step for edge in edges for step in (-_ONE_STEP, 0.0, _ONE_STEP)]
-    passing = [F.when(F.try_divide(miles, gallons).between(MIN_MPG, MAX_MPG), miles) for miles in candidates]
-    return F.least(*passing), F.greatest(*passing)
+
+    def outermost(mpg: float, outwards: float) -> Column:
+        product = gallons * mpg
+        candidates = product + product * outwards, product, product - product * outwards
+        return F.coalesce(*(F.when((miles / gallons).between(MIN_MPG, MAX_MPG), miles) for miles in candidates))
+
+    return F.when(gallons != 0, F.sort_array(F.array(outermost(MIN_MPG, -_ONE_STEP), outermost(MAX_MPG, _ONE_STEP))))
 
 
 def readings_differ(one: Column, other: Column) -> Column:

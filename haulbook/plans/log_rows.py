@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.domain import REQUIRED_HEADERS
-from haulbook.functions.cells import (
-    EXPORTED_NUMBER_COLUMNS,
-    NUMBER_COLUMNS,
-    is_rejected,
-    number_in,
-    place_in,
-    rows_in_reply,
-)
+from haulbook.functions.cells import EXPORTED_NUMBER_COLUMNS, NUMBER_COLUMNS, number_in, place_in, rows_in_reply
 from haulbook.functions.dates import written_date
 from haulbook.functions.numbers import sum_of, written_number
 from haulbook.operators.joins import latest_per
@@ -43,21 +36,25 @@ def tidied_workbooks(uploads: DataFrame, cleanups: DataFrame) -> DataFrame:
 
 
 def trip_fields(row: Column) -> dict[str, Column]:
-    """What a row says about its trip, with defaults for empty cells, and whether it is ``rejected``."""
+    """What a row says about its trip, with defaults for empty cells. An unreadable number is null."""
     return {
         "raw_date": row["raw_Date"]["text"],
         "origin": place_in(row, "raw_Origin", "origin"),
         "destination": place_in(row, "raw_Destination", "destination"),
         **{name: number_in(row, column) for name, column in NUMBER_COLUMNS.items()},
-        "rejected": is_rejected(row),
     }
 
 
 def cleaned_rows(workbooks: DataFrame, rows: str, *keep: str) -> DataFrame:
-    """One row per element of the list ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields."""
+    """One row per element of the list ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields.
+
+    A row with an unreadable number is ``rejected``.
+    """
     # For an inner explode Spark adds a filter on the list, which would parse each reply twice more.
     listed = workbooks.select(*keep, F.posexplode_outer(rows).alias("row_no", "row")).dropna(subset="row_no")
-    return listed.withColumns({"row_no": F.col("row_no") + 1, **trip_fields(F.col("row"))})
+    cleaned = listed.withColumns({"row_no": F.col("row_no") + 1, **trip_fields(F.col("row"))})
+    distance, start, end = map(F.col, NUMBER_COLUMNS)
+    return cleaned.withColumn("rejected", distance.isNull() | start.isNull() | end.isNull())
 
 
 def clean_by_rule(sheet_rows: DataFrame) -> DataFrame:

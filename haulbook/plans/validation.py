@@ -127,18 +127,15 @@ def stack_days(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules()
     A vehicle has only as many days as its papers have dates, however many trips are filed under it, so from here on
     its rows can share a partition.
     """
-    is_log = F.col("is_log")
-    step = F.col("_step")
-    gallons = to_gallons(F.col("total_liters"))
-
-    def mark(miles: Column, change: Column) -> Column:
-        return F.struct(miles.alias("_miles"), change.alias("_step"))
-
-    least, most = reasonable_miles(gallons)
-    opens = (gallons != 0).cast("int")
-    range_ends = F.slice(F.array(mark(least, opens), mark(most, -opens)), 1, 1 + opens)
+    is_log, step, gallons = F.col("is_log"), F.col("_step"), F.col("_gallons")
     logs = log_days.withColumns({"is_log": F.lit(True), "_miles": to_miles(F.col("total_km")), "_step": F.lit(0)})
-    fuel = fuel_days.select("*", F.lit(False).alias("is_log"), F.inline(range_ends))
+    opens_or_closes = F.when(F.col("_end") == 0, 1).when(F.col("_end") == 1, -1).otherwise(0)
+    fuel = (
+        fuel_days.withColumn("_gallons", to_gallons(F.col("total_liters")))
+        .select("*", F.posexplode_outer(reasonable_miles(gallons)).alias("_end", "_miles"))
+        .withColumns({"is_log": F.lit(False), "_step": opens_or_closes})
+        .drop("_gallons", "_end")
+    )
 
     sweep = Window.partitionBy(*rules.by, "jurisdiction").orderBy("_miles", step.desc())
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -147,7 +144,7 @@ def stack_days(log_days: DataFrame, fuel_days: DataFrame, rules: Rules = Rules()
         "log_days": F.count_if(is_log).over(overall),
         "fuel_days": F.count_if(~is_log & (step >= 0)).over(overall),
         "nonzero_fuel": F.count_if(step > 0).over(overall),
-        "positive_fuel": F.count_if((step > 0) & (gallons > 0)).over(overall),
+        "positive_fuel": F.count_if((step > 0) & (F.col("total_liters") > 0)).over(overall),
         "reasonable_fuel": F.sum(step).over(so_far),
     }
     marks = logs.unionByName(fuel, allowMissingColumns=True).repartition(*rules.by)

@@ -59,8 +59,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
         live = self._live_folders()
-        if len(live) <= 1:
-            return self.spark.read.schema(self.schema).parquet(*map(self._path, live))
+        if not live:
+            return self.spark.range(0).select().to(self.schema)
+        if len(live) == 1:
+            return self.spark.read.schema(self.schema).parquet(self._path(live[0]))
         return self._overlay(live).where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:

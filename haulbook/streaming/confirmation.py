@@ -10,7 +10,7 @@ from haulbook.plans.receipt_audits import NEARBY_DAYS
 from haulbook.schemas import LONG, TEXT, schema_of
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.streaming.batches import Maintained, maintain, stack_streams, state_path
-from haulbook.streaming.history import remember
+from haulbook.streaming.history import Remembered, remember
 
 _CONFIRMATIONS = schema_of(receipt_id=LONG, vehicle_id=TEXT, status=TEXT, trip_id=LONG)
 _WHEREABOUTS = ["vehicle_id", "jurisdiction", "day"]
@@ -24,31 +24,38 @@ def start_confirmations(trips: DataFrame, receipts: DataFrame, path: str, interv
     each day they vouch for, and receipts look that up.
     """
     table = KeyedTable(trips.sparkSession, path, ["receipt_id"], _CONFIRMATIONS)
-    is_trip, day = F.col("is_trip"), F.col("day")
-    is_checkable = day.isNotNull() & F.col("jurisdiction").isNotNull()
-    status = F.when(~is_checkable, "uncheckable").when(F.col("trip_id").isNull(), "pending").otherwise("confirmed")
 
     def confirm_batch(batch: DataFrame, batch_id: int) -> None:
-        vouched = (
-            batch.where(is_trip)
-            .withColumn("day", F.explode(F.array(*(day + shift for shift in range(-NEARBY_DAYS, NEARBY_DAYS + 1)))))
-            .groupBy(*_WHEREABOUTS, is_trip)
-            .agg(F.min("trip_id").alias("trip_id"))
-        )
-        arrived = vouched.unionByName(batch.where(~is_trip), allowMissingColumns=True)
-        history = remember(state_path(table, "whereabouts"), batch_id, arrived, month=month_of(day))
-
-        touched = history.new.where(is_checkable).select(*_WHEREABOUTS).distinct()
-        related = join_lookup(history.so_far, touched, _WHEREABOUTS, "left_semi")
-        lowest_trip = F.min(F.struct("trip_id", "is_new")).alias("witness")
-        witnesses = related.where(is_trip).groupBy(*_WHEREABOUTS).agg(lowest_trip)
-        changed = (
-            join_lookup(related.where(~is_trip), witnesses, _WHEREABOUTS)
-            .where(F.col("is_new") | F.col("witness.is_new"))
-            .withColumn("trip_id", F.col("witness.trip_id"))
-            .unionByName(history.new.where(~is_checkable), allowMissingColumns=True)
-        )
-        table.upsert(changed.withColumn("status", status))
+        new_receipts = batch.where(~F.col("is_trip"))
+        arrived = _days_vouched_for(batch.where("is_trip")).unionByName(new_receipts, allowMissingColumns=True)
+        history = remember(state_path(table, "whereabouts"), batch_id, arrived, month=month_of(F.col("day")))
+        table.upsert(_changed_statuses(history))
 
     purchases = receipts.withColumn("day", iso_day(F.col("purchase_date"))).select("receipt_id", *_WHEREABOUTS)
     return maintain(table, stack_streams(visits(trips), purchases), confirm_batch, interval)
+
+
+def _days_vouched_for(new_visits: DataFrame) -> DataFrame:
+    nearby = F.array(*(F.date_add("day", shift) for shift in range(-NEARBY_DAYS, NEARBY_DAYS + 1)))
+    vouched = new_visits.withColumn("day", F.explode(nearby))
+    return vouched.groupBy(*_WHEREABOUTS, "is_trip").agg(F.min("trip_id").alias("trip_id"))
+
+
+def _changed_statuses(history: Remembered) -> DataFrame:
+    """The batch's own receipts, and the older ones whose lowest fitting trip has just come."""
+    is_trip, trip_id = F.col("is_trip"), F.col("trip_id")
+    is_checkable = F.col("day").isNotNull() & F.col("jurisdiction").isNotNull()
+
+    touched = history.new.select("vehicle_id").distinct()
+    related = join_lookup(history.so_far, touched, ["vehicle_id"], "left_semi")
+    witnesses = (
+        related.where(is_trip)
+        .groupBy(*_WHEREABOUTS)
+        .agg(F.min(trip_id).alias("trip_id"), F.min(F.when(F.col("is_new"), trip_id)).alias("lowest_new"))
+    )
+    status = F.when(~is_checkable, "uncheckable").when(trip_id.isNull(), "pending").otherwise("confirmed")
+    return (
+        join_lookup(related.where(~is_trip).drop("trip_id"), witnesses, _WHEREABOUTS)
+        .where(F.col("is_new") | (trip_id == F.col("lowest_new")))
+        .withColumn("status", status)
+    )

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from haulbook.schemas import TEXT, schema_of
+from haulbook.schemas import TEXT
 from haulbook.sinks.folders import publish
 from haulbook.storage import Folder
 
@@ -33,37 +33,41 @@ def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = N
     run a million batches opens fewer than a hundred folders.
     """
     spark = rows.sparkSession
-    own = range(batch_id, batch_id + 1)
     columns = rows.columns
+    filed_by = []
     if month is not None:
         well_formed = F.regexp_substr(month, F.lit(r"\A\d{4}-(?:0[1-9]|1[0-2])"))
         rows = rows.withColumn(_MONTH, F.coalesce(well_formed, F.lit("other")))
-    filed_by = [] if month is None else [_MONTH]
-
-    def folder(block: range) -> str:
-        return f"{path}/{_BLOCK}={_label(block)}"
+        filed_by = [_MONTH]
 
     def read(blocks: list[range]) -> DataFrame:
-        schema = StructType([*rows.schema, *schema_of(**{_BLOCK: TEXT})])
-        return spark.read.schema(schema).option("basePath", path).parquet(*map(folder, blocks))
+        reader = spark.read.schema(StructType([*rows.schema, StructField(_BLOCK, TEXT)])).option("basePath", path)
+        return reader.parquet(*(_folder(path, block) for block in blocks))
 
-    new = publish(rows, folder(own), filed_by)
+    own = range(batch_id, batch_id + 1)
+    new = publish(rows, _folder(path, own), filed_by)
     blocks = [*_blocks_before(own.start), own]
-    completed = _blocks_before(own.stop)[-1]
-    if completed != own:
-        publish(read([block for block in blocks if block.start in completed]).drop(_BLOCK), folder(completed), filed_by)
+    if (completed := _blocks_before(own.stop)[-1]) != own:
+        parts = [block for block in blocks if block.start in completed]
+        publish(read(parts).drop(_BLOCK), _folder(path, completed), filed_by)
 
     so_far = read(blocks)
     if filed_by:
-        so_far = so_far.where(F.col(_MONTH).isin(Folder(spark, folder(own)).partitions(_MONTH)))
+        so_far = so_far.where(F.col(_MONTH).isin(Folder(spark, _folder(path, own)).partitions(_MONTH)))
     return Remembered(new.select(*columns), so_far.select(*columns, (F.col(_BLOCK) == _label(own)).alias("is_new")))
 
 
+def recall(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches in the history at ``path``, each once."""
+    last_batch = max(int(label.rpartition("-")[2]) for label in Folder(spark, path).partitions(_BLOCK))
+    folders = (_folder(path, block) for block in _blocks_before(last_batch + 1))
+    return spark.read.option("basePath", path).parquet(*folders).drop(_BLOCK, _MONTH)
+
+
 def _blocks_before(batch_id: int) -> list[range]:
     """The fewest blocks that cover all earlier batches, oldest first."""
     blocks = []
-    end = batch_id
-    size = 1
+    end, size = batch_id, 1
     while end:
         while end % (size * BLOCK_GROWTH) == 0:
             size *= BLOCK_GROWTH
@@ -74,3 +78,7 @@ def _blocks_before(batch_id: int) -> list[range]:
 
 def _label(block: range) -> str:
     return f"{block[0]}-to-{block[-1]}"
+
+
+def _folder(path: str, block: range) -> str:
+    return f"{path}/{_BLOCK}={_label(block)}"

@@ -10,7 +10,7 @@ from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.tables import Tables
 from haulbook.storage import materialize
 from haulbook.streaming.batches import Maintained, maintain, state_path
-from haulbook.streaming.history import remember
+from haulbook.streaming.history import recall, remember
 
 _UPLOAD_LOG = "uploads"
 
@@ -36,4 +36,4 @@ def start_ingest(uploads: DataFrame, feed: Feed, output_dir: str, interval: str
 
 def upload_log(table: KeyedTable) -> DataFrame:
     """Every upload that the stream into ``table`` has seen, with its ``status`` and the ``reason`` for a failure."""
-    return table.spark.read.parquet(state_path(table, _UPLOAD_LOG))
+    return recall(table.spark, state_path(table, _UPLOAD_LOG))

@@ -47,9 +47,10 @@ def start_verdicts(
     days, without going through their trips and receipts again.
     """
     table = verdict_table(trips.sparkSession, path)
+    trip_columns = [*TRIP_COLUMNS, *rules.tie_break]
 
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
-        new_trips = rules.dated(batch.where("is_trip")).select(*TRIP_COLUMNS, *rules.tie_break)
+        new_trips = batch.where("is_trip").select(*trip_columns)
         log_changes = _log_day_changes(_among_neighbours(table, batch_id, new_trips, rules), rules)
         fuel_changes = daily_fuel_totals(batch.where(~F.col("is_trip")), rules)
         changes = log_changes.unionByName(fuel_changes, allowMissingColumns=True)
@@ -57,8 +58,9 @@ def start_verdicts(
         touched = join_lookup(days.so_far, days.new.select("vehicle_id").distinct(), ["vehicle_id"], "left_semi")
         table.upsert(verdicts(day_tallies(*_sum_changes(touched), rules), rules))
 
-    records = stack_streams(trips.select(*TRIP_COLUMNS, *rules.tie_break), receipts.select(*RECEIPT_COLUMNS))
-    return maintain(table, records, judge_batch, interval)
+    # Trips that validation passes over must not be remembered, or they would pass for their successors' neighbours.
+    compared = rules.dated(trips.where(rules.compared_end().isNotNull())).select(*trip_columns)
+    return maintain(table, stack_streams(compared, receipts.select(*RECEIPT_COLUMNS)), judge_batch, interval)
 
 
 def _among_neighbours(table: KeyedTable, batch_id: int, trips: DataFrame, rules: Rules) -> DataFrame:

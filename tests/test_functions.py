@@ -208,7 +208,7 @@ def test_economy_on_a_limit_is_reasonable(spark):
 @pytest.mark.parametrize("sign", [1, -1])
 def test_mile_limits_agree_with_the_flag_to_the_last_bit(spark, sign):
     amounts = [sign * gallons for step in range(1, 2000) for gallons in (step * 0.264172, step * 5.0, 1.01**step)]
-    limits = evaluate(spark, lambda gallons: F.array(*economy.reasonable_miles(gallons)), amounts, "double")
+    limits = evaluate(spark, economy.reasonable_miles, amounts, "double")
     for gallons, (least, most) in zip(amounts, limits):
         distances = [math.nextafter(least, -math.inf), least, most, math.nextafter(most, math.inf)]
         assert [5 <= miles / gallons <= 10 for miles in distances] == [False, True, True, False]

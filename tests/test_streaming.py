@@ -136,6 +136,15 @@ def test_a_late_trip_from_another_month_withdraws_the_alert_and_clears_the_vehic
     assert state() == ([], False)
 
 
+def test_a_month_that_ends_in_a_trip_without_entries_hands_on_the_reading_before_it(inbox, output):
+    readings = [{"start_odometer": start, "end_odometer": start + 300} for start in (1300.0, 1600.0)]
+    without_entries = trip(3, raw_date="2024-10-31", jurisdiction_breakdown=None)
+    inbox.deliver("fuel_receipts", [receipt(1)])
+    for trips in ([trip(1), trip(2, **readings[0]), without_entries], [trip(4, raw_date="2024-11-01", **readings[1])]):
+        inbox.deliver("trip_records", trips)
+        assert start_verdicts(*inbox.streams(RECORDS), output).result().first().gap_rows == 0
+
+
 def test_a_receipt_that_comes_first_waits_for_its_trip(inbox, output):
     def status():
         return start_confirmations(*inbox.streams(RECORDS), output).result().select("status", "trip_id").collect()
@@ -163,3 +172,4 @@ def test_history_holds_every_batch_once_in_few_folders_and_reads_only_the_months
     assert sorted(seen[7].collect()) == [(0, False), (3, False), (5, False), (7, True)]
     assert sorted(seen[8].collect()) == [(0, False), (3, False), (5, False), (7, False), (8, True)]
     assert {file.split("/")[-3] for file in seen[8].inputFiles()} == {"batches=0-to-7", "batches=8-to-8"}
+    assert sorted(row.number for row in history.recall(spark, output).collect()) == list(range(9))
