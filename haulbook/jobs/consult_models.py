@@ -13,7 +13,7 @@ from haulbook.concurrency import side_by_side
 from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import rows_in_list
-from haulbook.jobs.ingest import IngestOptions, judge_files, log_feed
+from haulbook.jobs.ingest import IngestOptions, assess_files, log_feed
 from haulbook.operators.joins import join_lookup
 from haulbook.operators.model_calls import Model, ask_model
 from haulbook.plans.geocoding import Gazetteer
@@ -125,7 +125,7 @@ def consult_models(
     if splitter and "log_workbooks" in inputs:
         options = IngestOptions(trigger="stored", replies_dir=replies_dir)
         feed = log_feed(inputs, options)
-        files = materialize(judge_files(feed, inputs, options), "files")
+        files = materialize(assess_files(feed, inputs, options), "files")
         fill_route_cache(feed.extractor.routes(files), caches["route_replies"], splitter)
     if splitter and "log_sheet_rows" in inputs:
         routes = sheet_routes(inputs["log_sheet_rows"], Gazetteer(inputs["gazetteer"]))

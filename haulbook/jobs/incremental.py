@@ -59,7 +59,7 @@ def store_verdicts(
 def revalidate_changed(spark: SparkSession, input_dir: str, path: str, since: str, rules: Rules = Rules()) -> DataFrame:
     """Update the stored verdicts of the vehicles with records processed on or after ``since``; list how each changed.
 
-    A late record can close an old gap or supply old fuel, so these vehicles are judged on their whole history.
+    A late record can close an old gap or supply old fuel, so these vehicles are assessed on their whole history.
     """
     table = verdict_table(spark, path)
     trips, receipts = _records(spark, input_dir)

@@ -13,6 +13,7 @@ from haulbook.concurrency import side_by_side
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from haulbook.functions.keys import replace_extension, vehicle_of
 from haulbook.plans.extraction import SUCCESS, Extractor, ReceiptExtractor, TripExtractor, current_versions
+from haulbook.plans.geocoding import Gazetteer
 from haulbook.settings import MAX_BROADCAST_IDS
 from haulbook.sinks.folders import publish
 from haulbook.sinks.keyed_table import KeyedTable
@@ -67,13 +68,18 @@ class Ingested:
 
 def log_feed(inputs: Tables, options: IngestOptions = IngestOptions()) -> Feed:
     replies = Tables(inputs.spark, options.replies_dir or inputs.folder)
-    extractor = TripExtractor.using(replies["cleanup_replies"], inputs["gazetteer"], replies["route_replies"])
+    extractor = TripExtractor(
+        cleanup_replies=replies["cleanup_replies"],
+        gazetteer=Gazetteer(inputs["gazetteer"]),
+        route_replies=replies["route_replies"],
+        incremental=options.skip_stored,
+    )
     return Feed(options.log_bucket, "log_workbooks", "trip_records", extractor)
 
 
 def invoice_feed(inputs: Tables, options: IngestOptions = IngestOptions()) -> Feed:
     replies = Tables(inputs.spark, options.replies_dir or inputs.folder)
-    extractor = ReceiptExtractor.using(replies.spread("ocr_responses"), options.unit_aware)
+    extractor = ReceiptExtractor(replies.spread("ocr_responses"), options.unit_aware, incremental=options.skip_stored)
     return Feed(options.invoice_bucket, "invoice_documents", "fuel_receipts", extractor)
 
 
@@ -100,7 +106,7 @@ def report_ingests(
     inputs = Tables(spark, input_dir)
 
     def report_on(feed: Feed) -> DataFrame:
-        return file_report(feed, judge_files(feed, inputs, options))
+        return file_report(feed, assess_files(feed, inputs, options))
 
     feeds = log_feed(inputs, options), invoice_feed(inputs, options)
     logs, invoices = side_by_side(spark, *(partial(report_on, feed) for feed in feeds))
@@ -110,7 +116,7 @@ def report_ingests(
 def _ingest(feed: Feed, inputs: Tables, outputs: Tables, options: IngestOptions) -> Ingested:
     """Every file of the run loses its earlier records, even if it now fails: older versions never stand in."""
     store = feed.store(outputs)
-    files = materialize(judge_files(feed, inputs, options, store), "files")
+    files = materialize(assess_files(feed, inputs, options, store), "files")
     sources = files.select(F.col("object_key").alias("source_key"))
     _, report = side_by_side(
         inputs.spark,
@@ -120,7 +126,7 @@ def _ingest(feed: Feed, inputs: Tables, outputs: Tables, options: IngestOptions)
     return Ingested(store.read(), report)
 
 
-def judge_files(feed: Feed, inputs: Tables, options: IngestOptions, store: KeyedTable | None = None) -> DataFrame:
+def assess_files(feed: Feed, inputs: Tables, options: IngestOptions, store: KeyedTable | None = None) -> DataFrame:
     """Open the current upload of each key that is due. An announced key without any upload is ``missing``.
 
     Picking the files never shuffles their bytes. Ids counted to be few are broadcast into the scan; if there are more,
@@ -142,17 +148,17 @@ def judge_files(feed: Feed, inputs: Tables, options: IngestOptions, store: Keyed
         # Where uploads are numbered as they come, this lets the scan skip the older ones.
         uploads = uploads.where(F.col("upload_id") >= due_ids.agg(F.min("upload_id")).first()[0])
     if count <= MAX_BROADCAST_IDS.of(inputs.spark):
-        judged = feed.extractor.judge(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
+        assessed = feed.extractor.assess(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
     else:
-        judged = feed.extractor.judge(uploads).join(due_ids, "upload_id", "left_semi")
+        assessed = feed.extractor.assess(uploads).join(due_ids, "upload_id", "left_semi")
     missing = due.where(F.col("upload_id").isNull()).select(
         "object_key", F.lit("missing").alias("status"), F.lit(0).alias("records_processed")
     )
-    return judged.unionByName(missing, allowMissingColumns=True)
+    return assessed.unionByName(missing, allowMissingColumns=True)
 
 
 def file_report(feed: Feed, files: DataFrame) -> DataFrame:
-    """One line per judged file. ``output_key`` is the name under which a single file's records are handed on."""
+    """One line per assessed file. ``output_key`` is the name under which a single file's records are handed on."""
     key = F.col("object_key")
     return files.select(
         F.lit(feed.bucket).alias("bucket_name"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulbook.concurrency import side_by_side
 from haulbook.functions.economy import sum_or_zero
-from haulbook.jobs.ingest import Feed, IngestOptions, invoice_feed, judge_files, log_feed, publish_report
+from haulbook.jobs.ingest import Feed, IngestOptions, invoice_feed, assess_files, log_feed, publish_report
 from haulbook.plans.extraction import SUCCESS
 from haulbook.sources.tables import Tables
 from haulbook.storage import materialize
@@ -41,7 +41,7 @@ def _merge(feed: Feed, inputs: Tables, outputs: Tables, amount: str, options: In
         return store.read()
 
     before, files = side_by_side(
-        spark, stored_records, lambda: materialize(judge_files(feed, inputs, options, store), "files")
+        spark, stored_records, lambda: materialize(assess_files(feed, inputs, options, store), "files")
     )
     _, report = side_by_side(
         spark,

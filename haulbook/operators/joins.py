@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.storage import materialize
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``lookup`` with few rows per key. Null keys match each other.
@@ -18,6 +20,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def narrow_lookup(few_facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts, and of a large lookup only the rows that they need.
+
+    Spark cannot broadcast the left side of a left join and would shuffle the whole lookup. So the facts are stored,
+    which tells Spark their size, and their keys filter the lookup where it is read.
+    """
+    facts = materialize(few_facts, "few-facts")
+    return facts, join_lookup(lookup, facts.select(*keys).distinct(), keys, "left_semi")
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``. An aggregate, so every task ships one row per key at most."""
     others = [name for name in rows.columns if name not in keys]

@@ -1,28 +1,29 @@
 """From uploaded files to records: workbooks to trips, and invoice documents to receipts.
 
-Both go in two steps, so that batch and streaming ingests can treat them alike. ``judge`` opens each file once and
+Both go in two steps, so that batch and streaming ingests can treat them alike. ``assess`` opens each file once and
 decides its fate, all or nothing; ``records`` turns the files that succeeded into rows of the store.
+
+An ``incremental`` extractor expects few files beside the recorded replies of all time, and avoids shuffling those.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from typing import ClassVar, Protocol, Self
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.domain import ANSWER_COLUMNS, RAW_PREFIX
+from haulbook.domain import ANSWER_COLUMNS, RAW_PREFIX, ROUTE_REQUEST
 from haulbook.functions.cells import is_rejected
 from haulbook.functions.keys import record_id, vehicle_of
-from haulbook.operators.joins import join_lookup, latest_per
+from haulbook.operators.joins import join_lookup, latest_per, narrow_lookup
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.log_rows import cleaned_rows, latest_cleanups, tidied_workbooks
 from haulbook.plans.receipts import clean_receipts, latest_answers
 from haulbook.plans.route_splits import latest_replies, model_splits, with_breakdown
 from haulbook.schemas import EXTRACTED_RECEIPTS, EXTRACTED_TRIPS
 from haulbook.sources.documents import decode_documents
-from haulbook.storage import materialize
 
 UPLOAD_COLUMNS = ["upload_id", "object_key", "uploaded_at"]
 SUCCESS = "success"
@@ -33,15 +34,13 @@ class Extractor(Protocol):
 
     schema: ClassVar[StructType]
     output_ending: ClassVar[str]
+    incremental: bool
 
-    def judge(self, uploads: DataFrame) -> DataFrame:
+    def assess(self, uploads: DataFrame) -> DataFrame:
         """One row per upload: its ``status``, the ``reason`` for a failure, ``records_processed`` and ``content``."""
 
     def records(self, files: DataFrame, run_date: date | None = None) -> DataFrame:
-        """The records of judged files, in ``schema``. Files that did not succeed have none."""
-
-    def prepared(self) -> Self:
-        """The same extractor with its lookups computed once, for use on many batches."""
+        """The records of assessed files, in ``schema``. Files that did not succeed have none."""
 
 
 @dataclass(frozen=True)
@@ -51,29 +50,29 @@ class TripExtractor:
     schema: ClassVar[StructType] = EXTRACTED_TRIPS
     output_ending: ClassVar[str] = ".parquet"
 
-    cleanups: DataFrame
+    cleanup_replies: DataFrame
     gazetteer: Gazetteer
-    splits: DataFrame
-
-    @classmethod
-    def using(cls, cleanup_replies: DataFrame, towns: DataFrame, route_replies: DataFrame) -> Self:
-        return cls(latest_cleanups(cleanup_replies), Gazetteer(towns), model_splits(latest_replies(route_replies)))
-
-    def prepared(self) -> Self:
-        return replace(self, cleanups=materialize(self.cleanups, "cleanups"), splits=materialize(self.splits, "splits"))
-
-    def judge(self, uploads: DataFrame) -> DataFrame:
-        workbooks = tidied_workbooks(uploads, self.cleanups).withColumnRenamed("rows", "content")
+    route_replies: DataFrame
+    incremental: bool = False
+
+    def assess(self, uploads: DataFrame) -> DataFrame:
+        replies = self.cleanup_replies
+        if self.incremental:
+            _, replies = narrow_lookup(uploads.select("upload_id"), replies, ["upload_id"])
+        workbooks = tidied_workbooks(uploads, latest_cleanups(replies)).withColumnRenamed("rows", "content")
         first_rejected = F.array_position(F.transform("content", is_rejected), True)
-        return _judged(workbooks, first_rejected, "row %d has an unreadable distance or odometer reading")
+        return _assessed(workbooks, first_rejected, "row %d has an unreadable distance or odometer reading")
 
     def routes(self, files: DataFrame) -> DataFrame:
-        """The rows of judged files with their places resolved, which is all that a route request needs."""
+        """The rows of assessed files with their places resolved, which is all that a route request needs."""
         rows = cleaned_rows(files, "content", "upload_id", "object_key")
         return self.gazetteer.locate_ends(rows, "origin", "destination")
 
     def records(self, files: DataFrame, run_date: date | None = None) -> DataFrame:
-        trips = with_breakdown(self.routes(files), self.splits)
+        routes, replies = self.routes(files), self.route_replies
+        if self.incremental:
+            routes, replies = narrow_lookup(routes, replies, ROUTE_REQUEST)
+        trips = with_breakdown(routes, model_splits(latest_replies(replies)))
         raw_cells = F.map_filter("row", lambda name, _: name.startswith(RAW_PREFIX))
         return trips.withColumns(
             {
@@ -92,29 +91,26 @@ class ReceiptExtractor:
     schema: ClassVar[StructType] = EXTRACTED_RECEIPTS
     output_ending: ClassVar[str] = "_extracted.parquet"
 
-    answers: DataFrame
+    responses: DataFrame
     unit_aware: bool = False
+    incremental: bool = False
 
-    @classmethod
-    def using(cls, responses: DataFrame, unit_aware: bool = False) -> Self:
-        return cls(latest_answers(responses), unit_aware)
-
-    def prepared(self) -> Self:
-        return replace(self, answers=materialize(self.answers, "answers"))
-
-    def judge(self, uploads: DataFrame) -> DataFrame:
+    def assess(self, uploads: DataFrame) -> DataFrame:
         images = decode_documents(uploads).select(*UPLOAD_COLUMNS, "read_error", F.inline_outer("images"))
+        responses = self.responses
+        if self.incremental:
+            images, responses = narrow_lookup(images, responses, ["image_sha256"])
         index = F.col("receipt_index")
         # The list gathered here is the one that the document's own row held before the join.
         documents = (
-            join_lookup(images, self.answers, ["image_sha256"])
+            join_lookup(images, latest_answers(responses), ["image_sha256"])
             .groupBy(*UPLOAD_COLUMNS, "read_error")
             .agg(
                 F.collect_list(F.when(index.isNotNull(), F.struct(index, *ANSWER_COLUMNS.values()))).alias("content"),
                 F.min(F.when(~F.col("usable").eqNullSafe(True), index)).alias("first_unread"),
             )
         )
-        return _judged(documents, F.col("first_unread"), "photo %d has no usable reading")
+        return _assessed(documents, F.col("first_unread"), "photo %d has no usable reading")
 
     def records(self, files: DataFrame, run_date: date | None = None) -> DataFrame:
         receipts = clean_receipts(files.select("upload_id", "object_key", F.inline("content")), self.unit_aware)
@@ -143,7 +139,7 @@ def current_rows(rows: DataFrame, position: str, load_number: str) -> DataFrame:
     return latest_per(current, ["object_key", position], [load_number])
 
 
-def _judged(files: DataFrame, first_bad: Column, complaint: str) -> DataFrame:
+def _assessed(files: DataFrame, first_bad: Column, complaint: str) -> DataFrame:
     bad = F.col("_first_bad")
     count = F.size("content")
     status = (

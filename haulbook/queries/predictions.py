@@ -27,7 +27,7 @@ def learn_expected_fuel(spark: SparkSession, data_dir: str, held_out_from: str =
 
 
 def vehicle_duty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles grouped by how they are driven and fuelled, so that each can be judged against its peers."""
+    """Vehicles grouped by how they are driven and fuelled, so that each can be assessed against its peers."""
     return duty_clusters.duty_clusters(*Tables(spark, data_dir).records())
 
 

@@ -51,7 +51,7 @@ def audit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_mpg_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of validated mpg per jurisdiction, to judge the plausible band by."""
+    """The estimated spread of validated mpg per jurisdiction, to check the plausible band against."""
     return fleet_statistics.mpg_quantiles(*Tables(spark, data_dir).records())
 
 

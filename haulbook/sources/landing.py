@@ -17,7 +17,10 @@ def arriving_rows(
 
 
 def landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files below ``folder`` whose names match ``pattern``, such as ``*.xlsx``, as a table of uploads."""
+    """The files below ``folder`` whose names match ``pattern``, such as ``*.xlsx``, as a table of uploads.
+
+    Spark does not list files that are empty or whose names start with an underscore or a dot.
+    """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return _as_uploads(files, folder)
 

@@ -43,13 +43,13 @@ def start_verdicts(
 ) -> Maintained:
     """Keep the verdict table equal to a validation of all records so far.
 
-    A batch is reduced to what it adds to each day's totals. The vehicles it touches are then judged from their summed
+    A batch is reduced to what it adds to each day's totals. The vehicles it touches are then assessed from their summed
     days, without going through their trips and receipts again.
     """
     table = verdict_table(trips.sparkSession, path)
     trip_columns = [*TRIP_COLUMNS, *rules.tie_break]
 
-    def judge_batch(batch: DataFrame, batch_id: int) -> None:
+    def validate_batch(batch: DataFrame, batch_id: int) -> None:
         new_trips = batch.where("is_trip").select(*trip_columns)
         log_changes = _log_day_changes(_among_neighbours(table, batch_id, new_trips, rules), rules)
         fuel_changes = daily_fuel_totals(batch.where(~F.col("is_trip")), rules)
@@ -60,7 +60,7 @@ def start_verdicts(
 
     # Trips that validation passes over must not be remembered, or they would pass for their successors' neighbours.
     compared = rules.dated(trips.where(rules.compared_end().isNotNull())).select(*trip_columns)
-    return maintain(table, stack_streams(compared, receipts.select(*RECEIPT_COLUMNS)), judge_batch, interval)
+    return maintain(table, stack_streams(compared, receipts.select(*RECEIPT_COLUMNS)), validate_batch, interval)
 
 
 def _among_neighbours(table: KeyedTable, batch_id: int, trips: DataFrame, rules: Rules) -> DataFrame:

@@ -252,9 +252,8 @@ def _current(uploads):
 
 def reused_receipt_photos(data):
     current = {upload["upload_id"] for upload in _current(table(data, "invoice_documents")).values()}
-    for digest, uses in grouped(
-        (row for row in document_images(data) if row["upload_id"] in current), "image_sha256"
-    ).items():
+    images = (row for row in document_images(data) if row["upload_id"] in current)
+    for digest, uses in grouped(images, "image_sha256").items():
         keys = {use["object_key"] for use in uses}
         if len(uses) > 1:
             yield {
@@ -273,7 +272,7 @@ def _outcome(upload, is_readable, records):
     return dict(origin, status=status, records=[record | origin for record in records] if status == "success" else [])
 
 
-def _judged_workbooks(data):
+def _assessed_workbooks(data):
     def trip(row):
         located = row | _route(data, row["origin"], row["destination"])
         return None if row["rejected"] else located | _split(data, located)
@@ -283,7 +282,7 @@ def _judged_workbooks(data):
         yield _outcome(upload, upload["upload_id"] in _sheets(data), [trip(row) for row in rows[upload["upload_id"]]])
 
 
-def _judged_documents(data):
+def _assessed_documents(data):
     def receipt(image):
         answer = answers.get(image["image_sha256"], {})
         return _cleaned_receipt(image | answer) if answer.get("usable") else None
@@ -295,11 +294,11 @@ def _judged_documents(data):
         yield _outcome(upload, is_readable, [receipt(image) for image in images[upload["upload_id"]]])
 
 
-_JUDGES = {LOG_BUCKET: _judged_workbooks, INVOICE_BUCKET: _judged_documents}
+_ASSESSORS = {LOG_BUCKET: _assessed_workbooks, INVOICE_BUCKET: _assessed_documents}
 
 
 def _announced_files(data, bucket):
-    current = _current(_JUDGES[bucket](data))
+    current = _current(_ASSESSORS[bucket](data))
     keys = {
         row["object_key"] for row in upload_event_objects(data) if (row["record_no"], row["bucket_name"]) == (1, bucket)
     }
@@ -313,7 +312,7 @@ def ingested_records(data, bucket):
 
 def streamed_records(data, bucket):
     """The records of each key's newest upload that succeeds, announced or not."""
-    successes = (file for file in _JUDGES[bucket](data) if file["records"])
+    successes = (file for file in _ASSESSORS[bucket](data) if file["records"])
     return [record for file in _current(successes).values() for record in file["records"]]
 
 

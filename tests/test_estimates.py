@@ -9,13 +9,11 @@ from tests.support.plain_tables import grouped, table
 
 
 def test_mpg_quantiles_are_within_a_hundredth_in_rank(spark, data_dir):
-    measured = grouped(
-        (row for row in expected_rows("validate_fleet", data_dir) if row["mpg"] is not None), "jurisdiction"
-    )
+    validated = expected_rows("validate_fleet", data_dir)
+    measured = grouped((row for row in validated if row["mpg"] is not None), "jurisdiction")
+    sizes = {name: len(rows) for name, rows in measured.items()}
     estimates = reports.approx_mpg_quantiles(spark, data_dir).collect()
-    assert {row.jurisdiction: row.row_count for row in estimates} == {
-        name: len(rows) for name, rows in measured.items()
-    }
+    assert {row.jurisdiction: row.row_count for row in estimates} == sizes
     for jurisdiction, size, *quantiles in estimates:
         values = sorted(row["mpg"] for row in measured[jurisdiction])
         assert quantiles == sorted(quantiles)

@@ -51,9 +51,8 @@ def test_each_unanswered_route_is_asked_once_and_only_failures_are_asked_again(s
         lambda request: {"new": '{"ON": 70}', "lapsed": "no idea"}[request["destination_city"]], "destination_city"
     )
 
-    assert sorted(
-        jobs.fill_route_cache(routes, cache, model).select("destination_city", "sheet_rows", "source").collect()
-    ) == [
+    requests = jobs.fill_route_cache(routes, cache, model)
+    assert sorted(requests.select("destination_city", "sheet_rows", "source").collect()) == [
         ("hard", 1, "failed"),
         ("known", 1, "cached"),
         ("lapsed", 1, "called"),
@@ -75,11 +74,10 @@ def test_a_photo_is_read_once_however_often_it_occurs(spark, tmp_path, calls):
     uploads = build.frame(spark, "invoice_documents", versions(files))
     cache = jobs.reply_cache(spark, str(tmp_path), "ocr_responses")
     for source in ("called", "cached"):
-        images = jobs.read_photos(uploads, cache, calls.model(read, "image_bytes")).orderBy(
-            "upload_id", "receipt_index"
-        )
+        images = jobs.read_photos(uploads, cache, calls.model(read, "image_bytes"))
+        answers = images.orderBy("upload_id", "receipt_index").select("source", "raw_volume")
         logo = (source, "100 L")
-        assert images.select("source", "raw_volume").collect() == [logo, ("failed", None), logo, logo]
+        assert answers.collect() == [logo, ("failed", None), logo, logo]
     assert calls.made() == ["b'blurred'", "b'blurred'", "b'logo'"]
 
 

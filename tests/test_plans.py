@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook import settings
-from haulbook.jobs.ingest import IngestOptions, invoice_feed, judge_files
+from haulbook.jobs.ingest import IngestOptions, invoice_feed, assess_files
 from haulbook.plans import odometer, validation
 from haulbook.queries.catalog import QUERIES
 from haulbook.sources.tables import Tables
@@ -70,11 +70,20 @@ def test_reconciliation_reads_no_file_contents(spark, sample_dir):
 def test_the_bytes_of_invoice_documents_are_never_shuffled(spark, sample_dir, capsys, broadcast_limit):
     inputs = Tables(spark, sample_dir)
     with configured(spark, {settings.MAX_BROADCAST_IDS.key: broadcast_limit}):
-        judge_files(invoice_feed(inputs), inputs, IngestOptions()).explain("formatted")
+        assess_files(invoice_feed(inputs), inputs, IngestOptions()).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not any("file_bytes" in columns for columns in shuffled)
 
 
+def test_an_incremental_ingest_filters_the_responses_before_it_parses_or_shuffles_them(spark, sample_dir):
+    inputs = Tables(spark, sample_dir)
+    extractor = invoice_feed(inputs, IngestOptions(skip_stored=True)).extractor
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(extractor.assess(inputs["invoice_documents"].limit(1)))
+    below_the_filter = plan.partition("LeftSemi")[2].partition("FileScan parquet [response_id")
+    assert below_the_filter[1] and not re.search("Exchange|from_json", below_the_filter[0])
+
+
 def test_copies_of_one_trip_are_sorted_by_many_tasks(spark):
     copies = frame(spark, "trip_records", [trip(0)]).withColumn("trip_id", F.explode(F.expr("sequence(1, 100000)")))
     small_slices = {settings.MIN_SLICE_ROWS.key: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -59,18 +59,16 @@ def test_workbook_cell_kinds(spark):
 def test_workbook_in_the_1904_date_system_with_far_columns(spark):
     rows = '<row r="1"><c r="AB1" t="str"><v>Date</v></c></row>'
     rows += '<row r="2"><c r="B2"><v>5</v></c><c r="AB2" s="1"><v>1</v></c></row>'
-    (book,) = decoded(
-        spark, decode_workbooks, build.workbook_from_xml(rows, properties='<workbookPr date1904="1"/>')
-    ).collect()
+    file = build.workbook_from_xml(rows, properties='<workbookPr date1904="1"/>')
+    (book,) = decoded(spark, decode_workbooks, file).collect()
     assert book.sheet_rows == [{"raw_Date": ("1904-01-02", None)}]
 
 
 def test_damaged_workbooks_are_reported_and_stop_no_other(spark):
     good = build.workbook(["A"], [1])
     files = [b"", b"Date,Origin", good[:-30], build.document(), build.workbook_from_xml("<row>"), good]
-    assert [
-        book.read_error is None for book in decoded(spark, decode_workbooks, *files).collect()
-    ] == [False] * 5 + [True]
+    books = decoded(spark, decode_workbooks, *files).collect()
+    assert [book.read_error is None for book in books] == [False] * 5 + [True]
 
 
 def test_images_are_numbered_in_code_point_order_and_keep_their_bytes(spark):
@@ -91,9 +89,8 @@ def test_only_first_records_trigger_an_ingest_unless_asked_otherwise(spark):
 
 
 def test_a_missing_column_is_named_instead_of_read_as_nulls(spark, tmp_path):
-    build.frame(spark, "trip_records", [build.trip(1)]).drop("raw_date", "distance_km").write.parquet(
-        str(tmp_path / "t")
-    )
+    trips = build.frame(spark, "trip_records", [build.trip(1)])
+    trips.drop("raw_date", "distance_km").write.parquet(str(tmp_path / "t"))
     with pytest.raises(MissingColumnsError, match="raw_date, distance_km"):
         read_table(spark, str(tmp_path / "t"), TRIP_RECORDS)
 

@@ -18,8 +18,10 @@ STRICTER = Rules(whole_trips=True, ignore_unread=True, check_receipt_jurisdictio
 
 
 def raised_flags(spark, trips, receipts, rules=Rules()):
-    judged = verdicts(tally(frame(spark, "trip_records", trips), frame(spark, "fuel_receipts", receipts), rules), rules)
-    return {row.vehicle_id: {name for name in FLAG_COUNTS.values() if row[name]} for row in judged.collect()}
+    assessed = verdicts(
+        tally(frame(spark, "trip_records", trips), frame(spark, "fuel_receipts", receipts), rules), rules
+    )
+    return {row.vehicle_id: {name for name in FLAG_COUNTS.values() if row[name]} for row in assessed.collect()}
 
 
 def validate_folder(spark, input_dir, output_dir):
@@ -127,9 +129,8 @@ def test_a_load_drops_vehicles_that_turned_anomalous_and_adds_those_that_were_cu
         receipt(2, vehicle_id="spoilt", **late),
         receipt(3, vehicle_id="cured", **late),
     ]
-    arguments = spark, write_tables(tmp_path / "in", trip_records=trips, fuel_receipts=receipts), str(
-        tmp_path / "clean"
-    )
+    inputs = write_tables(tmp_path / "in", trip_records=trips, fuel_receipts=receipts)
+    arguments = spark, inputs, str(tmp_path / "clean")
     loads = [incremental.load_clean_vehicles(*arguments, before) for before in ("2025-02-01", "2025-02-01", None)]
     assert [[row.vehicle_id for row in table.collect()] for table in loads] == [["spoilt"], ["spoilt"], ["cured"]]
 
