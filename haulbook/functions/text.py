@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property. Typed cells hold tabs and no-break spaces.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
+_WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
 def strip(text: Column) -> Column:
     """Trim Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def empty_to_null(text: Column) -> Column:

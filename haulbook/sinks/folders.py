@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from haulbook.sinks.keyed_table import is_keyed_table
 from haulbook.storage import Folder
 
 _log = logging.getLogger(__name__)
@@ -13,8 +14,7 @@ _log = logging.getLogger(__name__)
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the Parquet folder ``path`` with ``rows`` and return what was written."""
-    _log.info("writing %s", path)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    _overwriting(rows, path, "static").partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 
 
@@ -24,15 +24,22 @@ def publish_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     ``rows`` must hold no other values. Spark's dynamic overwrite would skip a partition that now has no rows and so
     keep its old ones; such partitions are emptied here. Returns the whole table.
     """
-    _log.info("writing partitions of %s", path)
     written = Observation()
     observed = rows.observe(written, F.collect_set(column).alias("values"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    _overwriting(observed, path, "dynamic").partitionBy(column).parquet(path)
     for value in set(values) - set(written.get.get("values", [])):
         if Folder(rows.sparkSession, path).holds(f"{column}={value}"):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
     return _read_back(rows, path)
 
 
+def _overwriting(rows: DataFrame, path: str, partition_mode: str) -> DataFrameWriter:
+    """A keyed table holds the work of earlier runs, which no plain output may take the place of."""
+    if is_keyed_table(rows.sparkSession, path):
+        raise ValueError(f"{path} is a keyed table; write this output to another folder")
+    _log.info("writing %s", path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -16,7 +16,7 @@ from haulbook.storage import Folder
 
 _log = logging.getLogger(__name__)
 
-DEFINITION_FILE = "_table.json"
+_DEFINITION_FILE = "_table.json"
 
 # A folder holds either the whole table, or the changes made after the version that it names.
 _VERSION_FOLDER = re.compile(r"(?P<version>\d{9})\.(?:snapshot|after-(?P<base>\d{9}))")
@@ -39,17 +39,17 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema_of(**{field.name: field.dataType for field in schema}).toNullable()
         definition = {"keys": self.keys, "schema": self.schema.jsonValue()}
-        if not self.folder.holds(DEFINITION_FILE):
+        if not self.folder.holds(_DEFINITION_FILE):
             if any(not name.startswith(".") for name in self.folder.names()):
                 raise ValueError(f"{path} already holds files that are not a keyed table")
-            self.folder.write_text(DEFINITION_FILE, json.dumps(definition))
-        elif json.loads(self.folder.read_text(DEFINITION_FILE)) != definition:
+            self.folder.write_text(_DEFINITION_FILE, json.dumps(definition))
+        elif json.loads(self.folder.read_text(_DEFINITION_FILE)) != definition:
             raise ValueError(f"the table at {path} has other keys or columns than {self.keys} and {self.schema.names}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """Open an existing table under the keys and schema it was created with."""
-        definition = json.loads(Folder(spark, path).read_text(DEFINITION_FILE))
+        definition = json.loads(Folder(spark, path).read_text(_DEFINITION_FILE))
         return cls(spark, path, definition["keys"], StructType.fromJson(definition["schema"]))
 
     def is_new(self) -> bool:
@@ -146,5 +146,9 @@ class KeyedTable:
         return f"{self.folder.path}/{name}"
 
 
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).holds(_DEFINITION_FILE)
+
+
 def _version_of(folder: str) -> int:
     return int(_VERSION_FOLDER.fullmatch(folder)["version"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from haulbook.schemas import TABLES
-from haulbook.sinks.keyed_table import DEFINITION_FILE, KeyedTable
+from haulbook.sinks.keyed_table import KeyedTable, is_keyed_table
 from haulbook.storage import Folder
 
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Spark would fill a declared but absent column with nulls, so the stored columns are checked first.
     """
-    if Folder(spark, path).holds(DEFINITION_FILE):
+    if is_keyed_table(spark, path):
         table = KeyedTable.open(spark, path)
         require_columns(table.schema.names, schema.names, path)
         return table.read().to(schema)
@@ -62,5 +62,5 @@ class Tables:
         rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
         stored = Folder(self.spark, self.path(name))
-        is_narrow = len(stored.names()) < cores and stored.size() < cores * _ROW_GROUP_BYTES
+        is_narrow = stored.file_count() < cores and stored.size() < cores * _ROW_GROUP_BYTES
         return rows.repartition(cores) if is_narrow else rows

@@ -47,6 +47,10 @@ class Folder:
         """The bytes of all files at or below the location."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def file_count(self) -> int:
+        """The number of files at or below the location."""
+        return self._files.getContentSummary(self._location).getFileCount()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -1,6 +1,7 @@
 """Every query with an exact result, against its SQL statement or its plain Python version."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,11 @@ def test_odd_tables_give_every_query_something_to_find(odd_dir, name):
     assert expected_rows(name, odd_dir)
 
 
+def test_every_query_is_listed_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"(?m)^- `(\w+)`", listing)) == set(QUERIES)
+
+
 def test_only_estimates_and_predictions_lack_an_exact_result():
     assert all(name.startswith("approx_") or hasattr(predictions, name) for name in set(QUERIES) - set(EXACT))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.jobs.incremental import load_clean_vehicles
 from haulbook.schemas import CLEAN_ROWS, INT, TEXT, schema_of
-from haulbook.sinks.folders import publish_partitions
+from haulbook.sinks.folders import publish, publish_partitions
 from haulbook.sinks.jdbc_table import JdbcTable
 from haulbook.sinks.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows
@@ -103,6 +103,13 @@ def test_a_table_is_not_opened_over_other_data(spark, keyed, tmp_path):
         KeyedTable(spark, str(tmp_path), ["name"], SCHEMA)
 
 
+def test_a_plain_output_does_not_overwrite_a_keyed_table(keyed, rows):
+    keyed.upsert(rows(("a", 1)))
+    with pytest.raises(ValueError, match="is a keyed table"):
+        publish(rows(("b", 2)), keyed.folder.path)
+    assert content(keyed) == [("a", 1)]
+
+
 def test_clean_vehicles_load_into_a_database(spark, odd_dir, database_url):
     target = JdbcTable(spark, database_url, "clean_rows", ["vehicle_id"], CLEAN_ROWS)
     load_clean_vehicles(spark, odd_dir, target, processed_before="2025-02-01")

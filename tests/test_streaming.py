@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
-from haulbook.jobs.ingest import invoice_feed, log_feed
+from haulbook.jobs.ingest import IngestOptions, invoice_feed, log_feed
+from haulbook.jobs.merge import merge_receipts
 from haulbook.schemas import TABLES
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.landing import arriving_rows
@@ -20,11 +21,11 @@ from haulbook.streaming.ingest import start_ingest, upload_log
 from haulbook.streaming.totals import start_quarter_totals, start_upload_counts
 from haulbook.streaming.validation import start_gap_alerts, start_verdicts
 from tests.support import plain_ingest
-from tests.support.builders import arrow_table, receipt, trip
+from tests.support.builders import arrow_table, document, receipt, trip
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows
 from tests.support.plain_tables import table
-from tests.support.scenarios import log, versions, write_uploads
+from tests.support.scenarios import PHOTO, log, versions, write_uploads
 
 RECORDS = ["trip_records", "fuel_receipts"]
 
@@ -123,6 +124,17 @@ def test_neither_a_failed_new_version_nor_a_late_old_one_replaces_trips(spark, i
     ]
 
 
+def test_a_document_that_failed_in_the_stream_can_be_merged_once_its_photo_is_read(spark, inbox, tmp_path, output):
+    invoices = [("T1_fuel", document(PHOTO))]
+    inbox.deliver("invoice_documents", versions(invoices))
+    feed = invoice_feed(Tables(spark, write_uploads(tmp_path / "unread", ocr_responses=[])))
+    assert start_ingest(*inbox.streams(["invoice_documents"]), feed, output).result().isEmpty()
+
+    options = IngestOptions(trigger="stored", skip_stored=True)
+    merged = merge_receipts(spark, write_uploads(tmp_path / "read", invoices=invoices), output, options)
+    assert merged.select("source_key", "action", "liters_after").collect() == [("T1_fuel", "inserted", 100.0)]
+
+
 def test_a_late_trip_from_another_month_withdraws_the_alert_and_clears_the_vehicle(inbox, output):
     def state():
         alerts = start_gap_alerts(*inbox.streams(RECORDS[:1]), f"{output}/alerts").result()
