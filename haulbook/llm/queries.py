@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.decontamination import find_leaks
+from haulbook.llm.html_extraction import extract_main_text
 from haulbook.llm.language_id import fit_language_model, identify_languages
+from haulbook.llm.licenses import scan_licenses
 from haulbook.llm.mixing import mix_sources
+from haulbook.llm.neighbours import nearest_neighbours
 from haulbook.llm.simhash import near_duplicate_groups
 from haulbook.llm.substrings import remove_repeated_spans
-from haulbook.llm.tables import held_out_of_language_training, read
+from haulbook.llm.tables import held_out_of_language_training, held_out_of_toxicity_training, read
 from haulbook.llm.token_counts import count_tokens
+from haulbook.llm.toxicity import score_toxicity
+from haulbook.llm.toxicity_training import fit_toxicity_model
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -79,6 +84,29 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the fifth of them marked ``held_out``."""
+    docs, held_out = read(spark, sf_dir, "documents", "doc_id", "text"), held_out_of_toxicity_training()
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read(spark, sf_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.size("hits").alias("n_hits"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's license labels, and how often and where the pinned base phrases stand in it."""
+    base = F.filter("detections", lambda detection: detection["pinned"])
+    return scan_licenses(read(spark, sf_dir, "documents", "doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        "score",
+    )
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses with its repeated 35-word windows, and a digest of the words that stay."""
     cut = remove_repeated_spans(read(spark, sf_dir, "documents", "doc_id", "text"), window_words=35)
@@ -91,6 +119,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(read(spark, sf_dir, "documents", "doc_id", "source", "text")).drop("text")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's main text, and its length in code points."""
+    return extract_main_text(read(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows the context.
 
@@ -100,3 +133,8 @@ def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     counted = count_tokens(read(spark, sf_dir, "documents", "doc_id", "text"), tokenizer)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    return nearest_neighbours(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
