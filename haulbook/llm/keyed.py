@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["key_id", "key_tag"]
+KEY_SCHEMA = "key_id long, key_tag int"
 
 
 def key_columns() -> list[Column]:

@@ -4,20 +4,18 @@ Texts are read once and reduced to 64 bits. From there on only distinct fingerpr
 copies is a single row however large it is.
 """
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import expand
 from haulbook.llm.batches import map_chunks
 from haulbook.llm.golay import flip_masks, fuzzy_keys
-from haulbook.llm.keyed import KEY, key_columns, pack, unpack
+from haulbook.llm.keyed import KEY, KEY_SCHEMA, key_columns, pack, unpack
 from haulbook.llm.words import Words
+from haulbook.llm.xxh64 import xxh64
 from haulbook.operators.components import connected_components
 from haulbook.operators.joins import join_lookup
 from haulbook.settings import Limit
@@ -67,8 +65,9 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     owners, places = expand(shingles)
     firsts = words.bounds[owners] + places
-    phrases = words.phrases(firsts, np.minimum(firsts + shingle_words, words.bounds[owners + 1]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_HASH_SEED)), "<u8", len(firsts))
+    ends = np.minimum(firsts + shingle_words, words.bounds[owners + 1])
+    joined, word_starts = words.joined
+    hashes = xxh64(joined, word_starts[firsts], word_starts[ends] - 1, _HASH_SEED).astype("<u8", copy=False)
     votes = [
         np.bincount(owners * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
@@ -123,7 +122,7 @@ def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
     hashed = map_chunks(
         docs.select("text", "doc_id", *key_columns()),
         lambda chunk: [fingerprints(chunk["text"], shingle_words), *chunk.columns[1:]],
-        "fingerprint long, doc_id long, key_id long, key_tag int",
+        f"fingerprint long, doc_id long, {KEY_SCHEMA}",
     )
     hashed = materialize(hashed, "fingerprints")
     components = connected_components(fingerprint_links(hashed.select("fingerprint").distinct(), max_distance))

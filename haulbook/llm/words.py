@@ -97,7 +97,7 @@ class Words:
 
     def phrases(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """For each range of one or more words, those words joined by single spaces."""
-        joined, places = self._joined
+        joined, places = self.joined
         return map(joined.__getitem__, map(slice, places[firsts].tolist(), (places[ends] - 1).tolist()))
 
     def strings(self, numbers: np.ndarray) -> pa.Array:
@@ -115,12 +115,12 @@ class Words:
         return at - origins - (np.searchsorted(continuations, at) - np.searchsorted(continuations, origins))
 
     @cached_property
-    def _joined(self) -> tuple[bytes, np.ndarray]:
+    def joined(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and where each of them starts."""
-        edges = np.zeros(len(self.data), bool)
-        edges[self.starts] = edges[self.ends] = True
-        kept = np.logical_xor.accumulate(edges) | edges
-        joined = np.frombuffer(self.data, np.uint8)[kept]
+        gap_starts, gap_ends = np.append(0, self.ends + 1), np.append(self.starts, len(self.data))
+        wide = np.flatnonzero(gap_ends > gap_starts)
+        gaps, offsets = expand(gap_ends[wide] - gap_starts[wide])
+        joined = np.delete(np.frombuffer(self.data, np.uint8), gap_starts[wide][gaps] + offsets)
         places = bounds_of(self.ends - self.starts + 1)
         joined[places[1:] - 1] = ord(" ")
         return joined.tobytes(), places
