@@ -9,7 +9,7 @@ import math
 import numpy as np
 
 # No label is ruled out altogether, so that no message can vanish.
-_LOWEST_LOG_POTENTIAL = -60.0
+_LOWEST_LOG_POTENTIAL = -30.0
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -34,20 +34,21 @@ def gradients(
 def _messages(scores: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each position: what the positions before it say, its own potentials, and what those after it say."""
     potentials = np.exp(np.maximum(scores - scores.max(axis=0), _LOWEST_LOG_POTENTIAL))
-    moves = np.exp(transitions)
+    moves = np.exp(transitions).astype(scores.dtype)
     closes = np.roll(opens, -1)
     return _sweep(potentials, moves, opens), potentials, _sweep(potentials[:, ::-1], moves.T, closes[::-1])[:, ::-1]
 
 
 def _sweep(potentials: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """The forward message into each position, in about ``3 * sqrt(positions)`` vectorised steps.
+    """The forward messages into all positions, in a number of vectorised steps that grows as the root of their count.
 
     The positions are cut into lanes of equal length. All lanes are first reduced side by side to their transfer
     matrices, which carry the message from lane to lane; then all lanes are walked side by side again. One very long
-    chain therefore costs the same as many short ones.
+    chain therefore costs the same as many short ones. After a move all entries are within a bounded ratio of each
+    other, so dividing by the first keeps them in range.
     """
     labels, size = potentials.shape
-    steps = math.isqrt(size) + 1
+    steps = math.isqrt(size) // 2 + 1
     lanes = size // steps + 1
     padding = steps * lanes - size
     padded = np.pad(potentials, ((0, 0), (0, padding)), constant_values=1.0)
@@ -60,19 +61,19 @@ def _sweep(potentials: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.n
             incoming[..., fresh[step]] = beliefs[..., fresh[step]].sum(axis=-2, keepdims=True)
         return incoming
 
-    transfers = np.repeat(np.eye(labels)[:, :, None], lanes, axis=2)
+    transfers = np.repeat(np.eye(labels, dtype=moves.dtype)[:, :, None], lanes, axis=2)
     for step in range(steps):
-        transfers = advance(transfers, step) * by_step[step]
-        transfers /= transfers.sum(axis=(0, 1))
+        transfers = advance(transfers, step)
+        transfers *= by_step[step] / transfers[0, 0]
 
-    beliefs = np.ones((labels, lanes))
+    beliefs = np.ones((labels, lanes), moves.dtype)
     for lane in range(1, lanes):
         beliefs[:, lane] = _normalised(beliefs[:, lane - 1] @ transfers[:, :, lane - 1])
 
     messages = np.empty_like(by_step)
     for step in range(steps):
         messages[step] = advance(beliefs, step)
-        beliefs = _normalised(messages[step] * by_step[step])
+        beliefs = messages[step] * by_step[step] / messages[step, 0]
     return messages.transpose(1, 2, 0).reshape(labels, -1)[:, :size]
 
 

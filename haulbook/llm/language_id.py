@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 # A model takes 1 MB per language, so this bounds what is broadcast.
 MAX_LANGUAGES = 256
 
+# A chunk's bytes of text times the number of languages, to which the memory of a task is proportional.
+_CHUNK_CELLS = 12 * 2**20
+
 _SLOT_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 4)
 _NGRAM_BYTES = (2, 3)
@@ -54,7 +57,7 @@ class LanguageModel:
         if not (self.languages and len(words)):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
         kinds, examples = distinct(words.hashes)
-        scores = _word_scores(self.weights, *_features(words, examples))[:, kinds]
+        scores = _word_scores(self.weights, *_features(words, examples)).astype(np.float32).take(kinds, axis=1)
         beliefs = marginals(scores, self.transitions, run_starts(words.owners))
 
         shares = np.stack([np.bincount(words.owners, row, len(texts)) for row in beliefs]) / np.maximum(words.counts, 1)
@@ -66,7 +69,7 @@ class LanguageModel:
         owners = words.owners[firsts]
         start, end = words.character_places(owners, np.stack([words.starts[firsts], words.ends[ends - 1]]))
         spans = struct_lists(owners, len(texts), lang=names.take(labels[firsts]), start=start, end=end)
-        return [winners, shares.max(axis=0).round(6), spans]
+        return [winners, shares.max(axis=0).round(4), spans]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Repeated rows get equal results, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, model)
-    return annotate(docs, lambda texts: shared.value.label(texts), _ADDED)
+    return annotate(docs, lambda texts: shared.value.label(texts), _ADDED, _CHUNK_CELLS // max(len(model.languages), 4))
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
