@@ -21,7 +21,7 @@ from haulbook.llm.arrays import bounds_of
 from haulbook.llm.batches import annotate, byte_ranges, share
 from haulbook.llm.words import Words
 
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 8 * 2**20
 _ENCODER_BATCH_BYTES = 2**19
 
 _SPACE = ord(" ")
