@@ -7,30 +7,31 @@
    to the walks, this cuts them into repeated nonbranching paths, each known by its coordinates in the document.
 3. The coordinates are joined to the source text and the words there are digested: once for a whole path, however
    long, and once for each window that reaches over a path's end. A span is verified if its digest occurs twice.
+4. The spans whose digest occurs only once are sent back to their documents, which lose all the others.
 
 The graph only proposes; a collision of its 64-bit hashes cannot remove a word, since step 3 digests the words
-themselves with 128 bits. Edges and digests are counted with partial aggregates and joined back in a way that adaptive
-execution can split, so a passage that stands in every document gathers in no task.
+themselves with 128 bits. Edges and digests are counted with partial aggregates, and edges are joined back in a way that
+adaptive execution can split, so a passage that stands in every document gathers in no task.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulbook.llm.arrays import covered, flat_fields, mix, run_starts, runs, struct_lists
+from haulbook.llm.arrays import covered, expand, flat_fields, mix, run_starts, runs, struct_lists
 from haulbook.llm.batches import map_chunks
-from haulbook.llm.keyed import KEY, pack, unpack
+from haulbook.llm.keyed import KEY, KEY_SCHEMA, pack, unpack
 from haulbook.llm.words import Words
 from haulbook.operators.joins import join_lookup
 
 _ADDED = "n_words long, n_removed long, removed_spans array<struct<first_word: int, end_word: int>>"
+_MARKS = ["paths", "refuted"]
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -50,18 +51,12 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 35) -> DataFrame:
     added = StructType.fromDDL(_ADDED)
     packed = pack(docs)
 
-    walks = map_chunks(packed.select(*KEY, "text"), graph.walks, "key_id long, key_tag int, at int, edge long, next long")
-    # Both joins take the same columns of the documents, so that Spark shuffles the texts once and reads them twice.
-    spans = map_chunks(
-        packed.join(_repeated_paths(walks), KEY),
-        graph.digested_spans,
-        "key_id long, key_tag int, first_word int, end_word int, digest binary",
-    )
-    repeated = spans.groupBy("digest").count().where(F.col("count") > 1)
-    verified = join_lookup(spans, repeated, ["digest"], "left_semi")
-    cuts = verified.groupBy(*KEY).agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
-    marked = packed.join(cuts, KEY, "left")
-    cut = map_chunks(marked, _cut, StructType([*marked.drop("cuts").schema, *added]))
+    walks = map_chunks(packed.select(*KEY, "text"), graph.walks, f"{KEY_SCHEMA}, at int, edge long, next long")
+    # Used twice with all its columns, so that Spark shuffles the texts once and reads them twice.
+    located = packed.join(_repeated_paths(walks), KEY, "left")
+    spans = map_chunks(located, graph.digests, f"{KEY_SCHEMA}, span_no int, digest_high long, digest_low long")
+    marked = located.join(_unrepeated(spans), KEY, "left")
+    cut = map_chunks(marked, graph.cut, StructType([*marked.drop(*_MARKS).schema, *added]))
     return unpack(cut, docs, added.names)
 
 
@@ -84,6 +79,13 @@ def _repeated_paths(walks: DataFrame) -> DataFrame:
     return paths.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first_edge", "last_edge"))).alias("paths"))
 
 
+def _unrepeated(spans: DataFrame) -> DataFrame:
+    """Per document, the spans that are ``refuted``. A digest that occurs once has only one owner to aggregate."""
+    owner = (F.max(name).alias(name) for name in (*KEY, "span_no"))
+    lone = spans.groupBy("digest_high", "digest_low").agg(F.count("*").alias("copies"), *owner).where("copies = 1")
+    return lone.groupBy(*KEY).agg(F.collect_list(F.struct("span_no")).alias("refuted"))
+
+
 @dataclass(frozen=True)
 class _SparseGraph:
     """The steps that read a chunk of documents as walks through the graph."""
@@ -106,25 +108,40 @@ class _SparseGraph:
         keys = chunk.select(KEY).take(owners).columns
         return [*keys, at - words.bounds[owners], edges.view(np.int64), following.view(np.int64)]
 
-    def digested_spans(self, chunk: pa.RecordBatch) -> list:
-        """A row per path that is a window or longer, and per window that has its edge on a path but sticks out."""
+    def digests(self, chunk: pa.RecordBatch) -> list:
+        """A row per proposed span: its number in the document, and the two halves of its words' digest."""
         words = Words.split(chunk["text"])
-        windows, minimizers = self._minimizers(words, words.run_hashes(self.k))
-        owners, first_edges, last_edges = flat_fields(chunk["paths"], "first_edge", "last_edge")
+        firsts, ends = self._proposed_spans(words, chunk["paths"])
+        owners, numbers = expand(np.diff(np.searchsorted(firsts, words.bounds)))
+        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.phrases(firsts, ends))), np.int64)
+        return [*chunk.select(KEY).take(owners).columns, numbers, halves[0::2], halves[1::2]]
+
+    def cut(self, chunk: pa.RecordBatch) -> list:
+        """The documents without the proposed spans that were not refuted, followed by the added columns."""
+        words = Words.split(chunk["text"])
+        firsts, ends = self._proposed_spans(words, chunk["paths"])
+        owners, numbers = flat_fields(chunk["refuted"], "span_no")
+        refuted = np.searchsorted(firsts, words.bounds)[owners] + numbers
+        removed = covered(len(words), np.delete(firsts, refuted), np.delete(ends, refuted))
+        texts, *added = _without_words(chunk["text"], words, removed)
+        return [*(texts if name == "text" else chunk[name] for name in chunk.drop_columns(_MARKS).schema.names), *added]
+
+    def _proposed_spans(self, words: Words, paths: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """In order: every path of a window or more, and every window that has its edge on a path but sticks out."""
+        owners, first_edges, last_edges = flat_fields(paths, "first_edge", "last_edge")
+        if not len(owners):
+            return owners, owners
         path_firsts, last_edges = first_edges + words.bounds[owners], last_edges + words.bounds[owners]
         path_ends = last_edges + self.k
 
-        path = np.searchsorted(path_firsts, minimizers, "right") - 1
-        on_path = (path >= 0) & (minimizers <= last_edges[path])
-        sticks_out = (windows < path_firsts[path]) | (windows + self.window_words > path_ends[path])
-        fringe, is_long = windows[on_path & sticks_out], path_ends - path_firsts >= self.window_words
+        windows, minimizers = self._minimizers(words, words.run_hashes(self.k))
+        on_path = covered(len(words), path_firsts, last_edges + 1)[minimizers]
+        windows, path = windows[on_path], np.searchsorted(path_firsts, minimizers[on_path], "right") - 1
+        fringe = windows[(windows < path_firsts[path]) | (windows + self.window_words > path_ends[path])]
+        is_long = path_ends - path_firsts >= self.window_words
         firsts = np.concatenate([path_firsts[is_long], fringe])
-        ends = np.concatenate([path_ends[is_long], fringe + self.window_words])
-
-        owners = words.owners[firsts]
-        digests = pa.array(map(xxhash.xxh3_128_digest, words.phrases(firsts, ends)), pa.binary())
-        origins = words.bounds[owners]
-        return [*chunk.select(KEY).take(owners).columns, firsts - origins, ends - origins, digests]
+        order = np.argsort(firsts, kind="stable")
+        return firsts[order], np.concatenate([path_ends[is_long], fringe + self.window_words])[order]
 
     def _minimizers(self, words: Words, kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where every window starts, and where the leftmost of its lowest k-mers does."""
@@ -136,11 +153,8 @@ class _SparseGraph:
         return windows, windows + np.concatenate(lowest)[windows]
 
 
-def _cut(chunk: pa.RecordBatch) -> list:
-    """Apply each document's ``cuts``. A removed word takes the white space after it along."""
-    words = Words.split(chunk["text"])
-    owners, firsts, ends = flat_fields(chunk["cuts"], "first_word", "end_word")
-    removed = covered(len(words), firsts + words.bounds[owners], ends + words.bounds[owners])
+def _without_words(texts: pa.Array, words: Words, removed: np.ndarray) -> list:
+    """The shortened texts and the added columns. A removed word takes the white space after it along."""
     firsts, ends = runs(removed, words.owners)
     firsts, ends = firsts[removed[firsts]], ends[removed[firsts]]
     owners = words.owners[firsts]
@@ -154,9 +168,8 @@ def _cut(chunk: pa.RecordBatch) -> list:
         kept_ends = [*cut_starts[first:end], text_ends[owners[first]]]
         shortened.append(b"".join(words.data[a:b] for a, b in zip(kept_starts, kept_ends)).strip())
 
-    n_removed = np.bincount(words.owners[removed], minlength=len(chunk))
-    texts = pc.replace_with_mask(chunk["text"], pa.array(n_removed > 0), pa.array(shortened, chunk["text"].type))
+    n_removed = np.bincount(owners, ends - firsts, len(texts)).astype(np.int64)
+    choices = np.where(n_removed > 0, len(texts) + np.cumsum(n_removed > 0) - 1, np.arange(len(texts)))
     origins = words.bounds[owners]
-    spans = struct_lists(owners, len(chunk), first_word=firsts - origins, end_word=ends - origins)
-    kept = [texts if name == "text" else chunk[name] for name in chunk.schema.names if name != "cuts"]
-    return [*kept, words.counts, n_removed, spans]
+    spans = struct_lists(owners, len(texts), first_word=firsts - origins, end_word=ends - origins)
+    return [pa.concat_arrays([texts, pa.array(shortened, texts.type)]).take(choices), words.counts, n_removed, spans]
