@@ -69,7 +69,7 @@ class _Encoder:
         data, at, text_ends = np.frombuffer(words.data, np.uint8), words.ends, words.text_bounds[1:] - 1
         # In UTF-8, all other white space and SentencePiece's own sign for a space start with C2, E1, E2 or E3.
         after_blank = (data[at - 1] < _SPACE) | (data[at - 2] == 0xC2) | np.isin(data[at - 3], (0xE1, 0xE2, 0xE3))
-        cuts = at[~after_blank & (at != text_ends[words.owners])]
+        cuts = at[~after_blank & (at + 1 < text_ends[words.owners])]
 
         edges = np.sort(np.concatenate([cuts, words.text_bounds]))
         dropped = np.sort(np.concatenate([cuts, text_ends])) if self.adds_space else text_ends
