@@ -22,7 +22,8 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var".split()
 )
 _PROSE = frozenset(
-    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary tbody tfoot thead".split()
+    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary tbody tfoot "
+    "thead".split()
 )
 _WITHOUT_EFFECT = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _LINE_BREAKS = frozenset(("br", "hr"))
@@ -33,7 +34,8 @@ _UNSHOWN_ENDS = {
     for tag in "audio canvas iframe noscript object script select style svg template textarea title video".split()
 }
 
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav "
@@ -126,12 +128,13 @@ class _Builder:
                 self.close(self._stack[-1][0])
         self.end_block()
         names, is_hidden = _describe(attributes) if attributes else (frozenset(), False)
-        heads_article = self._open["article"] > 0
-        is_furniture = is_hidden or not names.isdisjoint(_FURNITURE_WORDS) or (names == {"header"} and not heads_article)
-        is_furniture |= tag in _FURNITURE_TAGS and not (tag == "header" and heads_article)
-        parent = self._stack[-1][1]
-        is_plain = tag in _PROSE and not is_furniture
-        self._stack.append((tag, parent if is_plain else _adopt(parent, Box(tag, names, is_furniture, parent.depth + 1))))
+        of_article = self._open["article"] or self._open["main"] or not names.isdisjoint(_ARTICLE_WORDS)
+        is_page_header = (tag == "header" or "header" in names) and not of_article
+        is_furniture = is_hidden or is_page_header or tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
+        box = self._stack[-1][1]
+        if is_furniture or tag not in _PROSE:
+            box = _adopt(box, Box(tag, names, is_furniture, box.depth + 1))
+        self._stack.append((tag, box))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:

@@ -28,11 +28,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms and comments. References
     are decoded, white space in a block becomes one space, and blocks are joined by line feeds in page order.
-    ``wrappers`` from :func:`induce_wrappers` may come from an earlier crawl; by default they are induced from ``pages``.
+    ``wrappers`` from :func:`induce_wrappers` may come from an earlier crawl; by default these pages give them.
 
     Null, empty or textless HTML gives an empty text, and cut or unbalanced markup is read as far as it goes. A page
-    without a host, or unlike the others of its host, is read by itself. Repeated rows are all returned, ids may be null,
-    other columns are ignored, and an empty table gives an empty result.
+    without a host, or unlike the others of its host, is read by itself. Repeated rows are all returned, ids may be
+    null, other columns are ignored, and an empty table gives an empty result.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))

@@ -11,12 +11,15 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import xxhash
+
 from haulbook.llm.dom import Block, Box
 
 _TEMPLATE_SHARE = 0.6  # of the pages that have a slot, those that must agree on its text
 _MIN_PAGES_FOR_LINES = 5  # a single line of a varying slot is template only if at least so many pages all have it
 _CONTENT_SHARE = 0.6  # of a subtree's varying text, what one child must hold to be the content by itself
 _LINK_SHARE = 0.7  # of a box's text, what must be links to make it a menu
+_ARTICLE_TAGS = ("article", "main")
 
 
 @dataclass(eq=False, slots=True)
@@ -27,9 +30,15 @@ class Slot:
     names: frozenset[str] = frozenset()
     is_template: bool = False
     is_content: bool = False
-    template_lines: frozenset[str] = frozenset()
+    template_lines: frozenset[int] = frozenset()  # hashes of the blocks that the pages have in common here
     children: list["Slot"] = field(default_factory=list)
 
+    def descend(self) -> Iterator["Slot"]:
+        """This slot and all inside it."""
+        yield self
+        for child in self.children:
+            yield from child.descend()
+
     def to_json(self) -> str:
         def plain(slot: Slot) -> list:
             marks = slot.is_template, slot.is_content, sorted(slot.template_lines)
@@ -53,6 +62,11 @@ def induce(pages: Iterable[Box]) -> Slot:
         _merge(wrapper, page, _align(wrapper, page), seen)
     for slot, boxes in seen.items():
         _mark_template(slot, boxes)
+    inside_articles = [inner for slot in seen if slot.tag in _ARTICLE_TAGS for inner in slot.descend()]
+    if not any(_varying_blocks(slot, seen) for slot in inside_articles):
+        # The pages are copies of one article, which is no less their content for being the same.
+        for slot in inside_articles:
+            slot.is_template, slot.template_lines = False, frozenset()
     _find_content(wrapper, seen).is_content = True
     return wrapper
 
@@ -60,8 +74,8 @@ def induce(pages: Iterable[Box]) -> Slot:
 def extract(page: Box, wrapper: Slot | None) -> str:
     """The main text of a page, a line per block. A page that the wrapper does not fit is read by one of its own."""
     page = _without_furniture(page)
-    blocks, varying = _read(page, wrapper) if wrapper else ([], [])
-    if not blocks or _plain_chars(blocks) < (1 - _CONTENT_SHARE) * _plain_chars(varying):
+    blocks, unforeseen = _read(page, wrapper) if wrapper else ([], [])
+    if not blocks or _plain_chars(blocks) < (1 - _CONTENT_SHARE) * _plain_chars(unforeseen):
         blocks, _ = _read(page, induce([page]))
     return "\n".join(block.text for block in sorted(blocks))
 
@@ -108,13 +122,18 @@ def _merge(slot: Slot, box: Box, aligned: dict[Box, Slot], seen: dict[Slot, list
 
 def _mark_template(slot: Slot, boxes: list[Box]) -> None:
     texts = [tuple(block.text for block in box.blocks) for box in boxes if box.blocks]
-    agreeing = max(Counter(texts).values(), default=0)
-    slot.is_template = agreeing >= max(2, _TEMPLATE_SHARE * len(texts))
-    if not slot.is_template and len(texts) >= _MIN_PAGES_FOR_LINES:
-        everywhere = frozenset(texts[0]).intersection(*texts[1:])
-        # Pages that share most of their lines are copies of one article, not instances of a template.
+    usual, agreeing = Counter(texts).most_common(1)[0] if texts else ((), 0)
+    if agreeing >= max(2, _TEMPLATE_SHARE * len(texts)):
+        slot.is_template, slot.template_lines = True, frozenset(map(_line_hash, usual))
+    elif len(texts) >= _MIN_PAGES_FOR_LINES:
+        everywhere = set(usual).intersection(*texts)
+        # Pages that share much of their text are versions of one article, not instances of a template.
         if 4 * len(texts) * sum(map(len, everywhere)) < sum(len(line) for text in texts for line in text):
-            slot.template_lines = everywhere
+            slot.template_lines = frozenset(map(_line_hash, everywhere))
+
+
+def _varying_blocks(slot: Slot, seen: dict[Slot, list[Box]]) -> list[Block]:
+    return [] if slot.is_template else [block for box in seen.get(slot, ()) for block in box.blocks]
 
 
 def _find_content(wrapper: Slot, seen: dict[Slot, list[Box]]) -> Slot:
@@ -122,12 +141,12 @@ def _find_content(wrapper: Slot, seen: dict[Slot, list[Box]]) -> Slot:
     weights, titles, articles = {}, {}, {}
 
     def weigh(slot: Slot) -> None:
-        own = [] if slot.is_template else [block for box in seen.get(slot, ()) for block in box.blocks]
+        own = _varying_blocks(slot, seen)
         for child in slot.children:
             weigh(child)
         weights[slot] = _plain_chars(own) + sum(weights[child] for child in slot.children)
         titles[slot] = sum(block.is_title for block in own) + sum(titles[child] for child in slot.children)
-        is_marked = slot.tag in ("article", "main")
+        is_marked = slot.tag in _ARTICLE_TAGS
         articles[slot] = weights[slot] if is_marked else max((articles[child] for child in slot.children), default=0)
 
     weigh(wrapper)
@@ -144,15 +163,21 @@ def _find_content(wrapper: Slot, seen: dict[Slot, list[Box]]) -> Slot:
 
 
 def _read(page: Box, wrapper: Slot) -> tuple[list[Block], list[Block]]:
-    """The page's blocks that are not template: those in the content, and those in places the wrapper does not know."""
+    """The page's blocks that are not template: those in the content, and those where the wrapper foresees none."""
     aligned = _align(wrapper, page)
-    content = next((box for box, slot in aligned.items() if slot.is_content), None)
-    blocks = []
-    for box in content.descend() if content else ():
-        slot = aligned.get(box, Slot(box.tag))
-        if not slot.is_template:
-            blocks += [block for block in box.blocks if block.text not in slot.template_lines]
-    return blocks, [block for box in page.descend() if box not in aligned for block in box.blocks]
+
+    def own_blocks(boxes: Iterable[Box]) -> Iterator[Block]:
+        for box in boxes:
+            template = aligned[box].template_lines if box in aligned else ()
+            yield from (block for block in box.blocks if not template or _line_hash(block.text) not in template)
+
+    content = (inner for box, slot in aligned.items() if slot.is_content for inner in box.descend())
+    unforeseen = (box for box in page.descend() if box not in aligned or aligned[box].is_template)
+    return list(own_blocks(content)), list(own_blocks(unforeseen))
+
+
+def _line_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode())
 
 
 def _without_furniture(page: Box) -> Box:
