@@ -19,7 +19,7 @@ from haulbook.llm.levenshtein import LexiconTrie, Term
 from haulbook.llm.words import ALPHANUMERIC, Words, fold
 
 # The curve before any labels are seen: an intercept, then the slopes of the signals of ``ToxicityModel.signals``.
-PRIOR_COEFFICIENTS = (-4.0, 2.0, 3.0, 1.0)
+PRIOR_COEFFICIENTS = (-3.5, 2.0, 3.0, 1.0)
 
 _CHUNK_BYTES = 4 * 2**20
 _ADDED = "score double, hits array<struct<word_no: int, word: string, term: string, edits: int, weight: double>>"
