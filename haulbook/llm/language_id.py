@@ -115,7 +115,8 @@ def _sample(labelled: DataFrame, training: Training) -> list:
     draw = F.xxhash64("text", F.lit(training.seed))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
     chosen = labelled.where(F.col("text").isNotNull() & (F.pmod(draw, F.lit(2**40)) / 2**40 < rate))
-    excerpts = chosen.select(draw.alias("draw"), "lang", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
+    excerpt = F.substring("text", start, training.excerpt_chars)
+    excerpts = chosen.select(draw.alias("draw"), "lang", excerpt.alias("excerpt"))
     return excerpts.distinct().orderBy("draw", "lang").limit(training.max_documents).collect()
 
 

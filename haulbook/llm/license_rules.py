@@ -35,9 +35,12 @@ class Rule:
 
 
 def _table(priority: int, lines: str, pinned: bool = False) -> list[Rule]:
+    def spelt_out(pattern: str) -> str:
+        return re.sub("[A-Z]+0?", lambda name: _PIECES[name[0]], pattern)
+
     rows = (line.split(maxsplit=2) for line in lines.strip().splitlines())
     return [
-        Rule(label, tuple(keywords.split(",")), re.sub("[A-Z]+0?", lambda name: _PIECES[name[0]], pattern), priority, pinned)
+        Rule(label, tuple(keywords.split(",")), spelt_out(pattern), priority, pinned)
         for label, keywords, pattern in rows
     ]
 

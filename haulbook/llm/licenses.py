@@ -40,8 +40,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z lower-cased. ``detections`` lists every
     match in text order, as a half-open range of word numbers from 0. A match is ``suppressed`` if it lies inside a
-    longer one of at least its priority, or overlaps one of higher priority that itself stands. Of equal matches, that of
-    the earlier rule stands. ``licenses`` are the sorted, distinct labels of the matches that stand or are pinned, and
+    longer one of at least its priority, or overlaps one of higher priority that itself stands. Of equal matches, the
+    earlier rule's stands. ``licenses`` are the sorted, distinct labels of the matches that stand or are pinned, and
     ``score`` is the highest priority among them, scaled to at most 1.
 
     Null and empty texts have no words, no detections and score 0. Repeated rows get equal results, and an empty table
@@ -100,7 +100,7 @@ def _standing(matches: Iterable[_Match]) -> set[_Match]:
     """Let the matches claim their words, by priority, then length, then rule order. Returns those not suppressed."""
     claims: dict[int, list[_Match]] = defaultdict(list)
     standing = set()
-    for match in sorted(matches, key=lambda match: (-match.rule.priority, match.first_word - match.end_word, match.order)):
+    for match in sorted(matches, key=lambda one: (-one.rule.priority, one.first_word - one.end_word, one.order)):
         span = range(match.first_word, match.end_word)
         if not any(
             rival.rule.priority > match.rule.priority or (rival.first_word <= span[0] and span[-1] < rival.end_word)

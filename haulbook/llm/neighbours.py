@@ -62,7 +62,7 @@ def nearest_neighbours(
 
 
 def _inner_product() -> Column:
-    products = F.zip_with("query", "embedding", lambda a, b: F.coalesce(a.cast("double") * b.cast("double"), F.lit(0.0)))
+    products = F.array_compact(F.zip_with("query", "embedding", lambda a, b: a.cast("double") * b.cast("double")))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
@@ -96,7 +96,8 @@ def _step(walks: DataFrame, points: Points, links: DataFrame, search: Search) ->
 
     opened = wanted(walks, F.col("open"), F.array("block")).join(links, "node")
     own = walks.select(F.array("start").alias("members"), F.array("block").alias("by"))
-    reached = wanted(opened.select("members", "by").union(own), F.col("members"), F.col("by")).join(points.table, "node")
+    leads = opened.select("members", "by").union(own)
+    reached = wanted(leads, F.col("members"), F.col("by")).join(points.table, "node")
     fetched = opened.unionByName(reached, allowMissingColumns=True).withColumn("by", F.explode("by"))
     together = walks.groupBy("block").cogroup(fetched.groupBy("by"))
     return together.applyInArrow(lambda block, found: _advance(block, found, search), _WALKS)
@@ -106,7 +107,8 @@ def _advance(walks: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
     points = FetchedPoints(fetched.filter(pc.is_valid(fetched["code"])))
     opened = fetched.filter(pc.is_valid(fetched["members"]))
     link_counts, linked = flat_lists(opened["members"])
-    link_bounds, link_rows, opened_nodes = bounds_of(link_counts), points.rows_of(linked), pd.Index(opened["node"].to_numpy())
+    link_bounds, link_rows = bounds_of(link_counts), points.rows_of(linked)
+    opened_nodes = pd.Index(opened["node"].to_numpy())
 
     advanced = {"beam": [], "scores": [], "open": []}
     for start, beam, scores, frontier in zip(
@@ -127,4 +129,5 @@ def _advance(walks: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
         advanced["beam"].append(nodes[best])
         advanced["scores"].append(scores[best])
         advanced["open"].append(nodes[best][is_new & is_new[: search.patience].any()])
-    return pa.table({"start": walks["start"], **{name: pa.array(lists, walks[name].type) for name, lists in advanced.items()}})
+    columns = {name: pa.array(lists, walks[name].type) for name, lists in advanced.items()}
+    return pa.table({"start": walks["start"], **columns})

@@ -96,7 +96,8 @@ def _start_groups(points: Points, descent: Descent) -> DataFrame:
 def _offers(hoods: DataFrame, points: DataFrame, blocks: int, degree: int) -> DataFrame:
     """The local join: per block and member, the best fellow members that beat its ``floor``."""
     hoods = hoods.select(F.pmod("node", F.lit(blocks)).alias("block"), "members", "new_members")
-    wanted = hoods.select(F.explode("members").alias("node"), "block").groupBy("node").agg(F.collect_set("block").alias("by"))
+    requests = hoods.select(F.explode("members").alias("node"), "block")
+    wanted = requests.groupBy("node").agg(F.collect_set("block").alias("by"))
     fetched = points.join(wanted, "node").select(F.explode("by").alias("for_block"), "node", "code", "scale", "floor")
     together = hoods.groupBy("block").cogroup(fetched.groupBy("for_block"))
     return together.applyInArrow(lambda own, found: _local_join(own, found, degree), _LISTS)

@@ -105,7 +105,8 @@ def _telling_terms(counts: DataFrame, training: Training) -> dict[Term, float]:
         return {}
     beginnings = counts.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS)))).where("letters <= length(text)")
     stems = beginnings.groupBy(F.left("text", "letters").alias("text"))
-    stems = stems.agg(*_totals(), F.count_if(F.col("toxic") > 0).alias("forms")).where(F.col("forms") >= _MIN_STEM_FORMS)
+    forms = F.count_if(F.col("toxic") > 0).alias("forms")
+    stems = stems.agg(*_totals(), forms).where(F.col("forms") >= _MIN_STEM_FORMS)
     whole = counts.where(F.length("text") <= MAX_TERM_LETTERS).withColumn("is_stem", F.lit(False))
     candidates = whole.unionByName(stems.drop("forms").withColumn("is_stem", F.lit(True)))
 

@@ -30,7 +30,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Points:
-    """A stored table of ``node``, ``code`` and ``scale``; the vector is about ``code``, read as bytes, times ``scale``."""
+    """A stored table of ``node``, ``code`` and ``scale``. A vector is about its code's signed bytes times its scale."""
 
     table: DataFrame
     count: int
