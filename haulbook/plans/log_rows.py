@@ -9,7 +9,7 @@ from haulbook.functions.dates import written_date
 from haulbook.functions.numbers import sum_of, written_number
 from haulbook.operators.joins import latest_per
 from haulbook.settings import parallelism
-from haulbook.sources.workbooks import decode_workbooks
+from haulbook.sources.workbooks import as_runs, decode_workbooks, numbered_rows, row_count
 
 
 def latest_cleanups(cleanup_replies: DataFrame) -> DataFrame:
@@ -21,15 +21,15 @@ def latest_cleanups(cleanup_replies: DataFrame) -> DataFrame:
 def tidied_workbooks(uploads: DataFrame, cleanups: DataFrame) -> DataFrame:
     """Decode workbooks and set the model's rewrite, from :func:`latest_cleanups`, beside each.
 
-    Adds ``model_rows`` (null without a usable reply) and ``rows``: the model's if there are any, else the sheet's, as
-    ``source`` says. An unreadable workbook has neither.
+    Adds ``model_rows`` (null without a usable reply) and the runs ``rows``: the model's if there are any, else the
+    sheet's, as ``source`` says. An unreadable workbook has neither.
     """
     # A workbook meets its reply while still zipped, which is the smaller form to shuffle.
     spread = uploads.repartition(parallelism(uploads.sparkSession), "upload_id")
     workbooks = decode_workbooks(spread.join(cleanups, "upload_id", "left"))
     return (
         workbooks.withColumn("model_rows", F.when(F.col("read_error").isNull(), rows_in_reply(F.col("reply"))))
-        .withColumn("rows", F.coalesce("model_rows", "sheet_rows"))
+        .withColumn("rows", F.coalesce(as_runs(F.col("model_rows")), "sheet_rows"))
         .withColumn("source", F.when(F.col("model_rows").isNull(), "sheet").otherwise("model"))
         .drop("reply")
     )
@@ -46,13 +46,11 @@ def trip_fields(row: Column) -> dict[str, Column]:
 
 
 def cleaned_rows(workbooks: DataFrame, rows: str, *keep: str) -> DataFrame:
-    """One row per element of the list ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields.
+    """One row per row in the runs ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields.
 
     A row with an unreadable number is ``rejected``.
     """
-    # For an inner explode Spark adds a filter on the list, which would parse each reply twice more.
-    listed = workbooks.select(*keep, F.posexplode_outer(rows).alias("row_no", "row")).dropna(subset="row_no")
-    cleaned = listed.withColumns({"row_no": F.col("row_no") + 1, **trip_fields(F.col("row"))})
+    cleaned = numbered_rows(workbooks, rows, *keep).withColumns(trip_fields(F.col("row")))
     distance, start, end = map(F.col, NUMBER_COLUMNS)
     return cleaned.withColumn("rejected", distance.isNull() | start.isNull() | end.isNull())
 
@@ -97,20 +95,23 @@ def model_edits(tidied: DataFrame) -> DataFrame:
     column = NUMBER_COLUMNS["distance_km"]
     distances = tidied.select(
         "upload_id",
-        F.transform("sheet_rows", lambda row: row[column]["number"]).alias("sheet"),
+        F.col("sheet_rows").alias("sheet"),
         # A generator keeps the reply from being parsed again for the filter below.
         F.explode_outer(F.array(F.transform("model_rows", lambda row: number_in(row, column)))).alias("model"),
     ).where(F.col("model").isNotNull())
 
-    def is_changed(rewritten: Column, position: Column) -> Column:
-        original = F.get("sheet", position)
-        return original.isNotNull() & ~original.eqNullSafe(rewritten)
+    def typed(run: Column) -> Column:
+        return run["row"][column]["number"]
+
+    def is_changed(run: Column) -> Column:
+        is_kept = typed(run).eqNullSafe(F.try_element_at("model", run["first_row"]))
+        return typed(run).isNotNull() & (run["first_row"] <= F.size("model")) & ~is_kept
 
     return distances.select(
         "upload_id",
-        F.size("sheet").cast("long").alias("sheet_rows"),
+        row_count(F.col("sheet")).cast("long").alias("sheet_rows"),
         F.size("model").cast("long").alias("model_rows"),
-        sum_of(F.col("sheet")).alias("sheet_km"),
+        sum_of(F.transform("sheet", typed)).alias("sheet_km"),
         sum_of(F.col("model")).alias("model_km"),
-        F.size(F.filter("model", is_changed)).cast("long").alias("changed_distances"),
+        F.size(F.filter("sheet", is_changed)).cast("long").alias("changed_distances"),
     ).withColumn("suspect", (F.col("sheet_rows") != F.col("model_rows")) | (F.col("changed_distances") > 0))

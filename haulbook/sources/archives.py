@@ -1,42 +1,71 @@
 """Opening uploaded files inside the tasks that hold their bytes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, batched
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from haulbook.schemas import TEXT, schema_of
 
-_FILES_PER_BATCH = 256
+_BATCH_BYTES = 8 * 2**20
+_ITEMS_AS_PYTHON_OBJECTS = 1024
 
 
-def decode_files(uploads: DataFrame, decode: Callable[[bytes], dict], decoded: StructType) -> DataFrame:
-    """Replace ``file_bytes`` by the columns ``decoded``, which ``decode`` makes of one file, and ``read_error``.
+def decode_files(
+    uploads: DataFrame, decode: Callable[[bytes], Sequence[Iterable]], **item_types: DataType
+) -> DataFrame:
+    """Replace ``file_bytes`` by a list column for each of ``item_types``, and ``read_error``.
+
+    ``decode`` gives one iterable per list. Their items are packed into Arrow as they come, and files are handed on
+    whenever a few megabytes have gathered.
 
     A damaged file can make a decoder fail in any way. Such a file gets nulls and the error's text, and the others go
     on; only running out of memory, which says nothing about the file, fails the task.
     """
-    added = StructType([*decoded, *schema_of(read_error=TEXT)])
-    added_in_arrow = to_arrow_schema(added)
-    kept = uploads.drop("file_bytes").schema
-    kept_names = kept.names
+    kinds = {name: to_arrow_type(kind) for name, kind in item_types.items()}
 
-    def attempt(content: bytes) -> dict:
+    def attempt(content: bytes) -> tuple[list[pa.ChunkedArray], str | None]:
         try:
-            return decode(content)
+            return list(map(_packed, decode(content), kinds.values())), None
         except MemoryError:
             raise
         except Exception as error:
-            return {"read_error": f"{type(error).__name__}: {error}"}
+            return [_packed((), kind) for kind in kinds.values()], f"{type(error).__name__}: {error}"
+
+    def size_of(outcome: tuple[list[pa.ChunkedArray], str | None]) -> int:
+        return sum(items.get_total_buffer_size() for items in outcome[0])
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                files = batch.slice(start, _FILES_PER_BATCH)
-                results = [attempt(content.as_py()) for content in files["file_bytes"]]
-                columns = files.select(kept_names).columns + pa.RecordBatch.from_pylist(results, added_in_arrow).columns
-                yield pa.RecordBatch.from_arrays(columns, names=kept_names + added_in_arrow.names)
-
-    return uploads.mapInArrow(run, StructType([*kept, *added]))
+        for files, outcomes in in_bounded_batches(batches, "file_bytes", attempt, size_of):
+            lists, errors = zip(*outcomes)
+            errors = pa.array(errors, pa.string())
+            for (name, kind), column in zip(kinds.items(), zip(*lists)):
+                items = pa.chunked_array([chunk for items in column for chunk in items.chunks], kind).combine_chunks()
+                offsets = list(accumulate(map(len, column), initial=0))
+                files = files.append_column(name, pa.ListArray.from_arrays(offsets, items, mask=errors.is_valid()))
+            yield files.append_column("read_error", errors)
+
+    added = schema_of(**{name: ArrayType(kind) for name, kind in item_types.items()}, read_error=TEXT)
+    return uploads.mapInArrow(run, StructType([*uploads.drop("file_bytes").schema, *added]))
+
+
+def in_bounded_batches(
+    batches: Iterable[pa.RecordBatch], column: str, work: Callable[[Any], Any], size_of: Callable[[Any], int]
+) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Apply ``work`` to each value of ``column``. Yields runs of rows, without it, whose results fill one batch."""
+    for batch in batches:
+        results, held = [], 0
+        for done, value in enumerate(batch[column], 1):
+            results.append(work(value.as_py()))
+            held += size_of(results[-1])
+            if held >= _BATCH_BYTES or done == len(batch):
+                yield batch[done - len(results) : done].drop_columns([column]), results
+                results, held = [], 0
+
+
+def _packed(items: Iterable, kind: pa.DataType) -> pa.ChunkedArray:
+    return pa.chunked_array([pa.array(part, kind) for part in batched(items, _ITEMS_AS_PYTHON_OBJECTS)], kind)

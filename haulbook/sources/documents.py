@@ -3,16 +3,17 @@
 import hashlib
 import io
 import zipfile
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import BinaryType
 
 from haulbook.schemas import INT, LONG, TEXT, schema_of
 from haulbook.sources.archives import decode_files
 
 _MEDIA_FOLDER = "word/media/"
+_BYTES_AT_ONCE = 2**20
 
 
 def decode_documents(uploads: DataFrame, with_content: bool = False) -> DataFrame:
@@ -21,9 +22,9 @@ def decode_documents(uploads: DataFrame, with_content: bool = False) -> DataFram
     Images are numbered from 1 in code point order of their names, so ``image10`` precedes ``image2``. They are hashed
     where they are unpacked; their bytes (``image_bytes``) leave the task only ``with_content``.
     """
-    content = {"image_bytes": BinaryType()} if with_content else {}
-    image = schema_of(receipt_index=INT, member_name=TEXT, size_bytes=LONG, image_sha256=TEXT, **content)
-    return decode_files(uploads, partial(_decode, with_content), schema_of(images=ArrayType(image)))
+    optional = {"image_bytes": BinaryType()} if with_content else {}
+    image = schema_of(receipt_index=INT, member_name=TEXT, size_bytes=LONG, image_sha256=TEXT, **optional)
+    return decode_files(uploads, lambda content: [_images(content, with_content)], images=image)
 
 
 def images_of(documents: DataFrame) -> DataFrame:
@@ -31,13 +32,16 @@ def images_of(documents: DataFrame) -> DataFrame:
     return documents.select("*", F.inline("images")).drop("images", "read_error")
 
 
-def _decode(with_content: bool, content: bytes) -> dict:
-    images = []
+def _images(content: bytes, with_content: bool) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = [entry for entry in archive.infolist() if entry.filename.startswith(_MEDIA_FOLDER)]
         members.sort(key=lambda entry: entry.filename)
         for position, member in enumerate(members, 1):
-            photo = archive.read(member)
-            facts = (position, member.filename, len(photo), hashlib.sha256(photo).hexdigest())
-            images.append((*facts, photo) if with_content else facts)
-    return {"images": images}
+            digest, pieces = hashlib.sha256(), []
+            with archive.open(member) as photo:
+                while piece := photo.read(_BYTES_AT_ONCE):
+                    digest.update(piece)
+                    if with_content:
+                        pieces.append(piece)
+            facts = (position, member.filename, member.file_size, digest.hexdigest())
+            yield (*facts, b"".join(pieces)) if with_content else facts

@@ -1,47 +1,77 @@
-"""Driver-log workbooks (.xlsx). Spark has no reader for them, so each file's XML is read in a task."""
+"""Driver-log workbooks (.xlsx). Spark has no reader for them, so each file's XML is read in a task.
 
-from pyspark.sql import DataFrame
+A workbook's rows are held as a list of runs: a ``row`` that stands from ``first_row`` to ``last_row``. A stretch of
+blank rows is one run, so a stray cell far down the sheet costs nothing until Spark generates the rows between.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import MapType
 
 from haulbook.domain import RAW_PREFIX
-from haulbook.schemas import NUMBER, TEXT, schema_of
+from haulbook.schemas import INT, NUMBER, TEXT, schema_of
 from haulbook.sources.archives import decode_files
-from haulbook.sources.xlsx import EMPTY_CELL, first_sheet
+from haulbook.sources.xlsx import EMPTY_CELL, FilledRow, first_sheet
 
-_ROW = MapType(TEXT, schema_of(text=TEXT, number=NUMBER))
-_SHEET = schema_of(headers=ArrayType(TEXT), sheet_rows=ArrayType(_ROW))
+_RUN = schema_of(first_row=INT, last_row=INT, row=MapType(TEXT, schema_of(text=TEXT, number=NUMBER)))
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
-    """Replace each upload's ``file_bytes`` by ``headers``, ``sheet_rows`` and ``read_error``.
+    """Replace each upload's ``file_bytes`` by ``headers``, the runs ``sheet_rows`` and ``read_error``.
 
     The first sheet in tab order is read. Row 1 holds the headers, of which the leftmost of equal ones counts; the rows
     after it, up to the last with a value, become maps from ``raw_<header>`` to cell. Date cells read ``yyyy-MM-dd``.
     """
-    return decode_files(uploads, _decode, _SHEET)
+    return decode_files(uploads, _decode, headers=TEXT, sheet_rows=_RUN)
+
+
+def as_runs(rows: Column) -> Column:
+    """A plain list of rows as runs of one row each."""
+    return F.transform(
+        rows, lambda row, at: F.struct((at + 1).alias("first_row"), (at + 1).alias("last_row"), row.alias("row"))
+    )
+
+
+def row_count(runs: Column) -> Column:
+    return F.zeroifnull(F.try_element_at(runs, F.lit(-1))["last_row"])
+
+
+def numbered_rows(workbooks: DataFrame, runs: str, *keep: str) -> DataFrame:
+    """One row per row in the column ``runs``: the columns ``keep``, ``row_no`` from 1 and the ``row``."""
+    # For an inner explode Spark adds a filter on the list, which would compute it twice more.
+    listed = workbooks.select(*keep, F.inline_outer(runs))
+    return listed.select(*keep, F.explode(F.sequence("first_row", "last_row")).alias("row_no"), "row")
 
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:
     """One row per cell of decoded workbooks, with either ``text_value`` or ``number_value``; neither when empty."""
-    rows = workbooks.select("upload_id", F.posexplode("sheet_rows").alias("position", "row"))
-    cells = rows.select("upload_id", "position", F.explode("row").alias("column_name", "cell"))
-    return cells.select(
+    rows = numbered_rows(workbooks, "sheet_rows", "upload_id")
+    return rows.select("upload_id", "row_no", F.explode("row").alias("column_name", "cell")).select(
         "upload_id",
-        (F.col("position") + 1).alias("row_no"),
+        "row_no",
         "column_name",
         F.when(F.col("cell.number").isNull(), F.col("cell.text")).alias("text_value"),
         F.col("cell.number").alias("number_value"),
     )
 
 
-def _decode(content: bytes) -> dict:
-    grid = first_sheet(content)
+def _decode(content: bytes) -> tuple[list[str], Iterator[tuple]]:
+    rows = first_sheet(content)
+    top = dict(islice(rows, 1))
     columns = {}
-    for column, (header, _) in sorted(grid.get(1, {}).items()):
+    for column, (header, _) in sorted(top.pop(1, {}).items()):
         columns.setdefault(header, column)
-    rows = (grid.get(number, {}) for number in range(2, max(grid, default=1) + 1))
-    return {
-        "headers": list(columns),
-        "sheet_rows": [[(RAW_PREFIX + name, row.get(at, EMPTY_CELL)) for name, at in columns.items()] for row in rows],
-    }
+    return list(columns), _runs(chain(top.items(), rows), {RAW_PREFIX + name: at for name, at in columns.items()})
+
+
+def _runs(rows: Iterable[FilledRow], columns: dict[str, int]) -> Iterator[tuple]:
+    last = 0
+    for line, cells in rows:
+        row_no = line - 1
+        if row_no > last + 1:
+            yield last + 1, row_no - 1, [(name, EMPTY_CELL) for name in columns]
+        yield row_no, row_no, [(name, cells.get(at, EMPTY_CELL)) for name, at in columns.items()]
+        last = row_no

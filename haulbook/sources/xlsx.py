@@ -1,9 +1,11 @@
-"""The first sheet of one .xlsx file (ECMA-376), read with the standard library."""
+"""The first sheet of one .xlsx file (ECMA-376), read piece by piece with the standard library."""
 
 import io
+import math
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -12,49 +14,58 @@ from xml.etree.ElementTree import Element
 Cell = tuple[str | None, float | None]
 EMPTY_CELL: Cell = (None, None)
 
-# Ids of the number formats that the standard predefines for dates and times.
-_BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
+# A row's number, and its cells that hold a value by column number.
+FilledRow = tuple[int, dict[int, Cell]]
+
+# Ids of the number formats that the standard predefines for dates. Those for a time of day alone are not among them.
+_BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hs]+\])[^\]]*\]|[\\_*].', re.IGNORECASE)
+# An "m" means minutes if hours or seconds are shown too.
+_DATE_PLACEHOLDER = re.compile(r"[dy]|\A[^hs]*m[^hs]*\Z", re.IGNORECASE)
+_ESCAPED_CHARACTERS = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 _LAST_ROW = 2**20
+_XML_BYTES_AT_ONCE = 2**18
 
 
-def first_sheet(content: bytes) -> dict[int, dict[int, Cell]]:
-    """The cells of the first tab that hold a value, by row number and column number. Raises if the file is damaged."""
+def first_sheet(content: bytes) -> Iterator[FilledRow]:
+    """The rows of the first tab that hold a value, from the top. Raises on the way if the file is damaged."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book, links = _part(archive, "workbook.xml"), _part(archive, "_rels/workbook.xml.rels")
         first_tab = next(value for name, value in book.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
-        sheet = _part(archive, {link.get("Id"): link.get("Target") for link in links}[first_tab])
-        strings, styles = (_optional_part(archive, links, kind) for kind in ("sharedStrings", "styles"))
-
-    reader = _CellReader(book, strings, styles)
-    grid = {}
-    row_no = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
-        row_no, column = int(row.get("r", row_no + 1)), 0
-        if row_no > _LAST_ROW:
-            raise ValueError(f"no sheet has a row {row_no}")
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            text, number = reader.read(cell)
-            if text:
-                grid.setdefault(row_no, {})[column] = text, number
-    return grid
+        strings, styles = (_target_of(archive, links, kind) for kind in ("sharedStrings", "styles"))
+        reader = _CellReader(
+            book, _elements(archive, strings, "*") if strings else (), _part(archive, styles) if styles else Element("")
+        )
+        sheet, row_no = {link.get("Id"): link.get("Target") for link in links}[first_tab], 0
+        for row in _elements(archive, sheet, "*/{*}sheetData"):
+            above, row_no = row_no, int(row.get("r", row_no + 1))
+            if not above < row_no <= _LAST_ROW:
+                raise ValueError(f"no sheet has a row {row_no} after row {above}")
+            if cells := reader.filled_cells(row):
+                yield row_no, cells
 
 
 class _CellReader:
     """Resolves cells against their workbook's shared strings, number formats and date system."""
 
-    def __init__(self, book: Element, strings: Element, styles: Element):
+    def __init__(self, book: Element, strings: Iterable[Element], styles: Element):
         namespace = book.tag.removesuffix("workbook")
         self._value, self._inline, self._text, self._run = (namespace + tag for tag in ("v", "is", "t", "r"))
-        self._strings = [self._rich_text(entry) for entry in strings.findall(namespace + "si")]
+        self._strings = [self._rich_text(entry) for entry in strings]
         self._date_styles = _date_styles(styles)
         self._from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iter(namespace + "workbookPr"))
 
+    def filled_cells(self, row: Element) -> dict[int, Cell]:
+        cells, column = {}, 0
+        for element in row:
+            column = _column_number(element.get("r", "")) or column + 1
+            if (cell := self.read(element))[0]:
+                cells[column] = cell
+        return cells
+
     def read(self, cell: Element) -> Cell:
-        """A formula counts by the value stored with it, and a date reads ``yyyy-MM-dd``."""
+        """A formula counts by the value stored with it, a date reads ``yyyy-MM-dd``, and NaN or infinity is empty."""
         kind = cell.get("t", "n")
         stored = cell.findtext(self._value)
         if kind == "inlineStr":
@@ -63,7 +74,8 @@ class _CellReader:
             return EMPTY_CELL
         match kind:
             case "n":
-                number = float(stored)
+                if not math.isfinite(number := float(stored)):
+                    return EMPTY_CELL
                 if cell.get("s", "0") in self._date_styles and (day := self._day_of(number)):
                     return day, None
                 return repr(number).removesuffix(".0"), number
@@ -73,10 +85,10 @@ class _CellReader:
                 return ("TRUE" if stored == "1" else "FALSE"), None
             case "d":
                 return stored.partition("T")[0], None
-        return stored, None
+        return _unescaped(stored), None
 
     def _rich_text(self, entry: Element) -> str:
-        return "".join([piece.findtext(self._text, "") for piece in (entry, *entry.findall(self._run))])
+        return _unescaped("".join([piece.findtext(self._text, "") for piece in (entry, *entry.findall(self._run))]))
 
     def _day_of(self, serial: float) -> str | None:
         """None if the calendar has no such day. The 1900 system counts a 29 February 1900 as day 60."""
@@ -87,14 +99,40 @@ class _CellReader:
             return None
 
 
+def _unescaped(text: str) -> str:
+    """Decode ``_x000D_`` and its like, which stand for UTF-16 units that XML cannot hold."""
+
+    def decode(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("_x?", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPED_CHARACTERS.sub(decode, text) if "_x" in text else text
+
+
+def _member(target: str) -> str:
+    return posixpath.normpath(posixpath.join("/xl", target))[1:]
+
+
 def _part(archive: zipfile.ZipFile, target: str) -> Element:
-    return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", target))[1:]))
+    return ElementTree.fromstring(archive.read(_member(target)))
+
+
+def _elements(archive: zipfile.ZipFile, target: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element of a part. Each is forgotten once it has been handed out."""
+    builder = ElementTree.TreeBuilder()
+    holder, parser = builder.start("holder", {}), ElementTree.XMLParser(target=builder)
+    with archive.open(_member(target)) as xml:
+        while piece := xml.read(_XML_BYTES_AT_ONCE):
+            parser.feed(piece)
+            if (parent := holder.find(parent_path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from holder.iterfind(f"{parent_path}/*")
 
 
-def _optional_part(archive: zipfile.ZipFile, links: Element, kind: str) -> Element:
+def _target_of(archive: zipfile.ZipFile, links: Element, kind: str) -> str | None:
     usual = f"{kind}.xml" if f"xl/{kind}.xml" in archive.namelist() else None
-    target = next((link.get("Target") for link in links if link.get("Type", "").endswith(f"/{kind}")), usual)
-    return _part(archive, target) if target else Element(kind)
+    return next((link.get("Target") for link in links if link.get("Type", "").endswith(f"/{kind}")), usual)
 
 
 def _column_number(address: str) -> int:

@@ -113,7 +113,10 @@ def workbook(*rows):
 
 
 def workbook_from_xml(sheet_data, shared_strings="", properties=""):
-    """The first tab is stored second. Styles: 1 a built-in date, 2 a custom date, 3 a number with a quoted unit."""
+    """The first tab is stored second.
+
+    Styles: 1 a built-in date, 2 a custom date, 3 a number with a quoted unit, 4 a time of day, 5 a custom duration.
+    """
     links = {"worksheet": "worksheets/sheet2.xml", "styles": "/xl/styles.xml", "sharedStrings": "sharedStrings.xml"}
     relationships = "".join(
         f'<Relationship Id="{kind}" Type="{_RELATIONSHIPS}/{kind}" Target="{target}"/>'
@@ -121,7 +124,8 @@ def workbook_from_xml(sheet_data, shared_strings="", properties=""):
     )
     formats = '<numFmt numFmtId="164" formatCode="yyyy\\-mm"/>'
     formats += '<numFmt numFmtId="165" formatCode="[Red]0 &quot;km&quot;"/>'
-    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    formats += '<numFmt numFmtId="166" formatCode="[h]:mm"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165, 20, 166))
     tabs = '<sheet name="Trips" sheetId="2" r:id="worksheet"/><sheet name="Office" sheetId="1" r:id="other"/>'
 
     def part(tag, content):
