@@ -1,10 +1,13 @@
 """Joins and version picking that tolerate hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.operators.buckets import BUCKET, in_buckets_of
+from haulbook.settings import MAX_TILE_PAIRS, parallelism
 from haulbook.storage import materialize
 
 
@@ -24,12 +27,31 @@ def narrow_lookup(few_facts: DataFrame, lookup: DataFrame, keys: Sequence[str])
     """The facts, and of a large lookup only the rows that they need.
 
     Spark cannot broadcast the left side of a left join and would shuffle the whole lookup. So the facts are stored,
-    which tells Spark their size, and their keys filter the lookup where it is read.
+    which tells Spark their size, and their keys filter the lookup where it is read. Of a lookup that is filed by
+    these keys, only their buckets are read at all.
     """
     facts = materialize(few_facts, "few-facts")
+    if BUCKET in lookup.columns:
+        lookup = in_buckets_of(lookup, facts, keys)
     return facts, join_lookup(lookup, facts.select(*keys).distinct(), keys, "left_semi")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``right`` is read more than once.
+
+    Adaptive execution judges a join by its input and would leave all pairs of such a key to one task. Here its ``n``
+    right rows are dealt into ``sqrt(n)`` tiles, and its left rows are repeated in each.
+    """
+    spark = left.sparkSession
+    sizes = right.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = sizes.where(F.col("_rows") > math.isqrt(MAX_TILE_PAIRS.of(spark)))
+    tiles = F.ceil(F.sqrt(F.coalesce("_rows", F.lit(1))))
+    repeated = join_lookup(left, crowded, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = join_lookup(right, crowded, keys).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
+    repeated, dealt = (side.drop("_rows").repartition(parallelism(spark), *keys, "_tile") for side in (repeated, dealt))
+    return repeated.join(dealt, [*keys, "_tile"]).drop("_tile")
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``. An aggregate, so every task ships one row per key at most."""
     others = [name for name in rows.columns if name not in keys]

@@ -6,9 +6,9 @@ decides its fate, all or nothing; ``records`` turns the files that succeeded int
 An ``incremental`` extractor expects few files beside the recorded replies of all time, and avoids shuffling those.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
-from typing import ClassVar, Protocol
+from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from haulbook.domain import ANSWER_COLUMNS, RAW_PREFIX, ROUTE_REQUEST
 from haulbook.functions.cells import is_rejected
 from haulbook.functions.keys import record_id, vehicle_of
+from haulbook.operators.buckets import filed_copy
 from haulbook.operators.joins import join_lookup, latest_per, narrow_lookup
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.log_rows import cleaned_rows, latest_cleanups, tidied_workbooks
@@ -24,6 +25,7 @@ from haulbook.plans.receipts import clean_receipts, latest_answers
 from haulbook.plans.route_splits import latest_replies, model_splits, with_breakdown
 from haulbook.schemas import EXTRACTED_RECEIPTS, EXTRACTED_TRIPS
 from haulbook.sources.documents import decode_documents
+from haulbook.sources.workbooks import row_count
 
 UPLOAD_COLUMNS = ["upload_id", "object_key", "uploaded_at"]
 SUCCESS = "success"
@@ -34,7 +36,9 @@ class Extractor(Protocol):
 
     schema: ClassVar[StructType]
     output_ending: ClassVar[str]
-    incremental: bool
+
+    def for_stream(self) -> Self:
+        """The extractor made ready for many small batches."""
 
     def assess(self, uploads: DataFrame) -> DataFrame:
         """One row per upload: its ``status``, the ``reason`` for a failure, ``records_processed`` and ``content``."""
@@ -55,13 +59,19 @@ class TripExtractor:
     route_replies: DataFrame
     incremental: bool = False
 
+    def for_stream(self) -> Self:
+        cleanups = filed_copy(self.cleanup_replies, ["upload_id"])
+        splits = filed_copy(self.route_replies, ROUTE_REQUEST)
+        return replace(self, cleanup_replies=cleanups, route_replies=splits, incremental=True)
+
     def assess(self, uploads: DataFrame) -> DataFrame:
         replies = self.cleanup_replies
         if self.incremental:
             _, replies = narrow_lookup(uploads.select("upload_id"), replies, ["upload_id"])
         workbooks = tidied_workbooks(uploads, latest_cleanups(replies)).withColumnRenamed("rows", "content")
-        first_rejected = F.array_position(F.transform("content", is_rejected), True)
-        return _assessed(workbooks, first_rejected, "row %d has an unreadable distance or odometer reading")
+        first_rejected = F.get(F.filter("content", lambda run: is_rejected(run["row"])), 0)["first_row"]
+        complaint = "row %d has an unreadable distance or odometer reading"
+        return _assessed(workbooks, row_count(F.col("content")), first_rejected, complaint)
 
     def routes(self, files: DataFrame) -> DataFrame:
         """The rows of assessed files with their places resolved, which is all that a route request needs."""
@@ -95,6 +105,9 @@ class ReceiptExtractor:
     unit_aware: bool = False
     incremental: bool = False
 
+    def for_stream(self) -> Self:
+        return replace(self, responses=filed_copy(self.responses, ["image_sha256"]), incremental=True)
+
     def assess(self, uploads: DataFrame) -> DataFrame:
         images = decode_documents(uploads).select(*UPLOAD_COLUMNS, "read_error", F.inline_outer("images"))
         responses = self.responses
@@ -110,7 +123,7 @@ class ReceiptExtractor:
                 F.min(F.when(~F.col("usable").eqNullSafe(True), index)).alias("first_unread"),
             )
         )
-        return _assessed(documents, F.col("first_unread"), "photo %d has no usable reading")
+        return _assessed(documents, F.size("content"), F.col("first_unread"), "photo %d has no usable reading")
 
     def records(self, files: DataFrame, run_date: date | None = None) -> DataFrame:
         receipts = clean_receipts(files.select("upload_id", "object_key", F.inline("content")), self.unit_aware)
@@ -139,9 +152,8 @@ def current_rows(rows: DataFrame, position: str, load_number: str) -> DataFrame:
     return latest_per(current, ["object_key", position], [load_number])
 
 
-def _assessed(files: DataFrame, first_bad: Column, complaint: str) -> DataFrame:
+def _assessed(files: DataFrame, count: Column, first_bad: Column, complaint: str) -> DataFrame:
     bad = F.col("_first_bad")
-    count = F.size("content")
     status = (
         F.when(F.col("read_error").isNotNull(), "unreadable")
         .when(bad > 0, "failed")

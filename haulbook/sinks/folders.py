@@ -12,9 +12,9 @@ from haulbook.storage import Folder
 _log = logging.getLogger(__name__)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Overwrite the Parquet folder ``path`` with ``rows`` and return what was written."""
-    _overwriting(rows, path, "static").partitionBy(*partition_by).parquet(path)
+    _overwriting(rows, path, "static").options(**options).partitionBy(*partition_by).parquet(path)
     return _read_back(rows, path)
 
 

@@ -28,7 +28,7 @@ def start_confirmations(trips: DataFrame, receipts: DataFrame, path: str, interv
     def confirm_batch(batch: DataFrame, batch_id: int) -> None:
         new_receipts = batch.where(~F.col("is_trip"))
         arrived = _days_vouched_for(batch.where("is_trip")).unionByName(new_receipts, allowMissingColumns=True)
-        history = remember(state_path(table, "whereabouts"), batch_id, arrived, month=month_of(F.col("day")))
+        history = remember(state_path(table, "whereabouts"), batch_id, arrived, "vehicle_id", month_of(F.col("day")))
         table.upsert(_changed_statuses(history))
 
     purchases = receipts.withColumn("day", iso_day(F.col("purchase_date"))).select("receipt_id", *_WHEREABOUTS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from haulbook.operators.buckets import BUCKET, SHORT_PAGES, bucket_of, in_buckets_of
 from haulbook.schemas import TEXT
 from haulbook.sinks.folders import publish
 from haulbook.storage import Folder
@@ -25,12 +26,14 @@ class Remembered:
     so_far: DataFrame
 
 
-def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = None) -> Remembered:
+def remember(
+    path: str, batch_id: int, rows: DataFrame, key: str | None = None, month: Column | None = None
+) -> Remembered:
     """Add a batch's rows to the history at ``path``, in place of those from an earlier attempt at the same batch.
 
-    With a ``month`` (text starting ``yyyy-MM``; anything else shares one folder) the history is filed by it, and
-    ``so_far`` reads only the months that this batch touches. Older batches are read in blocks, so a stream that has
-    run a million batches opens fewer than a hundred folders.
+    The history is filed by the hash bucket of a ``key`` and by a ``month`` (text starting ``yyyy-MM``; anything else
+    shares one folder), as far as they are given. ``so_far`` then reads only the buckets and months that this batch
+    touches. Older batches are read in blocks, so a stream that has run a million batches opens under a hundred folders.
     """
     spark = rows.sparkSession
     columns = rows.columns
@@ -39,19 +42,23 @@ def remember(path: str, batch_id: int, rows: DataFrame, month: Column | None = N
         well_formed = F.regexp_substr(month, F.lit(r"\A\d{4}-(?:0[1-9]|1[0-2])"))
         rows = rows.withColumn(_MONTH, F.coalesce(well_formed, F.lit("other")))
         filed_by = [_MONTH]
+    rows = rows.withColumn(BUCKET, bucket_of([key]) if key else F.lit(0))
+
+    def write(filed: DataFrame, block: range) -> DataFrame:
+        return publish(filed.sortWithinPartitions(*filed_by, BUCKET), _folder(path, block), filed_by, **SHORT_PAGES)
 
     def read(blocks: list[range]) -> DataFrame:
         reader = spark.read.schema(StructType([*rows.schema, StructField(_BLOCK, TEXT)])).option("basePath", path)
         return reader.parquet(*(_folder(path, block) for block in blocks))
 
     own = range(batch_id, batch_id + 1)
-    new = publish(rows, _folder(path, own), filed_by)
+    new = write(rows, own)
     blocks = [*_blocks_before(own.start), own]
     if (completed := _blocks_before(own.stop)[-1]) != own:
         parts = [block for block in blocks if block.start in completed]
-        publish(read(parts).drop(_BLOCK), _folder(path, completed), filed_by)
+        write(read(parts).drop(_BLOCK), completed)
 
-    so_far = read(blocks)
+    so_far = in_buckets_of(read(blocks), new, [key]) if key else read(blocks)
     if filed_by:
         so_far = so_far.where(F.col(_MONTH).isin(Folder(spark, _folder(path, own)).partitions(_MONTH)))
     return Remembered(new.select(*columns), so_far.select(*columns, (F.col(_BLOCK) == _label(own)).alias("is_new")))
@@ -61,7 +68,7 @@ def recall(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all batches in the history at ``path``, each once."""
     last_batch = max(int(label.rpartition("-")[2]) for label in Folder(spark, path).partitions(_BLOCK))
     folders = (_folder(path, block) for block in _blocks_before(last_batch + 1))
-    return spark.read.option("basePath", path).parquet(*folders).drop(_BLOCK, _MONTH)
+    return spark.read.option("basePath", path).parquet(*folders).drop(_BLOCK, _MONTH, BUCKET)
 
 
 def _blocks_before(batch_id: int) -> list[range]:

@@ -1,7 +1,5 @@
 """Ingesting workbooks and invoice documents as they land."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +19,15 @@ def start_ingest(uploads: DataFrame, feed: Feed, output_dir: str, interval: str
     """Keep the feed's records table at the newest successful version of each file in the stream of ``uploads``.
 
     A new version that fails or is empty leaves the older records, and an old version arriving late replaces nothing.
-    The fate of every upload is logged; see :func:`upload_log`. Only replies recorded before the start are used.
+    The fate of every upload is logged; see :func:`upload_log`. A feed of recorded replies uses those that exist
+    at the start; one from ``arrivals`` asks its models about every batch.
     """
     table = feed.store(Tables(uploads.sparkSession, output_dir))
-    extractor = replace(feed.extractor, incremental=True)
+    extractor = feed.extractor.for_stream()
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         files = materialize(extractor.assess(batch), "files")
-        log = remember(state_path(table, _UPLOAD_LOG), batch_id, files.drop("content"))
+        log = remember(state_path(table, _UPLOAD_LOG), batch_id, files.drop("content"), "object_key")
         touched = log.new.select("object_key").distinct()
         versions = join_lookup(log.so_far.where(F.col("status") == SUCCESS), touched, ["object_key"], "left_semi")
         table.upsert(extractor.records(files.join(current_versions(versions), "upload_id", "left_semi")))

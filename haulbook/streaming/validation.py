@@ -1,8 +1,8 @@
 """Odometer alerts and verdicts that follow the records as they arrive, in any order.
 
 A late trip can land anywhere in a vehicle's log, so no state of bounded size would do, and state keyed by vehicle
-would put the placeholder vehicle in one task. Trips are instead kept in a history filed by month, and a batch reads
-back only the stretches of log that it falls into.
+would put the placeholder vehicle in one task. Trips are instead kept in a history filed by month and vehicle, and a
+batch reads back only the stretches of log that it falls into.
 """
 
 from pyspark.sql import DataFrame
@@ -54,7 +54,7 @@ def start_verdicts(
         log_changes = _log_day_changes(_among_neighbours(table, batch_id, new_trips, rules), rules)
         fuel_changes = daily_fuel_totals(batch.where(~F.col("is_trip")), rules)
         changes = log_changes.unionByName(fuel_changes, allowMissingColumns=True)
-        days = remember(state_path(table, "days"), batch_id, changes)
+        days = remember(state_path(table, "days"), batch_id, changes, "vehicle_id")
         touched = join_lookup(days.so_far, days.new.select("vehicle_id").distinct(), ["vehicle_id"], "left_semi")
         table.upsert(verdicts(day_tallies(*_sum_changes(touched), rules), rules))
 
@@ -71,12 +71,12 @@ def _among_neighbours(table: KeyedTable, batch_id: int, trips: DataFrame, rules:
     """
     stretch = ["vehicle_id", "stretch"]
     trips = trips.withColumn("stretch", F.substring("raw_date", 1, 7))
-    history = remember(state_path(table, "trips"), batch_id, trips, month=F.col("stretch"))
+    history = remember(state_path(table, "trips"), batch_id, trips, "vehicle_id", month=F.col("stretch"))
 
     trip, position = F.struct(*trips.columns), F.struct(*rules.trip_order)
     both_ends = F.array(F.min_by(trip, position), F.max_by(trip, position))
     ends = history.new.groupBy(*stretch).agg(F.slice(both_ends, 1, F.least(F.count("*"), F.lit(2))).alias("ends"))
-    outermost = remember(state_path(table, "outermost"), batch_id, ends.select(F.inline("ends")))
+    outermost = remember(state_path(table, "outermost"), batch_id, ends.select(F.inline("ends")), "vehicle_id")
 
     touched = outermost.new.select(*stretch)
     of_these_vehicles = join_lookup(outermost.so_far, touched.select("vehicle_id"), ["vehicle_id"], "left_semi")

@@ -28,6 +28,13 @@ def configured(spark, values):
                 spark.conf.set(key, value)
 
 
+def rows_scanned(rows):
+    """Run a DataFrame that only scans and filters files, and return how many rows the scan had to decode."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     rows.collect()

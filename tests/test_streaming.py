@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from haulbook.jobs.ingest import IngestOptions, invoice_feed, log_feed
 from haulbook.jobs.merge import merge_receipts
+from haulbook.operators.buckets import filed_copy, in_buckets_of
 from haulbook.schemas import TABLES
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.landing import arriving_rows
@@ -26,6 +27,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows
 from tests.support.plain_tables import table
 from tests.support.scenarios import PHOTO, log, versions, write_uploads
+from tests.support.sessions import rows_scanned
 
 RECORDS = ["trip_records", "fuel_receipts"]
 
@@ -185,3 +187,13 @@ def test_history_holds_every_batch_once_in_few_folders_and_reads_only_the_months
     assert sorted(seen[8].collect()) == [(0, False), (3, False), (5, False), (7, False), (8, True)]
     assert {file.split("/")[-3] for file in seen[8].inputFiles()} == {"batches=0-to-7", "batches=8-to-8"}
     assert sorted(row.number for row in history.recall(spark, output).collect()) == list(range(9))
+
+
+def test_a_batch_of_one_vehicle_reads_a_small_share_of_a_large_history_or_lookup(spark, output):
+    fleet = spark.range(0, 400_000, numPartitions=2).select((F.col("id") % 20_000).cast("string").alias("vehicle_id"))
+    batch = spark.range(1).select(F.lit("7").alias("vehicle_id"))
+    history.remember(output, 0, fleet, "vehicle_id")
+    remembered = history.remember(output, 1, batch, "vehicle_id").so_far.where("NOT is_new")
+    for rows in (remembered, in_buckets_of(filed_copy(fleet, ["vehicle_id"]), batch, ["vehicle_id"])):
+        assert rows_scanned(rows) < 400_000 / 50
+        assert [row.vehicle_id for row in rows.collect()].count("7") == 20
