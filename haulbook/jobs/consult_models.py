@@ -1,20 +1,22 @@
 """Asking the outside models what has not been asked yet, and keeping their replies for the ingests.
 
-The ingests never call a model. They read recorded replies, which makes them repeatable and lets a slow or failing
+The batch ingests never call a model. They read recorded replies, which makes them repeatable and lets a slow or failing
 service hold up nothing but these jobs. A failed call is not recorded, so the next run asks again.
 """
 
+import math
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.concurrency import side_by_side
 from haulbook.domain import ROUTE_REQUEST
 from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import rows_in_list
 from haulbook.jobs.ingest import IngestOptions, assess_files, log_feed
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import join_lookup, narrow_lookup
 from haulbook.operators.model_calls import Model, ask_model
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.log_rows import cleaned_rows, latest_cleanups
@@ -23,19 +25,22 @@ from haulbook.plans.model_requests import (
     photo_whereabouts,
     split_requests,
     tidied_runs,
+    tidy_in_halves,
     tidy_requests,
     whole_replies,
 )
 from haulbook.plans.receipts import latest_answers, with_answers
 from haulbook.plans.route_splits import latest_replies, model_splits, sheet_routes, with_breakdown
 from haulbook.schemas import TABLES
+from haulbook.sinks.folders import publish
 from haulbook.sinks.keyed_table import KeyedTable
 from haulbook.sources.documents import decode_documents, images_of
 from haulbook.sources.tables import Tables
-from haulbook.sources.workbooks import decode_workbooks
-from haulbook.storage import materialize
+from haulbook.sources.workbooks import as_runs, decode_workbooks
+from haulbook.storage import materialize, materialize_counted, scratch_folder
 
 _REQUEST_KEYS = {"cleanup_replies": ["upload_id"], "ocr_responses": ["image_sha256"], "route_replies": ROUTE_REQUEST}
+_MAX_COMMITS = 1000
 
 
 def reply_cache(spark: SparkSession, replies_dir: str, name: str, seed_dir: str | None = None) -> KeyedTable:
@@ -53,10 +58,11 @@ def fill_route_cache(routes: DataFrame, cache: KeyedTable, model: Model) -> Data
     ``reply`` and the reply's ``source``: ``cached``, ``called`` or ``failed``.
     """
     has_reply = F.col("reply").isNotNull()
-    requests = materialize(join_lookup(split_requests(routes), latest_replies(cache.read()), ROUTE_REQUEST), "requests")
+    requests, replies = narrow_lookup(split_requests(routes), cache.read(), ROUTE_REQUEST)
+    requests = join_lookup(requests, latest_replies(replies), ROUTE_REQUEST)
     columns = [*ROUTE_REQUEST, "sheet_rows"]
-    answered = ask_model(requests.where(~has_reply).drop("reply"), model, columns)
-    _record(cache, answered)
+    unanswered = requests.where(~has_reply).drop("reply")
+    answered = _ask_and_record(unanswered, cache, model, partial(ask_model, keep=columns))
     called = answered.select(*columns, _outcome_of_call().alias("source"), "reply")
     return called.union(requests.where(has_reply).select(*columns, F.lit("cached"), "reply"))
 
@@ -76,15 +82,12 @@ def read_photos(uploads: DataFrame, cache: KeyedTable, model: Model) -> DataFram
     ``failed``.
     """
     hashed = images_of(decode_documents(uploads.select("upload_id", "file_bytes")))
-    images, known = side_by_side(
-        uploads.sparkSession,
-        lambda: materialize(hashed.select("upload_id", "receipt_index", "image_sha256"), "images"),
-        lambda: materialize(latest_answers(cache.read()).where("usable"), "answers"),
-    )
+    hashed = hashed.select("upload_id", "receipt_index", "image_sha256")
+    images, responses = narrow_lookup(hashed, cache.read(), ["image_sha256"])
+    known = materialize(latest_answers(responses).where("usable"), "answers")
     # Stored, so that Spark sees its size and leaves the documents unshuffled when few photos are new.
     unread = materialize(photo_whereabouts(join_lookup(images, known, ["image_sha256"], "left_anti")), "unread-photos")
-    answered = ask_model(photo_requests(uploads, unread), model, ["image_sha256"])
-    _record(cache, answered)
+    answered = _ask_and_record(photo_requests(uploads, unread), cache, model, partial(ask_model, keep=cache.keys))
     called = answered.select("image_sha256", _outcome_of_call().alias("source"), F.col("reply").alias("response"))
     answers = with_answers(called).unionByName(known.withColumn("source", F.lit("cached")))
     return join_lookup(images, answers, ["image_sha256"])
@@ -94,14 +97,15 @@ def tidy_workbooks(uploads: DataFrame, cache: KeyedTable, model: Model, max_char
     """Have the rows of each workbook without a reply in the cache rewritten, some ``max_chars`` of JSON at a time.
 
     The model gets a ``prompt`` and the ``rows_json`` in it. Returns the rows asked about, with their trip fields and
-    ``source``: ``model``, or ``sheet`` where a request's reply did not come back whole.
+    ``source``: ``model``, or ``sheet`` where a request did not come back whole even in smaller parts. A workbook with
+    such rows gets no reply in the cache, so the next run asks about it again.
     """
-    answered_before = latest_cleanups(cache.read()).where(F.col("reply").isNotNull())
+    _, replies = narrow_lookup(uploads.select("upload_id"), cache.read(), ["upload_id"])
+    answered_before = latest_cleanups(replies).where(F.col("reply").isNotNull())
     unanswered = uploads.select("upload_id", "file_bytes").join(answered_before, "upload_id", "left_anti")
     requests = tidy_requests(decode_workbooks(unanswered), max_chars)
-    runs = materialize(tidied_runs(ask_model(requests, model, requests.drop("prompt").columns)), "tidied-runs")
-    _record(cache, whole_replies(runs))
-    parsed = runs.withColumn("rows", rows_in_list(F.col("rows_json")))
+    runs = _ask_and_record(requests, cache, model, _ask_to_tidy, whole_replies)
+    parsed = runs.withColumn("rows", as_runs(rows_in_list(F.col("rows_json"))))
     rows = cleaned_rows(parsed, "rows", "upload_id", "first_row_no", "source")
     return rows.withColumn("row_no", F.col("first_row_no") + F.col("row_no") - 1).drop("first_row_no", "row")
 
@@ -134,10 +138,36 @@ def consult_models(
         read_photos(inputs.spread("invoice_documents"), caches["ocr_responses"], reader)
 
 
+def _ask_to_tidy(requests: DataFrame, model: Model) -> DataFrame:
+    return tidied_runs(ask_model(requests, model, requests.drop("prompt").columns, tidy_in_halves))
+
+
 def _outcome_of_call() -> Column:
     return F.when(F.col("reply").isNotNull(), "called").otherwise("failed")
 
 
+def _ask_and_record(
+    requests: DataFrame,
+    cache: KeyedTable,
+    model: Model,
+    ask: Callable[[DataFrame, Model], DataFrame],
+    replies_of: Callable[[DataFrame], DataFrame] = lambda answered: answered,
+) -> DataFrame:
+    """Ask about one hash range of the cache's keys after another, recording each one's replies before the next."""
+    requests, count = materialize_counted(requests, "requests")
+    ranges = min(math.ceil(count / model.requests_per_commit), _MAX_COMMITS)
+    portions = [requests]
+    if ranges > 1:
+        ranged = requests.withColumn("hash_range", F.pmod(F.xxhash64(*cache.keys), F.lit(ranges)))
+        ranged = publish(ranged, scratch_folder(cache.spark, "requests"), ["hash_range"])
+        portions = [ranged.where(F.col("hash_range") == number).drop("hash_range") for number in range(ranges)]
+    answers = []
+    for portion in portions:
+        answers.append(ask(portion, model))
+        _record(cache, replies_of(answers[-1]))
+    return reduce(DataFrame.union, answers)
+
+
 def _record(cache: KeyedTable, answered: DataFrame) -> None:
     """Store the replies that came, under ids above all earlier ones. Reply tables have the id first, the text last."""
     id_column, *_, text_column = cache.schema.names

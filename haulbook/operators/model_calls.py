@@ -2,8 +2,10 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from functools import partial
+from threading import Thread
 from typing import Any
 
 import pyarrow as pa
@@ -14,28 +16,36 @@ from haulbook.schemas import TEXT, schema_of
 from haulbook.settings import parallelism
 from haulbook.storage import materialize
 
+Request = Mapping[str, Any]
+
+# A reply, or else the text of the error that prevented one.
+Outcome = tuple[str | None, str | None]
+
 
 @dataclass(frozen=True)
 class Model:
     """An outside service and how hard to press it.
 
     ``ask`` takes one request, a mapping from column name to value, and returns the reply as text. It is pickled to
-    the executors and called from ``threads`` threads per task. A call that raises is tried up to ``attempts`` times,
-    the pause doubling from ``pause_seconds``.
+    the executors and called from ``threads`` threads per task. A call that raises, or is given up after
+    ``timeout_seconds``, is tried up to ``attempts`` times, the pause doubling from ``pause_seconds``. Jobs store the
+    replies after about every ``requests_per_commit`` requests, so a run that stops loses no more than these.
     """
 
-    ask: Callable[[Mapping[str, Any]], str]
+    ask: Callable[[Request], str]
     attempts: int = 3
     pause_seconds: float = 1.0
     threads: int = 4
+    timeout_seconds: float | None = 120.0
+    requests_per_commit: int = 50_000
 
-    def reply_or_error(self, request: Mapping[str, Any]) -> tuple[str | None, str | None]:
+    def reply_or_error(self, request: Request) -> Outcome:
         error = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             try:
-                reply = self.ask(request)
+                reply = self._ask_in_time(request)
                 if not isinstance(reply, str):
                     raise TypeError(f"expected text, got {type(reply).__name__}")
                 return _storable(reply), None
@@ -43,24 +53,47 @@ class Model:
                 error = _storable(f"{type(failure).__name__}: {failure}")
         return None, error
 
+    def _ask_in_time(self, request: Request) -> str:
+        """A call cannot be interrupted, so one that hangs is left behind in a thread that nothing waits for."""
+        if self.timeout_seconds is None:
+            return self.ask(request)
+        reply = Future()
+
+        def call() -> None:
+            try:
+                reply.set_result(self.ask(request))
+            except Exception as failure:
+                reply.set_exception(failure)
+
+        Thread(target=call, daemon=True).start()
+        if wait([reply], self.timeout_seconds).not_done:
+            raise TimeoutError(f"no reply within {self.timeout_seconds} seconds")
+        return reply.result()
+
 
 def _storable(text: str) -> str:
     """Text without the lone surrogates that a reply cut mid-character can end in."""
     return text.encode(errors="replace").decode()
 
 
-def ask_model(requests: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+def ask_model(
+    requests: DataFrame,
+    model: Model,
+    keep: Sequence[str],
+    converse: Callable[[Model, Request], Outcome] = Model.reply_or_error,
+) -> DataFrame:
     """Send every row of ``requests`` to the model. Returns the columns ``keep`` with ``reply`` and ``error``.
 
     A request that keeps failing gets a null reply and the error's text, and affects no other. The replies are written
-    to scratch space at once, so nothing downstream can cause the model to be asked again.
+    to scratch space at once, so nothing downstream can cause the model to be asked again. ``converse`` gets the outcome
+    of one request from the model, by default in a single exchange.
     """
     kept = list(keep)
 
     def call(batches):
         with ThreadPoolExecutor(model.threads) as pool:
             for batch in batches:
-                outcomes = list(pool.map(model.reply_or_error, batch.to_pylist(maps_as_pydicts="strict")))
+                outcomes = list(pool.map(partial(converse, model), batch.to_pylist(maps_as_pydicts="strict")))
                 replies, errors = (pa.array([outcome[side] for outcome in outcomes], pa.string()) for side in (0, 1))
                 yield batch.select(kept).append_column("reply", replies).append_column("error", errors)
 

@@ -1,5 +1,7 @@
 """What is asked of the outside models, and how a workbook is cut into requests and put together again."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import list_in_reply
 from haulbook.functions.json_text import constant, read_json
 from haulbook.operators.joins import latest_per
+from haulbook.operators.model_calls import Model, Outcome, Request
 from haulbook.sources.documents import decode_documents, images_of
+from haulbook.sources.workbooks import numbered_rows
 
 SPLIT_PROMPT = (
     "A truck drove from %s (%s) to %s (%s), %s km in all. Estimate the percent of that distance driven in each "
@@ -75,22 +79,51 @@ def tidy_requests(workbooks: DataFrame, max_chars: int) -> DataFrame:
     over by less than a row and no row is ever cut. It has ``upload_id``, ``first_row_no``, ``row_count``, ``rows_json``
     and ``prompt``.
     """
-    above = Window.partitionBy("upload_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy("upload_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.length("json") + 1).over(above))
     return (
-        workbooks.select("upload_id", F.posexplode(F.transform("sheet_rows", row_as_json)).alias("position", "json"))
+        numbered_rows(workbooks, "sheet_rows", "upload_id")
+        .select("upload_id", "row_no", row_as_json(F.col("row")).alias("json"))
         .withColumn("stretch", F.floor(offset / max_chars))
         .groupBy("upload_id", "stretch")
         .agg(
-            (F.min("position") + 1).alias("first_row_no"),
+            F.min("row_no").alias("first_row_no"),
             F.count("*").alias("row_count"),
-            json_list(F.sort_array(F.collect_list(F.struct("position", "json")))["json"]).alias("rows_json"),
+            json_list(F.sort_array(F.collect_list(F.struct("row_no", "json")))["json"]).alias("rows_json"),
         )
         .withColumn("prompt", F.format_string(TIDY_PROMPT, "rows_json"))
         .drop("stretch")
     )
 
 
+def tidy_in_halves(model: Model, request: Request) -> Outcome:
+    """Have a request's rows tidied. If the reply is cut, refused or lacks rows, each half is asked about by itself."""
+    reply, error = model.reply_or_error(request)
+    rows = json.loads(request["rows_json"])
+    if error or len(_objects_in(reply)) == len(rows):
+        return reply, error
+    if len(rows) == 1:
+        return None, f"no usable reply for row {request['first_row_no']}"
+    tidied = []
+    for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+        listed = json.dumps(half, ensure_ascii=False, separators=(",", ":"))
+        place = {"first_row_no": request["first_row_no"] + len(tidied), "row_count": len(half)}
+        reply, error = tidy_in_halves(model, {**request, **place, "rows_json": listed, "prompt": TIDY_PROMPT % listed})
+        if error:
+            return None, error
+        tidied += _objects_in(reply)
+    return json.dumps(tidied), None
+
+
+def _objects_in(reply: str) -> list[dict]:
+    """The elements of the list in a reply; none unless there is one and they are all objects."""
+    try:
+        listed = json.loads(reply[reply.index("[") : reply.rindex("]") + 1])
+    except ValueError:
+        return []
+    return listed if all(isinstance(row, dict) for row in listed) else []
+
+
 def tidied_runs(answered: DataFrame) -> DataFrame:
     """Answered tidy requests with the ``rows_json`` to go on with and its ``source``.
 
@@ -112,12 +145,12 @@ def tidied_runs(answered: DataFrame) -> DataFrame:
 
 
 def whole_replies(runs: DataFrame) -> DataFrame:
-    """One ``reply`` per upload, listing all its tidied rows. An upload with a failed call gets none."""
+    """One ``reply`` per upload, listing all its tidied rows; none unless every one of them came from the model."""
     between_brackets = F.substring("rows_json", 2, F.length("rows_json") - 2)
     in_order = F.sort_array(F.collect_list(F.struct("first_row_no", between_brackets.alias("json"))))
     return (
         runs.groupBy("upload_id")
-        .agg(json_list(in_order["json"]).alias("reply"), F.count("error").alias("failures"))
+        .agg(json_list(in_order["json"]).alias("reply"), F.count_if(F.col("source") != "model").alias("failures"))
         .where(F.col("failures") == 0)
         .drop("failures")
     )

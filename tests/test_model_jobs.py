@@ -1,6 +1,7 @@
 """Asking outside models. The models, and all they say, are made up for the tests."""
 
 import json
+import time
 import uuid
 
 import pytest
@@ -9,6 +10,7 @@ from haulbook.domain import ROUTE_REQUEST
 from haulbook.jobs import consult_models as jobs
 from haulbook.jobs import ingest
 from haulbook.operators.model_calls import Model
+from haulbook.sinks.keyed_table import KeyedTable
 from tests.support import builders as build
 from tests.support.scenarios import PHOTO, PHOTO_READING, log, versions, write_uploads
 
@@ -97,7 +99,43 @@ def test_a_long_log_is_tidied_in_small_requests_and_a_spoilt_reply_costs_only_it
     assert 13 in from_sheet and len(from_sheet) <= 3
     assert max(map(len, calls.made())) < 750
     assert sorted((row.row_no, row.distance_km) for row in rows) == list(enumerate(expected, 1))
-    assert [row["raw_Distance_km"] for row in json.loads(cache.read().first().reply)] == expected
+    assert cache.read().isEmpty()
+
+
+def test_a_cut_reply_is_asked_again_in_halves_and_a_refusal_again_in_the_next_run(spark, tmp_path):
+    def tidy_but_stop_early(request):
+        return request["rows_json"].replace('"412 km"', "412")[:400]
+
+    uploads = build.frame(spark, "log_workbooks", versions([("T1_log", log(*range(1, 8), "412 km"))]))
+    cache = jobs.reply_cache(spark, str(tmp_path), "cleanup_replies")
+    refused = jobs.tidy_workbooks(uploads, cache, Model(lambda _: "I cannot help with that."))
+    assert refused.where("rejected").select("row_no", "source").collect() == [(8, "sheet")]
+
+    tidied = jobs.tidy_workbooks(uploads, cache, Model(tidy_but_stop_early))
+    assert tidied.select("source", "rejected").distinct().collect() == [("model", False)]
+    assert [row["raw_Distance_km"] for row in json.loads(cache.read().first().reply)] == [*range(1, 8), 412]
+
+
+def test_a_call_that_hangs_is_given_up():
+    model = Model(lambda _: time.sleep(30), attempts=2, pause_seconds=0, timeout_seconds=0.05)
+    assert model.reply_or_error({}) == (None, "TimeoutError: no reply within 0.05 seconds")
+
+
+def test_a_stopped_run_keeps_the_replies_that_it_has_paid_for(spark, tmp_path, calls, monkeypatch):
+    def upsert_then_stop(*arguments, upsert=KeyedTable.upsert):
+        upsert(*arguments)
+        raise InterruptedError
+
+    crossings = [build.trip(0, destination_jurisdiction="QC", distance_km=float(km)) for km in range(10, 22)]
+    routes = build.frame(spark, "trip_records", crossings)
+    cache = jobs.reply_cache(spark, str(tmp_path), "route_replies")
+    model = Model(calls.model(lambda _: "{}", "distance_km").ask, requests_per_commit=6)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyedTable, "upsert", upsert_then_stop)
+        jobs.fill_route_cache(routes, cache, model)
+    assert 0 < len(calls.made()) == cache.read().count() < 12
+    jobs.fill_route_cache(routes, cache, model)
+    assert calls.made() == [f"{km}.0" for km in range(10, 22)]
 
 
 def test_the_ingests_use_what_the_models_answered(spark, tmp_path):
