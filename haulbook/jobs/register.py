@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.domain import STARTER_TOWNS
 from haulbook.schemas import TABLES
 from haulbook.sinks.folders import publish
-from haulbook.sources.landing import landed_files
+from haulbook.sources.files import list_files
+from haulbook.sources.landing import as_versions, key_matches, with_file_bytes
 from haulbook.sources.tables import Tables
 
 FILE_PATTERNS = {"log_workbooks": "*.xlsx", "invoice_documents": "*.docx"}
@@ -14,6 +15,8 @@ FILE_PATTERNS = {"log_workbooks": "*.xlsx", "invoice_documents": "*.docx"}
 def register_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> dict[str, DataFrame]:
     """Overwrite the two upload tables with the files below ``landing_dir``, and return them by name.
 
+    Endings count in any case. Files with any other ending are listed in ``other_files``, so none goes unmentioned.
+
     The lookups that the ingests need are created where they are missing: the starter gazetteer, and reply tables
     without any replies, which leave logs to their own cells and border crossings to the half-and-half split.
     """
@@ -27,7 +30,8 @@ def register_files(spark: SparkSession, landing_dir: str, tables_dir: str) -> di
     }
     for name, rows in starters.items():
         spark.createDataFrame(rows, TABLES[name]).write.mode("ignore").parquet(tables.path(name))
-    return {
-        name: publish(landed_files(spark, landing_dir, pattern), tables.path(name))
-        for name, pattern in FILE_PATTERNS.items()
-    }
+    remaining, written = list_files(spark, landing_dir), {}
+    for name, pattern in FILE_PATTERNS.items():
+        uploads = with_file_bytes(as_versions(remaining.where(key_matches(pattern))), landing_dir)
+        written[name], remaining = publish(uploads, tables.path(name)), remaining.where(~key_matches(pattern))
+    return written | {"other_files": publish(remaining.drop("path"), tables.path("other_files"))}

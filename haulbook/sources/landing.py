@@ -1,49 +1,61 @@
 """Folders that files land in."""
 
-from pyspark.sql import DataFrame, SparkSession
+import fnmatch
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulbook.schemas import UPLOADS
+from haulbook.settings import parallelism
+from haulbook.sources.archives import in_bounded_batches
+from haulbook.sources.files import file_system, list_files
 from haulbook.storage import Folder
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
 
 def arriving_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows in the Parquet files that arrive in ``folder``."""
-    return spark.readStream.schema(schema).options(**_pace(files_per_batch)).parquet(folder)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**pace).parquet(folder)
+
+
+def landed_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files below ``folder`` that match ``pattern``, as a table of uploads. Empty and hidden files count too."""
+    return with_file_bytes(as_versions(list_files(spark, folder).where(key_matches(pattern))), folder)
+
 
+def key_matches(pattern: str) -> Column:
+    """Whether a listed file's key matches a pattern such as ``*.xlsx``, in any case."""
+    return F.col("key").rlike(f"(?iu)\\A{fnmatch.translate(pattern)}")
 
-def landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files below ``folder`` whose names match ``pattern``, such as ``*.xlsx``, as a table of uploads.
 
-    Spark does not list files that are empty or whose names start with an underscore or a dot.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_uploads(files, folder)
+def as_versions(listing: DataFrame) -> DataFrame:
+    """Name listed files as uploads. The id is a hash of key, time and size, so an overwritten file gets a new one."""
+    versions = listing.withColumn("upload_id", F.xxhash64("key", "modified_at", "size")).drop("size")
+    return versions.withColumnsRenamed({"key": "object_key", "modified_at": "uploaded_at"})
 
 
-def landing_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`landed_files` as a stream. Spark reads a path only once, so it does not see a file being overwritten."""
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=pattern, **_pace(files_per_batch))
-    return _as_uploads(reader.load(folder, "binaryFile", _BINARY_FILE), folder)
+def with_file_bytes(versions: DataFrame, folder: str) -> DataFrame:
+    """Read the files of :func:`as_versions`. One that has vanished since it was listed reads as empty."""
+    spark = versions.sparkSession
+    spread = versions.select("upload_id", "object_key", "uploaded_at", "path").repartition(parallelism(spark))
+    return spread.mapInArrow(partial(_read_files, Folder(spark, folder).uri()), UPLOADS)
 
 
-def _pace(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _read_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, _ = file_system(root_uri)
 
+    def read(path: str) -> bytes:
+        try:
+            with files.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return b""
 
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """A file's key is its path below the folder, and its upload id a hash of key and modification time."""
-    root = Folder(files.sparkSession, folder).uri()
-    key = F.substr("path", F.lit(len(root) + 2))
-    landed_at = F.col("modificationTime")
-    utc_wall_time = F.timestamp_add("microsecond", F.unix_micros(landed_at), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return files.select(
-        F.xxhash64(key, landed_at).alias("upload_id"),
-        key.alias("object_key"),
-        utc_wall_time.alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    for versions, contents in in_bounded_batches(batches, "path", read, len):
+        yield versions.append_column("file_bytes", pa.array(contents, pa.binary()))
