@@ -1,21 +1,25 @@
 """Readers of files. The damaged files are corrupted on purpose for the tests."""
 
 import random
+import tracemalloc
 from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from haulbook.jobs.migrate import migrate_struct_trips
+from haulbook.jobs.register import register_files
 from haulbook.schemas import TRIP_RECORDS
 from haulbook.sources.documents import decode_documents, images_of
 from haulbook.sources.events import announced_keys
 from haulbook.sources.exports import read_exports, write_exports
 from haulbook.sources.landing import landed_files
 from haulbook.sources.tables import MissingColumnsError, read_table
-from haulbook.sources.workbooks import decode_workbooks
+from haulbook.sources.workbooks import decode_workbooks, numbered_rows, sheet_cells
+from haulbook.sources.xlsx import first_sheet
 from tests.support import builders as build
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -25,13 +29,18 @@ def decoded(spark, decode, *files):
     return decode(uploads).orderBy("upload_id")
 
 
+def sheet_rows(spark, file):
+    rows = numbered_rows(decoded(spark, decode_workbooks, file), "sheet_rows")
+    return [numbered.row for numbered in rows.orderBy("row_no").collect()]
+
+
 def test_workbook_round_trip_keeps_blank_rows_between_and_the_leftmost_of_equal_headers(spark):
     file = build.workbook(
         ["Date", None, "km", "km"], [date(2024, 10, 2), "x", 12.5, 99], [], [" 7 <&>", None, 300], [], [""]
     )
     (book,) = decoded(spark, decode_workbooks, file).collect()
     assert book.headers == ["Date", "km"]
-    assert book.sheet_rows == [
+    assert sheet_rows(spark, file) == [
         {"raw_Date": ("2024-10-02", None), "raw_km": ("12.5", 12.5)},
         {"raw_Date": (None, None), "raw_km": (None, None)},
         {"raw_Date": (" 7 <&>", None), "raw_km": ("300", 300.0)},
@@ -49,19 +58,39 @@ def test_workbook_cell_kinds(spark):
         '<c s="1"/>': (None, None),
         '<c t="b"><v>1</v></c>': ("TRUE", None),
         '<c t="str"><f>A1</f><v>007</v></c>': ("007", None),
+        "<c><v>NaN</v></c>": (None, None),
+        "<c><v>-INF</v></c>": (None, None),
+        '<c s="4"><v>0.375</v></c>': ("0.375", 0.375),
+        '<c s="5"><v>1.5</v></c>': ("1.5", 1.5),
+        '<c t="inlineStr"><is><t>a_x000D_b _x005F_x000D_</t></is></c>': ("a\rb _x000D_", None),
     }
     rows = "".join(f"<row>{cell}</row>" for cell in ['<c t="s"><v>0</v></c>', *cells])
     strings = "<si><t>A</t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>sound</t></rPh></si>"
-    (book,) = decoded(spark, decode_workbooks, build.workbook_from_xml(rows, strings)).collect()
-    assert [row["raw_A"] for row in book.sheet_rows] == list(cells.values())
+    assert [row["raw_A"] for row in sheet_rows(spark, build.workbook_from_xml(rows, strings))] == list(cells.values())
 
 
 def test_workbook_in_the_1904_date_system_with_far_columns(spark):
     rows = '<row r="1"><c r="AB1" t="str"><v>Date</v></c></row>'
     rows += '<row r="2"><c r="B2"><v>5</v></c><c r="AB2" s="1"><v>1</v></c></row>'
     file = build.workbook_from_xml(rows, properties='<workbookPr date1904="1"/>')
-    (book,) = decoded(spark, decode_workbooks, file).collect()
-    assert book.sheet_rows == [{"raw_Date": ("1904-01-02", None)}]
+    assert sheet_rows(spark, file) == [{"raw_Date": ("1904-01-02", None)}]
+
+
+def test_blank_rows_above_a_stray_cell_are_generated_by_spark_not_held_in_the_task(spark):
+    headers = "".join(f'<c t="str"><v>{name}</v></c>' for name in "AB")
+    file = build.workbook_from_xml(f'<row>{headers}</row><row r="1048576"><c><v>7</v></c></row>')
+    books = decoded(spark, decode_workbooks, file)
+    assert len(books.first().sheet_rows) == 2
+    assert sheet_cells(books).agg(F.count("*"), F.max("row_no"), F.sum("number_value")).first() == (2097150, 1048575, 7)
+
+
+def test_a_long_sheet_is_parsed_piece_by_piece():
+    file = build.workbook_from_xml("<row><c><v>1</v></c><c><v>2</v></c></row>" * 50_000)
+    tracemalloc.start()
+    count = sum(1 for _ in first_sheet(file))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 50_000 and peak < 12 * 2**20
 
 
 def test_damaged_workbooks_are_reported_and_stop_no_other(spark):
@@ -138,9 +167,9 @@ def test_struct_files_keep_every_jurisdiction_whatever_their_fields_and_types(sp
 
     trips = migrate_struct_trips(spark, str(tmp_path / "old"), str(tmp_path / "new")).collect()
     assert {trip.vehicle_id: (trip.jurisdiction_breakdown, trip.raw_date, trip.distance_km) for trip in trips} == {
-        "a.parquet": ({"ON": 80.0, "QC": 20.0}, None, None),
-        "dépôt 100%/b [1]+.parquet": ({"ON": 12.5, "on": 87.5}, None, None),
-        "c.parquet": ({"N.W.T.": 100.0}, None, None),
+        "a.parquet": ({"ON": 80.0, "QC": 20.0}, None, 0.0),
+        "dépôt 100%/b [1]+.parquet": ({"ON": 12.5, "on": 87.5}, None, 0.0),
+        "c.parquet": ({"N.W.T.": 100.0}, None, 0.0),
         "d.parquet": (None, "2024-10-01", 5.0),
     }
     assert {trip.raw_columns.get("raw_Trailer No.") for trip in trips} == {"7", "x", None}
@@ -153,3 +182,14 @@ def test_landed_files_are_keyed_by_their_path_below_the_folder(spark, tmp_path):
     (landing / "notes.txt").write_bytes(b"other")
     uploads = landed_files(spark, str(landing), "*.xlsx")
     assert uploads.select("object_key", "file_bytes").collect() == [("dépôt 7/T1_log+100%.xlsx", b"content")]
+
+
+def test_no_landed_file_goes_unregistered_for_its_name_or_size(spark, tmp_path):
+    logs = {"_log.xlsx": b"a", "T2_b.XLSX": b"b", "T3_empty.xlsx": b"", ".yard/_in/.T4_d.xlsx": b"d"}
+    logs |= {f"depot {number}/2024/10/T5_e.xlsx": b"e" for number in range(12)}
+    for name, content in (logs | {"notes.txt": b"other"}).items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    tables = register_files(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
+    assert dict(tables["log_workbooks"].select("object_key", "file_bytes").collect()) == logs
+    assert tables["other_files"].select("key", "size").collect() == [("notes.txt", 5)]
