@@ -1,6 +1,7 @@
 """Declared schemas of the tables that are read and kept. Nothing is inferred, so a changed input fails loudly."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -121,10 +122,30 @@ ROUTE_REPLIES = schema_of(
     reply=TEXT,
 )
 
+VEHICLES = schema_of(
+    entry_id=LONG,
+    vehicle_id=TEXT,
+    valid_from=DateType(),
+    tank_liters=ArrayType(NUMBER),
+    fuel_type=TEXT,
+    home_jurisdiction=TEXT,
+)
+
 GAZETTEER = schema_of(match_rank=LONG, city=TEXT, jurisdiction=TEXT)
 
 FUEL_TAX_RATES = schema_of(rate_id=LONG, jurisdiction=TEXT, valid_from=DateType(), rate_per_liter=NUMBER)
 
+FILE_REPORT = schema_of(
+    bucket_name=TEXT,
+    object_key=TEXT,
+    vehicle_id=TEXT,
+    upload_id=LONG,
+    status=TEXT,
+    records_processed=LONG,
+    output_key=TEXT,
+    reason=TEXT,
+)
+
 CLEAN_ROWS = schema_of(
     vehicle_id=TEXT,
     jurisdiction=TEXT,
@@ -145,6 +166,7 @@ VERDICTS = schema_of(
 
 TABLES = {
     "trip_records": TRIP_RECORDS,
+    "further_trips": TRIP_RECORDS,
     "fuel_receipts": FUEL_RECEIPTS,
     "log_sheet_rows": LOG_SHEET_ROWS,
     "receipt_texts": RECEIPT_TEXTS,
@@ -154,6 +176,7 @@ TABLES = {
     "ocr_responses": OCR_RESPONSES,
     "cleanup_replies": CLEANUP_REPLIES,
     "route_replies": ROUTE_REPLIES,
+    "vehicles": VEHICLES,
     "gazetteer": GAZETTEER,
     "fuel_tax_rates": FUEL_TAX_RATES,
 }
