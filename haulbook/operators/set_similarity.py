@@ -1,16 +1,17 @@
 """An exact self-join of sets on Jaccard similarity."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import join_lookup
+from haulbook.operators.joins import join_in_tiles, join_lookup
 from haulbook.operators.ordered import in_order, sum_before
 from haulbook.storage import materialize
 
-# Sets up to this size are found through pairs of their rarest items, larger ones through single items.
-_PAIRED_UP_TO = 60
+# How many items a signature combines, by the largest size of the smaller set. Beyond the last size it has one.
+_ITEMS_PER_SIGNATURE = {12: 4, 20: 3, 60: 2}
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -29,22 +30,22 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     contents = sets.groupBy("content").agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
     items = join_lookup(members, contents, ["set_id"], "inner").select("content", "item")
     equal = contents.where(F.col("copies") > 1).select("content", "content", F.lit(1.0))
-    pairs = _similar_contents(items, threshold).union(equal)
+    pairs = _similar_contents(items, threshold, min_size).union(equal)
     return (
         pairs.join(sets.toDF("one", "content_a"), "content_a")
-        .join(sets.toDF("other", "content_b"), "content_b")
+        .transform(join_in_tiles, sets.toDF("other", "content_b"), ["content_b"])
         .where((F.col("content_a") != F.col("content_b")) | (F.col("one") < F.col("other")))
         .select(F.least("one", "other").alias("set_a"), F.greatest("one", "other").alias("set_b"), "similarity")
     )
 
 
-def _similar_contents(items: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_contents(items: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     rarity = items.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") < -1)
     shared = materialize(join_lookup(items, rarity, ["item"], "inner"), "shared-items")
     size_a, size_b = F.col("content_a.size"), F.col("content_b.size")
     holdings = shared.select("content", "item")
     overlaps = (
-        _candidates(_signatures(shared, threshold), threshold)
+        _candidates(materialize(_signatures(shared, threshold, min_size), "signatures"), threshold)
         .join(holdings.toDF("content_a", "item"), "content_a")
         .join(holdings.toDF("content_b", "item"), ["content_b", "item"], "left_semi")
         .groupBy("content_a", "content_b")
@@ -56,27 +57,46 @@ def _similar_contents(items: DataFrame, threshold: Fraction) -> DataFrame:
     return similar.select("content_a", "content_b", (in_both / in_either).alias("similarity"))
 
 
-def _signatures(shared: DataFrame, threshold: Fraction) -> DataFrame:
+def _signatures(shared: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Keys of which any two similar sets are sure to share one (prefix filtering; Chaudhuri et al., 2006).
 
-    Two sets meet on their rarest common item, and then have at most that item and the commoner ones in common: its
-    ``reach``. Items of too little reach, among them anything that most sets hold, need not be joined on. Small sets
-    meet on their two rarest common items together, which unrelated sets all but never share by chance.
+    Two sets meet on their rarest common items, and then have at most those and the commoner ones in common: the
+    signature's ``reach``. Items of too little reach, among them anything that most sets hold, need not be joined on.
+    The smaller a set, the more items its signatures combine, since even common items rarely meet in fours by chance.
+    A set also has the longer signatures of the smaller sets that it could be similar to, but not ``as_smaller``.
     """
     ranked = in_order(shared, ["content"], ["rarity", "item"]).with_running(commoner=sum_before(F.lit(1))).rows
-    size, commoner = F.col("content.size"), F.col("commoner")
-    singles = ranked.where((size > _PAIRED_UP_TO) & _reaches(commoner + 1, size, threshold))
-    doubles = (
-        ranked.where((size <= int(_PAIRED_UP_TO / threshold)) & _reaches(commoner + 2, size, threshold))
+    size, commoner, length, last = map(F.col, ("content.size", "commoner", "length", "last"))
+    largest, longest = max(_ITEMS_PER_SIGNATURE), max(_ITEMS_PER_SIGNATURE.values())
+    singles = ranked.where((size > largest) & _reaches(commoner + 1, size, threshold))
+
+    least_overlap = math.ceil(2 * min_size * threshold / (1 + threshold))
+    tiers = (
+        F.when(
+            size.between(above + 1, int(up_to / threshold)),
+            F.struct(F.lit(min(items, least_overlap)).alias("length"), (size <= up_to).alias("as_smaller")),
+        )
+        for above, (up_to, items) in zip([0, *_ITEMS_PER_SIGNATURE], _ITEMS_PER_SIGNATURE.items())
+    )
+    usable = F.size(F.filter("rarest", lambda entry: _reaches(entry["commoner"] + length, size, threshold)))
+    combined = (
+        ranked.where((size <= int(largest / threshold)) & _reaches(commoner + longest, size, threshold))
         .groupBy("content")
         .agg(F.sort_array(F.collect_list(F.struct(commoner, "item")), asc=False).alias("rarest"))
-        .select("content", F.col("rarest.item").alias("items"), F.posexplode("rarest").alias("position", "second"))
-        .select("content", "second.*", F.explode(F.slice("items", 1, F.col("position"))).alias("first"))
+        .select("*", F.inline(F.array_compact(F.array(*tiers))))
+        .withColumns({"usable": usable, "last": F.lit(0), "signature": F.lit(0).cast("long")})
+        .where(F.col("usable") >= length)
     )
+    chosen = F.element_at("rarest", last)
+    for place in range(1, longest + 1):
+        later = F.sequence(last + 1, F.col("usable") - length + place)
+        choices = F.when(length >= place, later).otherwise(F.array(last))
+        combined = combined.withColumn("last", F.explode(choices))
+        combined = combined.withColumn("signature", F.xxhash64("signature", chosen["item"]))
     return (
-        singles.select("content", commoner + 1, F.xxhash64("item"))
-        .union(doubles.select("content", commoner + 2, F.xxhash64("first", "item")))
-        .toDF("content", "reach", "signature")
+        singles.select("content", commoner + 1, F.xxhash64("item"), F.lit(True))
+        .union(combined.select("content", chosen["commoner"] + length, "signature", "as_smaller"))
+        .toDF("content", "reach", "signature", "as_smaller")
     )
 
 
@@ -87,10 +107,11 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """
     needed = threshold / (1 + threshold)
     size_a, size_b = F.col("content_a.size"), F.col("content_b.size")
+    larger = signatures.drop("as_smaller").toDF("content_b", "reach_b", "signature")
     return (
-        signatures.toDF("content_a", "reach_a", "signature")
-        .where(_reaches(F.col("reach_a"), 2 * size_a, needed))
-        .join(signatures.toDF("content_b", "reach_b", "signature"), "signature")
+        signatures.toDF("content_a", "reach_a", "signature", "as_smaller")
+        .where(F.col("as_smaller") & _reaches(F.col("reach_a"), 2 * size_a, needed))
+        .transform(join_in_tiles, larger, ["signature"])
         .where(F.col("content_a") < F.col("content_b"))
         .where(_reaches(F.least("reach_a", "reach_b"), size_a + size_b, needed))
         .select("content_a", "content_b")

@@ -201,7 +201,8 @@ def pair_days(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
     spark = days.sparkSession
     keys = [*rules.by, "jurisdiction", "_tile"]
     fuel_columns = ["fuel_date", "total_liters"]
-    tiles = F.greatest(F.ceil(F.col("log_days") * F.col("fuel_days") / MAX_TILE_PAIRS.of(spark)), F.lit(1))
+    wanted = F.ceil(F.col("log_days") * F.col("fuel_days") / MAX_TILE_PAIRS.of(spark))
+    tiles = F.greatest(F.least(wanted, "log_days"), F.lit(1))
     logs = days.where("is_log").drop(*fuel_columns).withColumn("_tile", F.pmod(F.xxhash64("log_date"), tiles))
     fuel = days.where(~F.col("is_log")).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # The partition count is fixed, or adaptive execution would size the join by its small input.
