@@ -15,6 +15,9 @@ from haulbook.settings import MAX_INLINE_TOWNS
 
 _LONGEST_JOIN_KEY = 8
 
+# The pattern nests once per letter at worst, and neither Python nor Java can follow that very deep.
+_LONGEST_INLINE_NAME = 100
+
 
 class Gazetteer:
     """The known towns (``match_rank``, ``city``, ``jurisdiction``), ready to be searched for in text.
@@ -22,15 +25,16 @@ class Gazetteer:
     A place resolves by the first rule that applies: a province code in the text; the town of lowest rank whose name
     occurs in the text, ignoring case; or else the text itself in jurisdiction ``Unknown``.
 
-    A gazetteer counted to be small becomes one regular expression, and geocoding then shuffles nothing. A larger one
-    is joined to the distinct texts on the opening letters of its names.
+    A gazetteer counted to be small becomes one regular expression, and geocoding then shuffles nothing. A larger one,
+    or one with a very long name, is joined to the distinct texts on the opening letters of its names.
     """
 
     def __init__(self, towns: DataFrame):
         self._towns = towns.select("match_rank", "city", "jurisdiction", F.lower("city").alias("name"))
         limit = MAX_INLINE_TOWNS.of(towns.sparkSession)
         fetched = self._towns.head(limit + 1)
-        self._inline = sorted(fetched) if len(fetched) <= limit else None
+        fits = len(fetched) <= limit and all(len(town.name) <= _LONGEST_INLINE_NAME for town in fetched)
+        self._inline = sorted(fetched) if fits else None
 
     def locate_ends(self, rows: DataFrame, origin: str, destination: str) -> DataFrame:
         """Add ``origin_city``, ``origin_jurisdiction``, ``destination_city`` and ``destination_jurisdiction``."""
@@ -55,14 +59,15 @@ class Gazetteer:
         return lambda coded: coded.withColumn("_town", town)
 
     def _match_by_join(self, rows: DataFrame, texts: list[Column]) -> DataFrame:
-        width = self._towns.agg(F.least(F.min(F.length("name")), F.lit(_LONGEST_JOIN_KEY))).first()[0]
+        towns = self._towns.withColumn("opening", F.substring("name", 1, _LONGEST_JOIN_KEY))
+        widths = towns.agg(F.collect_set(F.length("opening"))).first()[0]
         text = F.lower("_text")
-        openings = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"))
+        openings = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))")) for width in widths))
         return (
             rows.select(F.explode(F.array(*texts)).alias("_text"))
             .distinct()
             .withColumn("opening", F.explode(F.array_distinct(openings)))
-            .join(self._towns.withColumn("opening", F.substring("name", 1, width)), "opening")
+            .join(towns, "opening")
             .where(text.contains(F.col("name")))
             .groupBy("_text")
             .agg(F.min_by(F.struct("city", "jurisdiction"), "match_rank").alias("_town"))

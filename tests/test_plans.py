@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a query still works on large tables."""
 
+import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulbook import settings
-from haulbook.jobs.ingest import IngestOptions, invoice_feed, assess_files
+from haulbook.jobs.ingest import IngestOptions, assess_files, invoice_feed
+from haulbook.operators import set_similarity
 from haulbook.plans import odometer, validation
+from haulbook.plans.geocoding import Gazetteer
 from haulbook.queries.catalog import QUERIES
 from haulbook.sources.tables import Tables
 from tests.support.builders import frame, trip
@@ -91,3 +95,30 @@ def test_copies_of_one_trip_are_sorted_by_many_tasks(spark):
         gaps = odometer.odometer_gaps(copies)
         assert gaps.where(F.col("previous_trip_id") == F.col("trip_id") - 1).count() == 99_999
         assert largest_share(gaps) < 0.3
+
+
+def test_the_pairs_of_many_equal_sets_are_made_by_many_tasks(spark):
+    members = spark.range(1500).select(F.col("id").alias("set_id"), F.explode(F.expr("sequence(1, 6)")).alias("item"))
+    pairs = set_similarity.similar_sets(members, Fraction(3, 5), 5)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500 * 1499 // 2 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_small_sets_drawn_from_few_common_items_rarely_become_candidates(spark, monkeypatch):
+    def counting(*arguments, candidates=set_similarity._candidates):
+        counts.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    draw, counts = random.Random(1), []
+    monkeypatch.setattr(set_similarity, "_candidates", counting)
+    members = [(number, item) for number in range(1000) for item in draw.sample(range(62), 10)]
+    set_similarity.similar_sets(spark.createDataFrame(members, "set_id int, item int"), Fraction(3, 5), 5)
+    assert counts[0] < 2500
+
+
+def test_a_very_long_town_name_is_found_beside_a_very_short_one(spark):
+    names = ["x" * 1200, "Oz"]
+    towns = [{"match_rank": rank, "city": name, "jurisdiction": "PE"} for rank, name in enumerate(names)]
+    places = spark.createDataFrame([(f"near {names[0]}", "OZ yard")], "start string, end string")
+    located = Gazetteer(frame(spark, "gazetteer", towns)).locate_ends(places, "start", "end").first()
+    assert [located.origin_city, located.destination_city] == names
