@@ -1,13 +1,11 @@
 """Grouping vehicles by how they are driven and fuelled."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.breakdowns import entry_count
+from haulbook.operators.k_means import fit_centres, nearest_centre
 from haulbook.operators.median import exact_medians
-from haulbook.settings import parallelism
 from haulbook.storage import materialize_counted
 
 FEATURES = ["median_trip_km", "crossing_share", "receipts_per_trip"]
@@ -32,20 +30,9 @@ def duty_clusters(trips: DataFrame, receipts: DataFrame, clusters: int = 4) -> D
     if not count:
         return vehicles.withColumn("cluster_id", F.lit(0))
     moments = vehicles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    # The last digits of the moments depend on the order in which partitions were added up.
+    rounded = ([float(f"{value:.7g}") for value in moment] for moment in moments)
     scores = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, rounded)
     ]
-
-    # The seeded start depends on the order of the rows, so they are put in a fixed one.
-    points = (
-        vehicles.repartition(parallelism(trips.sparkSession), "vehicle_id")
-        .sortWithinPartitions("vehicle_id")
-        .select(array_to_vector(F.array(*scores)).alias("features"))
-    )
-    centres = sorted(centre.tolist() for centre in KMeans(k=clusters, seed=0, tol=0.01).fit(points).clusterCenters())
-
-    def distance_to(centre: list[float]) -> Column:
-        return sum((score - coordinate) ** 2 for score, coordinate in zip(scores, centre))
-
-    distances = F.array(*map(distance_to, centres))
-    return vehicles.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    return vehicles.withColumn("cluster_id", nearest_centre(scores, fit_centres(vehicles, scores, clusters)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from haulbook.plans.odometer import continuity_breaks, distance_mismatches, overlapping_trips
 from haulbook.plans.receipt_audits import duplicate_claims, price_outliers, without_nearby_trip
-from haulbook.storage import materialize
+from haulbook.plans.validation import TRIP_COLUMNS
+from haulbook.storage import cached, materialize
 
 # Each signal, with the kind of record that can show it.
 SIGNALS = {
@@ -19,6 +20,9 @@ SIGNALS = {
     "unexplained_purchases": "receipts",
 }
 
+# What the signals need of a trip. They all share one scan of these columns.
+_TRIP_COLUMNS = [*TRIP_COLUMNS, "trip_id", "source_key", "row_no", "origin_jurisdiction", "destination_jurisdiction"]
+
 # Every vehicle is credited with this many average records, so that one slip in three receipts is no sensation.
 _PRIOR_RECORDS = 20
 
@@ -29,7 +33,8 @@ def risk_scores(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     A signal's rate is shrunk towards the fleet's and measured in standard deviations above the average vehicle. The
     score is the Euclidean length of these excesses: 0 for a vehicle that is nowhere worse than average.
     """
-    vehicles = materialize(_signal_counts(trips, receipts), "risk-signals")
+    with cached(trips.select(*_TRIP_COLUMNS), receipts.drop("receipt_index", "fuel_type")) as records:
+        vehicles = materialize(_signal_counts(*records), "risk-signals")
     mean_rates = (F.zeroifnull(F.avg(F.try_divide(name, base))) for name, base in SIGNALS.items())
     fleet_rates = vehicles.agg(*mean_rates).first()
     rates = [

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+_local_folder_lock = Lock()
 
 
 class Folder:
@@ -110,10 +113,16 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return shared.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulbook-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return f"file:{_own_local_folder().name}"
+
+
+@cache
+def _own_local_folder() -> tempfile.TemporaryDirectory:
+    """Scratch space for a session that runs on this machine alone and names none. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="haulbook-", ignore_cleanup_errors=True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -131,3 +140,13 @@ def materialize_counted(rows: DataFrame, label: str, condition: Column | None =
     written = Observation()
     tally = F.count("*") if condition is None else F.count_if(condition)
     return materialize(rows.observe(written, tally.alias("rows")), label), written.get.get("rows", 0)
+
+
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[list[DataFrame]]:
+    """Keep tables on the executors for a block that reads them many times. What an executor loses is read again."""
+    try:
+        yield [table.persist() for table in tables]
+    finally:
+        for table in tables:
+            table.unpersist()

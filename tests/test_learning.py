@@ -7,6 +7,7 @@ from haulbook.learning import duty_clusters, expected_fuel, receipt_provinces, r
 from haulbook.queries import predictions
 from tests.support.builders import frame, receipt, trip
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.sessions import configured
 
 VALID_OUTPUT = {
     predictions.learn_route_split: "predicted_percent BETWEEN 0 AND 100",
@@ -75,6 +76,15 @@ def test_duty_clusters_have_exact_features_and_explain_most_of_their_spread(spar
     assert (within**2).to_numpy().sum() < 0.5 * (scores**2).to_numpy().sum()
 
 
+def test_duty_clusters_do_not_depend_on_the_partitioning(spark, training_dir):
+    def clusters_with(partitions):
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with configured(spark, settings):
+            return dict(predictions.vehicle_duty_clusters(spark, training_dir)["vehicle_id", "cluster_id"].collect())
+
+    assert clusters_with(2) == clusters_with(7)
+
+
 def test_a_route_learns_from_its_way_back_and_its_kin_but_not_from_held_out_trips(spark):
     trips = [
         trip(1, distance_km=200.0),
