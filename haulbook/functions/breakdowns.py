@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import UNKNOWN
-from haulbook.functions.json_text import is_json, keep_last_of_repeated_keys, read_json
+from haulbook.functions.json_text import is_json, keep_last_of_repeated_keys, read_json, read_object
 from haulbook.functions.numbers import sum_of
 from haulbook.functions.text import let
 from haulbook.schemas import BREAKDOWN
@@ -33,7 +33,7 @@ def breakdown_in_reply(reply: Column) -> Column:
     def parse(text: Column) -> Column:
         percents = keep_last_of_repeated_keys(read_json(text, BREAKDOWN))
         # A value that is no number does no harm if its key is repeated with one that is.
-        last_values = F.to_json(keep_last_of_repeated_keys(read_json(text, "map<string, variant>")))
+        last_values = F.to_json(keep_last_of_repeated_keys(read_object(text)))
         no_entries = F.create_map().cast(BREAKDOWN)
         return F.when(is_json(text), F.coalesce(percents, read_json(last_values, BREAKDOWN), no_entries))
 

@@ -8,7 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulbook.domain import UNKNOWN
-from haulbook.functions.json_text import is_json, json_number, keep_last_of_repeated_keys, read_json
+from haulbook.functions.json_text import (
+    JSON_STRING,
+    is_json,
+    json_number,
+    keep_last_of_repeated_keys,
+    read_json,
+    read_object,
+)
 from haulbook.functions.numbers import cell_number
 from haulbook.functions.text import empty_to_null, let
 
@@ -22,7 +29,6 @@ EXPORTED_NUMBER_COLUMNS = {name: column.lower() for name, column in NUMBER_COLUM
 
 # From the first "[" to the last "]", across lines.
 _OUTERMOST_LIST = r"(?s)\A[^\[]*+(\[.*\])"
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def list_in_reply(reply: Column) -> Column:
@@ -43,11 +49,11 @@ def rows_in_reply(reply: Column) -> Column:
 
 def _objects_among(text: Column) -> Column:
     """Read a list element by element. Strings are blanked to tell an object from a string that spells one."""
-    outlines = read_json(F.regexp_replace(text, _JSON_STRING, '""'), "array<string>")
+    outlines = read_json(F.regexp_replace(text, JSON_STRING, '""'), "array<string>")
     return F.zip_with(
         outlines,
         read_json(text, "array<string>"),
-        lambda outline, element: F.when(outline.startswith("{"), read_json(element, "map<string, variant>")),
+        lambda outline, element: F.when(outline.startswith("{"), read_object(element)),
     )
 
 

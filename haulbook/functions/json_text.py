@@ -10,6 +10,12 @@ from haulbook.functions.text import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+JSON_STRING = f'"{_STRING_CONTENT}"'
+
+# From where the last match ended up to the opening quote of the next string that is no key.
+_UP_TO_TEXT_VALUE = rf'\G((?:[^"]++|{JSON_STRING}\s*+:)*+")'
+
 
 def read_json(text: Column, schema: str | MapType) -> Column:
     """``from_json`` without Spark's extensions to the JSON syntax."""
@@ -39,6 +45,23 @@ def list_under(text: Column, key: str, element_type: str) -> Column:
     return F.when(is_json(text), F.coalesce(at_once, one_by_one))
 
 
+def read_object(text: Column) -> Column:
+    """A valid JSON object as a map to parsed values, its own repeated keys still in it.
+
+    Spark refuses to parse a value that has a repeated key inside. In such an object, nested values are kept as their
+    text, and the strings are marked for a moment so that they are not taken for the numbers they may spell.
+    """
+
+    def parse(_: Column, value: Column) -> Column:
+        nested = F.regexp_replace(value, f'{_UP_TO_TEXT_VALUE}s({_STRING_CONTENT}")', "$1$2")
+        as_text = F.when(value.startswith("s"), F.substr(value, F.lit(2))).when(value.rlike(r"\A[\[{]"), nested)
+        return F.coalesce(as_text.cast("variant"), F.try_parse_json(value))
+
+    marked = F.regexp_replace(text, f'{_UP_TO_TEXT_VALUE}({_STRING_CONTENT}")', "$1s$2")
+    one_by_one = F.transform_values(read_json(marked, "map<string, string>"), parse)
+    return F.coalesce(read_json(text, "map<string, variant>"), one_by_one)
+
+
 def json_number(value: Column) -> Column:
     """A parsed JSON value as a double if it is a number. Text and truth values, which would cast too, give null."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
