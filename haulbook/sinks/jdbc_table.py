@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from haulbook.storage import materialize
+
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 
 
@@ -17,7 +19,8 @@ class JdbcTable:
 
     The executors fill ``<table>_staging`` in parallel, and one transaction then swaps those rows in, so readers never
     see half a load. A retried task can stage its rows twice; the table therefore holds distinct rows only. Keys must
-    not be null. ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``.
+    not be null. ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``. Text
+    columns hold ``text_length`` characters; a load with a longer value is refused beforehand, naming the column.
     """
 
     def __init__(
@@ -39,6 +42,7 @@ class JdbcTable:
         self.keys = list(keys)
         self.schema = schema
         self.options = dict(options or {})
+        self.text_length = text_length
         self._texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
         self._text_types = ", ".join(f"{name} VARCHAR({text_length})" for name in self._texts)
         self._write(spark.createDataFrame([], schema), table, "ignore")
@@ -52,9 +56,10 @@ class JdbcTable:
         cleared = keys.select(*self.keys, F.lit(1).alias("is_cleared"))
         inserted = rows.select(*self.schema.names, F.lit(0).alias("is_cleared"))
         # Spark binds null text as a large object, which some databases refuse for VARCHAR; a marker stands in for it.
-        null_marker = uuid.uuid4().hex
-        staged = inserted.unionByName(cleared, allowMissingColumns=True).fillna(null_marker)
-        self._write(staged, staging, "overwrite")
+        null_marker = uuid.uuid4().hex[: self.text_length]
+        staged = materialize(inserted.unionByName(cleared, allowMissingColumns=True), "database-load")
+        self._check_lengths(staged)
+        self._write(staged.fillna(null_marker), staging, "overwrite")
 
         with self._transaction() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
@@ -74,6 +79,12 @@ class JdbcTable:
                 f"SELECT DISTINCT {values} FROM {staging} WHERE {quoted['is_cleared']} = 0"
             )
 
+    def _check_lengths(self, rows: DataFrame) -> None:
+        longest = rows.agg(F.count("*"), *(F.max(F.length(name)).alias(name) for name in self._texts)).first()
+        for name in self._texts:
+            if (longest[name] or 0) > self.text_length:
+                raise ValueError(f"{name} holds {longest[name]} characters, but text_length is {self.text_length}")
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("createTableColumnTypes", self._text_types) if self._text_types else rows.write
         writer.jdbc(self.url, table, mode, self.options)

@@ -116,6 +116,14 @@ def test_clean_vehicles_load_into_a_database(spark, odd_dir, database_url):
     assert_same_rows(load_clean_vehicles(spark, odd_dir, target), expected_rows("load_clean_vehicles", odd_dir))
 
 
+def test_text_too_long_for_the_database_is_refused_by_column_and_changes_nothing(spark, rows, database_url):
+    table = JdbcTable(spark, database_url, "short_names", ["name"], SCHEMA, text_length=40)
+    table.replace(rows(), rows(("a", 1)))
+    with pytest.raises(ValueError, match="name holds 41 characters"):
+        table.replace(rows(("a", 1)), rows(("b" * 41, 2)))
+    assert table.read().collect() == [("a", 1)]
+
+
 def test_a_table_name_cannot_carry_sql(spark, database_url):
     with pytest.raises(ValueError, match="plain table name"):
         JdbcTable(spark, database_url, "amounts; DROP TABLE x", ["name"], SCHEMA)
