@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.jobs import (
@@ -16,6 +17,7 @@ from haulbook.jobs import (
     incremental,
     ingest,
     ingest_text,
+    mend,
     merge,
     migrate,
     register,
@@ -30,9 +32,10 @@ from haulbook.session import STREAM_SETTINGS, build_session
 from haulbook.sinks.folders import publish
 from haulbook.sinks.jdbc_table import JdbcTable
 from haulbook.sinks.keyed_table import KeyedTable
-from haulbook.sources.landing import arriving_rows, landing_files
+from haulbook.sources.landing import arriving_rows
 from haulbook.sources.tables import Tables
 from haulbook.storage import temporary_scratch
+from haulbook.streaming import arrivals
 from haulbook.streaming.confirmation import start_confirmations
 from haulbook.streaming.ingest import start_ingest
 from haulbook.streaming.totals import start_quarter_totals, start_upload_counts
@@ -59,6 +62,10 @@ _RULES = {
     "--read-dates": {"action": "store_true", "help": "order trips by the day meant, not by the date as typed"},
     "--check-receipt-jurisdictions": {"action": "store_true", "help": "flag purchases outside the provinces too"},
 }
+_MODELS = {
+    f"--{role}": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": f"the function that {task}"}
+    for role, task in {"tidier": "tidies rows", "splitter": "splits routes", "reader": "reads photos"}.items()
+}
 
 # Each stream of table rows: how it is started, the tables it reads, and the table it keeps.
 _ROW_STREAMS = {
@@ -108,6 +115,14 @@ def _chosen[Choices](kind: type[Choices], given: Namespace) -> Choices:
     return kind(**{name: value for name, value in values.items() if value is not None})
 
 
+def _models(given: Namespace) -> list[Model | None]:
+    return [ask and Model(ask) for ask in (given.tidier, given.splitter, given.reader)]
+
+
+def _pause_seconds(given: Namespace) -> float | None:
+    return pd.Timedelta(given.interval).total_seconds() if given.interval else None
+
+
 def _summarise(rows: DataFrame, *by: str) -> None:
     rows.groupBy(*by).count().orderBy(*by, "count").show(100, truncate=False)
 
@@ -119,17 +134,10 @@ def register_files(spark: SparkSession, given: Namespace) -> None:
         print(f"{name}: {uploads.count()} files")
 
 
-@_command(
-    _FOLDERS,
-    {
-        f"--{role}": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": f"the function that {task}"}
-        for role, task in {"tidier": "tidies rows", "splitter": "splits routes", "reader": "reads photos"}.items()
-    },
-)
+@_command(_FOLDERS, _MODELS)
 def ask_models(spark: SparkSession, given: Namespace) -> None:
     """Ask outside models what has no recorded reply yet, and store the replies."""
-    models = (ask and Model(ask) for ask in (given.tidier, given.splitter, given.reader))
-    consult_models.consult_models(spark, given.input, given.output, *models)
+    consult_models.consult_models(spark, given.input, given.output, *_models(given))
 
 
 @_command(_FOLDERS, _INGEST)
@@ -180,6 +188,36 @@ def migrate_trips(spark: SparkSession, given: Namespace) -> None:
     _summarise(migrate.migrate_struct_trips(spark, given.legacy, given.output))
 
 
+@_command({"legacy": {"help": "folder of older receipt files"}, "output": _FOLDERS["output"]})
+def migrate_receipts(spark: SparkSession, given: Namespace) -> None:
+    """Convert receipt files without ids into one table."""
+    _summarise(migrate.migrate_receipts(spark, given.legacy, given.output))
+
+
+@_command(
+    {"trips": {"help": "folder of older trip files"}, "receipts": {"help": "folder of older receipt files"}},
+    {"output": _FOLDERS["output"]},
+    _RULES,
+)
+def adopt_archive(spark: SparkSession, given: Namespace) -> None:
+    """Convert older trip and receipt files, and validate the result."""
+    rules = replace(_chosen(Rules, given), tie_break=end_to_end.FILE_ORDER)
+    adopted = migrate.adopt_archive(spark, given.trips, given.receipts, given.output, rules)
+    _summarise(adopted.validated.verdicts, VERDICT)
+
+
+@_command(_FOLDERS, _RULES)
+def mend_records(spark: SparkSession, given: Namespace) -> None:
+    """Remove repeats, fill missing readings and provinces, and validate again."""
+    _summarise(mend.mend_and_revalidate(spark, given.input, given.output, _chosen(Rules, given)), "outcome")
+
+
+@_command(_FOLDERS)
+def reassign_logs(spark: SparkSession, given: Namespace) -> None:
+    """Give logs filed under the placeholder back to the vehicles whose odometers they continue."""
+    _summarise(mend.reassign_placeholder_logs(spark, given.input, given.output), "status")
+
+
 @_command(_FOLDERS, _RULES)
 def validate_fleet(spark: SparkSession, given: Namespace) -> None:
     """Validate trips against receipts and write anomalous and clean vehicles apart."""
@@ -205,12 +243,13 @@ def validate_months(spark: SparkSession, given: Namespace) -> None:
     {"input": _FOLDERS["input"], "target": {"help": "path of a keyed table, or the table's name with --jdbc-url"}},
     _RULES,
     {"--jdbc-url": {"help": "load into this database"}, "--processed-before": {"help": "leave out later records"}},
+    {"--text-length": {"type": int, "default": 1024, "help": "characters that the database's text columns hold"}},
 )
 def load_clean(spark: SparkSession, given: Namespace) -> None:
     """Bring the table of clean vehicles' rows up to date."""
     target = given.target
     if given.jdbc_url:
-        target = JdbcTable(spark, given.jdbc_url, given.target, ["vehicle_id"], CLEAN_ROWS)
+        target = JdbcTable(spark, given.jdbc_url, given.target, ["vehicle_id"], CLEAN_ROWS, None, given.text_length)
     incremental.load_clean_vehicles(spark, given.input, target, given.processed_before, _chosen(Rules, given))
 
 
@@ -267,10 +306,32 @@ def stream_ingest(spark: SparkSession, given: Namespace) -> None:
     feed = (ingest.log_feed if given.uploads == "logs" else ingest.invoice_feed)(inputs, _chosen(IngestOptions, given))
     table = feed.uploads_table
     if given.landing:
-        uploads = landing_files(spark, given.landing, register.FILE_PATTERNS[table], given.files_per_batch)
+        watcher = arrivals.Watcher(spark, feed, given.landing, given.output, register.FILE_PATTERNS[table])
+        arrivals.watch([watcher], _pause_seconds(given))
+        _summarise(watcher.report.read(), "status")
     else:
         uploads = arriving_rows(spark, inputs.path(table), TABLES[table], given.files_per_batch)
-    _summarise(start_ingest(uploads, feed, given.output, given.interval).result())
+        _summarise(start_ingest(uploads, feed, given.output, given.interval).result())
+
+
+@_command(
+    {"logs": {"help": "folder that workbooks land in"}, "invoices": {"help": "folder that invoice documents land in"}},
+    {"input": {"help": "folder that holds the gazetteer"}, "output": _FOLDERS["output"]},
+    _MODELS,
+    {"--interval": _PACE["--interval"], "--retry-failed": {"action": "store_true", "help": "try failed files again"}},
+    {flag: _INGEST[flag] for flag in ("--replies-dir", "--unit-aware")},
+)
+def watch(spark: SparkSession, given: Namespace) -> None:
+    """Ingest new and overwritten files as they land, asking the models about each."""
+    options, (tidier, splitter, reader) = _chosen(IngestOptions, given), _models(given)
+    logs = arrivals.asking_log_feed(Tables(spark, given.input)["gazetteer"], given.output, tidier, splitter, options)
+    invoices = arrivals.asking_invoice_feed(spark, given.output, reader, options)
+    watchers = [
+        arrivals.Watcher(spark, feed, folder, given.output)
+        for feed, folder in ((logs, given.logs), (invoices, given.invoices))
+    ]
+    arrivals.watch(watchers, _pause_seconds(given), given.retry_failed)
+    _summarise(arrivals.landing_summary(*watchers), "kind", "status")
 
 
 @_command({"name": {"choices": sorted(_ROW_STREAMS)}}, _FOLDERS, _PACE)

@@ -38,6 +38,9 @@ UNKNOWN_FUEL = "UNKNOWN"
 UNDATED = "undated"
 PLACEHOLDER_VEHICLE = "abcd"
 
+# How receipts and the vehicle register spell the two fuels, in upper case.
+FUEL_SPELLINGS = {"diesel": ["DIESEL", "DIÉSEL", "ULSD"], "gasoline": ["GASOLINE", "REGULAR"]}
+
 # Unit conversions; gallons are US gallons.
 MILES_PER_KM = 0.621371
 GALLONS_PER_LITER = 0.264172

@@ -155,8 +155,15 @@ def distance_mismatches(trips: DataFrame) -> DataFrame:
 
 
 def repair_readings(trips: DataFrame) -> DataFrame:
-    """Fill missing (zero) readings from the trip's distance, or else carry on from the rows above it in its file.
+    """Every trip's id with its readings as :func:`with_repaired_readings` has them, and the kind of ``repair``."""
+    repaired = with_repaired_readings(trips).select("trip_id", "repaired_start", "repaired_end", "repair")
+    return repaired.toDF("trip_id", "start_odometer", "end_odometer", "repair")
 
+
+def with_repaired_readings(trips: DataFrame) -> DataFrame:
+    """Add ``repaired_start``, ``repaired_end`` and ``repair``: ``none``, ``distance``, ``carried`` or ``unknown``.
+
+    A missing (zero) reading is filled from the trip's distance, or else carried on from the rows above it in its file.
     A run of trips without any reading continues from the last trip that had one. Its readings are that trip's end
     plus the distance of the run so far, which is a difference of running sums and needs no row-by-row pass.
     """
@@ -177,8 +184,8 @@ def repair_readings(trips: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return ordered.rows.select(
-        "trip_id",
-        F.coalesce(own_start, carried).alias("start_odometer"),
-        F.coalesce(own_end, carried + distance).alias("end_odometer"),
+        *trips.columns,
+        F.coalesce(own_start, carried).alias("repaired_start"),
+        F.coalesce(own_end, carried + distance).alias("repaired_end"),
         repair.alias("repair"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.numbers import volume_with_unit
-from haulbook.plans import receipt_audits
+from haulbook.plans import receipt_audits, register
 from haulbook.plans.receipts import answer_quality, clean_receipts, with_answers
 from haulbook.sources.tables import Tables
 
@@ -54,6 +54,18 @@ def receipts_without_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipt_audits.without_nearby_trip(*Tables(spark, data_dir).records())
 
 
+def tank_capacity_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, or a day's purchases together, that the vehicle's tanks cannot hold."""
+    tables = Tables(spark, data_dir)
+    return register.capacity_breaches(tables["fuel_receipts"], tables["vehicles"])
+
+
+def vehicle_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles without records, records of unregistered vehicles, and fuel that the engine cannot burn."""
+    tables = Tables(spark, data_dir)
+    return register.register_audit(tables["vehicles"], *tables.records())
+
+
 def infer_receipt_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For receipts without a province, the one where the vehicle last arrived."""
     return receipt_audits.infer_jurisdictions(*Tables(spark, data_dir).records())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulbook.jobs import bookkeeping
+from haulbook.jobs import bookkeeping, mend
 from haulbook.plans import chains, odometer, towns, trip_audits
 from haulbook.sources.tables import Tables
 from haulbook.storage import scratch_folder
@@ -52,6 +52,11 @@ def odometer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.odometer_chains(_trips(spark, data_dir))
 
 
+def placeholder_file_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log filed under the placeholder vehicle, with the named vehicle whose odometer it continues."""
+    return mend.reassign_placeholder_logs(spark, data_dir, scratch_folder(spark, "reassigned"))
+
+
 def split_percent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose breakdown loses, inflates or misplaces distance."""
     return trip_audits.breakdown_problems(_trips(spark, data_dir))

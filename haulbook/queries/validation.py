@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.jobs import incremental, validate
+from haulbook.jobs import incremental, mend, validate
 from haulbook.plans import economy, ledger, validation
 from haulbook.plans.validation import VERDICT, Rules
 from haulbook.sources.tables import Tables
@@ -48,6 +48,11 @@ def validate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.all_rows()
 
 
+def mend_and_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeats, fill missing readings and provinces, and show which vehicles then pass validation."""
+    return mend.mend_and_revalidate(spark, data_dir, scratch_folder(spark, "mended"))
+
+
 def validate_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the validation of every processing month, and count each vehicle's written and flagged rows."""
     monthly_dir = scratch_folder(spark, "months")

@@ -189,6 +189,8 @@ SPLIT_REPLIES = [
     '{"ON": "NaN"}',
     '{"ON": "", "QC": 1}',
     '{"ON": [1], "QC": 2}',
+    '{"ON": {"a": 1, "a": 2}, "ON": 5}',
+    '{"ON": {"a": 1, "a": 2}, "ON": "5"}',
 ]
 TIDY_REPLIES = [
     None,
@@ -203,6 +205,8 @@ TIDY_REPLIES = [
     '[{"raw_Origin": "Alder", "destination": "Birch, QC", "raw_Distance_km": " 120 ", "raw_Odometer_End": ""}]',
     '[{"raw_Distance_km": "1e3"}, {"raw_Odometer_Start": true}, {"raw_Odometer_End": [1]}, {"raw_distance_km": 4}]',
     '[{"raw_Origin": "Yew", "raw_Origin": "Fir", "raw_Distance_km": 7, "origin": "Oz", "destination": ""}]',
+    '[{"raw_Distance_km": 5, "raw_Origin": "say \\"Yew\\": ", "x": {"a": "1", "a": 2}}]',
+    '[{"raw_Distance_km": "1e3", "raw_Date": null, "x": [{"a": 1, "a": 2}]}]',
     json.dumps([{"raw_Distance_km": 5}, '{"raw_Distance_km": 6}', [7]]),
 ]
 
@@ -226,6 +230,8 @@ def write_odd_tables(folder, seed=0):
             {"match_rank": rank, "city": city, "jurisdiction": code} for rank, (city, code) in enumerate(TOWNS)
         ][::-1],
         fuel_tax_rates=_rates(draw),
+        further_trips=_further_trips(draw),
+        vehicles=_register(draw),
     )
 
 
@@ -422,3 +428,40 @@ def _rates(draw):
         }
         for at in range(10)
     ]
+
+
+def _further_trips(draw):
+    """Short logs whose ends lie on a coarse grid, so that they form chains, meet at one point or just miss."""
+
+    def reading():
+        return draw.choice([0.0, *range(5000, 5060, 4)]) + draw.choice([0.0, 0.0, 1.0, 1.5])
+
+    return [
+        build.trip(
+            at,
+            vehicle_id="abcd" if at // 2 % 4 else f"T{at // 2 % 3}",
+            source_key="copy 1" if at < 4 else f"scan {at // 2}",
+            row_no=draw.randint(0, 1),
+            origin_city=draw.choice(["Alder", "ALDER", "Birch", "Yew", "Fir"]),
+            destination_city=draw.choice(["alder", "Birch", "Birch ", "Yew", "Fir"]),
+            start_odometer=reading(),
+            end_odometer=reading(),
+        )
+        for at in range(160)
+    ]
+
+
+def _register(draw):
+    tanks = [None, [], [60.0, None], [60.0, 0.0], [60.0, 40.0], [60.0, 40.0], [50.0], [120.0], [9000.0, 2000.0]]
+    starts = [date(2020, 1, 1), date(2024, 10, 1), date(2024, 10, 2), date(2025, 1, 1)]
+    names = ["abcd", "parked", "É", "t1", *(f"T{number}" for number in range(30))]
+    return [
+        {
+            "entry_id": at,
+            "vehicle_id": names[at % len(names)],
+            "valid_from": draw.choice(starts),
+            "tank_liters": draw.choice(tanks),
+            "fuel_type": draw.choice([None, "", "diesel", "Diésel", " gasoline ", "REGULAR", "\tregular", "propane"]),
+        }
+        for at in range(120)
+    ]

@@ -1,11 +1,13 @@
 """Results that validate a part of the records, by running the validation's SQL on just that part."""
 
 import tempfile
+from collections import Counter
 from operator import itemgetter
 
 from haulbook.domain import FLAG_COUNTS, INVOICE_BUCKET, LOG_BUCKET
 from haulbook.plans.validation import VERDICT
 from haulbook.queries.statements import statement
+from tests.support import plain_audits
 from tests.support.builders import write_tables
 from tests.support.compare import run_sql
 from tests.support.plain_ingest import ingested_records
@@ -48,3 +50,35 @@ def uploads_to_verdicts(data):
     in_file_order = sorted(ingested_records(data, LOG_BUCKET), key=itemgetter("object_key", "row_no"))
     trips = (dict(trip, trip_id=at, jurisdiction_breakdown=trip["breakdown"]) for at, trip in enumerate(in_file_order))
     return stated_on("vehicle_verdicts", trips, ingested_records(data, INVOICE_BUCKET))
+
+
+def mend_and_revalidate(data):
+    trips, receipts = _records(data, bool)
+    counts = Counter()
+
+    kept = {row["trip_id"] for row in stated_on("deduplicate_trips", trips)}
+    counts.update((trip["vehicle_id"], "removed_trips") for trip in trips if trip["trip_id"] not in kept)
+    mended_trips = {trip["trip_id"]: dict(trip) for trip in trips if trip["trip_id"] in kept}
+    with tempfile.TemporaryDirectory() as folder:
+        for row in plain_audits.repair_odometers(write_tables(folder, trip_records=list(mended_trips.values()))):
+            if row["repair"] in ("distance", "carried"):
+                trip = mended_trips[row["trip_id"]]
+                trip |= {name: trip[name] or round(row[name], 6) for name in ("start_odometer", "end_odometer")}
+                counts[trip["vehicle_id"], "repaired_trips"] += 1
+
+    repeats = {row["receipt_id"]: row["vehicle_id"] for row in stated_on("duplicate_receipt_claims", [], receipts)}
+    counts.update((vehicle, "removed_receipts") for vehicle in repeats.values())
+    mended_receipts = {row["receipt_id"]: dict(row) for row in receipts if row["receipt_id"] not in repeats}
+    for row in stated_on("infer_receipt_jurisdiction", mended_trips.values(), mended_receipts.values()):
+        mended_receipts[row["receipt_id"]]["jurisdiction"] = row["inferred_jurisdiction"]
+        counts[row["vehicle_id"], "placed_receipts"] += row["inferred_jurisdiction"] is not None
+
+    versions = {"flagged_before": (trips, receipts), "flagged_after": (mended_trips.values(), mended_receipts.values())}
+    for name, records in versions.items():
+        for row in stated_on("validate_fleet", *records):
+            counts[row["vehicle_id"], name] += any(row[flag] for flag in FLAG_COUNTS)
+    names = ["removed_trips", "repaired_trips", "removed_receipts", "placed_receipts", *versions]
+    for vehicle in {row["vehicle_id"] for row in (*trips, *receipts)}:
+        before, after = (counts[vehicle, name] > 0 for name in versions)
+        outcome = [["clean", "flagged"], ["cleared", "anomalous"]][before][after]
+        yield {"vehicle_id": vehicle, **{name: counts[vehicle, name] for name in names}, "outcome": outcome}

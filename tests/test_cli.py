@@ -43,6 +43,9 @@ def count_rows(spark, path):
         ("ingest-texts {inputs} {out}", "fuel_receipts"),
         ("merge-uploads receipts {inputs} {out}", "invoice_documents_report"),
         ("migrate-trips {inputs}/trip_records.parquet {out}", "trip_records"),
+        ("migrate-receipts {inputs}/fuel_receipts.parquet {out}", "fuel_receipts"),
+        ("adopt-archive {inputs}/trip_records.parquet {inputs}/fuel_receipts.parquet {out}", "clean_rows"),
+        ("mend-records {inputs} {out}; reassign-logs {out} {out}", "mending_summary"),
         ("--job-name nightly validate-fleet {inputs} {out} --whole-trips", "clean_rows"),
         ("lay-out-months {inputs} {out}/months; validate-months {out}/months {out} --first 2024-11", "clean_rows"),
         ("load-clean {inputs} {out}/clean.parquet", "clean"),
@@ -77,3 +80,11 @@ def test_a_folder_of_files_goes_to_verdicts_in_batch_and_to_trips_as_a_stream(sp
     run("stream-ingest logs {inputs} {out}/streamed --landing {out}/landing")
     assert count_rows(spark, tmp_path / "clean_rows.parquet") == 1
     assert Tables(spark, f"{tmp_path}/streamed")["trip_records"].first().source_key == "yard/T1_driver log.xlsx"
+
+
+def test_watching_without_models_uses_the_recorded_replies(spark, run, tmp_path):
+    for folder in ("logs", "invoices"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "invoices" / "T1_fuel.docx").write_bytes(build.document(PHOTO))
+    run("watch {out}/logs {out}/invoices {inputs} {out} --replies-dir {inputs}")
+    assert count_rows(spark, tmp_path / "fuel_receipts.parquet") == 1

@@ -10,14 +10,18 @@ from haulbook.queries.catalog import QUERIES
 from tests.support.builders import write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows, has_exact_result
+from tests.support.shapes import Shapes
 
+SHAPES = Shapes()
 EXACT = [name for name in QUERIES if has_exact_result(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_query_returns_the_stated_rows_without_cross_joins_or_python_per_row(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, expected_rows(name, data_dir))
+    result, expected = QUERIES[name](spark, data_dir), expected_rows(name, data_dir)
+    SHAPES.assert_columns(name, result)
+    assert_same_rows(result, expected)
+    SHAPES.assert_key(name, expected)
     result.explain()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
@@ -37,5 +41,7 @@ def test_only_estimates_and_predictions_lack_an_exact_result():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_an_empty_result_with_the_declared_columns(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_tables(tmp_path))
+    SHAPES.assert_columns(name, result)
+    assert result.collect() == []
