@@ -29,13 +29,13 @@ _BISECTIONS = 50
 class MixTarget:
     """Even the sources out until the entropy is reached or a source would be repeated too often, whichever is first."""
 
-    entropy: float = 0.95  # of the weights, as a share of the largest possible
+    entropy_gain: float = 0.75  # the target entropy, from the corpus's own at 0 to that of equal weights at 1
     max_epochs: float = 4.0  # the most often that any source may be read
     budget_tokens: int | None = None  # the size of the mix; by default that of the corpus
 
     def __post_init__(self):
-        if not 0 <= self.entropy <= 1 or self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
-            raise ValueError("entropy must be between 0 and 1, max_epochs positive and budget_tokens not negative")
+        if not 0 <= self.entropy_gain <= 1 or self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
+            raise ValueError("entropy_gain must be from 0 to 1, max_epochs positive and budget_tokens not negative")
 
 
 def mix_sources(
@@ -94,7 +94,7 @@ def solve_exponent(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) ->
     def entropy(exponent: float) -> float:
         return -(weights(exponent) * np.log(weights(exponent))) @ sources
 
-    wanted = target.entropy * math.log(sources.sum())
+    wanted = entropy(1) + target.entropy_gain * (math.log(sources.sum()) - entropy(1))
     for_entropy = _bisect(lambda exponent: entropy(exponent) < wanted)
     for_epochs = _bisect(lambda exponent: (weights(exponent) * budget / sizes).max() <= target.max_epochs)
     return max(for_entropy, for_epochs)

@@ -22,12 +22,16 @@ def weights_at(exponent):
     return tempered / tempered.sum()
 
 
+def entropy(weights):
+    return -weights @ np.log(weights)
+
+
 def test_the_exponent_meets_the_entropy_unless_the_repetition_limit_comes_first():
-    weights = weights_at(solve_exponent(SIZES, SOURCES, MixTarget(entropy=0.8, max_epochs=100)))
-    assert -weights @ np.log(weights) == pytest.approx(0.8 * math.log(5))
-    weights = weights_at(solve_exponent(SIZES, SOURCES, MixTarget(entropy=0.8, max_epochs=3)))
+    weights = weights_at(solve_exponent(SIZES, SOURCES, MixTarget(entropy_gain=0.5, max_epochs=100)))
+    assert entropy(weights) == pytest.approx((entropy(weights_at(1)) + math.log(5)) / 2)
+    weights = weights_at(solve_exponent(SIZES, SOURCES, MixTarget(entropy_gain=0.5, max_epochs=3)))
     assert weights[-1] * 100_000 / 1_000 == pytest.approx(3)
-    assert solve_exponent(SIZES, SOURCES, MixTarget(entropy=0.1)) == 1
+    assert solve_exponent(SIZES, SOURCES, MixTarget(entropy_gain=0)) == pytest.approx(1)
 
 
 def test_a_budget_that_the_corpus_cannot_fill_is_refused():
@@ -59,7 +63,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_partitioning(skewed):
 
 
 def test_of_awkward_rows_all_with_tokens_are_drawn_once_when_nothing_is_to_be_evened_out(awkward):
-    mix = mix_sources(awkward, MixTarget(entropy=0)).select("doc_id", "source", "epoch", "block")
+    mix = mix_sources(awkward, MixTarget(entropy_gain=0)).select("doc_id", "source", "epoch", "block")
     assert in_order(mix.collect()) == in_order((row[0], row[3], 0, "mine") for row in AWKWARD_ROWS[3:])
 
 
