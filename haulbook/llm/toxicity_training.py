@@ -37,8 +37,8 @@ def fit_toxicity_model(
 
     A word or stem becomes a term if it stands in toxic documents more often than chance could explain for any of the
     words. Words of clean documents that would pass for misspelt terms are remembered as ordinary. ``seed_words`` are
-    terms in any case. Null ids, labels and texts are skipped, and a document with several labels is toxic if one says
-    so. Without any labels the model consists of the seeds and the prior curve.
+    terms in any case. Null ids, labels and texts are skipped, and a repeated id counts once, as toxic if any label
+    says so. Without any labels the model consists of the seeds and the prior curve.
     """
     sample = _sample(docs, labels, training.max_documents)
     counts = map_chunks(sample, _count_words, "text string, toxic long, clean long")
@@ -64,9 +64,10 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     chosen = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
-    texts = materialize(texts, "labelled-texts")
+    one_per_id = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    texts = materialize(one_per_id, "labelled-texts")
 
-    minima = map_chunks(texts, _family_hashes, "doc_id long, family long").distinct()
+    minima = map_chunks(texts, _family_hashes, "doc_id long, family long")
     leads = minima.withColumn("leads", F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("family")))
     leaders = leads.groupBy("doc_id").agg(F.bool_and("leads").alias("leads")).where("leads")
     return texts.join(F.broadcast(materialize(leaders, "family-leaders")), "doc_id", "left_semi")
