@@ -19,6 +19,9 @@ MAX_BLOCK_BYTES = Limit("spark.haulbook.llm.maxBlockBytes", 256 * 2**20)
 _LARGEST_CODE = 127
 _POINT_OVERHEAD_BYTES = 16
 
+# Within these scales, no product of codes leaves the range of single precision.
+_SCALE_RANGE = 1e-35, 1e30
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``embedding`` and ``node``, a hash of the vector, for the rows with an id and a usable vector."""
@@ -47,7 +50,7 @@ class Points:
                 values[expand(batch["embedding"].value_lengths().to_numpy())] = batch["embedding"].flatten().to_numpy()
                 largest = np.abs(values).max(axis=1, keepdims=True)
                 codes = np.rint(values / largest * _LARGEST_CODE).astype(np.int8)
-                scales = (largest[:, 0] / _LARGEST_CODE).astype(np.float32)
+                scales = (largest[:, 0] / _LARGEST_CODE).clip(*_SCALE_RANGE).astype(np.float32)
                 yield pa.record_batch({"node": batch["node"], "code": list(map(bytes, codes)), "scale": scales})
 
         coded = vectors.select("node", "embedding").mapInArrow(quantise, "node long, code binary, scale float")
