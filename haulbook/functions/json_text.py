@@ -36,13 +36,21 @@ def is_json(text: Column) -> Column:
 def list_under(text: Column, key: str, element_type: str) -> Column:
     """The list that a JSON object holds under ``key``; null without one, or unless all the text is valid JSON.
 
-    One element of the wrong type makes Spark give up the whole list. It is then read element by element, so that the
-    others keep their values and their positions.
+    A regular text is checked and read in one parse, followed by its digest as in :func:`is_json`. But one element of
+    the wrong type makes Spark give up the whole list. It is then read element by element, so that the others keep their
+    values and their positions.
     """
+    digest = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"digest":'), digest.cast("string"), F.lit("}]"))
+
+    def if_intact(parts: Column) -> Column:
+        return F.when(F.slice(parts["digest"], 2, 2) == F.array(digest), F.get(parts, 0)[key])
+
+    regular = let(read_json(sealed, f"array<struct<{key}: array<{element_type}>, digest: long>>"), if_intact)
     at_once = read_json(text, f"{key} array<{element_type}>")[key]
     elements = read_json(text, f"{key} array<string>")[key]
     one_by_one = F.transform(elements, lambda element: read_json(element, element_type))
-    return F.when(is_json(text), F.coalesce(at_once, one_by_one))
+    return F.coalesce(regular, F.when(is_json(text), F.coalesce(at_once, one_by_one)))
 
 
 def read_object(text: Column) -> Column:
