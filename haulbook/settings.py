@@ -22,7 +22,7 @@ MIN_SLICE_ROWS = Limit("spark.haulbook.minSliceRows", 20_000)
 # The most trips or edges that one task is given to link in memory.
 MAX_TASK_ROWS = Limit("spark.haulbook.maxTaskRows", 100_000)
 
-# The most pairs of a log day and a purchase day that one join key may produce before it is tiled.
+# The most pairs, such as of a log day and a purchase day, that one join key may produce before it is tiled.
 MAX_TILE_PAIRS = Limit("spark.haulbook.maxTilePairs", 20_000)
 
 # The largest gazetteer that is compiled into the query plan; a larger one is joined.
