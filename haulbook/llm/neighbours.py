@@ -6,13 +6,15 @@ codes; what it finds is scored again exactly, on the original vectors.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import bounds_of, expand
@@ -28,8 +30,8 @@ _WALKS = "start long, beam array<long>, scores array<float>, open array<long>"
 
 @dataclass(frozen=True)
 class Search:
-    beam: int = 256  # the nodes that a walk keeps; more raise recall and cost
-    patience: int = 48  # a walk ends when a step finds nothing among its best so many
+    beam: int = 320  # the nodes that a walk keeps; more raise recall and cost
+    settled_share: float = 0.25  # a walk ends once a step replaces no more than this share of its beam
 
 
 def nearest_neighbours(
@@ -47,33 +49,53 @@ def nearest_neighbours(
     if not 0 < k < search.beam:
         raise ValueError("k must be positive and smaller than the beam")
     vectors, queries = usable_vectors(embeddings), usable_vectors(embeddings.where(is_query)).distinct()
-    points = Points.of(vectors)
-    links = materialize(neighbourhoods(build_graph(points, descent), descent.degree).drop("new_members"), "links")
-    found = _walk(queries.select("node").distinct(), points, links, 2 * descent.degree, search)
+    starts = queries.select("node").distinct()
+    with _fixed_plans(embeddings.sparkSession):
+        points = Points.of(vectors)
+        links = materialize(neighbourhoods(build_graph(points, descent), descent.degree).drop("new_members"), "links")
+        found = _walk(links.join(starts, "node"), points, links, 2 * descent.degree, search)
 
     # Of equal vectors only the lowest ids can win: k of them, and one more in case it is the query itself.
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     contenders = vectors.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
-    candidates = join_lookup(found.select("start", F.explode("beam").alias("node")), contenders, ["node"], "inner")
+    others = found.select("start", F.explode("beam").alias("node")).where("node != start")
+    reached = others.union(starts.select("node", "node"))
+    candidates = join_lookup(reached, contenders, ["node"], "inner")
     pairs = join_lookup(queries.toDF("query_id", "query", "start"), candidates, ["start"], "inner")
     scored = pairs.where("query_id != vec_id").groupBy("query_id", "vec_id").agg(F.max(_inner_product()).alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+@contextmanager
+def _fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Switch adaptive execution off in the session for the length of a block.
+
+    The passes and steps join on keys that cannot be hot, so it has nothing to split. It would only plan each of them
+    anew after every shuffle, and pack their blocks, which are small but laborious, into too few tasks.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def _inner_product() -> Column:
     products = F.array_compact(F.zip_with("query", "embedding", lambda a, b: a.cast("double") * b.cast("double")))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _walk(starts: DataFrame, points: Points, links: DataFrame, links_per_node: int, search: Search) -> DataFrame:
-    """Walk from each node of ``starts`` towards its own vector. Returns every ``start`` with its final ``beam``."""
+    """Walk from the links of each of the ``starts`` towards its vector. Returns every ``start`` with its ``beam``."""
     nothing = F.array()
     walks = starts.select(
         F.col("node").alias("start"),
         nothing.cast("array<long>").alias("beam"),
         nothing.cast("array<float>").alias("scores"),
-        F.array("node").alias("open"),
+        F.col("members").alias("open"),
     )
     is_going = F.size("open") > 0
     ended = None
@@ -115,9 +137,8 @@ def _advance(walks: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
         points.rows_of(walks["start"].to_numpy()), *(walks[name].to_numpy() for name in advanced)
     ):
         lists = opened_nodes.get_indexer(frontier)
-        lists = lists[lists >= 0]
         which, place = expand(link_counts[lists])
-        rows = pd.unique(np.append(link_rows[link_bounds[lists][which] + place], start))
+        rows = pd.unique(link_rows[link_bounds[lists][which] + place])
         new_scores = points.codes(rows) @ points.codes(start) * points.scales[rows]
 
         floor = scores[-1] if len(beam) == search.beam else -np.inf
@@ -128,6 +149,6 @@ def _advance(walks: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
         is_new = best >= len(beam)
         advanced["beam"].append(nodes[best])
         advanced["scores"].append(scores[best])
-        advanced["open"].append(nodes[best][is_new & is_new[: search.patience].any()])
+        advanced["open"].append(nodes[best][is_new & (is_new.mean() > search.settled_share)])
     columns = {name: pa.array(lists, walks[name].type) for name, lists in advanced.items()}
     return pa.table({"start": walks["start"], **columns})
