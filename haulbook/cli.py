@@ -77,7 +77,7 @@ _ROW_STREAMS = {
 }
 _PACE = {
     "--interval": {"help": "run a batch this often, like '5 minutes' (default: catch up and stop)"},
-    "--files-per-batch": {"type": int, "help": "the most new files that one batch takes from a folder"},
+    "--files-per-batch": {"type": int, "help": "the most new Parquet files that one batch takes from a table"},
 }
 
 

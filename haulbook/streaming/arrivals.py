@@ -44,6 +44,7 @@ class Watcher:
     def __init__(self, spark: SparkSession, feed: Feed, landing_dir: str, output_dir: str, pattern: str = "*"):
         outputs = Tables(spark, output_dir)
         self.spark, self.feed, self.landing_dir, self.pattern = spark, feed, landing_dir, pattern
+        self._extractor = feed.extractor.for_stream()
         self.records = feed.store(outputs)
         self.report = KeyedTable(spark, outputs.path(f"{feed.uploads_table}_landed"), ["object_key"], FILE_REPORT)
 
@@ -56,8 +57,8 @@ class Watcher:
             _log.info("%d files in %s are new or changed", count, self.landing_dir)
             if count:
                 uploads = materialize(with_file_bytes(due, self.landing_dir), "uploads")
-                files = materialize(self.feed.extractor.assess(uploads), "files")
-                self.records.upsert(self.feed.extractor.records(files))
+                files = materialize(self._extractor.assess(uploads), "files")
+                self.records.upsert(self._extractor.records(files))
                 self.report.upsert(file_report(self.feed, files))
             return count
 

@@ -1,6 +1,7 @@
 """A tiny fleet whose papers the job tests change from run to run. It is all made up."""
 
 from datetime import date, timedelta
+from operator import itemgetter
 
 from haulbook.domain import INVOICE_BUCKET, LOG_BUCKET
 from tests.support import builders as build
@@ -12,6 +13,9 @@ TOWNS = [
 PHOTO = b"photo of a receipt"
 PHOTO_READING = build.reading(DATE="Oct 1, 2024", VOLUME="100 L", TOTAL_PRICE="$180", LOCATION="Alder, ON")
 
+# A tidier that hands its rows back as they are.
+echo_rows = itemgetter("rows_json")
+
 
 def log(*distances, destination="Alder"):
     """A workbook with one trip per distance, on consecutive days and an unbroken odometer."""

@@ -53,7 +53,7 @@ def count_rows(spark, path):
         ("tax-return {inputs} {out}", "return_lines"),
         ("deduplicate {inputs} {out}", "kept_trips"),
         ("query daily_fuel_totals {inputs} {out}", "daily_fuel_totals"),
-        ("ask-models {inputs} {out} --tidier builtins:str", "cleanup_replies"),
+        ("ask-models {inputs} {out} --tidier tests.support.scenarios:echo_rows", "cleanup_replies"),
     ],
 )
 def test_command_writes_its_table(spark, run, tmp_path, lines, table):
