@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.arrays import distinct, mix
@@ -68,8 +68,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     texts = materialize(one_per_id, "labelled-texts")
 
     minima = map_chunks(texts, _family_hashes, "doc_id long, family long")
-    leads = minima.withColumn("leads", F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("family")))
-    leaders = leads.groupBy("doc_id").agg(F.bool_and("leads").alias("leads")).where("leads")
+    firsts = minima.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
+    leaders = firsts.groupBy("doc_id").count().where(F.col("count") == _FAMILY_HASHES)
     return texts.join(F.broadcast(materialize(leaders, "family-leaders")), "doc_id", "left_semi")
 
 
