@@ -69,9 +69,14 @@ def number_in(row: Column, column: str) -> Column:
     return F.when(row.isNotNull(), F.coalesce(row[column]["number"], cell_number(row[column]["text"])))
 
 
-def is_rejected(row: Column) -> Column:
-    """Whether a row's distance or one of its odometer readings is unreadable."""
-    distance, start, end = (number_in(row, column) for column in NUMBER_COLUMNS.values())
+def numbers_in(row: Column) -> Column:
+    """A struct of a row's distance and its two odometer readings, each as :func:`number_in` reads it."""
+    return F.struct(*(number_in(row, column).alias(name) for name, column in NUMBER_COLUMNS.items()))
+
+
+def is_rejected(numbers: Column) -> Column:
+    """Whether one of the :func:`numbers_in` a row is unreadable."""
+    distance, start, end = (numbers[name] for name in NUMBER_COLUMNS)
     return distance.isNull() | start.isNull() | end.isNull()
 
 

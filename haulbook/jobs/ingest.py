@@ -1,7 +1,7 @@
 """Ingesting uploaded workbooks and invoice documents into the trip and receipt tables."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import Literal
@@ -23,6 +23,9 @@ from haulbook.storage import materialize, materialize_counted
 
 _log = logging.getLogger(__name__)
 
+# Below this share of all uploads, picking the due files' recorded replies first is taken to beat parsing every reply.
+_FEW_UPLOADS = 0.25
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -130,7 +133,8 @@ def assess_files(feed: Feed, inputs: Tables, options: IngestOptions, store: Keye
     """Open the current upload of each key that is due. An announced key without any upload is ``missing``.
 
     Picking the files never shuffles their bytes. Ids counted to be few are broadcast into the scan; if there are more,
-    every file is opened where it is read and the results are picked instead.
+    every file is opened where it is read and the results are picked instead. A run that takes only a small share of
+    the uploads parses only their recorded replies.
     """
     due = current_versions(inputs[feed.uploads_table])
     if options.trigger != "stored":
@@ -148,7 +152,9 @@ def assess_files(feed: Feed, inputs: Tables, options: IngestOptions, store: Keye
         # Where uploads are numbered as they come, this lets the scan skip the older ones.
         uploads = uploads.where(F.col("upload_id") >= due_ids.agg(F.min("upload_id")).first()[0])
     if count <= MAX_BROADCAST_IDS.of(inputs.spark):
-        assessed = feed.extractor.assess(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
+        are_few = is_incremental or count < _FEW_UPLOADS * inputs[feed.uploads_table].count()
+        extractor = replace(feed.extractor, incremental=True) if are_few else feed.extractor
+        assessed = extractor.assess(uploads.join(F.broadcast(due_ids), "upload_id", "left_semi"))
     else:
         assessed = feed.extractor.assess(uploads).join(due_ids, "upload_id", "left_semi")
     missing = due.where(F.col("upload_id").isNull()).select(

@@ -21,6 +21,7 @@ _log = logging.getLogger(__name__)
 
 SLICE = "_slice"
 
+_IS_HOT = "_is_hot"
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 24
 _MAX_CUTS = 50_000
@@ -87,17 +88,17 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: Column | None
+    has_hot_keys: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, _IS_HOT)
 
     def with_running(self, **columns: Running) -> "Ordered":
         """Add running values. Calls can be chained at no further shuffle, later ones using the columns of earlier."""
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         rows = self.sliced.withColumns({name: run.over(in_slice, run.value) for name, run in columns.items()})
-        if self.is_hot is None:
+        if not self.has_hot_keys:
             carried = {name: F.lit(None) for name in columns}
         else:
             rows = join_lookup(rows, F.broadcast(self._carried(columns)), [*self.keys, SLICE])
@@ -109,7 +110,7 @@ class Ordered:
         """What each slice of a hot key takes over from the others: at most two rows per cut, so safe to broadcast."""
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(self.is_hot)
+            self.sliced.where(F.col(_IS_HOT))
             .groupBy(*self.keys, SLICE)
             .agg(*(run.in_summary(run.value, position).alias(name) for name, run in columns.items()))
         )
@@ -118,23 +119,39 @@ class Ordered:
         return summaries.select(*self.keys, SLICE, carried.alias("_carried"))
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], only: Sequence[str] | None = None) -> Ordered:
     """Prepare ``rows`` for running values per ``keys``, ascending in ``order`` with nulls first.
 
     The order should be unique within a key, since no cut can part equal rows. The key and order columns are counted
     and sampled right away, so ``rows`` should be cheap to read again.
+
+    ``only`` names the columns that are needed besides those, and drops the rest. The slices' summaries then come from
+    the window's own shuffle. Without it Spark prunes the columns for each use apart, and reads ``rows`` for each.
     """
+    if only is not None:
+        rows = rows.select(*dict.fromkeys([*keys, *order, *only]))
     position = F.struct(*keys, *order)
     cuts = _sample_cuts(rows.select(*keys, *order), keys, order)
     if not cuts:
-        return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order, is_hot=None)
+        return Ordered(rows.withColumn(SLICE, F.lit(0)), keys, order, has_hot_keys=False)
     cut_type = ArrayType(rows.select(*keys, *order).schema)
     sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.position for cut in cuts)}]"), cut_type))
     hot_keys = sorted({cut.key_hash for cut in cuts})
     _log.info("cutting %d hot keys of %s into %d slices", len(hot_keys), list(keys), len(cuts) + len(hot_keys))
     is_hot = F.xxhash64(*keys).isin(hot_keys)
     slice_no = F.when(is_hot, _count_at_or_below(sorted_cuts, len(cuts), position)).otherwise(0)
-    return Ordered(rows.withColumn(SLICE, slice_no), keys, order, is_hot)
+    sliced = rows.withColumns({SLICE: slice_no, _IS_HOT: is_hot})
+    return Ordered(sliced if only is None else _shuffled_once(sliced, [*keys, SLICE]), keys, order, has_hot_keys=True)
+
+
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` in a shuffle that all readers share.
+
+    The other columns cross it as one value. No reader's filter or choice of them can then be pushed below it, which
+    would give that reader a shuffle of its own.
+    """
+    packed = rows.select(*keys, F.array(F.struct(*rows.drop(*keys).columns)).alias("_others"))
+    return packed.repartition(*keys).select(*keys, F.inline_outer("_others")).select(*rows.columns)
 
 
 def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:

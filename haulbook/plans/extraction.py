@@ -20,7 +20,7 @@ from haulbook.functions.keys import record_id, vehicle_of
 from haulbook.operators.buckets import filed_copy
 from haulbook.operators.joins import join_lookup, latest_per, narrow_lookup
 from haulbook.plans.geocoding import Gazetteer
-from haulbook.plans.log_rows import cleaned_rows, latest_cleanups, tidied_workbooks
+from haulbook.plans.log_rows import cleaned_rows, latest_cleanups, tidied_workbooks, with_numbers
 from haulbook.plans.receipts import clean_receipts, latest_answers
 from haulbook.plans.route_splits import latest_replies, model_splits, with_breakdown
 from haulbook.schemas import EXTRACTED_RECEIPTS, EXTRACTED_TRIPS
@@ -36,6 +36,7 @@ class Extractor(Protocol):
 
     schema: ClassVar[StructType]
     output_ending: ClassVar[str]
+    incremental: bool
 
     def for_stream(self) -> Self:
         """The extractor made ready for many small batches."""
@@ -68,8 +69,9 @@ class TripExtractor:
         replies = self.cleanup_replies
         if self.incremental:
             _, replies = narrow_lookup(uploads.select("upload_id"), replies, ["upload_id"])
-        workbooks = tidied_workbooks(uploads, latest_cleanups(replies)).withColumnRenamed("rows", "content")
-        first_rejected = F.get(F.filter("content", lambda run: is_rejected(run["row"])), 0)["first_row"]
+        workbooks = tidied_workbooks(uploads, latest_cleanups(replies))
+        workbooks = workbooks.withColumn("content", with_numbers(F.col("rows")))
+        first_rejected = F.get(F.filter("content", lambda run: is_rejected(run["numbers"])), 0)["first_row"]
         complaint = "row %d has an unreadable distance or odometer reading"
         return _assessed(workbooks, row_count(F.col("content")), first_rejected, complaint)
 
@@ -79,17 +81,18 @@ class TripExtractor:
         return self.gazetteer.locate_ends(rows, "origin", "destination")
 
     def records(self, files: DataFrame, run_date: date | None = None) -> DataFrame:
-        routes, replies = self.routes(files), self.route_replies
+        raw_cells = F.map_filter("row", lambda name, _: name.startswith(RAW_PREFIX))
+        # Only the cells' texts travel through the join, and what follows from other columns is added after it.
+        raw_texts = F.transform_values(raw_cells, lambda _, cell: cell["text"])
+        routes, replies = self.routes(files).withColumn("raw_columns", raw_texts).drop("row"), self.route_replies
         if self.incremental:
             routes, replies = narrow_lookup(routes, replies, ROUTE_REQUEST)
         trips = with_breakdown(routes, model_splits(latest_replies(replies)))
-        raw_cells = F.map_filter("row", lambda name, _: name.startswith(RAW_PREFIX))
         return trips.withColumns(
             {
                 **provenance(run_date),
                 "trip_id": record_id(F.col("upload_id"), F.col("row_no")),
-                "raw_notes": F.col("row")["raw_Notes"]["text"],
-                "raw_columns": F.transform_values(raw_cells, lambda _, cell: cell["text"]),
+                "raw_notes": F.col("raw_columns")["raw_Notes"],
             }
         ).select(*self.schema.names)
 

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.domain import REQUIRED_HEADERS
-from haulbook.functions.cells import EXPORTED_NUMBER_COLUMNS, NUMBER_COLUMNS, number_in, place_in, rows_in_reply
+from haulbook.functions.cells import (
+    EXPORTED_NUMBER_COLUMNS,
+    NUMBER_COLUMNS,
+    is_rejected,
+    number_in,
+    numbers_in,
+    place_in,
+    rows_in_reply,
+)
 from haulbook.functions.dates import written_date
 from haulbook.functions.numbers import sum_of, written_number
 from haulbook.operators.joins import latest_per
-from haulbook.settings import parallelism
 from haulbook.sources.workbooks import as_runs, decode_workbooks, numbered_rows, row_count
 
 
@@ -24,9 +31,8 @@ def tidied_workbooks(uploads: DataFrame, cleanups: DataFrame) -> DataFrame:
     Adds ``model_rows`` (null without a usable reply) and the runs ``rows``: the model's if there are any, else the
     sheet's, as ``source`` says. An unreadable workbook has neither.
     """
-    # A workbook meets its reply while still zipped, which is the smaller form to shuffle.
-    spread = uploads.repartition(parallelism(uploads.sparkSession), "upload_id")
-    workbooks = decode_workbooks(spread.join(cleanups, "upload_id", "left"))
+    # A workbook meets its reply while still zipped: the smaller form, if the replies are too many to broadcast.
+    workbooks = decode_workbooks(uploads.join(cleanups, "upload_id", "left"))
     return (
         workbooks.withColumn("model_rows", F.when(F.col("read_error").isNull(), rows_in_reply(F.col("reply"))))
         .withColumn("rows", F.coalesce(as_runs(F.col("model_rows")), "sheet_rows"))
@@ -35,24 +41,30 @@ def tidied_workbooks(uploads: DataFrame, cleanups: DataFrame) -> DataFrame:
     )
 
 
-def trip_fields(row: Column) -> dict[str, Column]:
-    """What a row says about its trip, with defaults for empty cells. An unreadable number is null."""
+def with_numbers(runs: Column) -> Column:
+    """Give each run the ``numbers`` in its row, so that judging a workbook and listing its trips share one parse."""
+    return F.transform(runs, lambda run: run.withField("numbers", numbers_in(run["row"])))
+
+
+def trip_fields(row: Column, numbers: Column) -> dict[str, Column]:
+    """What a row and its numbers say about a trip, with defaults for empty cells. An unreadable number is null."""
     return {
         "raw_date": row["raw_Date"]["text"],
         "origin": place_in(row, "raw_Origin", "origin"),
         "destination": place_in(row, "raw_Destination", "destination"),
-        **{name: number_in(row, column) for name, column in NUMBER_COLUMNS.items()},
+        **{name: numbers[name] for name in NUMBER_COLUMNS},
     }
 
 
 def cleaned_rows(workbooks: DataFrame, rows: str, *keep: str) -> DataFrame:
     """One row per row in the runs ``rows``: the columns ``keep``, ``row_no``, the ``row`` and its trip fields.
 
-    A row with an unreadable number is ``rejected``.
+    A row with an unreadable number is ``rejected``. Runs that come :func:`with_numbers` are not parsed again.
     """
-    cleaned = numbered_rows(workbooks, rows, *keep).withColumns(trip_fields(F.col("row")))
-    distance, start, end = map(F.col, NUMBER_COLUMNS)
-    return cleaned.withColumn("rejected", distance.isNull() | start.isNull() | end.isNull())
+    listed, row, numbers = numbered_rows(workbooks, rows, *keep), F.col("row"), F.col("numbers")
+    if "numbers" not in listed.columns:
+        listed = listed.withColumn("numbers", numbers_in(row))
+    return listed.withColumns({**trip_fields(row, numbers), "rejected": is_rejected(numbers)}).drop("numbers")
 
 
 def clean_by_rule(sheet_rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a vehicle's odometer readings say about its log: gaps, overlaps, mismatches and missing readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,19 @@ from haulbook.plans.ledger import breakdown_entries
 from haulbook.plans.validation import Rules, is_first_entry
 
 
-def in_log_order(trips: DataFrame) -> Ordered:
-    """Each vehicle's trips by date as written, start odometer and id."""
-    return in_order(trips, ["vehicle_id"], Rules().trip_order)
+def in_log_order(trips: DataFrame, only: Sequence[str] | None = None) -> Ordered:
+    """Each vehicle's trips by date as written, start odometer and id; with ``only`` these further columns, if named."""
+    return in_order(trips, ["vehicle_id"], Rules().trip_order, only)
+
 
+def with_previous_trip(trips: DataFrame, *columns: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Add the struct ``previous``: the id, end reading and ``columns`` of the trip before in the vehicle's log.
 
-def with_previous_trip(trips: DataFrame, *columns: str) -> DataFrame:
-    """Add the struct ``previous``: the id, end reading and ``columns`` of the trip before in the vehicle's log."""
-    return in_log_order(trips).with_running(previous=previous(F.struct("trip_id", "end_odometer", *columns))).rows
+    ``only`` names the columns that are needed besides those and the log's order; by default all are kept.
+    """
+    linked = ["trip_id", "end_odometer", *columns]
+    ordered = in_log_order(trips, None if only is None else [*linked, *only])
+    return ordered.with_running(previous=previous(F.struct(*linked))).rows
 
 
 def gap_km() -> Column:
@@ -46,14 +53,14 @@ def describe_gaps(linked_trips: DataFrame) -> DataFrame:
 
 def odometer_gaps(trips: DataFrame) -> DataFrame:
     """Trips that do not start where the vehicle's previous trip ended."""
-    return describe_gaps(with_previous_trip(trips)).where(F.col("kind").isNotNull())
+    return describe_gaps(with_previous_trip(trips, only=[])).where(F.col("kind").isNotNull())
 
 
 def unlogged_km(trips: DataFrame) -> DataFrame:
     """The distance hidden in forward gaps, shared between the jurisdictions at the two ends of each gap."""
     ends = F.array_distinct(F.array("previous.destination_jurisdiction", "origin_jurisdiction"))
     return (
-        with_previous_trip(trips, "destination_jurisdiction")
+        with_previous_trip(trips, "destination_jurisdiction", only=["origin_jurisdiction"])
         .where(gap_kind() == "forward")
         .select("vehicle_id", F.explode(ends).alias("jurisdiction"), (gap_km() / F.size(ends)).alias("km"))
         .groupBy("vehicle_id", "jurisdiction")
@@ -66,7 +73,7 @@ def false_gap_findings(trips: DataFrame) -> DataFrame:
     rules = Rules()
     entries = entry_count(F.col("jurisdiction_breakdown"))
     once = is_first_entry()
-    ordered = in_log_order(trips).with_running(
+    ordered = in_log_order(trips, only=["end_odometer", "jurisdiction_breakdown"]).with_running(
         trip_end=previous(F.col("end_odometer")), entry_end=previous(rules.compared_end())
     )
     counts = {
@@ -92,7 +99,7 @@ def continuity_breaks(trips: DataFrame) -> DataFrame:
     dated = trips.withColumn("day", iso_day(F.col("raw_date"))).where(F.col("day").isNotNull())
     left, entered = F.col("previous.destination_jurisdiction"), F.col("origin_jurisdiction")
     return (
-        with_previous_trip(dated, "destination_jurisdiction", "day")
+        with_previous_trip(dated, "destination_jurisdiction", "day", only=["origin_jurisdiction"])
         .where((left != entered) & (left != UNKNOWN) & (entered != UNKNOWN))
         .select(
             "trip_id",
@@ -119,7 +126,7 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     )
     shared_step = F.when(F.col("opened") - F.col("closed") > 1, reading - F.col("last_reading")).otherwise(0.0)
     swept = (
-        in_order(marks, ["vehicle_id"], ["reading", "opens", "trip_id"])
+        in_order(marks, ["vehicle_id"], ["reading", "opens", "trip_id"], only=[])
         .with_running(opened=sum_before(opens), closed=sum_before(1 - opens), last_reading=previous(reading))
         .with_running(shared_before=sum_before(shared_step))
         .rows

@@ -94,7 +94,7 @@ def is_first_entry() -> Column:
 
 def daily_log_totals(trips: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Distance per vehicle, ``log_date`` as written and jurisdiction, with its two marks as 0 or 1."""
-    ordered = in_order(rules.dated(trips), rules.by, rules.trip_order)
+    ordered = in_order(rules.dated(trips), rules.by, rules.trip_order, only=TRIP_COLUMNS)
     return (
         breakdown_entries(ordered.with_running(previous_end=previous(rules.compared_end())).rows)
         .groupBy(*rules.by, F.col("raw_date").alias("log_date"), "jurisdiction")
@@ -216,7 +216,10 @@ def pair_days(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def validated_rows(days: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The paired rows of days that carry their verdict, with the five flags. ``days`` is read three times."""
+    """The paired rows of days that carry their verdict, with the five flags.
+
+    Log days are read once and purchase days twice, so ``days`` is best stored by ``is_log``.
+    """
     miles = F.zeroifnull(F.col("miles"))
     liters = F.col("total_liters")
     flags = {

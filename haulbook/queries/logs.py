@@ -13,7 +13,7 @@ from haulbook.sources.tables import Tables
 
 
 def _tidied_workbooks(tables: Tables) -> DataFrame:
-    uploads = tables["log_workbooks"].select("upload_id", "file_bytes")
+    uploads = tables.spread("log_workbooks").select("upload_id", "file_bytes")
     return log_rows.tidied_workbooks(uploads, log_rows.latest_cleanups(tables["cleanup_replies"]))
 
 

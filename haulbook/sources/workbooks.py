@@ -40,10 +40,11 @@ def row_count(runs: Column) -> Column:
 
 
 def numbered_rows(workbooks: DataFrame, runs: str, *keep: str) -> DataFrame:
-    """One row per row in the column ``runs``: the columns ``keep``, ``row_no`` from 1 and the ``row``."""
+    """One row per row in the column ``runs``: the columns ``keep``, ``row_no`` from 1 and the run's contents."""
     # For an inner explode Spark adds a filter on the list, which would compute it twice more.
     listed = workbooks.select(*keep, F.inline_outer(runs))
-    return listed.select(*keep, F.explode(F.sequence("first_row", "last_row")).alias("row_no"), "row")
+    contents = listed.drop(*keep, "first_row", "last_row").columns
+    return listed.select(*keep, F.explode(F.sequence("first_row", "last_row")).alias("row_no"), *contents)
 
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -125,13 +125,14 @@ def _own_local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="haulbook-", ignore_cleanup_errors=True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back.
 
     Unlike a cache, the table outlives any executor, and later steps get column pruning and a true size from it.
+    A filter on the columns ``partition_by`` reads only the rows that it keeps; these columns come last.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

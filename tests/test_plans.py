@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook import settings
-from haulbook.jobs.ingest import IngestOptions, assess_files, invoice_feed
+from haulbook.jobs.ingest import IngestOptions, assess_files, invoice_feed, log_feed
 from haulbook.operators import set_similarity
 from haulbook.plans import odometer, validation
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.queries.catalog import QUERIES
 from haulbook.sources.tables import Tables
-from tests.support.builders import frame, trip
+from tests.support.builders import document, frame, trip
+from tests.support.scenarios import PHOTO, write_uploads
 from tests.support.sessions import configured, final_plan
 
 ROW_BY_ROW = [
@@ -88,6 +89,40 @@ def test_an_incremental_ingest_filters_the_responses_before_it_parses_or_shuffle
     assert below_the_filter[1] and not re.search("Exchange|from_json", below_the_filter[0])
 
 
+@pytest.mark.parametrize(("versions", "is_narrowed"), [(1, False), (5, True)])
+def test_a_run_that_takes_few_of_the_uploads_picks_their_responses_first(spark, tmp_path, versions, is_narrowed):
+    inputs = Tables(spark, write_uploads(tmp_path, invoices=[("T1_fuel.docx", document(PHOTO))] * versions))
+    files = assess_files(invoice_feed(inputs), inputs, IngestOptions())
+    assert bool(re.search(r"image_sha256.*LeftSemi", final_plan(files))) == is_narrowed
+    assert files.select("upload_id", "status", "records_processed").collect() == [(versions, "success", 1)]
+
+
+def test_workbooks_are_not_shuffled_to_replies_that_are_small_enough_to_broadcast(spark, sample_dir, capsys):
+    inputs = Tables(spark, sample_dir)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        log_feed(inputs).extractor.assess(inputs["log_workbooks"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("file_bytes" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "odometer_gaps",
+        "daily_log_totals",
+        "vehicle_verdicts",
+        "overlapping_odometer_trips",
+        "unlogged_km_allocation",
+        "false_gap_vehicles",
+        "route_continuity_breaks",
+    ],
+)
+def test_a_sliced_window_and_its_summaries_share_one_scan_of_the_trips(spark, sample_dir, name):
+    with configured(spark, {settings.MIN_SLICE_ROWS.key: 50}):
+        plan = final_plan(QUERIES[name](spark, sample_dir))
+    assert "_carried" in plan and len(re.findall(r"FileScan parquet \[trip_id", plan)) == 1
+
+
 def test_copies_of_one_trip_are_sorted_by_many_tasks(spark):
     copies = frame(spark, "trip_records", [trip(0)]).withColumn("trip_id", F.explode(F.expr("sequence(1, 100000)")))
     small_slices = {settings.MIN_SLICE_ROWS.key: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -13,6 +13,7 @@ from haulbook.storage import materialize
 from tests.support.builders import frame, receipt, trip, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import expected_rows
+from tests.support.sessions import rows_scanned
 
 STRICTER = Rules(whole_trips=True, ignore_unread=True, check_receipt_jurisdictions=True)
 
@@ -82,6 +83,17 @@ def test_tallies_count_exactly_the_rows_that_pairing_builds(spark, odd_dir, rule
     assert_same_rows(tallied, rows_of(counted))
 
 
+def test_each_side_of_the_verdict_reads_only_its_own_days_of_a_kind(spark, sample_dir, tmp_path, monkeypatch):
+    def recording(days, rules):
+        sides.append(days.where("is_log"))
+        return validated_rows(days, rules)
+
+    sides = []
+    monkeypatch.setattr(validate, "validated_rows", recording)
+    validate_folder(spark, sample_dir, tmp_path)
+    assert len(sides) == 2 and all(rows_scanned(days) == days.count() for days in sides)
+
+
 def test_a_rerun_moves_a_vehicle_wholly_to_the_other_output(spark, tmp_path):
     validate_folder(spark, write_tables(tmp_path / "dry", trip_records=[trip(1)]), tmp_path / "out")
     validate_folder(
