@@ -8,9 +8,17 @@ from operator import itemgetter
 from statistics import fmean
 from urllib.parse import unquote_plus
 
-from haulbook.domain import ANSWER_COLUMNS, INVOICE_BUCKET, LOG_BUCKET, REQUIRED_HEADERS, ROUTE, ROUTE_REQUEST
-from haulbook.functions.cells import EXPORTED_NUMBER_COLUMNS, NUMBER_COLUMNS
 from tests.support import plain_text as text
+from tests.support.facts import (
+    ANSWER_COLUMNS,
+    EXPORTED_NUMBER_COLUMNS,
+    INVOICE_BUCKET,
+    LOG_BUCKET,
+    NUMBER_COLUMNS,
+    REQUIRED_HEADERS,
+    ROUTE,
+    ROUTE_REQUEST,
+)
 from tests.support.plain_tables import grouped, newest, table
 
 UPLOAD_TABLES = {LOG_BUCKET: "log_workbooks", INVOICE_BUCKET: "invoice_documents"}

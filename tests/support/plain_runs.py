@@ -4,12 +4,11 @@ import tempfile
 from collections import Counter
 from operator import itemgetter
 
-from haulbook.domain import FLAG_COUNTS, INVOICE_BUCKET, LOG_BUCKET
-from haulbook.plans.validation import VERDICT
 from haulbook.queries.statements import statement
 from tests.support import plain_audits
 from tests.support.builders import write_tables
 from tests.support.compare import run_sql
+from tests.support.facts import FLAG_COUNTS, INVOICE_BUCKET, LOG_BUCKET, VERDICT
 from tests.support.plain_ingest import ingested_records
 from tests.support.plain_tables import grouped, table
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from itertools import dropwhile, takewhile
 from xml.dom import minidom
 
-from haulbook.domain import ANSWER_COLUMNS, GALLONS_PER_LITER, LOG_PROVINCE_CODES, PROVINCE_NAMES, PROVINCES
+from tests.support.facts import ANSWER_COLUMNS, GALLONS_PER_LITER, LOG_PROVINCE_CODES, PROVINCE_NAMES, PROVINCES
 
 DATE_FORMS = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%b %d, %Y", "%B %d, %Y", "%d-%b-%Y", "%d-%B-%Y"]
 
