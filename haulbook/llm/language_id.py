@@ -24,7 +24,10 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 # A chunk's bytes of text times the number of languages, to which the memory of a task is proportional.
-_CHUNK_CELLS = 12 * 2**20
+_CHUNK_CELLS = 4 * 2**20
+
+# A word has some 25 features, so those of a chunk's whole vocabulary would outweigh its text many times.
+_WORDS_AT_ONCE = 2**12
 
 _SLOT_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 4)
@@ -57,8 +60,9 @@ class LanguageModel:
         if not (self.languages and len(words)):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
         kinds, examples = distinct(words.hashes)
-        scores = _word_scores(self.weights, *_features(words, examples)).astype(np.float32).take(kinds, axis=1)
-        beliefs = marginals(scores, self.transitions, run_starts(words.owners))
+        parts = np.array_split(examples, len(examples) // _WORDS_AT_ONCE + 1)
+        scores = np.hstack([_word_scores(self.weights, *_features(words, part)) for part in parts], dtype=np.float32)
+        beliefs = marginals(scores.take(kinds, axis=1), self.transitions, run_starts(words.owners))
 
         shares = np.stack([np.bincount(words.owners, row, len(texts)) for row in beliefs]) / np.maximum(words.counts, 1)
         names = pa.array([*self.languages, UNDETERMINED])
