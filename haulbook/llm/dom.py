@@ -50,6 +50,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -108,7 +109,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(_decoded(text))
             if self._in_link:
                 self._link_chars += len(self._pieces[-1].strip())
 
@@ -150,6 +151,11 @@ class _Builder:
             self.end_block()
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits already name no character."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _describe(attributes: str) -> tuple[frozenset[str], bool]:
     """The words by which an element names itself, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -70,6 +70,15 @@ def test_a_page_by_itself(markup, text):
     assert extract(parse(markup), None) == text
 
 
+@pytest.mark.parametrize(
+    ("digits", "text"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "233", "é"), ("0" * 5000, "\ufffd")],
+    ids=["huge", "padded", "zero"],
+)
+def test_a_reference_of_thousands_of_digits_is_decoded(digits, text):
+    assert extract(parse(f"<p>a&#{digits};b"), None) == f"a{text}b"
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
