@@ -1,18 +1,22 @@
 """Exact token counts with a SentencePiece model or a ``tokenizers`` file. Only the lengths leave Python.
 
 Texts are cut at the spaces that no token can reach across, so a long text never meets the tokenizer in one piece.
-Equal pieces of a chunk are encoded once, in batches of about equal bytes.
+With a SentencePiece model, a long stretch without spaces, as in Chinese or in encoded data, is cut further between
+characters that stand side by side in no token. Equal pieces of a chunk are encoded once, in batches of about equal
+bytes.
 """
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -23,6 +27,7 @@ from haulbook.llm.words import Words
 
 _CHUNK_BYTES = 8 * 2**20
 _ENCODER_BATCH_BYTES = 2**19
+_LONG_PIECE_CHARS = 2**12
 
 _SPACE = ord(" ")
 _ALL_BUT_SPACE = bytes(byte != _SPACE for byte in range(256))
@@ -49,6 +54,7 @@ class _Encoder:
     encode: Callable[[list[str]], list]  # a sized result per text
     may_cut: bool  # no token joins a space to a word before it
     adds_space: bool  # every text is given a leading space, which then stands in for the one at the cut
+    joined_pairs: frozenset[str] | None = None  # all pairs of neighbouring characters inside tokens, where known
 
     def count(self, texts: pa.Array) -> np.ndarray:
         if not self.may_cut:
@@ -59,10 +65,31 @@ class _Encoder:
     def _lengths(self, pieces: pa.Array) -> np.ndarray:
         coded = pieces.dictionary_encode()
         lengths = np.zeros(len(coded.dictionary), np.int64)
-        for batch in byte_ranges(coded.dictionary, _ENCODER_BATCH_BYTES):
-            lengths[batch] = list(map(len, self.encode(coded.dictionary[batch].to_pylist())))
+        is_long = (pc.utf8_length(coded.dictionary).to_numpy() > _LONG_PIECE_CHARS) & (self.joined_pairs is not None)
+        short, places = coded.dictionary.filter(~is_long), np.flatnonzero(~is_long)
+        for batch in byte_ranges(short, _ENCODER_BATCH_BYTES):
+            lengths[places[batch]] = list(map(len, self.encode(short[batch].to_pylist())))
+        lengths[is_long] = [self._long_length(piece.as_py()) for piece in coded.dictionary.filter(is_long)]
         return lengths[coded.indices.to_numpy()]
 
+    def _long_length(self, piece: str) -> int:
+        """Each part is encoded behind the character before it, which takes the added space and is then subtracted."""
+        length = 0
+        for start, end in self._parts(piece):
+            lead = max(start - 1, 0)
+            with_lead, lead_alone = self.encode([piece[lead:end], piece[lead:start]])
+            length += len(with_lead) - len(lead_alone)
+        return length
+
+    def _parts(self, piece: str) -> Iterator[tuple[int, int]]:
+        """Ranges of the piece, each ending at the first place after its least length that no token can reach across."""
+        start = 0
+        while start < len(piece):
+            places = range(start + _LONG_PIECE_CHARS, len(piece))
+            end = next((at for at in places if piece[at - 1 : at + 1] not in self.joined_pairs), len(piece))
+            yield start, end
+            start = end
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and the number of each text's first piece."""
         words = Words.split(texts, _ALL_BUT_SPACE)
@@ -80,10 +107,23 @@ class _Encoder:
 
 def _load_sentencepiece(content: bytes) -> _Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    joins_words = any(re.search("[^▁]▁", piece) for piece in model.id_to_piece(list(range(len(model)))))
+    tokens = model.id_to_piece(list(range(len(model))))
+    joins_words = any(re.search("[^▁]▁", token) for token in tokens)
     probe = " A  ﬁ\té \x01 "
     only_marks_spaces = model.normalize(probe) == "▁" + probe.replace(" ", "▁")
-    return _Encoder(lambda texts: model.encode(texts, num_threads=1), only_marks_spaces and not joins_words, True)
+    return _Encoder(
+        lambda texts: model.encode(texts, num_threads=1),
+        may_cut=only_marks_spaces and not joins_words,
+        adds_space=True,
+        joined_pairs=_joined_pairs(tokens) if only_marks_spaces else None,
+    )
+
+
+def _joined_pairs(tokens: list[str]) -> frozenset[str]:
+    """The neighbouring characters in SentencePiece tokens, with the sign for a space written both ways."""
+    pairs = {pair for token in tokens for pair in pairwise(token)}
+    spellings = (product(*(letter.replace("▁", "▁ ") for letter in pair)) for pair in pairs)
+    return frozenset(map("".join, chain.from_iterable(spellings)))
 
 
 def _load_tokenizers(content: bytes) -> _Encoder:

@@ -1,12 +1,16 @@
+import base64
 import os
 import random
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from haulbook.llm import queries
-from haulbook.llm.token_counts import count_tokens
+from haulbook.llm.token_counts import _load_sentencepiece, count_tokens
 from tests.llm.corpus import AWKWARD_TEXTS, documents
 from tests.support.plain_tables import table
 
@@ -33,6 +37,34 @@ def test_cutting_texts_never_changes_their_count(spark, name):
     assert [(row.text, row.n_tokens) for row in counted] == list(zip(texts, plain_counts(name, texts)))
 
 
+def unspaced_texts():
+    """Made-up stretches without a space between words: Japanese, encoded bytes, table cells and mixed scraps."""
+    draw = random.Random(0)
+    return [
+        "".join(draw.choices("漢字仮名交じり文。、", k=50_000)),
+        base64.b64encode(draw.randbytes(50_000)).decode(),
+        "\n".join(f"{number}\tvalue" for number in range(10_000)),
+        "".join(draw.choices([*PIECES[6:], "\n ", "\n    "], k=100_000)),
+    ]
+
+
+def test_long_texts_without_spaces_are_counted_exactly(spark):
+    texts = [*unspaced_texts(), "x" * 20_000, " " * 20_000, "short words " + "=" * 9000 + " and more"]
+    counted = sorted(count_tokens(documents(spark, texts), tokenizer_path(queries.TOKENIZER_FILE)).collect())
+    assert [row.n_tokens for row in counted] == plain_counts(queries.TOKENIZER_FILE, texts)
+
+
+def test_long_texts_without_spaces_reach_the_tokenizer_in_short_parts():
+    encoder, sizes = _load_sentencepiece(Path(tokenizer_path(queries.TOKENIZER_FILE)).read_bytes()), []
+
+    def measured(texts):
+        sizes.extend(map(len, texts))
+        return encoder.encode(texts)
+
+    replace(encoder, encode=measured).count(pa.array(unspaced_texts()))
+    assert max(sizes) < 5000
+
+
 def test_the_query_equals_the_tokenizer_on_whole_texts(spark, sample_dir):
     docs = table(sample_dir, "documents")
     counts = plain_counts(queries.TOKENIZER_FILE, [row["text"] for row in docs])
