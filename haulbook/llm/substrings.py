@@ -10,8 +10,8 @@
 4. The spans whose digest occurs only once are sent back to their documents, which lose all the others.
 
 The graph only proposes; a collision of its 64-bit hashes cannot remove a word, since step 3 digests the words
-themselves with 128 bits. Edges and digests are counted with partial aggregates, and edges are joined back in a way that
-adaptive execution can split, so a passage that stands in every document gathers in no task.
+themselves with 128 bits. Edges and digests are counted with partial aggregates, and all is joined back in a way that
+adaptive execution can split, so neither a passage that stands in every document nor a much repeated row fills one task.
 """
 
 from dataclasses import dataclass
@@ -52,10 +52,11 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 35) -> DataFrame:
     packed = pack(docs)
 
     walks = map_chunks(packed.select(*KEY, "text"), graph.walks, f"{KEY_SCHEMA}, at int, edge long, next long")
-    # Used twice with all its columns, so that Spark shuffles the texts once and reads them twice.
-    located = packed.join(_repeated_paths(walks), KEY, "left")
+    paths = _repeated_paths(walks)
+    # The documents are joined twice with all their columns, so that Spark shuffles them once and reads them twice.
+    located = join_lookup(packed, paths, KEY)
     spans = map_chunks(located, graph.digests, f"{KEY_SCHEMA}, span_no int, digest_high long, digest_low long")
-    marked = located.join(_unrepeated(spans), KEY, "left")
+    marked = join_lookup(packed, paths.join(_unrepeated(spans), KEY, "left"), KEY)
     cut = map_chunks(marked, graph.cut, StructType([*marked.drop(*_MARKS).schema, *added]))
     return unpack(cut, docs, added.names)
 
@@ -69,11 +70,13 @@ def _repeated_paths(walks: DataFrame) -> DataFrame:
     degrees = F.count("*").alias("multiplicity"), (F.min("next") == F.max("next")).alias("one_way")
     edges = walks.groupBy("edge").agg(*degrees).where(F.col("multiplicity") > 1)
     steps = join_lookup(walks.drop("next"), edges, ["edge"], "inner")
+    # Repeated rows walk alike. A set, which one document bounds, makes them one walk before the shuffle.
+    once = F.collect_set(F.struct("at", "multiplicity", "one_way")).alias("steps")
+    steps = steps.groupBy(*KEY).agg(once).select(*KEY, F.inline("steps"))
 
     walk = Window.partitionBy(*KEY).orderBy("at")
     merges = F.lag("one_way").over(walk) & (F.lag("multiplicity").over(walk) == F.col("multiplicity"))
-    is_repeated_row = F.lag("at").over(walk) == F.col("at")
-    steps = steps.withColumn("opening", F.when(merges | is_repeated_row, None).otherwise(F.col("at")))
+    steps = steps.withColumn("opening", F.when(merges, None).otherwise(F.col("at")))
     steps = steps.withColumn("first_edge", F.max("opening").over(walk))
     paths = steps.groupBy(*KEY, "first_edge").agg(F.max("at").alias("last_edge"))
     return paths.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first_edge", "last_edge"))).alias("paths"))

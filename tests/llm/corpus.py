@@ -25,6 +25,21 @@ def documents(spark, texts, **columns):
     return spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
 
 
+# Nothing is broadcast, and a shuffle partition of a few kilobytes may count as oversized.
+SPLITTING_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
+
+def with_a_repeated_row(spark, times):
+    """Twenty different documents, of which the one with id 0 is there many ``times``, dealt over eight partitions."""
+    rows = [(number, prose(number, 60)) for number in [*range(1, 20), *[0] * times]]
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+
+
 AWKWARD_ROWS = [
     (1, None, None, None, None),
     (2, "", "xx", "a", 0),

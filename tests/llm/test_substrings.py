@@ -3,11 +3,20 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook.llm import queries
 from haulbook.llm.substrings import remove_repeated_spans
 from haulbook.llm.words import Words
-from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, documents, in_order, prose
+from tests.llm.corpus import (
+    AWKWARD_ROWS,
+    AWKWARD_TEXTS,
+    SPLITTING_JOINS,
+    documents,
+    in_order,
+    prose,
+    with_a_repeated_row,
+)
 from tests.support.sessions import configured, final_plan
 
 
@@ -60,6 +69,14 @@ def test_what_stays_keeps_its_layout_and_the_texts_are_shuffled_once(spark):
     assert [row.text for row in sorted(cut.collect())] == ["Title\n\nup  front after\tit", "", texts[2]]
 
 
+def test_a_much_repeated_row_is_cut_by_several_tasks(spark):
+    with configured(spark, SPLITTING_JOINS):
+        cut = remove_repeated_spans(with_a_repeated_row(spark, 8000))
+        rows = cut.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id == 0, row.n_removed) for row in rows) == {(True, 60): 8000, (False, 0): 19}
+    assert max(Counter(row.task for row in rows).values()) < 4000
+
+
 def test_the_query_equals_its_statement(spark, sample_dir, stated):
     result = queries.repeated_passages(spark, sample_dir)
     assert in_order(result.collect()) == in_order(stated(queries.REPEATED_PASSAGES_SQL))
