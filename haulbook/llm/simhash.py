@@ -50,10 +50,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest ``doc_id``, nulls last. Of rows that repeat both id and text, any one stays.
     """
     members = _group_members(docs, shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("doc_id"), *KEY)).alias("first")
-    winners = members.groupBy("group").agg(first).select(*(F.col("first")[name].alias(name) for name in KEY))
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc_id"))
-    return unpack(pack(docs).join(winners, KEY, "left_semi").withColumn("copy", copy).where("copy = 1"), docs)
+    keys = members.groupBy("group", F.isnull("doc_id").alias("lacks_id"), *KEY).agg(F.count("*").alias("rows"))
+    winners = keys.groupBy("group").agg(F.min(F.struct("lacks_id", *KEY, "rows")).alias("first")).select("first.*")
+    is_repeated = F.col("rows") > 1
+    winners, repeated = materialize_counted(winners, "group-winners", is_repeated)
+
+    packed = pack(docs)
+    kept = join_lookup(packed, winners.where(~is_repeated), KEY, "left_semi")
+    if repeated:
+        # Only these rows need a window. The limit on their rank is applied in each task before its shuffle.
+        copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc_id"))
+        copies = join_lookup(packed, winners.where(is_repeated), KEY, "left_semi")
+        kept = kept.union(copies.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return unpack(kept, docs)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

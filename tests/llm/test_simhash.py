@@ -17,9 +17,9 @@ from haulbook.llm.simhash import (
     near_duplicate_groups,
 )
 from haulbook.llm.xxh64 import xxh64
-from tests.llm.corpus import AWKWARD_TEXTS, in_order
+from tests.llm.corpus import AWKWARD_TEXTS, SPLITTING_JOINS, in_order, with_a_repeated_row
 from tests.support.plain_tables import table
-from tests.support.sessions import configured
+from tests.support.sessions import configured, final_plan
 
 
 def plain_fingerprint(text, width=3):
@@ -101,5 +101,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(awkward):
     assert in_order(kept.select("doc_id", "group").collect()) == in_order(expected)
 
 
+def test_a_much_repeated_row_is_thinned_out_by_several_tasks(spark):
+    with configured(spark, SPLITTING_JOINS):
+        kept = drop_near_duplicates(with_a_repeated_row(spark, 8000))
+        assert re.search(r"WindowGroupLimit .* Partial\n(.*\n){,3}.*Join\(skew=true\)", final_plan(kept))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_an_empty_table_gives_an_empty_result(nothing):
-    assert near_duplicate_groups(nothing).collect() == []
+    assert near_duplicate_groups(nothing).collect() == drop_near_duplicates(nothing).collect() == []
