@@ -4,14 +4,19 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from haulbook.storage import materialize
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
+_DEFAULT_READERS = 8
+
+# Keys come from the data. Only those that need no escaping in any database are written into SQL.
+_PLAIN_KEY = r"\A[\w.-]+\z"
 
 
 class JdbcTable:
@@ -48,7 +53,13 @@ class JdbcTable:
         self._write(spark.createDataFrame([], schema), table, "ignore")
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.table, properties=self.options).to(self.schema)
+        """The table, read in up to ``numPartitions`` (else 8) ranges of its first key, if that is text or an integer.
+
+        Each range is a query of its own, so do not read while a load commits. The option ``partitionColumn`` takes
+        precedence.
+        """
+        ranges = None if "partitionColumn" in self.options else self._key_ranges()
+        return self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self.options).to(self.schema)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """In one transaction, delete all rows of the ``keys`` and of the keys in ``rows``, and insert ``rows``."""
@@ -79,6 +90,29 @@ class JdbcTable:
                 f"SELECT DISTINCT {values} FROM {staging} WHERE {quoted['is_cleared']} = 0"
             )
 
+    def _key_ranges(self) -> list[str] | None:
+        """Conditions of which every row meets exactly one, cut at randomly chosen keys. None if there is no cut."""
+        name = self.keys[0]
+        kind = self.schema[name].dataType
+        if not isinstance(kind, StringType | IntegralType):
+            return None
+        literal = ("'{}'" if isinstance(kind, StringType) else "{}").format
+        key = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
+        all_keys = f"SELECT DISTINCT {key} FROM {self.table}"
+        keys = self.spark.read.jdbc(self.url, f"({all_keys}) all_keys", properties=self.options)
+        drawn = keys.where(F.col(name).cast("string").rlike(_PLAIN_KEY)).orderBy(F.xxhash64(name))
+        chosen = [literal(row[0]) for row in drawn.take(int(self.options.get("numPartitions", _DEFAULT_READERS)) - 1)]
+        if not chosen:
+            return None
+        # The database sorts the cuts, as its order of texts need not be Spark's.
+        with self._transaction() as connection:
+            query = f"{all_keys} WHERE {key} IN ({', '.join(chosen)}) ORDER BY {key}"
+            ordered, cuts = connection.createStatement().executeQuery(query), []
+            while ordered.next():
+                cuts.append(literal(ordered.getString(1)))
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"{key} IS NULL OR {key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"] if cuts else None
+
     def _check_lengths(self, rows: DataFrame) -> None:
         longest = rows.agg(F.count("*"), *(F.max(F.length(name)).alias(name) for name in self._texts)).first()
         for name in self._texts:

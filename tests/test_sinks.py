@@ -124,6 +124,17 @@ def test_text_too_long_for_the_database_is_refused_by_column_and_changes_nothing
     assert table.read().collect() == [("a", 1)]
 
 
+@pytest.mark.parametrize("key", ["name", "amount"])
+def test_a_database_table_is_read_by_several_tasks_and_every_row_once(spark, rows, database_url, key):
+    names = [*(f"{letter}{number}" for letter in "aB_" for number in range(60)), "", "it's", "back\\", "é", "a b"]
+    stored = [(name, place - 90) for place, name in enumerate(names)]
+    table = JdbcTable(spark, database_url, "amounts", [key], SCHEMA, {"numPartitions": "6"})
+    table.replace(rows(), rows(*stored))
+    read = table.read().withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in read) == sorted(stored)
+    assert len({row.task for row in read}) == 6
+
+
 def test_a_table_name_cannot_carry_sql(spark, database_url):
     with pytest.raises(ValueError, match="plain table name"):
         JdbcTable(spark, database_url, "amounts; DROP TABLE x", ["name"], SCHEMA)
