@@ -1,18 +1,19 @@
 """The main text of web pages, by wrappers that are induced per host.
 
-Only a few pages of each host are brought together. Their wrapper is then joined to all of the host's pages where they
-lie, so a host with a third of the crawl is extracted by as many tasks as any other third.
+Every different page is aligned with its host's layouts, and partial aggregates count what the pages hold in each slot.
+Only a host's layouts and their counts are brought together. The wrappers are then joined to the pages where they lie,
+so a host with a third of the crawl is counted and extracted by as many tasks as any other third.
 """
 
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.batches import map_chunks
 from haulbook.llm.dom import parse
-from haulbook.llm.wrappers import Slot, extract, induce
+from haulbook.llm.wrappers import Site, Slot, Tally, extract, mark, merge_layouts, outline, shape_of, shared_layouts
 from haulbook.operators.joins import join_lookup
 from haulbook.settings import Limit
 from haulbook.storage import materialize
@@ -22,6 +23,19 @@ MAX_BROADCAST_HOST_BYTES = Limit("spark.haulbook.llm.maxBroadcastHostBytes", 64
 
 _ROW_BYTES = 48
 
+# A host's shapes are merged in so many parts first. The number is fixed so that any cluster finds the same layouts.
+_SHAPE_PARTS = 64
+
+# A shape is judged by itself if its pages have so many titles. With fewer they may be versions of one article.
+_MIN_TITLES_FOR_SHAPE = 5
+
+_BOX = "box: int, text: long, chars: long, plain_chars: long, titles: int, lines: array<struct<line: long, size: long>>"
+_OUTLINES = f"host string, page long, title long, shape string, boxes array<struct<{_BOX}>>"
+_TREES = "host string, tree string, is_exact boolean"
+_PLACES = "host string, shape string, places array<struct<layout: int, slots: array<int>>>"
+_WRAPPERS = "host string, wrapper string"
+_SLOT = ["host", "layout", "slot"]
+
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` for every row of ``pages``, from its whole ``html``.
@@ -40,18 +54,28 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return map_chunks(wrapped, _extract_chunk, "page_id long, url string, text string", text="html")
 
 
-def induce_wrappers(pages: DataFrame, sample_pages: int = 12) -> DataFrame:
-    """One row per ``host`` with its ``wrapper`` as JSON, induced from the ``sample_pages`` pages that hash lowest."""
-    drawn = pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url").alias("draw"), "html")
-    drawn = drawn.where(F.col("host") != "")
-    # The limit on the rank is applied in each task before the shuffle, and without reading the HTML.
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
-    lowest = drawn.select("host", "draw", rank.alias("rank")).where(F.col("rank") <= sample_pages)
-    cutoffs = lowest.groupBy("host").agg(F.max("draw").alias("cutoff"))
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` whose ``wrapper`` holds, as JSON, a wrapper for each of its layouts.
+
+    All pages take part. Those of a host that have the same text outside their furniture count once.
+    """
+    hosted = pages.select(host_of("url").alias("host"), "html").where("host != '' AND html IS NOT NULL")
+    outlines = map_chunks(hosted, _outline_chunk, _OUTLINES, text="html").where(F.size("boxes") > 0)
+    different = outlines.groupBy("host", "page").agg(F.min(F.struct("shape", "title", "boxes")).alias("outline"))
+    outlines = materialize(different.select("host", "outline.*"), "outlines")
+
+    uses = F.count("*").alias("pages"), F.count_distinct("title").alias("titles")
+    shapes = materialize(outlines.groupBy("host", "shape").agg(*uses), "shapes")
+    parts = shapes.withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(_SHAPE_PARTS))).groupBy("host", "part")
+    sites = parts.applyInArrow(_merge_shapes, _TREES).groupBy("host").applyInArrow(_merge_parts, _WRAPPERS)
+    sites = materialize(sites, "layouts")
 
-    sample = _join_by_host(drawn, cutoffs, F.lit(0), "inner").where("draw <= cutoff AND html IS NOT NULL")
-    sample = sample.groupBy("host", "draw").agg(F.min("html").alias("html"))
-    return sample.groupBy("host").applyInArrow(_induce_host, "host string, wrapper string")
+    with_sites = _join_by_host(shapes, sites, F.octet_length("wrapper"), "inner")
+    places = materialize(map_chunks(with_sites, _place_chunk, _PLACES, text="wrapper"), "places")
+    placed = join_lookup(outlines, places, ["host", "shape"], "inner").select("host", "boxes", F.inline("places"))
+    boxes = placed.select("host", "layout", "slots", F.inline("boxes")).withColumn("slot", F.get("slots", F.col("box")))
+    tallies = _tallies(boxes.where(F.col("slot").isNotNull())).withColumnRenamed("host", "of_host")
+    return sites.groupBy("host").cogroup(tallies.groupBy("of_host")).applyInArrow(_mark_site, _WRAPPERS)
 
 
 def host_of(url: str) -> Column:
@@ -67,13 +91,66 @@ def _join_by_host(pages: DataFrame, by_host: DataFrame, payload_bytes: Column, h
     return join_lookup(pages, F.broadcast(by_host) if is_small else by_host, ["host"], how)
 
 
-def _induce_host(sample: pa.Table) -> pa.Table:
-    wrapper = induce(map(parse, sample.sort_by("draw")["html"].to_pylist()))
-    return pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()]})
+def _tallies(boxes: DataFrame) -> DataFrame:
+    """The fields of a :class:`Tally` for every slot, from a row per page and slot."""
+    sums = [F.sum(name).alias(name) for name in ("chars", "plain_chars", "titles")]
+    texts = boxes.groupBy(*_SLOT, "text").agg(F.count("*").alias("pages"), *sums)
+    slots = texts.groupBy(*_SLOT).agg(F.sum("pages").alias("pages"), F.max("pages").alias("agreeing"), *sums)
+    slots = materialize(slots, "slots")
+    lines = boxes.select(*_SLOT, F.inline("lines")).groupBy(*_SLOT, "line", "size").count().where("count > 1")
+    usual = join_lookup(lines, slots, _SLOT, "inner").where("2 * count > pages")
+    usual = usual.groupBy(*_SLOT).agg(F.collect_list(F.array("line", "size", "count")).alias("lines"))
+    return join_lookup(slots, usual, _SLOT)
+
+
+def _outline_chunk(chunk: pa.RecordBatch) -> list:
+    pages, titles, shapes, boxes = map(list, zip(*(outline(parse(markup)) for markup in chunk["html"].to_pylist())))
+    numbers = [(name, pa.int64()) for name in ("box", "text", "chars", "plain_chars", "titles")]
+    lines = pa.list_(pa.struct([("line", pa.int64()), ("size", pa.int64())]))
+    return [chunk["host"], pages, titles, shapes, pa.array(boxes, pa.list_(pa.struct([*numbers, ("lines", lines)])))]
+
+
+def _merge_shapes(shapes: pa.Table) -> pa.Table:
+    trees, exact = [], []
+    for row in shapes.to_pylist():
+        trees.append(tree := Slot.from_json(row["shape"]))
+        for slot in tree.descend():
+            slot.pages = row["pages"]
+        if row["titles"] >= _MIN_TITLES_FOR_SHAPE:
+            exact.append(tree)
+    merged = merge_layouts(trees)
+    texts, is_exact = [tree.to_json() for tree in merged + exact], [False] * len(merged) + [True] * len(exact)
+    return pa.table({"host": pa.repeat(shapes["host"][0], len(texts)), "tree": texts, "is_exact": is_exact})
+
+
+def _merge_parts(parts: pa.Table) -> pa.Table:
+    merged, exact = [], []
+    for row in parts.sort_by("tree").to_pylist():
+        (exact if row["is_exact"] else merged).append(Slot.from_json(row["tree"]))
+    site = Site(shared_layouts(merge_layouts(merged)), {shape_of(tree): tree for tree in exact})
+    return pa.table({"host": parts["host"][:1], "wrapper": [site.to_json()]})
+
+
+def _place_chunk(chunk: pa.RecordBatch) -> list:
+    load = lru_cache(Site.from_json)
+    places = [list(load(row["wrapper"]).places(row["shape"])) for row in chunk.to_pylist()]
+    place = pa.struct([("layout", pa.int32()), ("slots", pa.list_(pa.int32()))])
+    return [chunk["host"], chunk["shape"], pa.array(places, pa.list_(place))]
+
+
+def _mark_site(unmarked: pa.Table, tallies: pa.Table) -> pa.Table:
+    site = Site.from_json(unmarked["wrapper"][0].as_py())
+    counted = {
+        (row["layout"], row["slot"]): Tally(*(row[name] for name in Tally._fields[:-1]), row["lines"] or [])
+        for row in tallies.to_pylist()
+    }
+    for number, layout in enumerate(site.layouts()):
+        mark(layout, {slot: counted[number, at] for at, slot in enumerate(layout.descend()) if (number, at) in counted})
+    return pa.table({"host": unmarked["host"], "wrapper": [site.to_json()]})
 
 
 def _extract_chunk(chunk: pa.RecordBatch) -> list:
-    load = lru_cache(Slot.from_json)
+    load = lru_cache(Site.from_json)
     pages = zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist())
     texts = [extract(parse(markup), load(wrapper) if wrapper else None) for markup, wrapper in pages]
     return [chunk["page_id"], chunk["url"], texts]

@@ -1,22 +1,25 @@
-"""Inducing a site's wrapper from some of its pages, and reading further pages with it.
+"""Inducing a site's wrappers from its pages, and reading pages with them.
 
-The pages' trees are aligned one after another by simple tree matching (Yang, 1991) and merged into one tree of slots. A
+The pages' trees are aligned by simple tree matching (Yang, 1991) and merged into one tree of slots per layout. A
 slot whose text is the same on the pages is template. The others vary; the smallest subtree that holds most of their
 text is the content. Menus, adverts and comments vary as well, so boxes that declare themselves as such, or consist of
 links, never count.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import xxhash
 
 from haulbook.llm.dom import Block, Box
 
 _TEMPLATE_SHARE = 0.6  # of the pages that have a slot, those that must agree on its text
-_MIN_PAGES_FOR_LINES = 5  # a single line of a varying slot is template only if at least so many pages all have it
+_MIN_PAGES_FOR_LINES = 5  # a single line of a varying slot is template only if at least so many pages have it
+_LINE_SHARE = 0.95  # and only if nearly all do; not all, or one cut page would decide for a whole site
+_FIT_SHARE = 0.5  # of a page's boxes, what a layout must have slots for to fit it
 _CONTENT_SHARE = 0.6  # of a subtree's varying text, what one child must hold to be the content by itself
 _LINK_SHARE = 0.7  # of a box's text, what must be links to make it a menu
 _ARTICLE_TAGS = ("article", "main")
@@ -32,6 +35,7 @@ class Slot:
     is_content: bool = False
     template_lines: frozenset[int] = frozenset()  # hashes of the blocks that the pages have in common here
     children: list["Slot"] = field(default_factory=list)
+    pages: int = 0  # how many were merged into it
 
     def descend(self) -> Iterator["Slot"]:
         """This slot and all inside it."""
@@ -42,41 +46,154 @@ class Slot:
     def to_json(self) -> str:
         def plain(slot: Slot) -> list:
             marks = slot.is_template, slot.is_content, sorted(slot.template_lines)
-            return [slot.tag, sorted(slot.names), *marks, list(map(plain, slot.children))]
+            return [slot.tag, sorted(slot.names), *marks, list(map(plain, slot.children)), slot.pages]
 
         return json.dumps(plain(self), separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Slot":
-        def slot(tag, names, is_template, is_content, lines, children) -> Slot:
-            return Slot(tag, frozenset(names), is_template, is_content, frozenset(lines), [slot(*c) for c in children])
+        def slot(tag, names, is_template, is_content, lines, children, pages=0) -> Slot:
+            inner = [slot(*child) for child in children]
+            return Slot(tag, frozenset(names), is_template, is_content, frozenset(map(_signed, lines)), inner, pages)
 
         return slot(*json.loads(text))
 
 
-def induce(pages: Iterable[Box]) -> Slot:
-    """The wrapper of the given pages of one site. With a single page, everything counts as varying."""
-    wrapper, seen = Slot("html"), {}
-    different = {_all_text(page): page for page in map(_without_furniture, pages)}
-    for page in different.values():
-        _merge(wrapper, page, _align(wrapper, page), seen)
-    for slot, boxes in seen.items():
-        _mark_template(slot, boxes)
-    inside_articles = [inner for slot in seen if slot.tag in _ARTICLE_TAGS for inner in slot.descend()]
-    if not any(_varying_blocks(slot, seen) for slot in inside_articles):
+class Tally(NamedTuple):
+    """What the different pages that have text in a slot hold there."""
+
+    pages: int
+    agreeing: int  # the most pages with one and the same text
+    chars: int
+    plain_chars: int
+    titles: int
+    lines: list[tuple[int, int, int]]  # hash, length and pages of at least the lines that over half of the pages have
+
+
+@dataclass
+class Site:
+    """The layouts of a host, which are its wrappers once they are marked.
+
+    Unnamed boxes can be aligned in several ways, so a shape that is common enough to be judged by itself has an
+    ``exact`` layout besides the ``merged`` one that it shares with similar shapes.
+    """
+
+    merged: list[Slot]
+    exact: dict[str, Slot]
+
+    def layouts(self) -> list[Slot]:
+        return [*self.merged, *self.exact.values()]
+
+    def wrapper_of(self, page: Box) -> Slot | None:
+        return self.exact.get(shape_of(page)) or _best_fit(self.merged, page)
+
+    def places(self, shape: str) -> Iterator[tuple[int, list[int | None]]]:
+        """The number of each layout for which pages of a shape count, with the numbers of their boxes' slots."""
+        tree = Slot.from_json(shape)
+        for layout in filter(None, (self.exact.get(shape), _best_fit(self.merged, tree))):
+            aligned, numbers = _align(layout, tree), {slot: number for number, slot in enumerate(layout.descend())}
+            yield self.layouts().index(layout), [numbers.get(aligned.get(box)) for box in tree.descend()]
+
+    def to_json(self) -> str:
+        return json.dumps([[layout.to_json() for layout in part] for part in (self.merged, self.exact.values())])
+
+    @staticmethod
+    def from_json(text: str) -> "Site":
+        """Also reads the JSON of a single wrapper."""
+        parts = json.loads(text)
+        if isinstance(parts[0], str):
+            return Site([Slot.from_json(text)], {})
+        merged, exact = (list(map(Slot.from_json, part)) for part in parts)
+        return Site(merged, {shape_of(layout): layout for layout in exact})
+
+
+def shape_of(tree: Box | Slot) -> str:
+    """A tree without its text, as the JSON of an unmarked wrapper."""
+
+    def bare(node: Box | Slot) -> Slot:
+        return Slot(node.tag, node.names, children=list(map(bare, node.children)))
+
+    return bare(tree).to_json()
+
+
+def outline(page: Box) -> tuple[int, int, str, list[tuple]]:
+    """What induction needs of a page: hashes of its text and title, its shape, and a summary of each box with text.
+
+    A summary is the box's number, the hash of its text, its characters, those outside links, its titles, and the hash
+    and length of each different line. The whole text stands in for a missing title.
+    """
+    page, boxes, titles = _without_furniture(page), [], []
+    for number, box in enumerate(page.descend()):
+        if texts := [block.text for block in box.blocks]:
+            own_titles = [block.text for block in box.blocks if block.is_title]
+            sizes = sum(map(len, texts)), _plain_chars(box.blocks), len(own_titles)
+            lines = [(_line_hash(text), len(text)) for text in dict.fromkeys(texts)]
+            boxes.append((number, _line_hash("\n".join(texts)), *sizes, lines))
+            titles += own_titles
+    digest = _line_hash("\n".join(_all_text(page)))
+    return digest, _line_hash("\n".join(titles)) if titles else digest, shape_of(page), boxes
+
+
+def merge_layouts(trees: Iterable[Slot]) -> list[Slot]:
+    """Merge each tree, the most used first, into the layout that fits it best. One that fits none starts another."""
+    numbers, by_kind = {}, defaultdict(set)
+    for tree in sorted(trees, key=lambda tree: (-tree.pages, tree.to_json())):
+        # A layout that fits lacks only so many boxes, so it has one of any more than that: look up the rarest.
+        holders = sorted(_holders(tree, by_kind, [numbers]), key=_total)
+        rarest = holders[: int((1 - _FIT_SHARE) * len(holders)) + 1]
+        candidates = sorted(set().union(*(part for parts in rarest for part in parts)), key=numbers.get)
+        layout = _absorb(_best_fit(candidates, tree, _FIT_SHARE) or Slot("html"), tree)
+        numbers.setdefault(layout, len(numbers))
+        for kind in (kind for node in tree.descend() for kind in _kinds(node)):
+            by_kind[kind].add(layout)
+    return list(numbers)
+
+
+def shared_layouts(layouts: list[Slot]) -> list[Slot]:
+    """The layouts without the slots of a single page, which has nothing to be compared with there.
+
+    Pages that are alone in their layout first get one together, as they may still have a part in common.
+    """
+
+    def pooled(trees: list[Slot]) -> Slot:
+        return trees[0] if len(trees) == 1 else _absorb(pooled(trees[::2]), pooled(trees[1::2]))
+
+    def shared(slots: list[Slot]) -> list[Slot]:
+        return [replace(slot, children=shared(slot.children)) for slot in slots if slot.pages > 1]
+
+    alone = [layout for layout in layouts if layout.pages == 1]
+    return shared(layouts) + shared([pooled([Slot("html"), *alone])])
+
+
+def mark(wrapper: Slot, tallies: dict[Slot, Tally]) -> None:
+    """Decide which slots of a layout are template and which is the content."""
+    for slot, tally in tallies.items():
+        _mark_template(slot, tally)
+    inside_articles = [inner for slot in wrapper.descend() if slot.tag in _ARTICLE_TAGS for inner in slot.descend()]
+    if all(slot.is_template or slot not in tallies for slot in inside_articles):
         # The pages are copies of one article, which is no less their content for being the same.
         for slot in inside_articles:
             slot.is_template, slot.template_lines = False, frozenset()
-    _find_content(wrapper, seen).is_content = True
-    return wrapper
+    _find_content(wrapper, {slot: tally for slot, tally in tallies.items() if not slot.is_template}).is_content = True
 
 
-def extract(page: Box, wrapper: Slot | None) -> str:
-    """The main text of a page, a line per block. A page that the wrapper does not fit is read by one of its own."""
+def induce(pages: Iterable[Box]) -> Slot:
+    """The wrapper of the given pages of one layout. With a single page, everything counts as varying."""
+    return _induce(map(_without_furniture, pages))
+
+
+def extract(page: Box, wrapper: Site | Slot | None) -> str:
+    """The main text of a page, a line per block.
+
+    If the content is not where the wrapper has it, it is sought in what the template leaves of this page, and failing
+    that in the whole page.
+    """
     page = _without_furniture(page)
-    blocks, unforeseen = _read(page, wrapper) if wrapper else ([], [])
+    wrapper = wrapper.wrapper_of(page) if isinstance(wrapper, Site) else wrapper
+    aligned = _align(wrapper, page) if wrapper else {}
+    blocks, unforeseen = _read(page, aligned)
     if not blocks or _plain_chars(blocks) < (1 - _CONTENT_SHARE) * _plain_chars(unforeseen):
-        blocks, _ = _read(page, induce([page]))
+        blocks = _read_alone(_without_template(page, aligned)) or _read_alone(page)
     return "\n".join(block.text for block in sorted(blocks))
 
 
@@ -87,11 +204,12 @@ def tree_matching(slot: Slot, box: Box) -> tuple[float, list[tuple[Slot, Box]]]:
     """
     if slot.tag != box.tag or (slot.names != box.names and slot.names.isdisjoint(box.names)):
         return 0.0, []
+    lefts, rights = _matchable(slot.children, box.children), _matchable(box.children, slot.children)
     # A cell holds the best weight for two prefixes of the children, and a linked list of the alignments behind it.
-    row = [(0.0, None)] * (len(box.children) + 1)
-    for left in slot.children:
+    row = [(0.0, None)] * (len(rights) + 1)
+    for left in lefts:
         above, row = row, row[:1]
-        for place, right in enumerate(box.children):
+        for place, right in enumerate(rights):
             weight, pairs = tree_matching(left, right)
             best = row[-1] if row[-1][0] >= above[place + 1][0] else above[place + 1]
             matched = above[place][0] + weight
@@ -103,6 +221,51 @@ def tree_matching(slot: Slot, box: Box) -> tuple[float, list[tuple[Slot, Box]]]:
     return weight + (1.0 if slot.names == box.names else 0.5), aligned
 
 
+def _kinds(node: Box | Slot) -> list[tuple[str, str]]:
+    """Two nodes match if they have one of these in common."""
+    return [(node.tag, name) for name in node.names or ("",)]
+
+
+def _matchable(nodes: list, others: list) -> list:
+    """The nodes that match one of the others. The rest cannot change an alignment."""
+    kinds = {kind for other in others for kind in _kinds(other)}
+    return [node for node in nodes if not kinds.isdisjoint(_kinds(node))]
+
+
+def _holders(tree: Slot, by_kind: dict[tuple[str, str], set[Slot]], of_tree: list) -> Iterator[list]:
+    """For each node below the root, sets that hold all layouts with a slot for it: by its kinds or by its parent's."""
+    for child in tree.children:
+        yield (of_child := min([by_kind[kind] for kind in _kinds(child)], of_tree, key=_total))
+        yield from _holders(child, by_kind, of_child)
+
+
+def _total(parts: list) -> int:
+    return sum(map(len, parts))
+
+
+def _absorb(layout: Slot, tree: Slot) -> Slot:
+    _merge(layout, tree, _align(layout, tree), seen := {})
+    for slot, (node,) in seen.items():
+        slot.pages += node.pages
+    return layout
+
+
+def _best_fit(layouts: list[Slot], tree: Box | Slot, share: float = 0) -> Slot | None:
+    """The layout that aligns best, of those that have slots for ``share`` of the boxes below the root."""
+    boxes = sum(1 for _ in tree.descend()) - 1
+    matches = ((layout, *tree_matching(layout, tree)) for layout in layouts)
+    weights = {layout: weight for layout, weight, pairs in matches if len(pairs) - 1 >= share * boxes}
+    return max(weights, key=weights.get, default=None)
+
+
+def _induce(pages: Iterable[Box]) -> Slot:
+    wrapper, seen = Slot("html"), {}
+    for page in {_all_text(page): page for page in pages}.values():
+        _merge(wrapper, page, _align(wrapper, page), seen)
+    mark(wrapper, {slot: _tally(boxes) for slot, boxes in seen.items() if any(box.blocks for box in boxes)})
+    return wrapper
+
+
 def _align(wrapper: Slot, page: Box) -> dict[Box, Slot]:
     return {box: slot for slot, box in tree_matching(wrapper, page)[1]}
 
@@ -120,32 +283,34 @@ def _merge(slot: Slot, box: Box, aligned: dict[Box, Slot], seen: dict[Slot, list
         place += 1
 
 
-def _mark_template(slot: Slot, boxes: list[Box]) -> None:
+def _tally(boxes: list[Box]) -> Tally:
     texts = [tuple(block.text for block in box.blocks) for box in boxes if box.blocks]
-    usual, agreeing = Counter(texts).most_common(1)[0] if texts else ((), 0)
-    if agreeing >= max(2, _TEMPLATE_SHARE * len(texts)):
-        slot.is_template, slot.template_lines = True, frozenset(map(_line_hash, usual))
-    elif len(texts) >= _MIN_PAGES_FOR_LINES:
-        everywhere = set(usual).intersection(*texts)
-        # Pages that share much of their text are versions of one article, not instances of a template.
-        if 4 * len(texts) * sum(map(len, everywhere)) < sum(len(line) for text in texts for line in text):
-            slot.template_lines = frozenset(map(_line_hash, everywhere))
+    blocks = [block for box in boxes for block in box.blocks]
+    sizes = sum(len(block.text) for block in blocks), _plain_chars(blocks), sum(block.is_title for block in blocks)
+    counts = Counter(line for text in texts for line in set(text))
+    lines = [(_line_hash(line), len(line), pages) for line, pages in counts.items()]
+    return Tally(len(texts), max(Counter(texts).values()), *sizes, lines)
 
 
-def _varying_blocks(slot: Slot, seen: dict[Slot, list[Box]]) -> list[Block]:
-    return [] if slot.is_template else [block for box in seen.get(slot, ()) for block in box.blocks]
+def _mark_template(slot: Slot, tally: Tally) -> None:
+    slot.is_template = tally.agreeing >= max(2, _TEMPLATE_SHARE * tally.pages)
+    needed = tally.agreeing if slot.is_template else max(_MIN_PAGES_FOR_LINES, _LINE_SHARE * tally.pages)
+    usual = {line: chars * pages for line, chars, pages in tally.lines if pages >= needed}
+    # Pages that share much of a varying text are versions of one article, not instances of a template.
+    if slot.is_template or 4 * sum(usual.values()) < tally.chars:
+        slot.template_lines = frozenset(usual)
 
 
-def _find_content(wrapper: Slot, seen: dict[Slot, list[Box]]) -> Slot:
+def _find_content(wrapper: Slot, varying: dict[Slot, Tally]) -> Slot:
     """Descend to the marked article or to the child with most of the varying text, but never away from the title."""
     weights, titles, articles = {}, {}, {}
 
     def weigh(slot: Slot) -> None:
-        own = _varying_blocks(slot, seen)
+        own = varying.get(slot)
         for child in slot.children:
             weigh(child)
-        weights[slot] = _plain_chars(own) + sum(weights[child] for child in slot.children)
-        titles[slot] = sum(block.is_title for block in own) + sum(titles[child] for child in slot.children)
+        weights[slot] = (own.plain_chars if own else 0) + sum(weights[child] for child in slot.children)
+        titles[slot] = (own.titles if own else 0) + sum(titles[child] for child in slot.children)
         is_marked = slot.tag in _ARTICLE_TAGS
         articles[slot] = weights[slot] if is_marked else max((articles[child] for child in slot.children), default=0)
 
@@ -162,22 +327,38 @@ def _find_content(wrapper: Slot, seen: dict[Slot, list[Box]]) -> Slot:
     return slot
 
 
-def _read(page: Box, wrapper: Slot) -> tuple[list[Block], list[Block]]:
+def _read(page: Box, aligned: dict[Box, Slot]) -> tuple[list[Block], list[Block]]:
     """The page's blocks that are not template: those in the content, and those where the wrapper foresees none."""
-    aligned = _align(wrapper, page)
 
     def own_blocks(boxes: Iterable[Box]) -> Iterator[Block]:
-        for box in boxes:
-            template = aligned[box].template_lines if box in aligned else ()
-            yield from (block for block in box.blocks if not template or _line_hash(block.text) not in template)
+        return (block for box in boxes for block in _varying_blocks(box, aligned))
 
     content = (inner for box, slot in aligned.items() if slot.is_content for inner in box.descend())
     unforeseen = (box for box in page.descend() if box not in aligned or aligned[box].is_template)
     return list(own_blocks(content)), list(own_blocks(unforeseen))
 
 
+def _read_alone(page: Box) -> list[Block]:
+    return _read(page, _align(_induce([page]), page))[0]
+
+
+def _varying_blocks(box: Box, aligned: dict[Box, Slot]) -> list[Block]:
+    template = aligned[box].template_lines if box in aligned else ()
+    return [block for block in box.blocks if not template or _line_hash(block.text) not in template]
+
+
+def _without_template(box: Box, aligned: dict[Box, Slot]) -> Box:
+    children = [_without_template(child, aligned) for child in box.children]
+    return Box(box.tag, box.names, False, box.depth, children, _varying_blocks(box, aligned))
+
+
 def _line_hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode())
+    return _signed(xxhash.xxh3_64_intdigest(text.encode()))
+
+
+def _signed(digest: int) -> int:
+    """The same 64 bits in the range of Spark's long."""
+    return (digest + 2**63) % 2**64 - 2**63
 
 
 def _without_furniture(page: Box) -> Box:

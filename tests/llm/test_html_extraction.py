@@ -99,6 +99,37 @@ def test_awkward_pages_of_several_hosts(spark, broadcast_limit):
         assert in_order(extract_main_text(pages).collect()) == in_order((*row[:2], row[3]) for row in rows)
 
 
+def assert_texts(spark, sites):
+    """Extract hosts that are each given as a list of pages with their main texts."""
+    rows = [(at, f"//{host}.example/{at}", *page) for host, pages in sites.items() for at, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame([row[:3] for row in rows], PAGES)).collect()
+    assert in_order(found) == in_order((*row[:2], row[3]) for row in rows)
+
+
+def framed_page(frame, number):
+    title, body = prose(number + 0.1, 6), prose(number + 0.2, 30)
+    return frame.format(f"<h1>{title}</h1><p>{body}"), f"{title}\n{body}"
+
+
+def test_copies_and_null_pages_do_not_hide_the_template(spark):
+    others = [unmarked_page(number) for number in range(1, 8)]
+    assert_texts(spark, {"copies": [unmarked_page(0)] * 500 + others, "nulls": [(None, "")] * 500 + others})
+
+
+def test_every_layout_of_a_host_gets_a_wrapper(spark):
+    first, second, third, fourth = (prose(-seed, 100) for seed in range(1, 5))
+    frames = [f"<div>{first}</div><div>{{}}</div>"] * 400
+    frames += [f"<div>{second}</div><div>{third}</div><div>{{}}</div>"] * 6
+    frames += [f"<table><tr><td>{{}}<td>{fourth}</table>"] * 2
+    assert_texts(spark, {"mixed": [framed_page(frame, number) for number, frame in enumerate(frames)]})
+
+
+def test_neither_a_cut_page_nor_ids_of_single_pages_hide_the_template(spark):
+    cut = [framed_page("<div>{}" + "<p>Like it!</div>" * bool(number), number) for number in range(100)]
+    frames = (f"<div>{prose(-1, 100)}</div><div id={'x' * size}><div>{{}}</div></div>" for size in range(1, 100))
+    assert_texts(spark, {"cut": cut, "ids": [framed_page(frame, number) for number, frame in enumerate(frames)]})
+
+
 def test_the_query_gives_the_articles_of_the_sample(spark, sample_dir):
     expected = []
     for page in table(sample_dir, "pages"):
