@@ -12,10 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-# Beyond these limits further elements share an earlier box. Their text is kept in full.
+# Deeper elements share an earlier box. Their text is kept in full.
 _MAX_DEPTH = 60
-_MAX_CHILDREN = 200
-_MAX_EQUAL_CHILDREN = 12
 
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -165,12 +163,8 @@ def _describe(attributes: str) -> tuple[frozenset[str], bool]:
 
 
 def _adopt(parent: Box, box: Box) -> Box:
-    """Add a box to its parent, or return the one that stands in for it if the tree is too deep or wide there."""
-    kind = box.tag, box.names, box.is_furniture
-    equal = [child for child in parent.children if (child.tag, child.names, child.is_furniture) == kind]
-    if len(equal) >= _MAX_EQUAL_CHILDREN:
-        return equal[-1]
-    if box.depth > _MAX_DEPTH or len(parent.children) >= _MAX_CHILDREN:
+    """Add a box to its parent, or return the one that stands in for it if the tree is too deep there."""
+    if box.depth > _MAX_DEPTH:
         if parent.is_furniture or not box.is_furniture:
             return parent
         if parent.children and parent.children[-1].is_furniture:

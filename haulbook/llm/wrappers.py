@@ -24,6 +24,10 @@ _CONTENT_SHARE = 0.6  # of a subtree's varying text, what one child must hold to
 _LINK_SHARE = 0.7  # of a box's text, what must be links to make it a menu
 _ARTICLE_TAGS = ("article", "main")
 
+# For tree matching, further siblings share an earlier box. Their text is kept in full.
+_MAX_CHILDREN = 200
+_MAX_EQUAL_CHILDREN = 12
+
 
 @dataclass(eq=False, slots=True)
 class Slot:
@@ -122,7 +126,7 @@ def outline(page: Box) -> tuple[int, int, str, list[tuple]]:
     A summary is the box's number, the hash of its text, its characters, those outside links, its titles, and the hash
     and length of each different line. The whole text stands in for a missing title.
     """
-    page, boxes, titles = _without_furniture(page), [], []
+    page, boxes, titles = _folded(_without_furniture(page)), [], []
     for number, box in enumerate(page.descend()):
         if texts := [block.text for block in box.blocks]:
             own_titles = [block.text for block in box.blocks if block.is_title]
@@ -179,7 +183,7 @@ def mark(wrapper: Slot, tallies: dict[Slot, Tally]) -> None:
 
 def induce(pages: Iterable[Box]) -> Slot:
     """The wrapper of the given pages of one layout. With a single page, everything counts as varying."""
-    return _induce(map(_without_furniture, pages))
+    return _induce(_folded(_without_furniture(page)) for page in pages)
 
 
 def extract(page: Box, wrapper: Site | Slot | None) -> str:
@@ -188,7 +192,7 @@ def extract(page: Box, wrapper: Site | Slot | None) -> str:
     If the content is not where the wrapper has it, it is sought in what the template leaves of this page, and failing
     that in the whole page.
     """
-    page = _without_furniture(page)
+    page = _folded(_without_furniture(page))
     wrapper = wrapper.wrapper_of(page) if isinstance(wrapper, Site) else wrapper
     aligned = _align(wrapper, page) if wrapper else {}
     blocks, unforeseen = _read(page, aligned)
@@ -379,6 +383,22 @@ def _without_furniture(page: Box) -> Box:
     return pruned(page)
 
 
+def _folded(box: Box) -> Box:
+    """A pruned tree made narrow enough to align. Pruning comes first because it has to judge each sibling by itself."""
+    children, blocks, by_kind = [], list(box.blocks), {}
+    for child in box.children:
+        equal = by_kind.setdefault((child.tag, child.names), [])
+        if len(equal) >= _MAX_EQUAL_CHILDREN:
+            equal[-1].children += child.children
+            equal[-1].blocks += child.blocks
+        elif len(children) >= _MAX_CHILDREN:
+            blocks += (block for inner in child.descend() for block in inner.blocks)
+        else:
+            equal.append(Box(child.tag, child.names, False, child.depth, list(child.children), list(child.blocks)))
+            children.append(equal[-1])
+    return Box(box.tag, box.names, False, box.depth, list(map(_folded, children)), sorted(blocks))
+
+
 def _plain_chars(blocks: Iterable[Block]) -> int:
     return sum(len(block.text) - block.link_chars for block in blocks)
 

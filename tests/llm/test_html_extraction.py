@@ -70,6 +70,14 @@ def test_a_page_by_itself(markup, text):
     assert extract(parse(markup), None) == text
 
 
+@pytest.mark.parametrize("paragraphs", [12, 15, 250])
+@pytest.mark.parametrize("link_words", [3, 20_000])
+def test_links_after_many_equal_siblings_go_and_the_siblings_stay(paragraphs, link_words):
+    texts = [prose(number, 12) for number in range(paragraphs)]
+    boxes = "".join(f"<div>{text}</div>" for text in [*texts, f"<a href=/a>{prose(-1, link_words)}</a>"])
+    assert extract(parse(f"<article><h1>Title</h1>{boxes}</article>"), None).splitlines() == ["Title", *texts]
+
+
 @pytest.mark.parametrize(
     ("digits", "text"),
     [("9" * 5000, "\ufffd"), ("0" * 5000 + "233", "é"), ("0" * 5000, "\ufffd")],
