@@ -31,7 +31,6 @@ _WALKS = "start long, beam array<long>, scores array<float>, open array<long>"
 @dataclass(frozen=True)
 class Search:
     beam: int = 320  # the nodes that a walk keeps; more raise recall and cost
-    settled_share: float = 0.25  # a walk ends once a step replaces no more than this share of its beam
 
 
 def nearest_neighbours(
@@ -89,7 +88,10 @@ def _inner_product() -> Column:
 
 
 def _walk(starts: DataFrame, points: Points, links: DataFrame, links_per_node: int, search: Search) -> DataFrame:
-    """Walk from the links of each of the ``starts`` towards its vector. Returns every ``start`` with its ``beam``."""
+    """Walk from the links of each of the ``starts`` towards its vector. Returns every ``start`` with its ``beam``.
+
+    A walk ends only when every node of its beam has been expanded.
+    """
     nothing = F.array()
     walks = starts.select(
         F.col("node").alias("start"),
@@ -149,6 +151,6 @@ def _advance(walks: pa.Table, fetched: pa.Table, search: Search) -> pa.Table:
         is_new = best >= len(beam)
         advanced["beam"].append(nodes[best])
         advanced["scores"].append(scores[best])
-        advanced["open"].append(nodes[best][is_new & (is_new.mean() > search.settled_share)])
+        advanced["open"].append(nodes[best][is_new])
     columns = {name: pa.array(lists, walks[name].type) for name, lists in advanced.items()}
     return pa.table({"start": walks["start"], **columns})

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulbook.llm import queries
-from haulbook.llm.neighbours import Search, nearest_neighbours
+from haulbook.llm.neighbours import Search, _walk, nearest_neighbours
 from haulbook.llm.nn_descent import Descent, build_graph
 from haulbook.llm.vectors import MAX_BLOCK_BYTES, Points, usable_vectors
 from haulbook.storage import materialize
@@ -59,6 +59,23 @@ def test_search_reaches_the_neighbours_among_uneven_norms_and_a_third_of_equal_v
     assert len(rows) == 60 * 10 and recall(rows, vectors, 10) >= 0.9
 
 
+def test_a_walk_follows_a_chain_that_brings_one_better_node_per_step(spark):
+    usable = usable_vectors(embeddings(spark, [(number, [1.0 + number]) for number in range(23)]))
+    nodes = dict(usable.select("vec_id", "node").collect())
+    members = {number: [number] for number in nodes} | {0: range(20), 19: [19, 20], 20: [20, 21], 21: [21, 22]}
+    rows = [(nodes[number], [nodes[other] for other in others]) for number, others in members.items()]
+    links = materialize(spark.createDataFrame(rows, "node long, members array<long>"), "links")
+    (walk,) = _walk(links.where(F.col("node") == nodes[0]), Points.of(usable), links, 20, Search()).collect()
+    assert walk.beam[:3] == [nodes[22], nodes[21], nodes[20]]
+
+
+def test_the_default_settings_on_a_table_far_larger_than_the_start_groups(spark):
+    vectors = np.random.default_rng(2).normal(size=(30 * Descent().start_group, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = nearest_neighbours(embeddings(spark, enumerate(vectors.tolist())), F.col("vec_id") < 100).collect()
+    assert len(rows) == 100 * 20 and recall(rows, vectors, 20) >= 0.9
+
+
 def test_the_query_against_brute_force(spark, data_root):
     stored = sorted(table(str(data_root / "sf0.1"), "embeddings"), key=lambda row: row["vec_id"])
     result = queries.embedding_neighbours(spark, str(data_root / "sf0.1"))
