@@ -29,6 +29,9 @@ _CHUNK_CELLS = 4 * 2**20
 # A word has some 25 features, so those of a chunk's whole vocabulary would outweigh its text many times.
 _WORDS_AT_ONCE = 2**12
 
+_DRAWS = 2**62
+_DRAW_MARGIN = 1.25  # so many times a language's quota is fetched, which mostly fills it at once
+
 _SLOT_BITS = 18
 _AFFIX_BYTES = (1, 2, 3, 4)
 _NGRAM_BYTES = (2, 3)
@@ -107,21 +110,32 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
 
 def _sample(labelled: DataFrame, training: Training) -> list:
-    """Rows of ``lang`` and ``excerpt``, about equally many for each language, chosen by a hash of the text."""
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    """Rows of ``lang`` and ``excerpt``: for each language an equal quota of its different texts, the lowest by hash."""
+    draw = F.pmod(F.xxhash64("text", F.lit(training.seed)), F.lit(_DRAWS))
+    labelled = labelled.select("lang", "text").dropna().withColumn("draw", draw)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
         return []
-    rates = {lang: training.max_documents / len(sizes) / count for lang, count in sizes}
+    quota, sample = max(training.max_documents // len(sizes), 1), []
+    # Ranking would sort a language in one task. The estimate only decides how far to look, never what is taken.
+    rates = {lang: _DRAW_MARGIN * quota / max(count, 1) for lang, count in sizes}
+    while rates:
+        drawn = _excerpts(labelled, rates, training.excerpt_chars)
+        lowest = {lang: [row for row in drawn if row.lang == lang][:quota] for lang in rates}
+        rates = {lang: 2 * rate for lang, rate in rates.items() if len(lowest[lang]) < quota and rate < 1}
+        sample += (row for lang, rows in lowest.items() if lang not in rates for row in rows)
+    return sorted(sample)[: training.max_documents]
+
+
+def _excerpts(labelled: DataFrame, rates: dict[str, float], chars: int) -> list:
+    """An excerpt of every different text whose ``draw`` lies within its language's rate, lowest draw first."""
     rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col("lang")]
-    draw = F.xxhash64("text", F.lit(training.seed))
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
-    chosen = labelled.where(F.col("text").isNotNull() & (F.pmod(draw, F.lit(2**40)) / 2**40 < rate))
-    excerpt = F.substring("text", start, training.excerpt_chars)
-    excerpts = chosen.select(draw.alias("draw"), "lang", excerpt.alias("excerpt"))
-    return excerpts.distinct().orderBy("draw", "lang").limit(training.max_documents).collect()
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
+    chosen = labelled.where(F.col("draw") / _DRAWS <= rate)
+    excerpts = chosen.select("draw", "lang", F.substring("text", start, chars).alias("excerpt"))
+    return sorted(excerpts.distinct().collect())
 
 
 def _train(model: LanguageModel, words: Words, text_labels: np.ndarray, training: Training) -> None:

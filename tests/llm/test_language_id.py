@@ -1,6 +1,7 @@
 """The two languages here are made up of syllables for the tests."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from haulbook.llm import queries
 from haulbook.llm.crf import gradients, marginals
-from haulbook.llm.language_id import Training, fit_language_model, identify_languages
+from haulbook.llm.language_id import Training, _sample, fit_language_model, identify_languages
 from tests.llm.corpus import documents
 from tests.support.plain_tables import table
 
@@ -67,6 +68,19 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(model):
     assert winners.to_pylist() == ["zü"] and scores[0] == pytest.approx(0.6, abs=0.01)
 
 
+@pytest.mark.parametrize("quota", [2, 20])
+def test_copies_and_null_texts_take_nothing_from_the_share_of_a_language(spark, quota):
+    def sample(rows):
+        texts, languages = zip(*rows)
+        return _sample(documents(spark, texts, lang=languages), Training(max_documents=3 * quota))
+
+    rows = [(speak(language, seed, 10), language) for seed, language in enumerate(list(SYLLABLES) * 100)]
+    rows += [("a rare tongue", "rr")]
+    skewed = sample(rows + [rows[0], rows[-1], (None, "zü"), (None, "textless")] * 1000)
+    assert Counter(row.lang for row in skewed) == {"ka": quota, "zü": quota, "rr": 1}
+    assert skewed == sample(rows)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in table(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
