@@ -1,6 +1,7 @@
 """Taking over archives of per-upload files, and mending stored records. All records are made up for the tests."""
 
 import math
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import PythonException
 
 from haulbook.jobs import mend, migrate
 from haulbook.plans.trip_audits import mark_repeated_trips
+from haulbook.sources import extracted_files
 from tests.support.builders import receipt, trip, write_tables
 
 OLD_TRIP = {
@@ -48,6 +50,27 @@ def test_a_file_that_is_no_parquet_fails_the_migration_by_name(spark, tmp_path):
         migrate.migrate_struct_trips(spark, archive, str(tmp_path / "new"))
 
 
+def test_small_files_are_converted_together_and_each_keeps_its_own_breakdown(spark, tmp_path, monkeypatch):
+    def noting(*arguments, conform=extracted_files._conform):
+        (tmp_path / f"{uuid.uuid4().hex}.conversion").touch()
+        return conform(*arguments)
+
+    splits = {f"{at}": [{f"P{at}": at, "on": 0.5}, None, {"on": 1.0}, {}][: 1 + at % 4] for at in range(2000)}
+    files = {key: [OLD_TRIP | {"jurisdiction_breakdown": split} for split in own] for key, own in splits.items()}
+    monkeypatch.setattr(extracted_files, "_conform", noting)
+    trips = migrate.migrate_struct_trips(spark, write_archive(tmp_path / "old", files), str(tmp_path / "new"))
+
+    expected = {(key, row_no): split for key, own in splits.items() for row_no, split in enumerate(own, 1)}
+    assert {(row.source_key, row.row_no): row.jurisdiction_breakdown for row in trips.collect()} == expected
+    assert 0 < len(list(tmp_path.glob("*.conversion"))) < len(files) / 10
+
+
+def test_a_value_that_cannot_be_converted_names_its_file_among_many_of_one_layout(spark, tmp_path):
+    files = {f"{at}.parquet": [OLD_TRIP | {"Distance_km": "far" if at == 57 else "300"}] for at in range(100)}
+    with pytest.raises(PythonException, match="cannot convert 57.parquet"):
+        migrate.migrate_struct_trips(spark, write_archive(tmp_path / "old", files), str(tmp_path / "new"))
+
+
 def test_an_adopted_archive_keeps_the_promises_of_its_tables_and_is_validated(spark, tmp_path):
     unread = {"PurchaseDate": None, "Quantity": math.nan, "StationCity": ""}
     receipt_files = {"é 1%+/T1_fuel_extracted.parquet": [OLD_RECEIPT], "scan_extracted.parquet": [unread]}
