@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from haulbook.schemas import TEXT, schema_of
+from haulbook.session import use_small_arrow_batches
 from haulbook.settings import parallelism
 from haulbook.storage import materialize
 
@@ -21,6 +22,8 @@ Request = Mapping[str, Any]
 # A reply, or else the text of the error that prevented one.
 Outcome = tuple[str | None, str | None]
 
+_REQUESTS_AT_ONCE = 1000
+
 
 @dataclass(frozen=True)
 class Model:
@@ -88,11 +91,12 @@ def ask_model(
     to scratch space at once, so nothing downstream can cause the model to be asked again. ``converse`` gets the outcome
     of one request from the model, by default in a single exchange.
     """
-    kept = list(keep)
+    use_small_arrow_batches(requests.sparkSession)
+    kept, step = list(keep), max(_REQUESTS_AT_ONCE, model.threads)
 
     def call(batches):
         with ThreadPoolExecutor(model.threads) as pool:
-            for batch in batches:
+            for batch in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
                 outcomes = list(pool.map(partial(converse, model), batch.to_pylist(maps_as_pydicts="strict")))
                 replies, errors = (pa.array([outcome[side] for outcome in outcomes], pa.string()) for side in (0, 1))
                 yield batch.select(kept).append_column("reply", replies).append_column("error", errors)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and what the library needs of any other."""
 
 from collections.abc import Mapping
 
@@ -23,7 +23,20 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 2 * 2**20
+
 
 def build_session(app_name: str = "haulbook", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have Python tasks get their rows some two megabytes at a time, unless the session names a size of its own.
+
+    Rows that hold files fill Spark's usual batches of 64 MB, and a worker keeps the memory of several. Spark reads the
+    setting when a plan runs, not when it is built, so it stays set for the session.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))

@@ -10,8 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from haulbook.schemas import TEXT, schema_of
+from haulbook.session import use_small_arrow_batches
 
 _BATCH_BYTES = 8 * 2**20
+# However few its bytes, each file's result costs kilobytes of Arrow and Python objects while it is held.
+_FILES_PER_BATCH = 128
 _ITEMS_AS_PYTHON_OBJECTS = 1024
 
 
@@ -21,11 +24,12 @@ def decode_files(
     """Replace ``file_bytes`` by a list column for each of ``item_types``, and ``read_error``.
 
     ``decode`` gives one iterable per list. Their items are packed into Arrow as they come, and files are handed on
-    whenever a few megabytes have gathered.
+    whenever a few megabytes or a hundred or so files have gathered.
 
     A damaged file can make a decoder fail in any way. Such a file gets nulls and the error's text, and the others go
     on; only running out of memory, which says nothing about the file, fails the task.
     """
+    use_small_arrow_batches(uploads.sparkSession)
     kinds = {name: to_arrow_type(kind) for name, kind in item_types.items()}
 
     def attempt(content: bytes) -> tuple[list[pa.ChunkedArray], str | None]:
@@ -62,7 +66,7 @@ def in_bounded_batches(
         for done, value in enumerate(batch[column], 1):
             results.append(work(value.as_py()))
             held += size_of(results[-1])
-            if held >= _BATCH_BYTES or done == len(batch):
+            if held >= _BATCH_BYTES or len(results) >= _FILES_PER_BATCH or done == len(batch):
                 yield batch[done - len(results) : done].drop_columns([column]), results
                 results, held = [], 0
 
