@@ -5,11 +5,10 @@ service hold up nothing but these jobs. A failed call is not recorded, so the ne
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.domain import ROUTE_REQUEST
@@ -17,7 +16,7 @@ from haulbook.functions.breakdowns import crosses_border
 from haulbook.functions.cells import rows_in_list
 from haulbook.jobs.ingest import IngestOptions, assess_files, log_feed
 from haulbook.operators.joins import join_lookup, narrow_lookup
-from haulbook.operators.model_calls import Model, ask_model
+from haulbook.operators.model_calls import Model, Outcome, Request, ask_model
 from haulbook.plans.geocoding import Gazetteer
 from haulbook.plans.log_rows import cleaned_rows, latest_cleanups
 from haulbook.plans.model_requests import (
@@ -62,7 +61,7 @@ def fill_route_cache(routes: DataFrame, cache: KeyedTable, model: Model) -> Data
     requests = join_lookup(requests, latest_replies(replies), ROUTE_REQUEST)
     columns = [*ROUTE_REQUEST, "sheet_rows"]
     unanswered = requests.where(~has_reply).drop("reply")
-    answered = _ask_and_record(unanswered, cache, model, partial(ask_model, keep=columns))
+    answered = _ask_and_record(unanswered, cache, model, columns)
     called = answered.select(*columns, _outcome_of_call().alias("source"), "reply")
     return called.union(requests.where(has_reply).select(*columns, F.lit("cached"), "reply"))
 
@@ -70,7 +69,8 @@ def fill_route_cache(routes: DataFrame, cache: KeyedTable, model: Model) -> Data
 def estimate_splits(routes: DataFrame, cache: KeyedTable, model: Model) -> DataFrame:
     """The ``routes`` that need a split, with the breakdown that the model gives them, or else half and half."""
     routes = materialize(routes, "routes")
-    trips = with_breakdown(routes, model_splits(fill_route_cache(routes, cache, model)))
+    # The splits grow with the routes, yet pack so well that Spark would take them for small enough to broadcast.
+    trips = with_breakdown(routes, model_splits(fill_route_cache(routes, cache, model)).hint("merge"))
     return trips.where(crosses_border(F.col("origin_jurisdiction"), F.col("destination_jurisdiction")))
 
 
@@ -87,7 +87,7 @@ def read_photos(uploads: DataFrame, cache: KeyedTable, model: Model) -> DataFram
     known = materialize(latest_answers(responses).where("usable"), "answers")
     # Stored, so that Spark sees its size and leaves the documents unshuffled when few photos are new.
     unread = materialize(photo_whereabouts(join_lookup(images, known, ["image_sha256"], "left_anti")), "unread-photos")
-    answered = _ask_and_record(photo_requests(uploads, unread), cache, model, partial(ask_model, keep=cache.keys))
+    answered = _ask_and_record(photo_requests(uploads, unread), cache, model, cache.keys)
     called = answered.select("image_sha256", _outcome_of_call().alias("source"), F.col("reply").alias("response"))
     answers = with_answers(called).unionByName(known.withColumn("source", F.lit("cached")))
     return join_lookup(images, answers, ["image_sha256"])
@@ -104,7 +104,8 @@ def tidy_workbooks(uploads: DataFrame, cache: KeyedTable, model: Model, max_char
     answered_before = latest_cleanups(replies).where(F.col("reply").isNotNull())
     unanswered = uploads.select("upload_id", "file_bytes").join(answered_before, "upload_id", "left_anti")
     requests = tidy_requests(decode_workbooks(unanswered), max_chars)
-    runs = _ask_and_record(requests, cache, model, _ask_to_tidy, whole_replies)
+    columns = requests.drop("prompt").columns
+    runs = tidied_runs(_ask_and_record(requests, cache, model, columns, tidy_in_halves, _tidied_replies))
     parsed = runs.withColumn("rows", as_runs(rows_in_list(F.col("rows_json"))))
     rows = cleaned_rows(parsed, "rows", "upload_id", "first_row_no", "source")
     return rows.withColumn("row_no", F.col("first_row_no") + F.col("row_no") - 1).drop("first_row_no", "row")
@@ -138,8 +139,8 @@ def consult_models(
         read_photos(inputs.spread("invoice_documents"), caches["ocr_responses"], reader)
 
 
-def _ask_to_tidy(requests: DataFrame, model: Model) -> DataFrame:
-    return tidied_runs(ask_model(requests, model, requests.drop("prompt").columns, tidy_in_halves))
+def _tidied_replies(answered: DataFrame) -> DataFrame:
+    return whole_replies(tidied_runs(answered))
 
 
 def _outcome_of_call() -> Column:
@@ -150,10 +151,14 @@ def _ask_and_record(
     requests: DataFrame,
     cache: KeyedTable,
     model: Model,
-    ask: Callable[[DataFrame, Model], DataFrame],
+    keep: Sequence[str],
+    converse: Callable[[Model, Request], Outcome] = Model.reply_or_error,
     replies_of: Callable[[DataFrame], DataFrame] = lambda answered: answered,
 ) -> DataFrame:
-    """Ask about one hash range of the cache's keys after another, recording each one's replies before the next."""
+    """Ask about one hash range of the cache's keys after another, recording each one's replies before the next.
+
+    The cache is read once, for its highest id, and the answers come back as one scan, however many ranges there are.
+    """
     requests, count = materialize_counted(requests, "requests")
     ranges = min(math.ceil(count / model.requests_per_commit), _MAX_COMMITS)
     portions = [requests]
@@ -161,20 +166,25 @@ def _ask_and_record(
         ranged = requests.withColumn("hash_range", F.pmod(F.xxhash64(*cache.keys), F.lit(ranges)))
         ranged = publish(ranged, scratch_folder(cache.spark, "requests"), ["hash_range"])
         portions = [ranged.where(F.col("hash_range") == number).drop("hash_range") for number in range(ranges)]
-    answers = []
-    for portion in portions:
-        answers.append(ask(portion, model))
-        _record(cache, replies_of(answers[-1]))
-    return reduce(DataFrame.union, answers)
+    last_id = cache.read().agg(F.max(cache.schema.names[0])).first()[0] or 0
+    paths = [scratch_folder(cache.spark, "model-replies") for _ in portions]
+    for portion, path in zip(portions, paths):
+        answered = ask_model(portion, model, keep, converse, path)
+        last_id = _record(cache, replies_of(answered), last_id)
+    return cache.spark.read.schema(answered.schema).parquet(*paths)
 
 
-def _record(cache: KeyedTable, answered: DataFrame) -> None:
-    """Store the replies that came, under ids above all earlier ones. Reply tables have the id first, the text last."""
+def _record(cache: KeyedTable, answered: DataFrame, last_id: int) -> int:
+    """Store the replies that came, under ids above ``last_id``, and return the highest id in use.
+
+    Reply tables have the id first, the text last.
+    """
     id_column, *_, text_column = cache.schema.names
-    last_id = cache.read().agg(F.max(id_column)).first()[0] or 0
     stamps = {
         id_column: F.monotonically_increasing_id() + (last_id + 1),
         "answered_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()),
         text_column: F.col("reply"),
     }
-    cache.upsert(answered.where(F.col("reply").isNotNull()).withColumns(stamps))
+    replies, written = answered.where(F.col("reply").isNotNull()).withColumns(stamps), Observation()
+    cache.upsert(replies.observe(written, F.max(id_column).alias("last_id")))
+    return written.get.get("last_id") or last_id

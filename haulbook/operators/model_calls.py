@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from haulbook.schemas import TEXT, schema_of
 from haulbook.session import use_small_arrow_batches
 from haulbook.settings import parallelism
-from haulbook.storage import materialize
+from haulbook.storage import scratch_folder
 
 Request = Mapping[str, Any]
 
@@ -84,14 +84,16 @@ def ask_model(
     model: Model,
     keep: Sequence[str],
     converse: Callable[[Model, Request], Outcome] = Model.reply_or_error,
+    path: str | None = None,
 ) -> DataFrame:
     """Send every row of ``requests`` to the model. Returns the columns ``keep`` with ``reply`` and ``error``.
 
     A request that keeps failing gets a null reply and the error's text, and affects no other. The replies are written
-    to scratch space at once, so nothing downstream can cause the model to be asked again. ``converse`` gets the outcome
-    of one request from the model, by default in a single exchange.
+    at once, to the new folder ``path`` or else to scratch space, so nothing downstream can cause the model to be asked
+    again. ``converse`` gets the outcome of one request from the model, by default in a single exchange.
     """
-    use_small_arrow_batches(requests.sparkSession)
+    spark = requests.sparkSession
+    use_small_arrow_batches(spark)
     kept, step = list(keep), max(_REQUESTS_AT_ONCE, model.threads)
 
     def call(batches):
@@ -103,5 +105,7 @@ def ask_model(
 
     schema = StructType([*requests.select(*kept).schema, *schema_of(reply=TEXT, error=TEXT)])
     # Requests are small but slow, so they are spread by count rather than packed by size.
-    spread = requests.repartition(parallelism(requests.sparkSession))
-    return materialize(spread.mapInArrow(call, schema), "model-replies")
+    spread = requests.repartition(parallelism(spark))
+    path = path or scratch_folder(spark, "model-replies")
+    spread.mapInArrow(call, schema).write.parquet(path)
+    return spark.read.schema(schema).parquet(path)

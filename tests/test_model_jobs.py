@@ -13,6 +13,7 @@ from haulbook.operators.model_calls import Model
 from haulbook.sinks.keyed_table import KeyedTable
 from tests.support import builders as build
 from tests.support.scenarios import PHOTO, PHOTO_READING, log, versions, write_uploads
+from tests.support.sessions import final_plan
 
 
 class Calls:
@@ -138,6 +139,24 @@ def test_a_stopped_run_keeps_the_replies_that_it_has_paid_for(spark, tmp_path, c
     assert calls.made() == [f"{km}.0" for km in range(10, 22)]
 
 
+def test_many_commits_neither_read_the_cache_more_often_nor_broadcast_the_splits(spark, tmp_path, monkeypatch):
+    def counted(table, read=KeyedTable.read):
+        reads.append(table)
+        return read(table)
+
+    crossings = [build.trip(0, destination_jurisdiction="QC", distance_km=float(km)) for km in range(10, 22)]
+    routes, reads = build.frame(spark, "trip_records", crossings).select(*ROUTE_REQUEST), []
+    at_once, in_parts = (jobs.reply_cache(spark, str(tmp_path / name), "route_replies") for name in ("one", "many"))
+    monkeypatch.setattr(KeyedTable, "read", counted)
+    jobs.estimate_splits(routes, at_once, Model(lambda _: "{}"))
+    splits = jobs.estimate_splits(routes, in_parts, Model(lambda _: "{}", requests_per_commit=3))
+
+    assert reads.count(in_parts) == reads.count(at_once)
+    assert "SortMergeJoin" in final_plan(splits).partition("Union")[0]
+    assert sorted(splits.select("distance_km", "split_source").collect()) == [(km, "model") for km in range(10, 22)]
+    assert in_parts.read().select("reply_id").distinct().count() == 12
+
+
 def test_the_ingests_use_what_the_models_answered(spark, tmp_path):
     logs, invoices = [("T1_log", log("300 km", destination="Birch"))], [("T1_fuel", build.document(PHOTO))]
     inputs, replies = write_uploads(tmp_path / "in", logs, invoices, ocr_responses=[]), str(tmp_path / "replies")
