@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from haulbook.operators.model_calls import Model
+from haulbook.queries import ingest
 from haulbook.sources import archives
 from haulbook.streaming.arrivals import Watcher, asking_log_feed
 from tests.support import builders as build
-from tests.support.scenarios import TOWNS, echo_rows
+from tests.support.scenarios import TOWNS, echo_rows, log, write_uploads
 from tests.support.sessions import configured
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,3 +61,9 @@ def test_a_watcher_opens_few_files_at_a_time(spark, tmp_path, bulky_files, large
     feed = asking_log_feed(build.frame(spark, "gazetteer", TOWNS), output, Model(echo_rows), None)
     assert Watcher(spark, feed, str(landing), output).poll() == len(bulky_files)
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_a_run_from_uploads_to_verdicts_opens_few_files_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))], bulky_files)
+    assert ingest.uploads_to_verdicts(spark, inputs).select("vehicle_id").collect() == [("T1",)]
+    assert largest_batch() < 3 * MEGABYTE
