@@ -58,12 +58,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the result."""
-        live = self._live_folders()
-        if not live:
-            return self.spark.range(0).select().to(self.schema)
-        if len(live) == 1:
-            return self.spark.read.schema(self.schema).parquet(self._path(live[0]))
-        return self._overlay(live).where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
+        return self._current_rows()
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Give every key in ``rows`` exactly its rows there. A ``deleted`` row clears its key and is not kept."""
@@ -88,20 +83,31 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which any Parquet reader can read on its own."""
-        self.overwrite(self.read())
+        self.overwrite(self._current_rows(many_changes=True))
 
     def superseded(self) -> list[str]:
         """Folders that no new read needs. One that may still be being written is not among them."""
         live = self._live_folders()
         return [self._path(name) for name in self._folders() if live and name < live[-1] and name not in live]
 
-    def _overlay(self, folders: list[str]) -> DataFrame:
-        """Each key's rows, deleted ones included, from the last of the ``folders`` that has the key."""
+    def _current_rows(self, many_changes: bool = False) -> DataFrame:
+        live = self._live_folders()
+        if not live:
+            return self.spark.range(0).select().to(self.schema)
+        if len(live) == 1:
+            return self.spark.read.schema(self.schema).parquet(self._path(live[0]))
+        return self._overlay(live, many_changes).where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
+
+    def _overlay(self, folders: list[str], many_changes: bool) -> DataFrame:
+        """Each key's rows, deleted ones included, from the last of the ``folders`` that has the key.
+
+        With ``many_changes`` the changed keys may be most of the table, and are never broadcast.
+        """
         reader = self.spark.read.schema(StructType([*self.schema, *schema_of(_version=INT, _deleted=FLAG)]))
         paths = list(map(self._path, folders))
         last = F.col("_last_change")
         changes = reader.parquet(*paths[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_last_change"))
-        marked = join_lookup(reader.parquet(*paths), changes, self.keys)
+        marked = join_lookup(reader.parquet(*paths), changes.hint("merge") if many_changes else changes, self.keys)
         return marked.where(last.isNull() | (F.col("_version") == last)).drop("_last_change")
 
     def _fold_newest(self) -> None:
@@ -112,7 +118,7 @@ class KeyedTable:
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         if kept:
-            self._write(self._overlay(live[kept:]), after=live[kept - 1])
+            self._write(self._overlay(live[kept:], many_changes=True), after=live[kept - 1])
         else:
             self.compact()
 

@@ -12,6 +12,7 @@ from haulbook.sinks.jdbc_table import JdbcTable
 from haulbook.sinks.keyed_table import KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_rows
+from tests.support.sessions import final_plan
 
 SCHEMA = schema_of(name=TEXT, amount=INT)
 
@@ -143,3 +144,18 @@ def test_a_table_name_cannot_carry_sql(spark, database_url):
 def test_a_partition_that_now_has_no_rows_is_emptied_and_others_are_kept(rows, tmp_path):
     publish_partitions(rows(("a", 1), ("b", 2), ("c", 3)), str(tmp_path), "name", "abc")
     assert sorted(publish_partitions(rows(("a", 4)), str(tmp_path), "name", "abz").collect()) == [("a", 4), ("c", 3)]
+
+
+def test_folding_many_changes_does_not_broadcast_their_keys(keyed, rows, monkeypatch):
+    def noting(table, written, after=None, write=KeyedTable._write):
+        plans.append(final_plan(written))
+        write(table, written, after)
+
+    plans, amounts = [], [(f"name {at:02}", at) for at in range(18)]
+    monkeypatch.setattr(KeyedTable, "_write", noting)
+    for amount in amounts:
+        keyed.upsert(rows(amount))
+    keyed.compact()
+    assert len(plans) == len(amounts) + 2
+    assert not any("Broadcast" in plan for plan in plans)
+    assert content(keyed) == amounts
