@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from haulbook.operators.model_calls import Model
-from haulbook.queries import ingest
+from haulbook.queries import ingest, logs
 from haulbook.sources import archives
 from haulbook.streaming.arrivals import Watcher, asking_log_feed
 from tests.support import builders as build
@@ -67,3 +67,9 @@ def test_a_run_from_uploads_to_verdicts_opens_few_files_at_a_time(spark, tmp_pat
     inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))], bulky_files)
     assert ingest.uploads_to_verdicts(spark, inputs).select("vehicle_id").collect() == [("T1",)]
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_cleaning_rows_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))])
+    assert logs.model_cleaned_rows(spark, inputs).select("distance_km").collect() == [(300,)]
+    assert largest_batch() < 3 * MEGABYTE
