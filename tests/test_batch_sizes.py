@@ -73,3 +73,9 @@ def test_cleaning_rows_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_file
     inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))])
     assert logs.model_cleaned_rows(spark, inputs).select("distance_km").collect() == [(300,)]
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_the_log_ingest_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))])
+    assert ingest.ingest_driver_logs(spark, inputs).select("object_key", "distance_km").collect() == [("T1_log", 300)]
+    assert largest_batch() < 3 * MEGABYTE
