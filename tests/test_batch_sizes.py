@@ -79,3 +79,9 @@ def test_the_log_ingest_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_fil
     inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))])
     assert ingest.ingest_driver_logs(spark, inputs).select("object_key", "distance_km").collect() == [("T1_log", 300)]
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_a_merge_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))], trip_records=[])
+    assert ingest.merge_uploaded_trips(spark, inputs).collect() == [("T1_log", "inserted", 0, 1, 300)]
+    assert largest_batch() < 3 * MEGABYTE
