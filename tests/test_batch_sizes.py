@@ -5,9 +5,11 @@ import uuid
 import pyarrow as pa
 import pytest
 
+from haulbook.jobs.consult_models import reply_cache, tidy_workbooks
 from haulbook.operators.model_calls import Model
 from haulbook.queries import ingest, logs
 from haulbook.sources import archives
+from haulbook.sources.tables import Tables
 from haulbook.streaming.arrivals import Watcher, asking_log_feed
 from tests.support import builders as build
 from tests.support.scenarios import TOWNS, echo_rows, log, write_uploads
@@ -85,3 +87,11 @@ def test_a_merge_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, lar
     inputs = write_uploads(tmp_path, [*bulky_files, ("T1_log", log(300))], trip_records=[])
     assert ingest.merge_uploaded_trips(spark, inputs).collect() == [("T1_log", "inserted", 0, 1, 300)]
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_tidying_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = Tables(spark, write_uploads(tmp_path / "in", [*bulky_files, ("T1_log", log(300))]))
+    cache = reply_cache(spark, str(tmp_path), "cleanup_replies")
+    rows = tidy_workbooks(inputs.spread("log_workbooks"), cache, Model(echo_rows))
+    assert rows.select("source", "distance_km").collect() == [("model", 300)]
+    assert largest_batch() < 3 * MEGABYTE
