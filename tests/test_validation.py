@@ -13,7 +13,7 @@ from haulbook.storage import materialize
 from tests.support.builders import frame, receipt, trip, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import expected_rows
-from tests.support.sessions import rows_scanned
+from tests.support.sessions import configured, rows_scanned
 
 STRICTER = Rules(whole_trips=True, ignore_unread=True, check_receipt_jurisdictions=True)
 
@@ -184,3 +184,17 @@ def test_deduplication_loses_no_trip_and_finds_nothing_the_second_time(spark, od
         spark, write_tables(tmp_path / "kept", trip_records=rows_of(kept)), f"{tmp_path}/again"
     )
     assert again.where("copies > 1").isEmpty()
+
+
+def test_a_larger_fleet_is_validated_in_more_tasks_and_the_session_is_left_as_it_was(spark, tmp_path):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    trips = [trip(at, vehicle_id=f"T{at}") for at in range(20 * tasks)]
+    inputs = Tables(spark, write_tables(tmp_path / "in", trip_records=trips, fuel_receipts=[receipt(1)]))
+    paths = inputs.path("trip_records"), inputs.path("fuel_receipts")
+    usual = validate.validate_fleet(spark, "usual", *paths, str(tmp_path / "usual"))
+    with configured(spark, {"spark.haulbook.maxPartitionRows": 20}):
+        settings = spark.conf.getAll
+        spread = validate.validate_fleet(spark, "spread", *paths, str(tmp_path / "spread"))
+        assert spark.conf.getAll == settings
+    assert len(spread.verdicts.inputFiles()) >= tasks
+    assert_same_rows(spread.all_rows(), rows_of(usual.all_rows()))
