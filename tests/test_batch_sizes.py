@@ -7,7 +7,7 @@ import pytest
 
 from haulbook.jobs.consult_models import reply_cache, tidy_workbooks
 from haulbook.operators.model_calls import Model
-from haulbook.queries import ingest, logs
+from haulbook.queries import ingest, logs, uploads
 from haulbook.sources import archives
 from haulbook.sources.tables import Tables
 from haulbook.streaming.arrivals import Watcher, asking_log_feed
@@ -95,3 +95,9 @@ def test_tidying_opens_few_workbooks_at_a_time(spark, tmp_path, bulky_files, lar
     rows = tidy_workbooks(inputs.spread("log_workbooks"), cache, Model(echo_rows))
     assert rows.select("source", "distance_km").collect() == [("model", 300)]
     assert largest_batch() < 3 * MEGABYTE
+
+
+def test_the_search_for_reused_photos_opens_few_documents_at_a_time(spark, tmp_path, bulky_files, largest_batch):
+    inputs = write_uploads(tmp_path, invoices=[*bulky_files, ("T1_fuel", build.document(b"logo", b"logo"))])
+    assert uploads.reused_receipt_photos(spark, inputs).select("uses", "first_object_key").collect() == [(2, "T1_fuel")]
+    assert largest_batch() < 3 * MEGABYTE
