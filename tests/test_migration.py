@@ -65,6 +65,24 @@ def test_small_files_are_converted_together_and_each_keeps_its_own_breakdown(spa
     assert 0 < len(list(tmp_path.glob("*.conversion"))) < len(files) / 10
 
 
+def test_files_of_one_schema_are_joined_before_their_columns_are_converted(spark, tmp_path, monkeypatch):
+    def noting(batches, schema, conform=extracted_files._conform):
+        (tmp_path / f"{uuid.uuid4().hex}.conversion").write_text(str(len(batches)))
+        return conform(batches, schema)
+
+    kinds = [("Alder", 1.5), (None, 2.5), ("", 3)]
+    expected = [(f"{at}", index, *kinds[at % 3]) for at in range(3000) for index in range(1, 2 + at % 2)]
+    files = {}
+    for key, _, city, quantity in expected:
+        files.setdefault(key, []).append({"StationCity": city, "Quantity": quantity})
+    monkeypatch.setattr(extracted_files, "_conform", noting)
+    receipts = migrate.migrate_receipts(spark, write_archive(tmp_path / "old", files), str(tmp_path / "new"))
+
+    found = receipts.select("source_key", "receipt_index", "station_city", "quantity").collect()
+    assert sorted(found) == sorted(expected)
+    assert 0 < sum(int(note.read_text()) for note in tmp_path.glob("*.conversion")) < len(files) / 10
+
+
 def test_a_value_that_cannot_be_converted_names_its_file_among_many_of_one_layout(spark, tmp_path):
     files = {f"{at}.parquet": [OLD_TRIP | {"Distance_km": "far" if at == 57 else "300"}] for at in range(100)}
     with pytest.raises(PythonException, match="cannot convert 57.parquet"):
